@@ -1,24 +1,878 @@
 """Named jobs: each takes a session and a folder of input tables and returns a DataFrame.
 
-A job builds a ``Workspace`` over the folder, reuses its written-out
-intermediates and composes operators. Nothing is collected; the caller runs
-the returned plan.
+A job takes the ``Workspace`` of its folder (shared by jobs of one session,
+so intermediates are written once), composes operators and returns a lazy
+plan. Nothing is collected; the caller runs the plan.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspace.functions import norm_banner, norm_region
 from shelfspace.operators import adjacency as adj
+from shelfspace.operators import allocation as al
+from shelfspace.operators import audits as qa
+from shelfspace.operators import dimensions as dims
+from shelfspace.operators import elasticity as el
+from shelfspace.operators import need_states as ns
+from shelfspace.operators import planogram as pog
+from shelfspace.operators import quality as vq
+from shelfspace.operators import results as res
+from shelfspace.operators import store_clustering as sc
+from shelfspace.operators import transactions as tx
 from shelfspace.plans.workspace import Workspace
+from shelfspace.sources import files
+
+_WORKSPACES: dict[tuple[int, str], Workspace] = {}
+
+SECTION = ["region", "banner", "section_master"]
+CELL = ["region", "banner", "section_master", "merged_cluster", "need_state", "item_no"]
+
+
+def workspace(spark: SparkSession, root: str) -> Workspace:
+    """The workspace of ``root`` for this session; intermediates are built once per session."""
+    key = (id(spark), root)
+    if key not in _WORKSPACES:
+        _WORKSPACES[key] = Workspace(spark, root)
+    return _WORKSPACES[key]
+
+
+_ws = workspace
+
+
+# -- scans, dimensions, rules ---------------------------------------------
+def scan_regional(spark: SparkSession, root: str, regions: tuple[str, ...] = ("north", "east")) -> DataFrame:
+    """Till lines of the requested regions (lower-cased, trimmed), all columns unchanged."""
+    return files.scan_regional(_ws(spark, root).t.txn_item, "region", regions)
+
+
+def merge_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Both planogram feeds in one schema with a source tag; fails when a store is in both."""
+    t = _ws(spark, root).t
+    return pog.merge_feeds(pog.primary_rows(t.pog_primary), pog.secondary_rows(t.pog_secondary))
+
+
+def scope_filter(spark: SparkSession, root: str, regions=("north",), banners=(), departments=("Dairy", "Frozen"),
+                 sections=()) -> DataFrame:
+    """Clean planogram rows of the requested regions, banners, departments and sections."""
+    d = _ws(spark, root).planogram_departments
+    out = dims.scope_filter(d, regions=regions, banners=banners, departments=departments, sections=sections)
+    return out.select("store_no", "region", "banner", "department", "section_master", "item_no", "facings")
+
+
+def current_location(spark: SparkSession, root: str) -> DataFrame:
+    """One current record per store."""
+    return _ws(spark, root).stores
+
+
+def current_product(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every product."""
+    return _ws(spark, root).products.select(
+        "item_no", "item_sk", "item_name", "lvl2_name", "lvl4_name", "lvl5_name", "category_id", "brand_eng_nm"
+    )
+
+
+def enrich_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Till lines in the sales window with product and store attributes, year and month."""
+    t = _ws(spark, root).t
+    return dims.enrich_transactions(t.txn_item, t.product_dim, t.store_location)
+
+
+def retail_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Regional week key per calendar date."""
+    return dims.retail_calendar(_ws(spark, root).t.fiscal_calendar)
+
+
+def attach_department(spark: SparkSession, root: str) -> DataFrame:
+    """Clean planogram rows of in-scope sections with their department."""
+    return _ws(spark, root).planogram_departments.select(
+        "store_no", "item_no", "region", "banner", "section_master", "department"
+    )
+
+
+# -- data quality ----------------------------------------------------------
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Card records repeating their (card, latest time) key."""
+    return vq.latest_card_duplicates(_ws(spark, root).t.card_history)
+
+
+def invalid_values(spark: SparkSession, root: str) -> DataFrame:
+    """Valid share per column of the primary planogram feed."""
+    return vq.invalid_values(_ws(spark, root).t.pog_primary)
+
+
+def lookup_coverage(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
+    """Share of till lines whose product key finds no product."""
+    t = _ws(spark, root).t
+    return vq.lookup_coverage(t.txn_item, t.product_dim, "item_sk", threshold=threshold)
+
+
+# Contract of the store table: key, required columns and value patterns.
+STORE_CONTRACT = {
+    "key": ["retail_outlet_location_sk"],
+    "not_null": ["store_no", "store_physical_location_no"],
+    "patterns": {
+        "active_status_cd": r"^[AI]$",
+        "region_desc": r"^(north|south|east|west)$",
+        "national_banner_cd": r"^[A-Z]{2}$",
+    },
+}
+
+
+def contract_report(spark: SparkSession, root: str) -> DataFrame:
+    """Store table checked against its contract, one row per rule."""
+    return vq.contract_report(_ws(spark, root).t.store_location, **STORE_CONTRACT)
+
+
+def entity_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Stores missing from at least one of the store tables."""
+    t = _ws(spark, root).t
+    return vq.entity_consistency(
+        {"store_location": t.store_location, "store_profile": t.store_profile, "reviewed_clusters": t.reviewed_clusters},
+        "store_physical_location_no",
+    )
+
+
+def replication_check(spark: SparkSession, root: str) -> DataFrame:
+    """Section rules replicated across the regions of each banner."""
+    s = _ws(spark, root).t.section_lookup.select(
+        norm_banner("banner").alias("banner"), norm_region("region_desc").alias("region"),
+        "section_name_src", "section_master", "department", "in_scope",
+    )
+    return vq.replication_check(s, "banner", "region", ["section_name_src", "section_master", "department", "in_scope"])
+
+
+def entity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and distinct stores, items and customers overall, per region and per scope."""
+    t = _ws(spark, root).t
+    lines = t.txn_item.select(norm_region("region").alias("region"), "retail_outlet_location_sk", "item_sk", "customer_sk").join(
+        t.store_location.select("retail_outlet_location_sk", "store_no", F.col("national_banner_desc").alias("banner")),
+        "retail_outlet_location_sk", "left",
+    )
+    return vq.entity_counts(lines)
+
+
+# -- planograms --------------------------------------------------------------
+def clean_planograms(spark: SparkSession, root: str) -> DataFrame:
+    """One clean planogram row per store and article."""
+    return _ws(spark, root).clean_planogram
+
+
+def section_from_name(spark: SparkSession, root: str) -> DataFrame:
+    """Source section of each kept first-feed planogram name."""
+    return pog.section_names(_ws(spark, root).t.pog_primary)
+
+
+def clean_second_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Second feed with canonical article numbers, French section and parsed dates."""
+    return pog.clean_second_feed(_ws(spark, root).t.pog_secondary)
+
+
+def latest_planogram(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen planogram version rows of both feeds, one per store and article."""
+    t = _ws(spark, root).t
+    cols = ["store", "section_src", "section_name", "item_no", "release_date", "facings", "width", "length_section_inches"]
+    return pog.latest_planogram(pog.primary_rows(t.pog_primary)).select(*cols).unionByName(
+        pog.latest_planogram(pog.secondary_rows(t.pog_secondary)).select(*cols)
+    )
+
+
+def impute_facings(spark: SparkSession, root: str) -> DataFrame:
+    """Second-feed rows with missing facings filled from the most similar complete store."""
+    t = _ws(spark, root).t
+    return pog.impute_facings(pog.latest_planogram(pog.secondary_rows(t.pog_secondary))).select(
+        "store", "section_name", "item_no", "facings", "imputed", "donor_store"
+    )
+
+
+def consistent_widths(spark: SparkSession, root: str) -> DataFrame:
+    """One width per article: its largest, rounded to two places."""
+    return _ws(spark, root).widths
+
+
+def modal_section(spark: SparkSession, root: str) -> DataFrame:
+    """Each article's most frequent section within its scope."""
+    return pog.modal_section(_ws(spark, root).planogram_rows)
+
+
+def combine_planograms(spark: SparkSession, root: str) -> DataFrame:
+    """Planograms of one store and section merged, lengths added."""
+    return _ws(spark, root).planogram_names
+
+
+def translate_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Second-feed French sections translated to canonical sections."""
+    ws = _ws(spark, root)
+    return pog.translate_sections(ws.secondary_latest, ws.t.section_lookup)
+
+
+def override_sections(spark: SparkSession, root: str) -> DataFrame:
+    """First-feed sections renamed per scope, excluded ones dropped."""
+    ws = _ws(spark, root)
+    return pog.override_sections(ws.primary_latest, ws.t.section_lookup)
+
+
+def case_pack_and_product(spark: SparkSession, root: str) -> DataFrame:
+    """Case pack, barcode and unit of measure for every clean planogram row."""
+    ws = _ws(spark, root)
+    return pog.case_pack_and_product(ws.clean_planogram, ws.t.pog_primary, ws.products)
+
+
+# -- need states --------------------------------------------------------------
+def sectioned_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Window lines of identified customers with their planogram section."""
+    return _ws(spark, root).card_lines.select(
+        *SECTION, "store_no", "transaction_rk", "customer_sk", "customer_card_sk", "item_no", "calendar_dt"
+    )
+
+
+def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct card customer, basket and article per scope and section."""
+    return _ws(spark, root).resolved
+
+
+def support_filters(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of frequent customers and articles bought by any of them."""
+    return _ws(spark, root).supported.select(*SECTION, "customer_card_id", "transaction_rk", "item_no")
+
+
+def substitute_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered substitute pairs per customer, scope and section."""
+    return _ws(spark, root).pairs
+
+
+def customer_substitute_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The full pair build from raw tables; the attrition table is written beside it."""
+    ws = _ws(spark, root)
+    _ = ws.attrition
+    return ws.pairs
+
+
+def item_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Articles lost before pairing, with the filter that removed them."""
+    return _ws(spark, root).attrition
+
+
+def training_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """One unordered pair per customer, small or denied sections set aside."""
+    ws = _ws(spark, root)
+    _ = ws.excluded_sections
+    return ws.training_pairs
+
+
+def item_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Articles of each section numbered by falling pair frequency."""
+    return _ws(spark, root).vocabulary
+
+
+def training_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs per customer with log-uniform negative samples."""
+    ws = _ws(spark, root)
+    return ns.training_samples(ws.training_pairs, ws.vocabulary)
+
+
+def item_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """128-wide article vectors per scope and section."""
+    return _ws(spark, root).embeddings
+
+
+def item_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Cosine distance for every ordered article pair of a section."""
+    return _ws(spark, root).item_distances
+
+
+def nearest_items(spark: SparkSession, root: str) -> DataFrame:
+    """Most similar other articles of each article."""
+    return ns.nearest_items(_ws(spark, root).item_distances)
+
+
+def need_state_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Need state per article from the section's distance matrix."""
+    return _ws(spark, root).need_state_labels
+
+
+def need_state_creation(spark: SparkSession, root: str) -> DataFrame:
+    """Need states of every scope and section, lost articles as '-1', with the product hierarchy."""
+    ws = _ws(spark, root)
+    return ns.finalize_need_states(ws.need_state_labels, ws.attrition, ws.products)
+
+
+def need_state_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Cosine similarity and rank between need states of a section."""
+    ws = _ws(spark, root)
+    return ns.need_state_similarity(ws.embeddings, ws.need_state_labels)
+
+
+# -- store clustering ----------------------------------------------------------
+def weighed_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Sections sold mostly by weight."""
+    return _ws(spark, root).weighed
+
+
+def cap_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Demand per line, floored at zero and capped at the section's 95th percentile."""
+    return _ws(spark, root).demand
+
+
+def demand_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Need-state share of section demand and section share of store demand per store."""
+    return _ws(spark, root).mix
+
+
+def internal_store_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Sales-mix clusters (at most three) of each scope's stores."""
+    ws = _ws(spark, root)
+    return sc.internal_clusters(ws.mix, ws.store_keys)
+
+
+def competitor_density(spark: SparkSession, root: str) -> DataFrame:
+    """Competitors per store by grouping and cumulative drive band."""
+    return _ws(spark, root).density
+
+
+def store_features(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form trade-area features per store."""
+    return _ws(spark, root).features
+
+
+def ratio_features(spark: SparkSession, root: str) -> DataFrame:
+    """Store features cleaned for clustering."""
+    return _ws(spark, root).ratios
+
+
+def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Store features scaled to 0..1 within their scope."""
+    return _ws(spark, root).scaled
+
+
+def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each feature with weekly sales per unit of sales area."""
+    return _ws(spark, root).correlations
+
+
+def external_store_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Trade-area clusters (at most three) of each scope's stores on selected features."""
+    ws = _ws(spark, root)
+    selected = sc.select_features(ws.scaled, ws.correlations)
+    return sc.external_clusters(ws.scaled, selected, ws.t.store_profile)
+
+
+def store_cluster_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merged store clusters from the reviewed labels of stores known to the store table."""
+    ws = _ws(spark, root)
+    merged, unknown = sc.store_cluster_merge(ws.t.reviewed_clusters, ws.t.store_location)
+    ws.stage(unknown, "reviewed_stores_unknown")
+    return merged
+
+
+# -- profiles -----------------------------------------------------------------
+def sales_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per section and per need state within each scope."""
+    ws = _ws(spark, root)
+    return tx_sales_summaries(ws)
+
+
+def tx_sales_summaries(ws: Workspace) -> DataFrame:
+    from shelfspace.operators import profiles as pf
+
+    return pf.sales_summaries(ws.sectioned_lines.where(F.col("item_sk").isNotNull()), ws.need_state_map)
+
+
+def internal_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Index of each sales cluster's mean and spread of demand shares against its scope."""
+    from shelfspace.operators import profiles as pf
+
+    ws = _ws(spark, root)
+    members = ws.store_clusters.join(ws.stores.select("store_no", F.col("region_desc").alias("region"),
+                                                        F.col("national_banner_desc").alias("banner")), "store_no").select(
+        "region", "banner", F.col("store_no").alias("store"), F.col("internal_cluster").alias("cluster")
+    )
+    mix = ws.mix.withColumnRenamed("store_no", "store")
+    return pf.internal_profile(mix, members)
+
+
+def basket_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, units, sales and promotion measures per store."""
+    ws = _ws(spark, root)
+    return tx.basket_kpis(ws.lines.where(F.col("store_physical_location_no").isNotNull()))
+
+
+def attribute_index(spark: SparkSession, root: str) -> DataFrame:
+    """Brand index of each merged cluster's baskets against all baskets."""
+    from shelfspace.operators import profiles as pf
+
+    ws = _ws(spark, root)
+    b = (
+        ws.lines.where(F.col("item_no").isNotNull())
+        .join(ws.t.product_dim.select("item_sk", F.col("brand_eng_nm").alias("brand")), "item_sk", "left")
+        .join(ws.reviewed.select("store_physical_location_no", F.col("merged_cluster").alias("merge_cluster")),
+              "store_physical_location_no", "inner")
+        .select("merge_cluster", "transaction_rk", "brand")
+    )
+    return pf.attribute_index(b).select("merge_cluster", "brand", "cluster_share", "overall_share", "index", "composite_rank")
+
+
+def store_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row per store with clusters, address and basket measures."""
+    from shelfspace.operators import profiles as pf
+
+    ws = _ws(spark, root)
+    return pf.store_overview(ws.t.store_profile, ws.t.reviewed_clusters, basket_kpis(spark, root))
+
+
+def export_store_report(spark: SparkSession, root: str) -> DataFrame:
+    """The store overview written as one CSV file with header; returns its rows."""
+    ws = _ws(spark, root)
+    overview = ws.stage(store_overview(spark, root), "store_overview")
+    target = f"{ws.stage_folder or '/tmp'}/store_report-{uuid.uuid4().hex[:8]}"
+    files.sink_csv(overview.orderBy("store_physical_location_no"), target, allow_empty=False)
+    return overview
+
+
+def section_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Sections over- and under-indexing most per sales cluster among top sellers."""
+    from shelfspace.operators import profiles as pf
+
+    ws = _ws(spark, root)
+    return pf.section_drivers(internal_profile(spark, root), tx_sales_summaries(ws))
+
+
+# -- curves --------------------------------------------------------------------
+def legal_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Whole fixture units and used space per store-section."""
+    return _ws(spark, root).breaks
+
+
+def infer_shelves(spark: SparkSession, root: str) -> DataFrame:
+    """Shelf count and deviation from theoretical space per store-section."""
+    return _ws(spark, root).shelves
+
+
+def selling_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of a store-section's planogram articles that sold."""
+    return _ws(spark, root).selling
+
+
+def adherent_planograms(spark: SparkSession, root: str) -> DataFrame:
+    """Store-sections near theoretical space whose articles mostly sell."""
+    return _ws(spark, root).adherent
+
+
+def planogram_deviation_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster and need-state cells with at least five adherent stores."""
+    ws = _ws(spark, root)
+    ws.stage(ws.adherent, "planogram_deviations")
+    return el.adherent_cells(ws.clean_planogram, ws.adherent, ws.need_state_map, ws.reviewed, ws.store_keys)
+
+
+def sales_and_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, margin and units per physical store and article."""
+    return _ws(spark, root).sales_margin
+
+
+def elasticity_observations(spark: SparkSession, root: str) -> DataFrame:
+    """One observation per physical store and article; the adherent subset is written beside it."""
+    ws = _ws(spark, root)
+    ws.stage(adherent_observations(ws), "observations_adherent")
+    return ws.observations.drop("store_no")
+
+
+def adherent_observations(ws: Workspace) -> DataFrame:
+    return ws.observations.join(
+        ws.adherent.where("adherent").select("store_no", "section_master"), ["store_no", "section_master"], "left_semi"
+    )
+
+
+def curve_points(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in curves evaluated at 0..12 facings."""
+    return _ws(spark, root).points
+
+
+def elasticity_curve_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled sales and margin curves per cell from adherent observations."""
+    return el.fit_curves(adherent_observations(_ws(spark, root)))
+
+
+def fit_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """R-squared and RMSE of the stand-in curves per cell and per section."""
+    ws = _ws(spark, root)
+    return el.fit_diagnostics(ws.observations, ws.betas)
+
+
+def _cluster_similarity(ws: Workspace) -> DataFrame:
+    mix = ws.mix.join(ws.store_keys, "store_no")
+    scaled = sc.minmax_scale(ws.features, by=[]).join(
+        ws.t.store_profile.select("banner_key", "store_physical_location_no"), "banner_key"
+    )
+    return el.cluster_similarity(mix, scaled, ws.reviewed.withColumnRenamed("merged_cluster", "merge_cluster"))
+
+
+def cluster_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Similarity rank of the other merged clusters of each cluster's scope."""
+    return _cluster_similarity(_ws(spark, root))
+
+
+def _stocked_cells(ws: Workspace) -> DataFrame:
+    return (
+        ws.clean_planogram.join(ws.store_clusters.select("store_no", "merged_cluster"), "store_no")
+        .join(ws.need_state_map, "item_no", "left")
+        .select(*CELL).distinct()
+    )
+
+
+def average_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Curves for stocked cells from their own, the need state's or the section's mean beta."""
+    ws = _ws(spark, root)
+    return el.average_curves(_stocked_cells(ws), ws.betas)
+
+
+def curve_nearest_neighbor_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Cells without a good fit take the beta of the most similar cluster's same need state and article."""
+    ws = _ws(spark, root)
+    fitted = el.fit_curves(adherent_observations(ws))
+    cells = _stocked_cells(ws).withColumn("metric", F.explode(F.array(F.lit("sales"), F.lit("margin"))))
+    keys = ["region", "banner", "section_master", "need_state", "item_no"]
+    return el.borrow_from_similar_clusters(cells, fitted, _cluster_similarity(ws), keys)
+
+
+def item_curve_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Stocked articles without a curve copy the curve of the most similar cluster that has one."""
+    ws = _ws(spark, root)
+    cells = _stocked_cells(ws).withColumn("metric", F.explode(F.array(F.lit("sales"), F.lit("margin"))))
+    keys = ["region", "banner", "section_master", "item_no"]
+    betas = ws.betas.groupBy(*keys, "merged_cluster", "metric").agg(F.avg("beta").alias("beta"))
+    return el.borrow_from_similar_clusters(cells, betas, _cluster_similarity(ws), keys)
+
+
+# -- allocation ------------------------------------------------------------------
+def local_items(spark: SparkSession, root: str) -> DataFrame:
+    """Articles whose sales concentrate in one store of the scope."""
+    ws = _ws(spark, root)
+    return ws.stage(al.local_items(ws.lines, ws.stores), "local_items")
+
+
+def local_space(spark: SparkSession, root: str) -> DataFrame:
+    """Local and total linear space per store-section."""
+    ws = _ws(spark, root)
+    return al.local_space(ws.clean_planogram, local_items(spark, root))
+
+
+def reserved_space(spark: SparkSession, root: str) -> DataFrame:
+    """Space reserved for local articles per store-section."""
+    ws = _ws(spark, root)
+    return al.reserved_space(ws.shelves, local_space(spark, root))
+
+
+def facing_caps(spark: SparkSession, root: str) -> DataFrame:
+    """Largest facing count per scope and section."""
+    return al.facing_caps(_ws(spark, root).clean_planogram)
+
+
+def section_budgets(spark: SparkSession, root: str) -> DataFrame:
+    """Break bounds per store-section and the department's break budget."""
+    return al.section_budgets(_ws(spark, root).breaks)
+
+
+def frozen_items(spark: SparkSession, root: str) -> DataFrame:
+    """Articles held at current facings."""
+    return al.frozen_items(_ws(spark, root).planogram_departments)
+
+
+def _candidates(ws: Workspace) -> DataFrame:
+    return al.candidate_assortment(ws.clean_planogram, ws.store_clusters, ws.need_state_map,
+                                   ws.betas.where(F.col("metric") == "sales"))
+
+
+def candidate_assortment(spark: SparkSession, root: str) -> DataFrame:
+    """Articles with a curve that each store's cluster stocks, in sections the store has."""
+    return _candidates(_ws(spark, root)).select(
+        "store_no", "merged_cluster", "section_master", "item_no", "current_facings", "new"
+    )
+
+
+def _options(ws: Workspace) -> DataFrame:
+    return al.facing_options(_candidates(ws), al.facing_caps(ws.clean_planogram), ws.widths, ws.points)
+
+
+def facing_options(spark: SparkSession, root: str) -> DataFrame:
+    """Width and value of each allowed facing count per store and candidate."""
+    return _options(_ws(spark, root))
+
+
+def unit_share_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Bounds on each article's share of its need state's facings."""
+    ws = _ws(spark, root)
+    return al.unit_share_bounds(ws.clean_planogram, ws.sales_margin, ws.store_clusters, ws.need_state_map)
+
+
+def _capacity(ws: Workspace) -> DataFrame:
+    return al.section_capacity(ws.shelves, ws.breaks, reserved_space(ws.spark, ws.root))
+
+
+def optimization_data_prep(spark: SparkSession, root: str) -> DataFrame:
+    """Allocation inputs per store-section: capacity, break bounds, reserve, caps and candidate counts."""
+    ws = _ws(spark, root)
+    cand = _candidates(ws).groupBy("store_no", "section_master").agg(
+        F.count(F.lit(1)).alias("candidates"), F.count_if("new").alias("new_candidates")
+    )
+    budgets = al.section_budgets(ws.breaks).drop("breaks", "department")
+    return _capacity(ws).join(budgets, ["store_no", "section_master"], "left").join(cand, ["store_no", "section_master"], "left")
+
+
+def _allocation(ws: Workspace) -> DataFrame:
+    return ws.stage(
+        al.allocate_space(_options(ws), _candidates(ws), _capacity(ws), al.frozen_items(ws.planogram_departments)),
+        "allocation_sales",
+    )
+
+
+def space_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Planned facings per store and article within each section's capacity."""
+    return _allocation(_ws(spark, root))
+
+
+def allocation_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status, objective and broken constraints per store and department."""
+    ws = _ws(spark, root)
+    return al.allocation_status(_allocation(ws), _capacity(ws))
+
+
+def margin_space_rerun(spark: SparkSession, root: str, sections: tuple[str, ...] = (), clusters: tuple[str, ...] = ()) -> DataFrame:
+    """Listed sections of listed clusters (all when empty) allocated again on margin curves.
+
+    Their capacity is the sales plan's used width plus the reserve.
+    """
+    ws = _ws(spark, root)
+    sales_plan = _allocation(ws)
+    cap = sales_plan.groupBy("store_no", "section_master").agg(F.sum("planned_width").alias("_w")).join(
+        reserved_space(spark, root).select("store_no", "section_master", "reserve"), ["store_no", "section_master"], "left"
+    ).select("store_no", "section_master", (F.col("_w") + F.coalesce("reserve", F.lit(0.0))).alias("capacity"))
+    cand = _candidates(ws)
+    if sections:
+        cand = cand.where(F.col("section_master").isin(list(sections)))
+    if clusters:
+        cand = cand.where(F.col("merged_cluster").isin(list(clusters)))
+    margin_points = ws.points.where(F.col("metric") == "margin").withColumn("metric", F.lit("sales"))
+    options = al.facing_options(cand, al.facing_caps(ws.clean_planogram), ws.widths, margin_points)
+    plan = al.allocate_space(options, cand, cap, al.frozen_items(ws.planogram_departments))
+    return plan.withColumn("metric", F.lit("margin"))
+
+
+# -- results -------------------------------------------------------------------
+def plan_group_id(spark: SparkSession, root: str) -> DataFrame:
+    """Plan group id and department size per store-section."""
+    return _ws(spark, root).plan_groups.select(
+        "store_no", "section_master", "department", "merged_cluster", "size", "size_uom", "plan_group_id", "dept_size"
+    )
+
+
+def consensus_facings(spark: SparkSession, root: str) -> DataFrame:
+    """Most common facing count per plan group and article."""
+    return _ws(spark, root).consensus
+
+
+def productivity_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Current against planned value, facings, items and space at four levels."""
+    return res.productivity_kpis(_ws(spark, root).plan)
+
+
+def facing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Unchanged articles, mean facing change and share changed per store-section."""
+    return res.facing_changes(_ws(spark, root).plan)
+
+
+def projected_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Projected sales and margin lift of well-kept store-sections."""
+    ws = _ws(spark, root)
+    kept = el.adherent_planograms(ws.shelves, ws.selling, cutoff=0.1, min_share=0.9).where("adherent")
+    return res.projected_lift(ws.plan, kept)
+
+
+def plan_results_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Item, section and cluster results of the sales allocation with productivity measures."""
+    ws = _ws(spark, root)
+    alloc = _allocation(ws).join(ws.widths, "item_no", "left")
+    groups = ws.plan_groups.select("store_no", "section_master", "region", "banner", "merged_cluster", "department")
+    p = alloc.join(groups, ["store_no", "section_master"], "inner")
+    p = res.with_values(p, ws.betas, ws.need_state_map, metric="sales")
+    return res.productivity_kpis(p)
+
+
+def marginal_values(spark: SparkSession, root: str) -> DataFrame:
+    """Value lost by one facing fewer and gained by one more per shelved article."""
+    return _ws(spark, root).marginal.select(
+        "store_no", "section_master", "need_state", "item_no", "facings", "loss", "gain", "group_units"
+    )
+
+
+def removal_order(spark: SparkSession, root: str) -> DataFrame:
+    """Round-robin removal ranking per store-section."""
+    return res.removal_order(_ws(spark, root).marginal)
+
+
+def addition_order(spark: SparkSession, root: str) -> DataFrame:
+    """Round-robin addition ranking per store-section."""
+    return res.addition_order(_ws(spark, root).marginal)
+
+
+def facing_step_order(spark: SparkSession, root: str) -> DataFrame:
+    """Ranking of every single-facing step per store-section and direction."""
+    return res.facing_step_order(_ws(spark, root).marginal)
+
+
+def section_order(spark: SparkSession, root: str) -> DataFrame:
+    """Sections ranked by the value of one break of space within store and department."""
+    ws = _ws(spark, root)
+    return res.section_order(res.facing_step_order(ws.marginal), ws.shelves, ws.breaks)
+
+
+def item_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Need-state and article numbering within sections for publishing."""
+    ws = _ws(spark, root)
+    return res.item_sequence(ws.clean_planogram, ws.products)
+
+
+def replicate_best_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The best variant's item plan copied to every size variant of a plan group family."""
+    ws = _ws(spark, root)
+    p = ws.plan.withColumn("_v", F.coalesce("sales_beta", F.lit(0.0)) * F.log1p(F.col("planned_facings").cast("double")))
+    valued = p.groupBy("plan_group_id").agg(F.sum("_v").alias("value"))
+    return res.replicate_best_plan(ws.consensus, ws.plan_groups, valued)
+
+
+def nested_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, section and metric: need state -> article -> curve points."""
+    ws = _ws(spark, root)
+    return res.nested_curves(ws.points, ws.clean_planogram, ws.store_keys, ws.store_clusters)
+
+
+def publish_system_files(spark: SparkSession, root: str) -> DataFrame:
+    """Published item table: plan group, article, facings, sequence and ranks, after best-plan replication.
+
+    The store mapping and section tables are written beside it.
+    """
+    ws = _ws(spark, root)
+    mapping = ws.plan_groups.join(ws.store_keys, "store_no").select(
+        "store_physical_location_no", "store_no", "region", "banner", "section_master", "plan_group_id", "size", "size_uom"
+    )
+    ws.stage(mapping.withColumn("run_date", F.lit(dt.date.today().isoformat())), "published_store_mapping")
+    ws.stage(section_order(spark, root), "published_sections")
+    seq = item_sequence(spark, root)
+    items = replicate_best_plan(spark, root)
+    rem = removal_order(spark, root).join(ws.plan_groups.select("store_no", "section_master", "plan_group_id"), ["store_no", "section_master"])
+    rem = rem.groupBy("plan_group_id", "item_no").agg(F.min("remove_rank").alias("remove_rank"))
+    return (
+        items.join(ws.plan_groups.select("plan_group_id", "region", "banner", "section_master").distinct(), "plan_group_id")
+        .join(seq, ["region", "banner", "section_master", "item_no"], "left")
+        .join(rem, ["plan_group_id", "item_no"], "left")
+    )
+
+
+# -- audits -----------------------------------------------------------------------
+def qa_max_facings(spark: SparkSession, root: str) -> DataFrame:
+    """Share of planned articles above 13 facings."""
+    return qa.qa_max_facings(_ws(spark, root).consensus).select("items", "over", "rate", "status")
+
+
+def qa_stocked_vs_sold(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, shares of sold-only, stocked-only and both."""
+    ws = _ws(spark, root)
+    sold = tx.item_sales_by_store(ws.lines.where(F.col("item_no").isNotNull())).where(F.col("units") > 0)
+    return qa.qa_stocked_vs_sold(sold, ws.clean_planogram)
+
+
+def qa_unit_share(spark: SparkSession, root: str) -> DataFrame:
+    """Planned facing share against unit share per article and need state."""
+    ws = _ws(spark, root)
+    return qa.qa_unit_share(ws.plan, ws.store_units)
+
+
+def _penetration(ws: Workspace) -> DataFrame:
+    dept = ws.planogram_departments.select("store_no", "item_no", "department")
+    return qa.penetration(ws.observations.join(dept, ["store_no", "item_no"], "inner"))
+
+
+def penetration_index(spark: SparkSession, root: str) -> DataFrame:
+    """Top need states by sales penetration index per cluster and department."""
+    return qa.penetration_index(_penetration(_ws(spark, root)))
+
+
+def penetration_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Need states whose facing share departs from what their sales share predicts."""
+    return qa.penetration_outliers(_penetration(_ws(spark, root)))
+
+
+def top_items(spark: SparkSession, root: str) -> DataFrame:
+    """Five best-selling articles per need state, scope and cluster."""
+    ws = _ws(spark, root)
+    s = (
+        ws.sales_margin.join(ws.store_keys, "store_physical_location_no")
+        .join(ws.clean_planogram.select("store_no", *SECTION, "item_no"), ["store_no", "item_no"], "inner")
+        .join(ws.store_clusters.select("store_no", "merged_cluster"), "store_no")
+        .join(ws.need_state_map, "item_no", "left")
+    )
+    return qa.top_items(s).select(*SECTION[:2], "merged_cluster", "section_master", "need_state", "item_no", "total", "rank")
+
+
+def delisting_risk(spark: SparkSession, root: str, min_customers: int = 100, max_share: float = 0.2) -> DataFrame:
+    """Articles to delist whose card customers rarely buy a kept article of the same need state."""
+    ws = _ws(spark, root)
+    rem = res.removal_order(ws.marginal)
+    delisted = rem.where(F.col("remove_rank") == 1)
+    kept = ws.clean_planogram.select("store_no", "item_no").join(ws.need_state_map, "item_no", "left").join(
+        delisted.select("store_no", "item_no"), ["store_no", "item_no"], "left_anti"
+    )
+    cards = ns.latest_cards(ws.t.card_history)
+    customers = ws.card_lines.join(cards, ws.card_lines.customer_card_sk == cards.card_key).select(
+        "store_no", "item_no", "customer_card_id"
+    ).distinct()
+    return qa.delisting_risk(delisted, kept, customers, min_customers=min_customers, max_share=max_share)
+
+
+def plan_sense_checks(spark: SparkSession, root: str) -> DataFrame:
+    """One PASS or FAIL row per plan audit with its rate and target."""
+    ws = _ws(spark, root)
+    rows = [
+        qa.summary_row(qa.qa_max_facings(ws.consensus), "max_facings", 0.0),
+        qa.summary_row(qa_unit_share(spark, root).agg((1.0 - F.avg(F.col("within").cast("double"))).alias("rate")),
+                       "unit_share", 0.0),
+        qa.summary_row(
+            ws.plan.agg(F.avg(F.col("need_state").isNull().cast("double")).alias("rate")), "need_state_assignment", 0.01
+        ),
+        qa.summary_row(
+            qa_stocked_vs_sold(spark, root).agg(F.avg(F.col("flagged").cast("double")).alias("rate")), "stocked_vs_sold", 0.0
+        ),
+        qa.summary_row(
+            res.facing_changes(ws.plan).agg(F.avg((F.col("mean_change") < 0).cast("double")).alias("rate")), "uplift", 0.05
+        ),
+    ]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
 
+def supplier_rebalance(spark: SparkSession, root: str, min_share: float = 0.0) -> DataFrame:
+    """Brand groups' planned share of section space; groups below ``min_share`` gain facings up to the cap.
 
-def _ws(spark: SparkSession, root: str) -> Workspace:
-    return Workspace(spark, root)
+    Own-brand articles (the product's brand) form the supplier groups here.
+    """
+    ws = _ws(spark, root)
+    p = ws.plan.join(ws.products.select("item_no", F.col("brand_eng_nm").alias("supplier")), "item_no", "left")
+    p = p.withColumn("_w", F.col("planned_facings") * F.col("width"))
+    g = p.groupBy("store_no", "section_master", "supplier").agg(F.sum("_w").alias("supplier_space"))
+    tot = g.groupBy("store_no", "section_master").agg(F.sum("supplier_space").alias("section_space"))
+    return g.join(tot, ["store_no", "section_master"]).withColumn(
+        "share", F.col("supplier_space") / F.col("section_space")
+    ).withColumn("below_request", F.col("share") < min_share)
 
 
-# -- section adjacency -----------------------------------------------------
+# -- section adjacency -----------------------------------------------------------
 def basket_sections(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sections per basket and region, banner and department."""
     return _ws(spark, root).basket_sections
@@ -35,8 +889,9 @@ def complete_distances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aisle_adjacency_order(spark: SparkSession, root: str) -> DataFrame:
-    """Shortest closed tour through each department's sections."""
-    return adj.aisle_order(_ws(spark, root).complete_distances)
+    """Shortest closed tour through each department's sections; the aisle order table is written."""
+    ws = _ws(spark, root)
+    return ws.stage(adj.aisle_order(ws.complete_distances), "aisle_order")
 
 
 def section_category_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -15,10 +15,15 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspace.operators import adjacency as adj
 from shelfspace.operators import dimensions as dims
+from shelfspace.operators import elasticity as el
+from shelfspace.operators import need_states as ns
 from shelfspace.operators import planogram as pog
+from shelfspace.operators import results as res
+from shelfspace.operators import store_clustering as sc
 from shelfspace.operators import transactions as tx
 from shelfspace.session import checkpoint_root
 from shelfspace.sources import Tables
@@ -124,3 +129,188 @@ class Workspace:
     @staged
     def complete_distances(self) -> DataFrame:
         return adj.complete_distances(self.basket_sections, self.section_distances)
+
+    @staged
+    def card_lines(self) -> DataFrame:
+        """Sectioned window lines of identified customers (anonymous customer dropped)."""
+        return tx.sectioned_transactions(self.lines, self.clean_planogram, keep_anonymous=False)
+
+    # -- stand-in labels and clusters --------------------------------------
+    @cached_property
+    def need_state_map(self) -> DataFrame:
+        """Stand-in need state per article: the sub-category of its current product record."""
+        return self.products.select("item_no", F.col("lvl5_name").alias("need_state"))
+
+    @cached_property
+    def reviewed(self) -> DataFrame:
+        return sc.reviewed_labels(self.t.reviewed_clusters).withColumnRenamed("merge_cluster", "merged_cluster")
+
+    @staged
+    def store_clusters(self) -> DataFrame:
+        """Store number -> physical store, scope and reviewed clusters (stores without one dropped)."""
+        s = self.stores.select("store_no", F.trim("store_physical_location_no").alias("store_physical_location_no"))
+        return s.join(
+            self.reviewed.select("store_physical_location_no", "merged_cluster", "internal_cluster", "external_cluster"),
+            "store_physical_location_no", "inner",
+        )
+
+    @cached_property
+    def store_keys(self) -> DataFrame:
+        return self.stores.select("store_no", F.trim("store_physical_location_no").alias("store_physical_location_no"))
+
+    # -- planogram derived ------------------------------------------------
+    @staged
+    def planogram_names(self) -> DataFrame:
+        return pog.combine_planograms(self.planogram_rows)
+
+    @staged
+    def breaks(self) -> DataFrame:
+        return el.legal_breaks(self.planogram_departments)
+
+    @staged
+    def shelves(self) -> DataFrame:
+        return el.infer_shelves(self.breaks, self.planogram_names)
+
+    @staged
+    def selling(self) -> DataFrame:
+        return tx.selling_share(self.clean_planogram, self.lines)
+
+    # -- need-state pipeline ------------------------------------------------
+    @staged
+    def resolved(self) -> DataFrame:
+        return ns.resolve_customers(self.card_lines, self.t.card_history)
+
+    @cached_property
+    def _support(self) -> tuple[DataFrame, DataFrame]:
+        return ns.support_filters(self.resolved)
+
+    @staged
+    def supported(self) -> DataFrame:
+        return self._support[1]
+
+    @staged
+    def pairs(self) -> DataFrame:
+        return ns.substitute_pairs(self.supported)
+
+    @staged
+    def attrition(self) -> DataFrame:
+        stages = [("card", self.resolved), ("visits", self._support[0]), ("volume", self.supported)]
+        return ns.item_attrition(stages, self.pairs, self.card_lines)
+
+    @cached_property
+    def _training(self) -> tuple[DataFrame, DataFrame]:
+        return ns.training_pairs(self.pairs)
+
+    @staged
+    def training_pairs(self) -> DataFrame:
+        return self._training[0]
+
+    @staged
+    def excluded_sections(self) -> DataFrame:
+        return self._training[1]
+
+    @staged
+    def vocabulary(self) -> DataFrame:
+        return ns.item_vocabulary(self.training_pairs)
+
+    @staged
+    def embeddings(self) -> DataFrame:
+        return ns.item_embeddings(self.training_pairs)
+
+    @staged
+    def item_distances(self) -> DataFrame:
+        return ns.item_distances(self.embeddings)
+
+    @staged
+    def need_state_labels(self) -> DataFrame:
+        return ns.need_state_labels(self.item_distances)
+
+    # -- store clustering ---------------------------------------------------
+    @staged
+    def weighed(self) -> DataFrame:
+        return sc.weighed_sections(self.sectioned_lines)
+
+    @staged
+    def demand(self) -> DataFrame:
+        return sc.cap_outliers(self.sectioned_lines, self.weighed)
+
+    @staged
+    def mix(self) -> DataFrame:
+        return sc.demand_mix(self.demand, self.need_state_map)
+
+    @staged
+    def density(self) -> DataFrame:
+        return sc.competitor_density(self.t.competitor_sites)
+
+    @staged
+    def features(self) -> DataFrame:
+        return sc.store_features(self.t.store_profile, self.density)
+
+    @staged
+    def ratios(self) -> DataFrame:
+        return sc.ratio_features(self.features)
+
+    @staged
+    def scaled(self) -> DataFrame:
+        return sc.minmax_scale(self.ratios)
+
+    @staged
+    def correlations(self) -> DataFrame:
+        return sc.feature_correlation(self.scaled, self.t.store_profile)
+
+    # -- curves -------------------------------------------------------------
+    @staged
+    def sales_margin(self) -> DataFrame:
+        return tx.sales_and_margin(self.lines, self.t.fiscal_calendar, self.t.unit_margin)
+
+    @staged
+    def observations(self) -> DataFrame:
+        return el.observations(self.sales_margin, self.clean_planogram, self.store_keys, self.reviewed, self.need_state_map)
+
+    @cached_property
+    def adherent(self) -> DataFrame:
+        return el.adherent_planograms(self.shelves, self.selling)
+
+    @staged
+    def betas(self) -> DataFrame:
+        """Stand-in curves: least-squares slope per cell and metric over all observations."""
+        return el.least_squares_betas(self.observations)
+
+    @cached_property
+    def points(self) -> DataFrame:
+        return el.curve_points(self.betas)
+
+    # -- plans --------------------------------------------------------------
+    @cached_property
+    def planogram_scope(self) -> DataFrame:
+        return self.clean_planogram.select("store_no", "region", "banner").distinct()
+
+    @staged
+    def plan_groups(self) -> DataFrame:
+        return res.plan_group_id(self.breaks, self.planogram_scope, self.store_clusters)
+
+    @staged
+    def consensus(self) -> DataFrame:
+        return res.consensus_facings(self.clean_planogram, self.plan_groups)
+
+    @staged
+    def plan(self) -> DataFrame:
+        """Stand-in plan valued on sales and margin curves, with need state and department."""
+        p = res.stand_in_plan(self.clean_planogram, self.plan_groups, self.consensus)
+        p = p.join(self.need_state_map, "item_no", "left")
+        return res.with_values(res.with_values(p, self.betas, self.need_state_map, metric="sales"),
+                               self.betas, self.need_state_map, metric="margin")
+
+    @staged
+    def store_units(self) -> DataFrame:
+        """Units per store number and article from the sales sums."""
+        return self.sales_margin.join(self.store_keys, "store_physical_location_no").select("store_no", "item_no", "units")
+
+    @staged
+    def marginal(self) -> DataFrame:
+        gu = (
+            self.store_units.join(self.plan_groups.select("store_no", "section_master", "plan_group_id"), "store_no")
+            .join(self.clean_planogram.select("store_no", "section_master", "item_no"), ["store_no", "section_master", "item_no"], "left_semi")
+            .groupBy("plan_group_id", "item_no").agg(F.sum("units").alias("group_units"))
+        )
+        return res.marginal_values(self.plan, gu)
