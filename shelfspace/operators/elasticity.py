@@ -171,7 +171,7 @@ def fit_curves(obs: DataFrame) -> DataFrame:
         .withColumn("_sig2", safe_div(F.sum("_res").over(grp), F.col("_N") - F.col("_J")))
         .withColumn("_v", F.col("_sig2") / F.col("sxx"))
         .withColumn("_tau2", F.greatest(F.lit(0.0), F.coalesce(F.var_samp("_b").over(grp), F.lit(0.0)) - F.avg("_v").over(grp)))
-        .withColumn("_w", 1.0 / (F.col("_v") + F.col("_tau2")))
+        .withColumn("_w", safe_div(F.lit(1.0), F.col("_v") + F.col("_tau2")))
         .withColumn("_mu", safe_div(F.sum(F.col("_w") * F.col("_b")).over(grp), F.sum("_w").over(grp)))
     )
     pooled = F.col("_mu") + safe_div(F.col("_tau2"), F.col("_tau2") + F.col("_v")) * (F.col("_b") - F.col("_mu"))

@@ -65,7 +65,7 @@ keyed AS (
   SELECT CASE WHEN regexp_matches(trim(stockcode), '^0+$') THEN '0'
               ELSE regexp_replace(trim(stockcode), '^0+', '') END AS item_no, width
   FROM rows)
-SELECT item_no, round(max(width), 2) AS width FROM keyed GROUP BY item_no
+SELECT item_no, CAST(round(CAST(max(width) AS DECIMAL(18, 6)), 2) AS DOUBLE) AS width FROM keyed GROUP BY item_no
 """
 
 COMPETITOR_DENSITY = """
