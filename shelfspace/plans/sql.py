@@ -147,3 +147,163 @@ LEFT JOIN product_dim p USING (item_sk)
 LEFT JOIN store_location s USING (retail_outlet_location_sk)
 WHERE t.calendar_dt BETWEEN DATE '2025-03-02' AND DATE '2026-02-28'
 """
+
+# The clean planogram restated as SQL views (common table expressions): version
+# choice, facing imputation, section mapping, merged planograms, modal sections
+# and widths. Jobs built on the clean planogram append their own steps.
+_STRIP_ZEROS = "CASE WHEN regexp_matches(trim({c}), '^0+$') THEN '0' ELSE regexp_replace(trim({c}), '^0+', '') END"
+_SECTION_FROM_NAME = (
+    "CASE WHEN regexp_matches(section_name, '^[A-Za-z]') AND regexp_matches(section_name, '[0-9]') THEN "
+    "nullif(upper(substr(replace(regexp_replace(lower(regexp_replace(regexp_extract(section_name, '^([^0-9]*)[0-9]', 1), "
+    "'[^A-Za-z0-9]+', ' ', 'g')), '\\b(the|and|more)\\b', '', 'g'), ' ', ''), 1, 1)) || "
+    "substr(replace(regexp_replace(lower(regexp_replace(regexp_extract(section_name, '^([^0-9]*)[0-9]', 1), "
+    "'[^A-Za-z0-9]+', ' ', 'g')), '\\b(the|and|more)\\b', '', 'g'), ' ', ''), 2), '') END"
+)
+
+PLANOGRAM_VIEWS = f"""
+loc AS (
+  SELECT store_no, store_physical_location_no, lower(trim(region_desc)) AS region, national_banner_desc AS banner
+  FROM (SELECT *, row_number() OVER (PARTITION BY store_no
+          ORDER BY coalesce(active_status_cd = 'I', false), retail_outlet_location_sk DESC) AS rn
+        FROM store_location) WHERE rn = 1),
+rules AS (
+  SELECT lower(trim(region_desc)) AS r_region, upper(trim(banner)) AS r_banner, section_name_src,
+         min(section_master) AS section_master, min(department) AS department, bool_and(in_scope) AS in_scope
+  FROM section_lookup GROUP BY ALL),
+p_raw AS (
+  SELECT store, section_name, {_SECTION_FROM_NAME} AS section_src, {_STRIP_ZEROS.format(c="stockcode")} AS item_no,
+         release_date, facings, width, CAST(length_section_inches AS DOUBLE) AS len
+  FROM pog_primary WHERE status = 'Released'),
+s_raw AS (
+  SELECT store, section_name, nullif(regexp_extract(section_name, '(?i)^SM *- *(.*?) +[0-9]', 1), '') AS section_src,
+         {_STRIP_ZEROS.format(c="stockcode")} AS item_no,
+         CAST(try_strptime(substr(release_date, 1, 2) || upper(substr(release_date, 3, 1)) || lower(substr(release_date, 4, 2))
+                           || substr(release_date, 6, 4), '%d%b%Y') AS DATE) AS release_date,
+         facings, width, CAST(length_section_inches AS DOUBLE) AS len
+  FROM pog_secondary),
+p_pick AS (
+  SELECT store, section_src, section_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY store, section_src ORDER BY rd DESC NULLS LAST, n DESC, section_name) AS rn
+    FROM (SELECT store, section_src, section_name, max(release_date) AS rd, count(DISTINCT item_no) AS n
+          FROM p_raw WHERE section_src IS NOT NULL GROUP BY ALL)) WHERE rn = 1),
+p_lat AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.store, r.item_no
+             ORDER BY r.section_src, r.facings DESC NULLS LAST, r.width DESC NULLS LAST) AS rn
+    FROM p_raw r SEMI JOIN p_pick USING (store, section_src, section_name)) WHERE rn = 1),
+s_pick AS (
+  SELECT store, section_src, section_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY store, section_src ORDER BY rd DESC NULLS LAST, n DESC, section_name) AS rn
+    FROM (SELECT store, section_src, section_name, max(release_date) AS rd, count(DISTINCT item_no) AS n
+          FROM s_raw WHERE section_src IS NOT NULL GROUP BY ALL)) WHERE rn = 1),
+s_lat AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.store, r.item_no
+             ORDER BY r.section_src, r.facings DESC NULLS LAST, r.width DESC NULLS LAST) AS rn
+    FROM s_raw r SEMI JOIN s_pick USING (store, section_src, section_name)) WHERE rn = 1),
+s_comp AS (SELECT section_name, store, bool_and(facings IS NOT NULL) AS complete FROM s_lat GROUP BY ALL),
+donors AS (
+  SELECT l.section_name, l.store AS donor_store, l.item_no, l.facings AS fd
+  FROM s_lat l JOIN s_comp c USING (section_name, store) WHERE c.complete),
+overlap AS (
+  SELECT r.section_name, r.store, d.donor_store, count(*) AS common, coalesce(sum(abs(r.facings - d.fd)), 0) AS diff
+  FROM s_lat r JOIN s_comp c USING (section_name, store)
+  JOIN donors d ON d.section_name = r.section_name AND d.item_no = r.item_no AND d.donor_store <> r.store
+  WHERE NOT c.complete GROUP BY ALL),
+best AS (
+  SELECT section_name, store, donor_store FROM (
+    SELECT *, row_number() OVER (PARTITION BY section_name, store ORDER BY common DESC, diff, donor_store) AS rn
+    FROM overlap) WHERE rn = 1),
+s_imp AS (
+  SELECT l.* REPLACE (coalesce(l.facings, d.fd) AS facings)
+  FROM s_lat l LEFT JOIN best b USING (section_name, store)
+  LEFT JOIN donors d ON d.section_name = l.section_name AND d.donor_store = b.donor_store AND d.item_no = l.item_no),
+mapped AS (
+  SELECT x.store, x.section_name, x.item_no, x.facings, x.len, loc.region, loc.banner, x.feed,
+         coalesce(r.section_master, x.section_src) AS section_master
+  FROM (SELECT *, 'primary' AS feed FROM p_lat UNION ALL SELECT *, 'secondary' AS feed FROM s_imp) x
+  JOIN loc ON x.store = loc.store_no
+  LEFT JOIN rules r ON r.r_region = lower(trim(loc.region)) AND r.r_banner = upper(trim(loc.banner))
+                   AND r.section_name_src = x.section_src
+  WHERE coalesce(r.in_scope, true) AND x.facings IS NOT NULL),
+sec AS (
+  SELECT store, section_master, sum(len) AS section_length_in
+  FROM (SELECT store, section_master, section_name, max(len) AS len FROM mapped GROUP BY ALL) GROUP BY ALL),
+shared AS (SELECT store, section_master FROM mapped GROUP BY ALL HAVING count(item_no) > count(DISTINCT item_no)),
+modal AS (
+  SELECT region, banner, item_no, section_master FROM (
+    SELECT *, row_number() OVER (PARTITION BY region, banner, item_no ORDER BY stores DESC, section_master) AS rn
+    FROM (SELECT region, banner, item_no, section_master, count(DISTINCT store) AS stores
+          FROM mapped GROUP BY region, banner, item_no, section_master)) WHERE rn = 1),
+widths AS (
+  SELECT item_no, CAST(round(CAST(max(width) AS DECIMAL(18, 6)), 2) AS DOUBLE) AS width FROM (
+    SELECT {_STRIP_ZEROS.format(c="stockcode")} AS item_no, width FROM pog_primary WHERE status = 'Released'
+    UNION ALL SELECT {_STRIP_ZEROS.format(c="stockcode")}, width FROM pog_secondary) GROUP BY item_no),
+clean AS (
+  SELECT m.store AS store_no, m.region, m.banner, m.section_master, m.item_no, CAST(m.facings AS INTEGER) AS facings,
+         w.width, s.section_length_in, m.feed
+  FROM mapped m SEMI JOIN modal USING (region, banner, item_no, section_master)
+  JOIN sec s USING (store, section_master)
+  LEFT JOIN widths w USING (item_no)
+  WHERE NOT EXISTS (SELECT 1 FROM shared h WHERE h.store = m.store AND h.section_master = m.section_master)),
+dept AS (
+  SELECT c.*, r.department FROM clean c
+  JOIN (SELECT lower(trim(region_desc)) AS r_region, upper(trim(banner)) AS r_banner, section_master,
+               min(department) AS department
+        FROM section_lookup WHERE in_scope GROUP BY ALL) r
+    ON r.r_region = lower(trim(c.region)) AND r.r_banner = upper(trim(c.banner)) AND r.section_master = c.section_master),
+lines AS (
+  SELECT t.*, s.store_no, s.store_physical_location_no, p.item_no
+  FROM txn_item t
+  LEFT JOIN store_location s USING (retail_outlet_location_sk)
+  LEFT JOIN product_dim p USING (item_sk)
+  WHERE t.calendar_dt BETWEEN DATE '2025-03-02' AND DATE '2026-02-28')
+"""
+
+CLEAN_PLANOGRAMS = f"WITH {PLANOGRAM_VIEWS} SELECT * FROM clean"
+
+ATTACH_DEPARTMENT = f"""WITH {PLANOGRAM_VIEWS}
+SELECT store_no, item_no, region, banner, section_master, department FROM dept"""
+
+LEGAL_BREAKS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT store_no, section_master, department, fixture_in, section_length_in, breaks, used_space,
+       used_space / breaks AS space_per_break
+FROM (
+  SELECT *, greatest(1, CAST(round_even(section_length_in / fixture_in, 0) AS INTEGER)) AS breaks
+  FROM (SELECT store_no, section_master, department,
+               CASE WHEN department = 'Frozen' THEN 30 ELSE 48 END AS fixture_in,
+               max(section_length_in) AS section_length_in, sum(facings * width) AS used_space
+        FROM dept GROUP BY ALL))"""
+
+SELLING_SHARE = f"""WITH {PLANOGRAM_VIEWS}
+SELECT c.store_no, c.section_master, count(*) AS items, count(*) FILTER (WHERE s.sales > 0) AS selling_items,
+       count(*) FILTER (WHERE s.sales > 0) / count(*) AS selling_share
+FROM clean c
+LEFT JOIN (SELECT store_no, item_no, sum(selling_retail_amt) AS sales FROM lines GROUP BY ALL) s USING (store_no, item_no)
+GROUP BY ALL"""
+
+BASKET_SECTIONS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT DISTINCT d.region, d.banner, d.department, l.transaction_rk, d.section_master
+FROM lines l JOIN dept d USING (store_no, item_no)
+WHERE l.item_sk IS NOT NULL"""
+
+SECTION_ASSOCIATION_DISTANCES = f"""WITH {PLANOGRAM_VIEWS},
+b AS (
+  SELECT DISTINCT d.region, d.banner, d.department, l.transaction_rk, d.section_master
+  FROM lines l JOIN dept d USING (store_no, item_no) WHERE l.item_sk IS NOT NULL),
+tot AS (SELECT region, banner, department, count(DISTINCT transaction_rk) AS total_baskets FROM b GROUP BY ALL),
+n AS (SELECT region, banner, department, section_master, count(*) AS n FROM b GROUP BY ALL),
+pairs AS (
+  SELECT x.region, x.banner, x.department, x.section_master AS section_a, y.section_master AS section_b,
+         count(*) AS pair_baskets
+  FROM b x JOIN b y USING (region, banner, department, transaction_rk)
+  WHERE x.section_master <> y.section_master GROUP BY ALL)
+SELECT p.region, p.banner, p.department, p.section_a, p.section_b, p.pair_baskets, na.n AS baskets_a,
+       nb.n AS baskets_b, t.total_baskets,
+       na.n * nb.n / (t.total_baskets * t.total_baskets) AS expected,
+       (p.pair_baskets / t.total_baskets) / (na.n * nb.n / (t.total_baskets * t.total_baskets)) AS lift,
+       1.0 / ((p.pair_baskets / t.total_baskets) / (na.n * nb.n / (t.total_baskets * t.total_baskets))) AS distance
+FROM pairs p
+JOIN n na ON na.region = p.region AND na.banner = p.banner AND na.department = p.department AND na.section_master = p.section_a
+JOIN n nb ON nb.region = p.region AND nb.banner = p.banner AND nb.department = p.department AND nb.section_master = p.section_b
+JOIN tot t ON t.region = p.region AND t.banner = p.banner AND t.department = p.department"""
