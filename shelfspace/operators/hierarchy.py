@@ -190,8 +190,8 @@ def cluster_from_distances(edges: DataFrame, *, method: str = "k", k: int = 3,
             labels = cut_dynamic(merges, d, min_cluster_size=min_cluster_size, deep_split=deep_split)
         else:
             count = len(set(cut_dynamic(merges, d, min_cluster_size=min_cluster_size, deep_split=deep_split)))
-            rows = d
-            vec_d = np.sqrt(((rows[:, None, :] - rows[None, :, :]) ** 2).sum(-1)) if n <= 2000 else d
+            sq = (d * d).sum(1)
+            vec_d = np.sqrt(np.maximum(sq[:, None] + sq[None, :] - 2.0 * d @ d.T, 0.0))
             labels = cut_k(ward_linkage(vec_d), n, count)
         return pd.DataFrame({"group_key": pdf["group_key"].iloc[0], "member": members, "cluster": labels})
 

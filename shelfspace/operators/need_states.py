@@ -176,7 +176,8 @@ EMBED_SCHEMA = T.StructType([
 ])
 
 
-def train_skipgram(counts: pd.DataFrame, dim: int, epochs: int, negatives: int, lr: float, seed: int) -> tuple[list[str], np.ndarray]:
+def train_skipgram(counts: pd.DataFrame, dim: int, epochs: int, negatives: int, lr: float, seed: int,
+                   batch: int = 1024) -> tuple[list[str], np.ndarray]:
     """Skip-gram with negative sampling on weighted pairs (both directions), plain numpy SGD."""
     items = sorted(set(counts["item_lo"]).union(counts["item_hi"]))
     pos = {x: i for i, x in enumerate(items)}
@@ -195,8 +196,8 @@ def train_skipgram(counts: pd.DataFrame, dim: int, epochs: int, negatives: int,
     p_neg = freq / freq.sum()
     for _ in range(epochs):
         order = rng.permutation(len(src))
-        for start in range(0, len(order), 256):
-            idx = order[start:start + 256]
+        for start in range(0, len(order), batch):
+            idx = order[start:start + batch]
             s, t, wt = src[idx], dst[idx], weight[idx]
             neg = rng.choice(n, size=(len(idx), negatives), p=p_neg)
             vs = w_in[s]
@@ -213,8 +214,8 @@ def train_skipgram(counts: pd.DataFrame, dim: int, epochs: int, negatives: int,
     return items, w_in
 
 
-def item_embeddings(pairs: DataFrame, *, dim: int = 128, epochs: int = 15, negatives: int = 5,
-                    lr: float = 0.05, seed: int = 11) -> DataFrame:
+def item_embeddings(pairs: DataFrame, *, dim: int = 128, epochs: int = 10, negatives: int = 5,
+                    lr: float = 0.1, seed: int = 11) -> DataFrame:
     """Article vectors per scope and section from customer pairs; a failed section gives an error row.
 
     Spark first reduces the pairs to counts per article pair, so each task
