@@ -307,3 +307,66 @@ FROM pairs p
 JOIN n na ON na.region = p.region AND na.banner = p.banner AND na.department = p.department AND na.section_master = p.section_a
 JOIN n nb ON nb.region = p.region AND nb.banner = p.banner AND nb.department = p.department AND nb.section_master = p.section_b
 JOIN tot t ON t.region = p.region AND t.banner = p.banner AND t.department = p.department"""
+
+SECTIONED_TRANSACTIONS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT c.region, c.banner, c.section_master, l.store_no, l.transaction_rk, l.customer_sk, l.customer_card_sk,
+       l.item_no, l.calendar_dt
+FROM lines l JOIN clean c USING (store_no, item_no)
+WHERE l.item_sk IS NOT NULL AND l.customer_sk <> 1"""
+
+WEIGHED_SECTIONS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT c.region, c.banner, c.section_master, count(*) AS lines,
+       count(*) FILTER (WHERE item_weight IS NOT NULL AND item_weight <> 0) AS weighed_lines,
+       count(*) FILTER (WHERE item_weight IS NOT NULL AND item_weight <> 0) / count(*) AS weight_share,
+       count(*) FILTER (WHERE item_weight IS NOT NULL AND item_weight <> 0) / count(*) >= 0.95 AS weighed
+FROM lines l JOIN clean c USING (store_no, item_no)
+WHERE l.item_sk IS NOT NULL
+GROUP BY c.region, c.banner, c.section_master"""
+
+MODAL_SECTION = f"""WITH {PLANOGRAM_VIEWS}
+SELECT region, banner, item_no, section_master, stores FROM (
+  SELECT *, row_number() OVER (PARTITION BY region, banner, item_no ORDER BY stores DESC, section_master) AS rn
+  FROM (SELECT region, banner, item_no, section_master, count(DISTINCT store) AS stores
+        FROM mapped GROUP BY region, banner, item_no, section_master))
+WHERE rn = 1"""
+
+FACING_CAPS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT region, banner, section_master, p98_facings,
+       greatest(1, CAST(round_even(p98_facings, 0) AS INTEGER)) AS cap
+FROM (SELECT region, banner, section_master, quantile_cont(CAST(facings AS DOUBLE), 0.98) AS p98_facings
+      FROM clean GROUP BY region, banner, section_master)"""
+
+SECTION_BUDGETS = f"""WITH {PLANOGRAM_VIEWS},
+b AS (
+  SELECT *, greatest(1, CAST(round_even(section_length_in / fixture_in, 0) AS INTEGER)) AS breaks
+  FROM (SELECT store_no, section_master, department,
+               CASE WHEN department = 'Frozen' THEN 30 ELSE 48 END AS fixture_in,
+               max(section_length_in) AS section_length_in, sum(facings * width) AS used_space
+        FROM dept GROUP BY ALL))
+SELECT store_no, department, section_master, breaks,
+       CASE WHEN breaks <= 2 THEN 1 ELSE breaks - 2 END AS min_breaks, breaks + 2 AS max_breaks,
+       used_space AS space_low, used_space AS space_high,
+       sum(breaks) OVER (PARTITION BY store_no, department) AS dept_budget
+FROM b"""
+
+SALES_AND_MARGIN = """
+WITH cal AS (
+  SELECT DISTINCT calendar_dt, lower(trim(region_desc)) AS r,
+         CAST(fiscal_year_no AS VARCHAR) || lpad(CAST(ad_week_no AS VARCHAR), 2, '0') AS year_wk
+  FROM fiscal_calendar),
+m AS (
+  SELECT item_no, national_banner_desc, year_wk, avg(e2e_margin) AS um
+  FROM unit_margin WHERE e2e_margin IS NOT NULL GROUP BY ALL),
+l AS (
+  SELECT t.*, s.store_physical_location_no, s.national_banner_desc, p.item_no
+  FROM txn_item t
+  LEFT JOIN store_location s USING (retail_outlet_location_sk)
+  LEFT JOIN product_dim p USING (item_sk)
+  WHERE t.calendar_dt BETWEEN DATE '2025-03-02' AND DATE '2026-02-28')
+SELECT l.store_physical_location_no, l.item_no, CAST(sum(l.selling_retail_amt) AS DECIMAL(38, 2)) AS sales,
+       sum(l.item_qty * m.um) AS margin, sum(l.item_qty) AS units,
+       count(*) FILTER (WHERE m.um IS NULL) AS lines_without_margin
+FROM l
+LEFT JOIN cal ON cal.calendar_dt = l.calendar_dt AND cal.r = lower(trim(l.region))
+LEFT JOIN m ON m.item_no = l.item_no AND m.national_banner_desc = l.national_banner_desc AND m.year_wk = cal.year_wk
+GROUP BY l.store_physical_location_no, l.item_no"""
