@@ -425,11 +425,17 @@ def store_overview(spark: SparkSession, root: str) -> DataFrame:
     return pf.store_overview(ws.t.store_profile, ws.t.reviewed_clusters, basket_kpis(spark, root))
 
 
-def export_store_report(spark: SparkSession, root: str) -> DataFrame:
-    """The store overview written as one CSV file with header; returns its rows."""
+def export_store_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The store overview written as one CSV file with header into ``target``; returns its rows.
+
+    Without ``target`` the report goes to the run folder under ``spark.checkpoint.dir``.
+    """
     ws = _ws(spark, root)
     overview = ws.stage(store_overview(spark, root), "store_overview")
-    target = f"{ws.stage_folder or '/tmp'}/store_report-{uuid.uuid4().hex[:8]}"
+    if target is None:
+        if ws.stage_folder is None:
+            raise ValueError("pass target or set spark.checkpoint.dir to a shared folder")
+        target = f"{ws.stage_folder}/store_report-{uuid.uuid4().hex[:8]}"
     files.sink_csv(overview.orderBy("store_physical_location_no"), target, allow_empty=False)
     return overview
 
