@@ -28,7 +28,7 @@ def local_items(lines: DataFrame, stores: DataFrame, *, ratio: float = 0.2, min_
     ``lines`` carry store_no (any key version); ``stores`` are current records with scope.
     """
     s = stores.select("store_no", F.col("region_desc").alias("region"), F.col("national_banner_desc").alias("banner"))
-    per = lines.join(s, "store_no", "inner").groupBy(*SCOPE, "store_no", "item_no").agg(F.sum("item_qty").alias("units"))
+    per = lines.where(F.col("item_no").isNotNull()).join(s, "store_no", "inner").groupBy(*SCOPE, "store_no", "item_no").agg(F.sum("item_qty").alias("units"))
     scope_units = F.sum("units").over(Window.partitionBy(*SCOPE, "item_no"))
     share = F.round(safe_div(F.col("units"), scope_units), 3)
     return per.withColumn("share", share).withColumn(

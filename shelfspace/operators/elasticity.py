@@ -1,17 +1,22 @@
 """Space-response curves: planogram screening, observations and curve fits.
 
 A curve is ``beta * ln(facings + 1)``. Fits run on sufficient statistics
-(n, Sx, Sy, Sxx, Sxy, Syy per cell) computed by one ``groupBy``; pooling
-across the cells of a section (empirical Bayes) is a window over those
-statistics, so no observations ever leave the JVM.
+(n, Sx, Sy, Sxx, Sxy, Syy per cell) computed by one ``groupBy``. The
+hierarchical fit then integrates each section's posterior from those
+statistics alone (one small task per section and metric); no observations
+leave the JVM.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfspace.functions import ln1p, safe_div
 from shelfspace.operators.dimensions import WINDOW_END, WINDOW_START
@@ -152,7 +157,94 @@ def _fit_quality(beta: Column) -> tuple[Column, Column]:
     return r2, rmse
 
 
+def posterior_betas(n: np.ndarray, sxx: np.ndarray, sxy: np.ndarray, syy: np.ndarray, *,
+                    grid: tuple[int, int, int] = (48, 60, 121)) -> np.ndarray:
+    """Posterior mean of each cell's slope under the hierarchical curve model.
+
+    Model: y ~ Normal(beta_j x, sigma), beta_j ~ Normal(mu, tau), mu ~ Cauchy(0, 1),
+    flat priors on sigma > 0 and tau > 0. Given (sigma, tau, mu) each beta_j is
+    conjugate, so its conditional mean and the marginal likelihood are closed
+    form in the cell's sufficient statistics; the posterior mean integrates
+    them over a (sigma, tau, mu) grid (log-spaced for the scales, with their
+    Jacobians). Only the section's cell statistics enter, never observations.
+    """
+    n_s, n_t, n_m = grid
+    b = sxy / sxx
+    big_n, cells = n.sum(), len(n)
+    resid = np.maximum(syy - b * sxy, 0.0).sum()
+    if resid <= 1e-12 * max(syy.sum(), 1e-300):
+        return b  # curves fit exactly: the posterior concentrates on each cell's own slope
+    s0 =np.sqrt(resid / (big_n - cells)) if big_n > cells and resid > 0 else np.sqrt(max(syy.sum() / big_n, 1e-12))
+    spread = max(float(np.std(b)), 1e-3 * float(np.max(np.abs(b))), 1e-6)
+    sig = s0 * np.exp(np.linspace(np.log(0.1), np.log(10.0), n_s))
+    tau = spread * np.exp(np.linspace(np.log(1e-3), np.log(50.0), n_t))
+    lo, hi = min(float(b.min()), 0.0) - 3 * spread, max(float(b.max()), 0.0) + 3 * spread
+    mu = np.linspace(lo, hi, n_m)
+    t2 = tau ** 2
+    c = 1.0 / t2                                             # (T,)
+    log_prior = -np.log1p(mu ** 2)[None, :] + np.log(tau)[:, None]
+    best, weight, acc = -np.inf, 0.0, np.zeros(cells)
+    for s in sig:
+        s2 = s * s
+        a = sxy / s2                                         # (J,)
+        inv = 1.0 / (sxx / s2 + c[:, None])                  # (T, J) conditional variances
+        # Sums over cells of (a + mu c)^2 / prec expand into three per-tau sums.
+        sa2, sa, s1 = (a * a * inv).sum(1), (a * inv).sum(1), inv.sum(1)
+        const = (-0.5 * n * np.log(2 * np.pi * s2) - syy / (2 * s2)).sum() + 0.5 * np.log(inv * c[:, None]).sum(1)
+        m = mu[None, :]
+        ct = c[:, None]
+        ll = (const[:, None] - cells * m * m * ct / 2
+              + (sa2[:, None] + 2 * m * ct * sa[:, None] + m * m * ct * ct * s1[:, None]) / 2)
+        lp = ll + log_prior + np.log(s)
+        top = lp.max()
+        if top > best:
+            scale = np.exp(best - top) if np.isfinite(best) else 0.0
+            weight, acc, best = weight * scale, acc * scale, top
+        w = np.exp(lp - best)                                # (T, M)
+        w_t, wmu_t = w.sum(1), (w * mu[None, :]).sum(1)
+        weight += w_t.sum()
+        acc += (inv * (a[None, :] * w_t[:, None] + (c * wmu_t)[:, None])).sum(0)
+    return acc / weight
+
+
+BETA_SCHEMA = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ("region", "banner", "section_master", "metric",
+                                                  "merged_cluster", "need_state", "item_no")],
+    T.StructField("beta", T.DoubleType()),
+])
+
+
 def fit_curves(obs: DataFrame) -> DataFrame:
+    """Curve per cell: posterior mean of the slope under the hierarchical model, per section and metric.
+
+    Spark reduces observations to sufficient statistics per cell; each
+    section and metric (a few hundred cells at most) is then one task that
+    integrates the posterior (``posterior_betas``). Cells with R^2 < 0 are dropped.
+    """
+    s = cell_statistics(metric_rows(obs)).where(F.col("sxx") > 0)
+    keys = [*SECTION, "metric", "merged_cluster", "need_state", "item_no"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["merged_cluster", "need_state", "item_no"], na_position="first")
+        beta = posterior_betas(pdf["n_obs"].to_numpy(float), pdf["sxx"].to_numpy(float),
+                               pdf["sxy"].to_numpy(float), pdf["syy"].to_numpy(float))
+        out = pdf[keys].copy()
+        out["beta"] = beta
+        return out
+
+    betas = s.select(*keys, "n_obs", "sxx", "sxy", "syy").groupBy(*SECTION, "metric").applyInPandas(run, BETA_SCHEMA)
+    j = s.join(betas, [c for c in keys if c != "need_state"], "inner").where(
+        s.need_state.eqNullSafe(betas.need_state)
+    ).select(s["*"], betas.beta)
+    r2, rmse = _fit_quality(F.col("beta"))
+    return (
+        j.select(*SECTION, "metric", "merged_cluster", "need_state", "item_no", "beta", r2.alias("r2"),
+                 rmse.alias("rmse"), "n_obs")
+        .where(F.col("r2").isNull() | (F.col("r2") >= 0))
+    )
+
+
+def fit_curves_empirical_bayes(obs: DataFrame) -> DataFrame:
     """Pooled curve per cell: empirical-Bayes shrinkage of per-cell slopes within a section and metric.
 
     b = Sxy/Sxx per cell; sigma^2 pools residuals over the section; v = sigma^2/Sxx;

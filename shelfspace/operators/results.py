@@ -83,8 +83,8 @@ def productivity_kpis(plan: DataFrame) -> DataFrame:
     keys = [*SCOPE, "merged_cluster", "store_no", "department", "section_master"]
     g = p.groupingSets(
         [
-            [*SCOPE, "merged_cluster", "store_no", "department", "section_master"],
-            [*SCOPE, "merged_cluster", "store_no", "department"],
+            [*SCOPE, "store_no", "section_master"],
+            [*SCOPE, "store_no", "department"],
             [*SCOPE, "merged_cluster", "department"],
             [*SCOPE, "merged_cluster"],
         ],
@@ -95,8 +95,9 @@ def productivity_kpis(plan: DataFrame) -> DataFrame:
         F.count_if(F.col("planned_facings") > 0).alias("plan_items"),
         F.sum("_cs").alias("cur_space"), F.sum("_ps").alias("plan_space"), F.grouping_id().alias("_gid"),
     )
+    # grouping_id bits over (region, banner, merged_cluster, store_no, department, section_master)
     level = (
-        F.when(F.col("_gid") == 0, "store_section").when(F.col("_gid") == 1, "store_department")
+        F.when(F.col("_gid") == 10, "store_section").when(F.col("_gid") == 9, "store_department")
         .when(F.col("_gid") == 5, "cluster_department").otherwise("cluster")
     )
     return g.select(

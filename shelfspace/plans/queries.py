@@ -388,11 +388,10 @@ def internal_profile(spark: SparkSession, root: str) -> DataFrame:
     from shelfspace.operators import profiles as pf
 
     ws = _ws(spark, root)
-    members = ws.store_clusters.join(ws.stores.select("store_no", F.col("region_desc").alias("region"),
-                                                        F.col("national_banner_desc").alias("banner")), "store_no").select(
-        "region", "banner", F.col("store_no").alias("store"), F.col("internal_cluster").alias("cluster")
+    members = ws.reviewed.select(
+        "region", "banner", F.col("store_physical_location_no").alias("store"), F.col("internal_cluster").alias("cluster")
     )
-    mix = ws.mix.withColumnRenamed("store_no", "store")
+    mix = ws.mix.join(ws.store_keys, "store_no").withColumnRenamed("store_physical_location_no", "store")
     return pf.internal_profile(mix, members)
 
 

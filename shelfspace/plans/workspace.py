@@ -309,8 +309,7 @@ class Workspace:
     @staged
     def marginal(self) -> DataFrame:
         gu = (
-            self.store_units.join(self.plan_groups.select("store_no", "section_master", "plan_group_id"), "store_no")
-            .join(self.clean_planogram.select("store_no", "section_master", "item_no"), ["store_no", "section_master", "item_no"], "left_semi")
+            self.store_units.join(self.plan_groups.select("store_no", "plan_group_id"), "store_no")
             .groupBy("plan_group_id", "item_no").agg(F.sum("units").alias("group_units"))
         )
         return res.marginal_values(self.plan, gu)

@@ -158,7 +158,7 @@ def test_curve_points_known_values(spark):
     assert abs(pts[0]) < 1e-9 and abs(pts[1] - 23.1213) < 1e-3 and abs(pts[12] - 85.5590) < 1e-3
 
 
-def test_empirical_bayes_keeps_single_cell_slope(spark):
+def test_exact_fit_keeps_the_cell_slope(spark):
     obs = spark.createDataFrame(
         [("n", "B", "S", f"s{i}", "1A", "ns", "i", f, float(10.0 * np.log1p(f)), 5.0) for i, f in enumerate([1, 2, 3, 4])],
         "region string, banner string, section_master string, store_no string, merged_cluster string, need_state string, "
@@ -167,3 +167,35 @@ def test_empirical_bayes_keeps_single_cell_slope(spark):
     fit = {r["metric"]: r for r in el.fit_curves(obs).collect()}
     assert abs(fit["sales"]["beta"] - 10.0) < 1e-9
     assert abs(fit["sales"]["r2"] - 1.0) < 1e-9
+
+
+def test_posterior_betas_match_a_long_random_walk_chain():
+    rng = np.random.default_rng(3)
+    cell = np.repeat(np.arange(3), 6)
+    x = np.log1p(rng.integers(1, 9, size=len(cell)).astype(float))
+    y = np.array([20.0, 24.0, 17.0])[cell] * x + rng.normal(0, 3, size=len(cell))
+    n = np.bincount(cell).astype(float)
+    sxx, sxy, syy = np.bincount(cell, x * x), np.bincount(cell, x * y), np.bincount(cell, y * y)
+    grid = el.posterior_betas(n, sxx, sxy, syy)
+
+    def logp(th):
+        ls, lt, mu, beta = th[0], th[1], th[2], th[3:]
+        s, t = np.exp(ls), np.exp(lt)
+        if t > 1e4:
+            return -np.inf
+        r = y - beta[cell] * x
+        return (-len(y) * ls - (r * r).sum() / (2 * s * s) - 3 * lt - ((beta - mu) ** 2).sum() / (2 * t * t)
+                - np.log1p(mu * mu) + ls + lt)
+
+    th = np.concatenate([[1.0, 1.0, 20.0], sxy / sxx])
+    lp, draws = logp(th), []
+    step = np.array([0.2, 0.5, 2.0, 0.8, 0.8, 0.8])
+    for it in range(120_000):
+        prop = th + step * rng.normal(size=len(th))
+        lq = logp(prop)
+        if np.log(rng.random()) < lq - lp:
+            th, lp = prop, lq
+        if it > 20_000 and it % 5 == 0:
+            draws.append(th[3:].copy())
+    chain = np.mean(draws, axis=0)
+    assert np.all(np.abs(grid - chain) <= 0.05 * np.abs(chain))
