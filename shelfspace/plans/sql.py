@@ -370,3 +370,192 @@ FROM l
 LEFT JOIN cal ON cal.calendar_dt = l.calendar_dt AND cal.r = lower(trim(l.region))
 LEFT JOIN m ON m.item_no = l.item_no AND m.national_banner_desc = l.national_banner_desc AND m.year_wk = cal.year_wk
 GROUP BY l.store_physical_location_no, l.item_no"""
+
+# Views on top of the clean planogram shared by the allocation and results statements.
+RESULT_VIEWS = f"""{PLANOGRAM_VIEWS},
+breaks AS (
+  SELECT *, used_space / breaks AS space_per_break FROM (
+    SELECT *, greatest(1, CAST(round_even(section_length_in / fixture_in, 0) AS INTEGER)) AS breaks
+    FROM (SELECT store_no, section_master, department,
+                 CASE WHEN department = 'Frozen' THEN 30 ELSE 48 END AS fixture_in,
+                 max(section_length_in) AS section_length_in, sum(facings * width) AS used_space
+          FROM dept GROUP BY ALL))),
+names AS (
+  SELECT store, section_master, list_sort(list(section_name)) AS planogram_names,
+         CAST(count(*) AS INTEGER) AS n_planograms, sum(len) AS section_length_in
+  FROM (SELECT store, section_master, section_name, max(len) AS len FROM mapped GROUP BY ALL) p
+  WHERE NOT EXISTS (SELECT 1 FROM shared h WHERE h.store = p.store AND h.section_master = p.section_master)
+  GROUP BY store, section_master),
+shelves AS (
+  SELECT store_no, section_master, shelves, theoretical_space,
+         (used_space - theoretical_space) / theoretical_space AS deviation, space_per_break_new
+  FROM (
+    SELECT *, CAST(shelves * fixture_in * breaks AS DOUBLE) AS theoretical_space,
+           CAST(shelves * fixture_in AS DOUBLE) AS space_per_break_new
+    FROM (
+      SELECT *, CAST(round_even(avg(n_raw) OVER (PARTITION BY section_master, names_key), 0) AS INTEGER) AS shelves
+      FROM (
+        SELECT b.*, array_to_string(coalesce(nm.planogram_names, []), chr(1)) AS names_key,
+               (SELECT n FROM (SELECT unnest(range(3, 9)) AS n)
+                ORDER BY abs(b.space_per_break / (b.fixture_in * n) - 1.0), n LIMIT 1) AS n_raw
+        FROM breaks b LEFT JOIN names nm ON nm.store = b.store_no AND nm.section_master = b.section_master)))),
+reviewed AS (
+  SELECT trim(store_physical_location_no) AS store_physical_location_no, min(merge_cluster) AS merged_cluster
+  FROM reviewed_clusters GROUP BY 1),
+store_cluster AS (
+  SELECT loc.store_no, r.store_physical_location_no, r.merged_cluster
+  FROM loc JOIN reviewed r ON trim(loc.store_physical_location_no) = r.store_physical_location_no),
+groups AS (
+  SELECT *, region || '-' || banner || '-' || merged_cluster || '-' || department || '-' || section_master || '-'
+            || CAST(size AS VARCHAR) || size_uom AS plan_group_id,
+         sum(size) OVER (PARTITION BY store_no, department, size_uom) AS dept_size
+  FROM (
+    SELECT b.store_no, s.region, s.banner, b.section_master, b.department, sc.merged_cluster,
+           CASE WHEN b.department = 'Frozen' THEN 'D' ELSE 'F' END AS size_uom,
+           CAST(CASE WHEN b.department = 'Frozen' THEN b.breaks ELSE b.breaks * b.fixture_in / 12 END AS INTEGER) AS size
+    FROM breaks b
+    JOIN (SELECT DISTINCT store_no, region, banner FROM clean) s USING (store_no)
+    JOIN store_cluster sc USING (store_no))),
+consensus AS (
+  SELECT plan_group_id, item_no, facings, stores, distinct_values, agree / stores AS agree_share FROM (
+    SELECT k.plan_group_id, k.item_no, k.facings, st.stores, st.distinct_values,
+           (SELECT count(*) FROM clean c2 JOIN groups g2 USING (store_no, section_master)
+            WHERE g2.plan_group_id = k.plan_group_id AND c2.item_no = k.item_no AND c2.facings = k.facings) AS agree
+    FROM (
+      SELECT plan_group_id, item_no, CAST(round_even(median(facings), 0) AS INTEGER) AS facings
+      FROM (SELECT plan_group_id, item_no, facings, count(*) AS cnt,
+                   max(count(*)) OVER (PARTITION BY plan_group_id, item_no) AS top
+            FROM clean JOIN groups USING (store_no, section_master) GROUP BY plan_group_id, item_no, facings)
+      WHERE cnt = top GROUP BY plan_group_id, item_no) k
+    JOIN (SELECT plan_group_id, item_no, count(*) AS stores, count(DISTINCT facings) AS distinct_values
+          FROM clean JOIN groups USING (store_no, section_master) GROUP BY ALL) st USING (plan_group_id, item_no))),
+product AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY item_no ORDER BY item_sk DESC) AS rn FROM product_dim)
+  WHERE rn = 1)
+"""
+
+COMBINE_PLANOGRAMS = f"WITH {RESULT_VIEWS} SELECT store, section_master, planogram_names, n_planograms, section_length_in FROM names"
+
+INFER_SHELVES = f"WITH {RESULT_VIEWS} SELECT * FROM shelves"
+
+ADHERENT_PLANOGRAMS = f"""WITH {RESULT_VIEWS},
+selling AS (
+  SELECT c.store_no, c.section_master, count(*) FILTER (WHERE s.sales > 0) / count(*) AS selling_share
+  FROM clean c
+  LEFT JOIN (SELECT store_no, item_no, sum(selling_retail_amt) AS sales FROM lines GROUP BY ALL) s USING (store_no, item_no)
+  GROUP BY ALL)
+SELECT store_no, section_master, deviation, selling_share,
+       coalesce(abs(deviation) <= 0.2 AND selling_share >= 0.8, false) AS adherent
+FROM shelves JOIN selling USING (store_no, section_master)"""
+
+LOCAL_ITEMS = f"""WITH {RESULT_VIEWS},
+per AS (
+  SELECT loc.region, loc.banner, l.store_no, l.item_no, sum(l.item_qty) AS units
+  FROM lines l JOIN loc ON loc.store_no = l.store_no
+  WHERE l.item_no IS NOT NULL GROUP BY ALL)
+SELECT region, banner, store_no, item_no, units, share,
+       coalesce(share > 0.2 AND units > 1, false) AS local
+FROM (SELECT *, CAST(round(CAST(units / nullif(sum(units) OVER (PARTITION BY region, banner, item_no), 0)
+                                AS DECIMAL(38, 9)), 3) AS DOUBLE) AS share FROM per)"""
+
+LOCAL_SPACE = f"""WITH {RESULT_VIEWS},
+per AS (
+  SELECT loc.region, loc.banner, l.store_no, l.item_no, sum(l.item_qty) AS units
+  FROM lines l JOIN loc ON loc.store_no = l.store_no WHERE l.item_no IS NOT NULL GROUP BY ALL),
+local_items AS (
+  SELECT store_no, item_no,
+         coalesce(round(CAST(units / nullif(sum(units) OVER (PARTITION BY region, banner, item_no), 0) AS DECIMAL(38, 9)), 3) > 0.2
+                  AND units > 1, false) AS local
+  FROM per)
+SELECT c.store_no, c.section_master, sum(c.facings * c.width) AS total_space,
+       coalesce(sum(c.facings * c.width) FILTER (WHERE li.local), 0) AS local_space,
+       coalesce(sum(c.facings * c.width) FILTER (WHERE li.local), 0) / nullif(sum(c.facings * c.width), 0) AS local_ratio
+FROM clean c LEFT JOIN local_items li USING (store_no, item_no)
+GROUP BY c.store_no, c.section_master"""
+
+RESERVED_SPACE = f"""WITH {RESULT_VIEWS}
+SELECT store_no, section_master, theoretical_space, 0.02 * theoretical_space AS reserve, 'override' AS source
+FROM shelves"""
+
+FROZEN_ITEMS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT item_no, bool_and(section_master = 'Eggs') AS frozen,
+       CASE WHEN bool_and(section_master = 'Eggs') THEN 'section' END AS reason
+FROM dept GROUP BY item_no"""
+
+PLAN_GROUP_ID = f"""WITH {RESULT_VIEWS}
+SELECT store_no, section_master, department, merged_cluster, size, size_uom, plan_group_id, dept_size FROM groups"""
+
+CONSENSUS_FACINGS = f"WITH {RESULT_VIEWS} SELECT * FROM consensus"
+
+ITEM_SEQUENCE = f"""WITH {RESULT_VIEWS}
+SELECT region, banner, section_master, item_no, need_state,
+       CAST(dense_rank() OVER (PARTITION BY region, banner, section_master ORDER BY need_state NULLS FIRST) AS INTEGER) AS need_state_idx,
+       CAST(row_number() OVER (PARTITION BY region, banner, section_master, need_state
+                               ORDER BY item_name NULLS FIRST, item_no) AS INTEGER) AS item_idx
+FROM (SELECT DISTINCT c.region, c.banner, c.section_master, c.item_no, p.lvl5_name AS need_state, p.item_name
+      FROM clean c LEFT JOIN product p USING (item_no))"""
+
+TOP_ITEMS = f"""WITH {RESULT_VIEWS},
+sm AS (
+  SELECT store_physical_location_no, item_no, sum(selling_retail_amt) AS sales
+  FROM lines GROUP BY ALL)
+SELECT * FROM (
+  SELECT region, banner, merged_cluster, section_master, need_state, item_no, total,
+         CAST(row_number() OVER (PARTITION BY region, banner, merged_cluster, section_master, need_state
+                                 ORDER BY total DESC, item_no) AS INTEGER) AS rank
+  FROM (
+    SELECT c.region, c.banner, sc.merged_cluster, c.section_master, p.lvl5_name AS need_state, c.item_no,
+           CAST(sum(sm.sales) AS DECIMAL(38, 2)) AS total
+    FROM sm
+    JOIN loc ON trim(loc.store_physical_location_no) = trim(sm.store_physical_location_no)
+    JOIN clean c ON c.store_no = loc.store_no AND c.item_no = sm.item_no
+    JOIN store_cluster sc ON sc.store_no = c.store_no
+    LEFT JOIN product p ON p.item_no = c.item_no
+    GROUP BY ALL))
+WHERE rank <= 5"""
+
+QA_STOCKED_VS_SOLD = f"""WITH {RESULT_VIEWS},
+sold AS (SELECT store_no, item_no FROM lines WHERE item_no IS NOT NULL AND store_no IS NOT NULL
+         GROUP BY ALL HAVING sum(item_qty) > 0),
+stocked AS (SELECT DISTINCT store_no, item_no FROM clean),
+u AS (
+  SELECT coalesce(s.store_no, p.store_no) AS store_no,
+         CASE WHEN s.item_no IS NOT NULL AND p.item_no IS NOT NULL THEN 'both'
+              WHEN s.item_no IS NOT NULL THEN 'sold_only' ELSE 'stocked_only' END AS cell
+  FROM sold s FULL JOIN stocked p ON s.store_no = p.store_no AND s.item_no = p.item_no),
+grid AS (SELECT DISTINCT store_no, unnest(['sold_only', 'stocked_only', 'both']) AS cell FROM u),
+counted AS (SELECT store_no, cell, count(*) AS items FROM u GROUP BY ALL)
+SELECT store_no, cell, items, share, cell <> 'both' AND share >= 0.8 AS flagged FROM (
+  SELECT g.store_no, g.cell, coalesce(c.items, 0) AS items,
+         coalesce(c.items, 0) / sum(coalesce(c.items, 0)) OVER (PARTITION BY g.store_no) AS share
+  FROM grid g LEFT JOIN counted c USING (store_no, cell))"""
+
+ENTITY_CONSISTENCY = """
+WITH t AS (
+  SELECT DISTINCT trim(store_physical_location_no) AS k, 'store_location' AS name FROM store_location
+  UNION SELECT DISTINCT trim(store_physical_location_no), 'store_profile' FROM store_profile
+  UNION SELECT DISTINCT trim(store_physical_location_no), 'reviewed_clusters' FROM reviewed_clusters)
+SELECT k AS store_physical_location_no, list_sort(list(name)) AS present_in
+FROM t WHERE k IS NOT NULL GROUP BY k HAVING count(*) < 3"""
+
+MERGE_FEEDS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT store, section_name, item_no, release_date, facings, width, len AS length_section_inches, 'primary' AS feed
+FROM p_raw WHERE facings IS NOT NULL
+UNION ALL
+SELECT store, section_name, item_no, release_date, facings, width, len, 'secondary' FROM s_raw WHERE facings IS NOT NULL"""
+
+CLEAN_SECOND_FEED = f"""WITH {PLANOGRAM_VIEWS}
+SELECT store, section_name, section_src, item_no, release_date, facings, width, CAST(len AS INTEGER) AS length_section_inches
+FROM s_raw"""
+
+LATEST_PLANOGRAM = f"""WITH {PLANOGRAM_VIEWS}
+SELECT store, section_src, section_name, item_no, release_date, facings, width, len AS length_section_inches FROM p_lat
+UNION ALL
+SELECT store, section_src, section_name, item_no, release_date, facings, width, len FROM s_lat"""
+
+IMPUTE_FACINGS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT l.store, l.section_name, l.item_no, coalesce(l.facings, d.fd) AS facings,
+       l.facings IS NULL AND d.fd IS NOT NULL AS imputed,
+       CASE WHEN l.facings IS NULL AND d.fd IS NOT NULL THEN b.donor_store END AS donor_store
+FROM s_lat l LEFT JOIN best b USING (section_name, store)
+LEFT JOIN donors d ON d.section_name = l.section_name AND d.donor_store = b.donor_store AND d.item_no = l.item_no"""
