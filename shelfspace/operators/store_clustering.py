@@ -181,12 +181,14 @@ def feature_correlation(scaled: DataFrame, store_profile: DataFrame) -> DataFram
     """Pearson correlation of each scaled feature with weekly sales per unit of sales area, per scope."""
     target = store_profile.select("banner_key", safe_div(F.col("tot_wkly_sales"), F.col("tot_sales_area")).alias("_y"))
     j = scaled.join(target, "banner_key").where(F.col("scaled").isNotNull() & F.col("_y").isNotNull())
+    # Pearson r as covariance over the product of deviations; built-in corr divides by zero on constant input.
     return j.groupBy(*SCOPE, "feature").agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_pop("scaled").alias("_sx"), F.stddev_pop("_y").alias("_sy"),
-        F.corr("scaled", "_y").alias("_c"),
+        F.covar_pop("scaled", "_y").alias("_cov"),
     ).select(
         *SCOPE, "feature",
-        F.when((F.col("_n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_c")).alias("corr"),
+        F.when((F.col("_n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
+               safe_div(F.col("_cov"), F.col("_sx") * F.col("_sy"))).alias("corr"),
     )
 
 

@@ -4,6 +4,8 @@ They restate a job's result in plain SQL, independently of the Spark plan,
 and serve as its test oracle.
 """
 
+from shelfspace.sources.tables import DEMOGRAPHIC_COLUMNS, STORE_MEASURE_COLUMNS
+
 CURRENT_LOCATION = """
 SELECT store_no, retail_outlet_location_sk, store_physical_location_no, active_status_cd,
        national_banner_desc, lower(trim(region_desc)) AS region_desc, postal_cd
@@ -456,7 +458,7 @@ per AS (
 SELECT region, banner, store_no, item_no, units, share,
        coalesce(share > 0.2 AND units > 1, false) AS local
 FROM (SELECT *, CAST(round(CAST(units / nullif(sum(units) OVER (PARTITION BY region, banner, item_no), 0)
-                                AS DECIMAL(38, 9)), 3) AS DOUBLE) AS share FROM per)"""
+                                AS DECIMAL(38, 18)), 3) AS DOUBLE) AS share FROM per)"""
 
 LOCAL_SPACE = f"""WITH {RESULT_VIEWS},
 per AS (
@@ -464,7 +466,7 @@ per AS (
   FROM lines l JOIN loc ON loc.store_no = l.store_no WHERE l.item_no IS NOT NULL GROUP BY ALL),
 local_items AS (
   SELECT store_no, item_no,
-         coalesce(round(CAST(units / nullif(sum(units) OVER (PARTITION BY region, banner, item_no), 0) AS DECIMAL(38, 9)), 3) > 0.2
+         coalesce(round(CAST(units / nullif(sum(units) OVER (PARTITION BY region, banner, item_no), 0) AS DECIMAL(38, 18)), 3) > 0.2
                   AND units > 1, false) AS local
   FROM per)
 SELECT c.store_no, c.section_master, sum(c.facings * c.width) AS total_space,
@@ -559,3 +561,307 @@ SELECT l.store, l.section_name, l.item_no, coalesce(l.facings, d.fd) AS facings,
        CASE WHEN l.facings IS NULL AND d.fd IS NOT NULL THEN b.donor_store END AS donor_store
 FROM s_lat l LEFT JOIN best b USING (section_name, store)
 LEFT JOIN donors d ON d.section_name = l.section_name AND d.donor_store = b.donor_store AND d.item_no = l.item_no"""
+
+NEED_VIEWS = f"""{PLANOGRAM_VIEWS},
+card_lines AS (
+  SELECT l.*, c.region, c.banner, c.section_master
+  FROM lines l JOIN clean c USING (store_no, item_no)
+  WHERE l.item_sk IS NOT NULL AND l.customer_sk <> 1),
+cards AS (
+  SELECT DISTINCT substr(customer_card_sk, 2) AS card_key, customer_card_id
+  FROM (SELECT *, max(drop_modified_date) OVER (PARTITION BY customer_card_sk) AS mx FROM card_history)
+  WHERE drop_modified_date = mx AND customer_card_id <> '-2'),
+resolved AS (
+  SELECT DISTINCT l.region, l.banner, l.section_master, k.customer_card_id, l.transaction_rk, l.item_no
+  FROM card_lines l JOIN cards k ON k.card_key = l.customer_card_sk),
+after_visits AS (
+  SELECT * FROM resolved WHERE customer_card_id IN (
+    SELECT customer_card_id FROM resolved GROUP BY 1 HAVING count(DISTINCT transaction_rk) > 2)),
+supported AS (
+  SELECT * FROM after_visits WHERE item_no IN (
+    SELECT item_no FROM after_visits GROUP BY 1 HAVING count(DISTINCT customer_card_id) > 0)),
+spans AS (
+  SELECT region, banner, section_master, customer_card_id, item_no, min(transaction_rk) AS lo, max(transaction_rk) AS hi
+  FROM supported GROUP BY ALL),
+pairs AS (
+  SELECT a.region, a.banner, a.section_master, a.customer_card_id, a.item_no AS item_a, b.item_no AS item_b
+  FROM spans a JOIN spans b USING (region, banner, section_master, customer_card_id)
+  WHERE a.item_no <> b.item_no AND NOT (a.lo = a.hi AND b.lo = b.hi AND a.lo = b.lo)),
+unordered AS (
+  SELECT DISTINCT region, banner, section_master, customer_card_id,
+         least(item_a, item_b) AS item_lo, greatest(item_a, item_b) AS item_hi
+  FROM pairs),
+section_items AS (
+  SELECT region, banner, section_master, count(DISTINCT item) AS items
+  FROM (SELECT region, banner, section_master, item_lo AS item FROM unordered
+        UNION ALL SELECT region, banner, section_master, item_hi FROM unordered) GROUP BY ALL),
+training AS (
+  SELECT u.* FROM unordered u JOIN section_items s USING (region, banner, section_master) WHERE s.items >= 9)
+"""
+
+RESOLVE_CUSTOMERS = f"WITH {NEED_VIEWS} SELECT * FROM resolved"
+
+SUPPORT_FILTERS = f"WITH {NEED_VIEWS} SELECT * FROM supported"
+
+SUBSTITUTE_PAIRS = f"WITH {NEED_VIEWS} SELECT * FROM pairs"
+
+CUSTOMER_SUBSTITUTE_PAIRS = SUBSTITUTE_PAIRS
+
+TRAINING_PAIRS = f"WITH {NEED_VIEWS} SELECT * FROM training"
+
+ITEM_VOCABULARY = f"""WITH {NEED_VIEWS}
+SELECT region, banner, section_master, item_no, pairs,
+       CAST(row_number() OVER (PARTITION BY region, banner, section_master ORDER BY pairs DESC, item_no) AS INTEGER) AS item_index
+FROM (SELECT region, banner, section_master, item_no, count(*) AS pairs
+      FROM (SELECT region, banner, section_master, item_lo AS item_no FROM training
+            UNION ALL SELECT region, banner, section_master, item_hi FROM training) GROUP BY ALL)"""
+
+ITEM_ATTRITION = f"""WITH {NEED_VIEWS},
+base AS (SELECT DISTINCT region, banner, section_master, item_no FROM card_lines),
+s1 AS (SELECT DISTINCT region, banner, section_master, item_no FROM resolved),
+s2 AS (SELECT DISTINCT region, banner, section_master, item_no FROM after_visits),
+s3 AS (SELECT DISTINCT region, banner, section_master, item_no FROM supported),
+s4 AS (SELECT DISTINCT region, banner, section_master, item_a AS item_no FROM pairs)
+SELECT b.region, b.banner, b.section_master, b.item_no,
+       CASE WHEN s1.item_no IS NULL THEN 'card' WHEN s2.item_no IS NULL THEN 'visits'
+            WHEN s3.item_no IS NULL THEN 'volume' ELSE 'pairing' END AS reason
+FROM base b
+LEFT JOIN s1 USING (region, banner, section_master, item_no)
+LEFT JOIN s2 USING (region, banner, section_master, item_no)
+LEFT JOIN s3 USING (region, banner, section_master, item_no)
+LEFT JOIN s4 USING (region, banner, section_master, item_no)
+WHERE s4.item_no IS NULL"""
+
+# Store measures unpivoted into trade-area features (demographics by drive band and store sizes).
+_FEATURE_COLUMNS = ", ".join([*DEMOGRAPHIC_COLUMNS, *STORE_MEASURE_COLUMNS])
+
+FEATURE_VIEWS = f"""
+density AS ({COMPETITOR_DENSITY}),
+comp AS (
+  SELECT bk AS banner_key,
+         'comp_' || grouping || '_' || replace(lower(group_value), ' ', '_') || '_' || CAST(band_minutes AS VARCHAR) || 'min'
+           AS feature,
+         CAST(competitors AS DOUBLE) AS value
+  FROM density),
+base AS (
+  SELECT lower(trim(region)) AS region, upper(trim(ban_name)) AS banner, banner_key, {_FEATURE_COLUMNS}
+  FROM store_profile WHERE banner_key IN (SELECT banner_key FROM comp)),
+demo AS (
+  SELECT * FROM base UNPIVOT INCLUDE NULLS (value FOR feature IN ({_FEATURE_COLUMNS}))),
+features AS (
+  SELECT region, banner, banner_key, feature, CAST(value AS DOUBLE) AS value FROM demo
+  UNION ALL
+  SELECT b.region, b.banner, c.banner_key, c.feature, c.value
+  FROM comp c JOIN (SELECT DISTINCT region, banner, banner_key FROM base) b USING (banner_key)),
+filled AS (SELECT region, banner, banner_key, feature, coalesce(value, 0.0) AS value FROM features),
+varying AS (SELECT region, banner, feature FROM filled GROUP BY ALL HAVING min(value) < max(value)),
+ratios AS (
+  SELECT f.region, f.banner, f.banner_key, f.feature,
+         CASE WHEN d.feature IS NULL AND NOT regexp_matches(f.feature, '^households_(5|10|15)min$') THEN f.value
+              ELSE f.value / nullif(d.value, 0) END AS value
+  FROM filled f SEMI JOIN varying USING (region, banner, feature)
+  LEFT JOIN filled d ON d.banner_key = f.banner_key
+   AND regexp_matches(f.feature, '^households_(5|10|15)min$')
+   AND d.feature = replace(f.feature, 'households_', 'pop_total_')),
+scaled AS (
+  SELECT region, banner, banner_key, feature,
+         CASE WHEN value IS NULL THEN NULL
+              WHEN max(value) OVER w = min(value) OVER w THEN 0.0
+              ELSE (value - min(value) OVER w) / (max(value) OVER w - min(value) OVER w) END AS scaled
+  FROM ratios WINDOW w AS (PARTITION BY region, banner, feature))
+"""
+
+STORE_FEATURES = f"WITH {FEATURE_VIEWS} SELECT * FROM features"
+
+RATIO_FEATURES = f"WITH {FEATURE_VIEWS} SELECT * FROM ratios"
+
+MINMAX_SCALE = f"WITH {FEATURE_VIEWS} SELECT * FROM scaled"
+
+FEATURE_CORRELATION = f"""WITH {FEATURE_VIEWS},
+target AS (SELECT banner_key, tot_wkly_sales / nullif(tot_sales_area, 0) AS y FROM store_profile),
+j AS (SELECT s.*, t.y FROM scaled s JOIN target t USING (banner_key) WHERE s.scaled IS NOT NULL AND t.y IS NOT NULL)
+SELECT region, banner, feature,
+       CASE WHEN count(*) >= 2 AND stddev_pop(scaled) > 0 AND stddev_pop(y) > 0 THEN corr(scaled, y) END AS corr
+FROM j GROUP BY region, banner, feature"""
+
+CURVE_VIEWS = f"""{RESULT_VIEWS},
+cal AS (
+  SELECT DISTINCT calendar_dt, lower(trim(region_desc)) AS r,
+         CAST(fiscal_year_no AS VARCHAR) || lpad(CAST(ad_week_no AS VARCHAR), 2, '0') AS year_wk
+  FROM fiscal_calendar),
+margins AS (
+  SELECT item_no, national_banner_desc, year_wk, avg(e2e_margin) AS um
+  FROM unit_margin WHERE e2e_margin IS NOT NULL GROUP BY ALL),
+sm AS (
+  SELECT l.store_physical_location_no, l.item_no, CAST(sum(l.selling_retail_amt) AS DECIMAL(38, 2)) AS sales,
+         sum(l.item_qty * m.um) AS margin, sum(l.item_qty) AS units
+  FROM (SELECT t.*, s.national_banner_desc AS line_banner FROM lines t
+        LEFT JOIN store_location s USING (retail_outlet_location_sk)) l
+  LEFT JOIN cal ON cal.calendar_dt = l.calendar_dt AND cal.r = lower(trim(l.region))
+  LEFT JOIN margins m ON m.item_no = l.item_no AND m.national_banner_desc = l.line_banner AND m.year_wk = cal.year_wk
+  GROUP BY l.store_physical_location_no, l.item_no),
+keys AS (SELECT store_no, trim(store_physical_location_no) AS store_physical_location_no FROM loc),
+obs AS (
+  SELECT c.region, c.banner, c.section_master, c.store_no, k.store_physical_location_no, c.item_no, r.merged_cluster,
+         p.lvl5_name AS need_state, c.facings,
+         CAST(sm.sales AS DOUBLE) / 52.0 AS weekly_sales, sm.margin / 52.0 AS weekly_margin, sm.units / 52.0 AS weekly_units
+  FROM sm
+  JOIN keys k ON k.store_physical_location_no = sm.store_physical_location_no
+  JOIN clean c ON c.store_no = k.store_no AND c.item_no = sm.item_no
+  JOIN reviewed r ON r.store_physical_location_no = sm.store_physical_location_no
+  LEFT JOIN product p ON p.item_no = c.item_no
+  WHERE sm.sales > 0 AND c.facings IS NOT NULL),
+betas AS (
+  SELECT region, banner, section_master, merged_cluster, need_state, item_no, metric,
+         sum(ln(1 + facings) * y) / nullif(sum(ln(1 + facings) * ln(1 + facings)), 0) AS beta
+  FROM (SELECT *, 'sales' AS metric, weekly_sales AS y FROM obs
+        UNION ALL SELECT *, 'margin', weekly_margin FROM obs WHERE weekly_margin IS NOT NULL)
+  GROUP BY ALL),
+plan AS (
+  SELECT c.*, g.plan_group_id, g.merged_cluster, g.department, p.lvl5_name AS need_state,
+         coalesce(k.facings, c.facings) AS planned_facings, c.facings AS current_facings,
+         bs.beta AS sales_beta, bm.beta AS margin_beta
+  FROM clean c
+  JOIN groups g USING (store_no, section_master)
+  LEFT JOIN consensus k ON k.plan_group_id = g.plan_group_id AND k.item_no = c.item_no
+  LEFT JOIN product p ON p.item_no = c.item_no
+  LEFT JOIN betas bs ON bs.metric = 'sales' AND bs.region = c.region AND bs.banner = c.banner
+       AND bs.section_master = c.section_master AND bs.merged_cluster = g.merged_cluster
+       AND bs.need_state = p.lvl5_name AND bs.item_no = c.item_no
+  LEFT JOIN betas bm ON bm.metric = 'margin' AND bm.region = c.region AND bm.banner = c.banner
+       AND bm.section_master = c.section_master AND bm.merged_cluster = g.merged_cluster
+       AND bm.need_state = p.lvl5_name AND bm.item_no = c.item_no),
+store_units AS (SELECT k.store_no, sm.item_no, sm.units FROM sm JOIN keys k USING (store_physical_location_no)),
+group_units AS (
+  SELECT g.plan_group_id, u.item_no, sum(u.units) AS group_units
+  FROM store_units u JOIN (SELECT DISTINCT store_no, plan_group_id FROM groups) g USING (store_no) GROUP BY ALL),
+marginal AS (
+  SELECT p.store_no, p.section_master, p.need_state, p.item_no, p.current_facings AS facings, p.width, p.sales_beta,
+         CASE WHEN p.current_facings >= 1 THEN p.sales_beta * (ln(1 + p.current_facings) - ln(p.current_facings)) END AS loss,
+         CASE WHEN p.current_facings < 12 THEN p.sales_beta * (ln(p.current_facings + 2.0) - ln(1 + p.current_facings)) END AS gain,
+         coalesce(gu.group_units, 0.0) AS group_units
+  FROM plan p LEFT JOIN group_units gu USING (plan_group_id, item_no)
+  WHERE p.sales_beta IS NOT NULL)
+"""
+
+ELASTICITY_OBSERVATIONS = f"""WITH {CURVE_VIEWS}
+SELECT region, banner, section_master, store_physical_location_no, item_no, merged_cluster, need_state, facings,
+       weekly_sales, weekly_margin, weekly_units FROM obs"""
+
+CURVE_POINTS = f"""WITH {CURVE_VIEWS}
+SELECT region, banner, section_master, merged_cluster, need_state, item_no, metric, facings, value,
+       greatest(value, 0.0) AS value_alloc
+FROM (SELECT b.*, f.facings, b.beta * ln(1 + f.facings) AS value
+      FROM betas b CROSS JOIN (SELECT unnest(range(0, 13)) AS facings) f)"""
+
+MARGINAL_VALUES = f"""WITH {CURVE_VIEWS}
+SELECT store_no, section_master, need_state, item_no, facings, loss, gain, group_units FROM marginal"""
+
+REMOVAL_ORDER = f"""WITH {CURVE_VIEWS},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY store_no, section_master, need_state
+                               ORDER BY loss, group_units, item_no) AS round
+  FROM marginal WHERE facings >= 1),
+kept AS (
+  SELECT * FROM (SELECT *, max(round) OVER (PARTITION BY store_no, section_master, need_state) AS last FROM r)
+  WHERE NOT (round = last AND facings = 1))
+SELECT store_no, section_master, need_state, item_no, loss,
+       CAST(row_number() OVER (PARTITION BY store_no, section_master
+                               ORDER BY round, loss, need_state NULLS FIRST, item_no) AS INTEGER) AS remove_rank
+FROM kept"""
+
+ADDITION_ORDER = f"""WITH {CURVE_VIEWS},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY store_no, section_master, need_state
+                               ORDER BY gain DESC, group_units DESC, item_no) AS round
+  FROM marginal WHERE facings < 12)
+SELECT store_no, section_master, need_state, item_no, gain,
+       CAST(row_number() OVER (PARTITION BY store_no, section_master
+                               ORDER BY round, gain DESC, need_state NULLS FIRST, item_no) AS INTEGER) AS add_rank
+FROM r"""
+
+FACING_CHANGES = f"""WITH {CURVE_VIEWS}
+SELECT store_no, section_master, count(*) AS items, count(*) FILTER (WHERE planned_facings = current_facings) AS unchanged,
+       avg(planned_facings - current_facings) AS mean_change,
+       (count(*) - count(*) FILTER (WHERE planned_facings = current_facings)) / count(*) AS changed_share
+FROM plan GROUP BY store_no, section_master"""
+
+QA_MAX_FACINGS = f"""WITH {CURVE_VIEWS}
+SELECT items, over, over / items AS rate, CASE WHEN over / items <= 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT count(DISTINCT item_no) AS items, count(DISTINCT item_no) FILTER (WHERE facings > 13) AS over FROM consensus)"""
+
+PRODUCTIVITY_KPIS = f"""WITH {CURVE_VIEWS},
+p AS (
+  SELECT *, coalesce(sales_beta, 0) * ln(1 + current_facings) AS cur_sales,
+         coalesce(sales_beta, 0) * ln(1 + planned_facings) AS plan_sales,
+         current_facings * width AS cs, planned_facings * width AS ps
+  FROM plan),
+g AS (
+  SELECT CASE grouping(region, banner, merged_cluster, store_no, department, section_master)
+              WHEN 10 THEN 'store_section' WHEN 9 THEN 'store_department' WHEN 5 THEN 'cluster_department'
+              ELSE 'cluster' END AS level,
+         region, banner, merged_cluster, store_no, department, section_master,
+         sum(cur_sales) AS cur_value, sum(plan_sales) AS plan_value,
+         CAST(sum(current_facings) AS BIGINT) AS cur_facings, CAST(sum(planned_facings) AS BIGINT) AS plan_facings,
+         count(*) FILTER (WHERE planned_facings > 0) AS plan_items, sum(cs) AS cur_space, sum(ps) AS plan_space
+  FROM p
+  GROUP BY GROUPING SETS ((region, banner, store_no, section_master), (region, banner, store_no, department),
+                          (region, banner, merged_cluster, department), (region, banner, merged_cluster)))
+SELECT *, plan_value / nullif(plan_space / 12.0, 0) AS value_per_foot,
+       plan_value / nullif(plan_facings, 0) AS value_per_facing,
+       plan_value / nullif(cur_value, 0) - 1.0 AS value_change
+FROM g"""
+
+QA_UNIT_SHARE = f"""WITH {CURVE_VIEWS},
+p AS (SELECT p.store_no, p.need_state, p.item_no, p.planned_facings, coalesce(u.units, 0.0) AS units
+      FROM plan p LEFT JOIN store_units u USING (store_no, item_no)),
+s AS (SELECT *, sum(planned_facings) OVER w AS fs, sum(units) OVER w AS us
+      FROM p WINDOW w AS (PARTITION BY store_no, need_state))
+SELECT store_no, need_state, item_no,
+       CASE WHEN fs = 0 THEN CASE WHEN planned_facings = 0 THEN 1.0 END ELSE planned_facings / fs END AS facing_share,
+       CASE WHEN us = 0 THEN CASE WHEN units = 0 THEN 1.0 END ELSE units / us END AS unit_share,
+       coalesce(abs((CASE WHEN fs = 0 THEN CASE WHEN planned_facings = 0 THEN 1.0 END ELSE planned_facings / fs END)
+                    - (CASE WHEN us = 0 THEN CASE WHEN units = 0 THEN 1.0 END ELSE units / us END)) <= 0.15, false) AS within
+FROM s"""
+
+REPLICATE_BEST_PLAN = f"""WITH {CURVE_VIEWS},
+variants AS (SELECT DISTINCT region, banner, merged_cluster, department, section_master, plan_group_id FROM groups),
+valued AS (
+  SELECT v.*, coalesce(x.value, 0.0) AS value FROM variants v
+  LEFT JOIN (SELECT plan_group_id, sum(coalesce(sales_beta, 0) * ln(1 + planned_facings)) AS value
+             FROM plan GROUP BY 1) x USING (plan_group_id)),
+best_variant AS (
+  SELECT region, banner, merged_cluster, department, section_master, plan_group_id AS source_plan_group_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY region, banner, merged_cluster, department, section_master
+                                 ORDER BY value DESC, plan_group_id DESC) AS rn FROM valued) WHERE rn = 1)
+SELECT v.plan_group_id, k.item_no, k.facings, b.source_plan_group_id
+FROM variants v JOIN best_variant b USING (region, banner, merged_cluster, department, section_master)
+JOIN consensus k ON k.plan_group_id = b.source_plan_group_id"""
+
+CANDIDATE_ASSORTMENT = f"""WITH {CURVE_VIEWS},
+p AS (SELECT c.*, sc.merged_cluster, pr.lvl5_name AS need_state FROM clean c JOIN store_cluster sc USING (store_no)
+      LEFT JOIN product pr ON pr.item_no = c.item_no),
+stocked AS (
+  SELECT DISTINCT p.region, p.banner, p.section_master, p.merged_cluster, p.need_state, p.item_no FROM p
+  JOIN betas b ON b.metric = 'sales' AND b.beta IS NOT NULL AND b.region = p.region AND b.banner = p.banner
+   AND b.section_master = p.section_master AND b.merged_cluster = p.merged_cluster
+   AND b.need_state = p.need_state AND b.item_no = p.item_no),
+store_sections AS (SELECT DISTINCT store_no, region, banner, merged_cluster, section_master FROM p)
+SELECT s.store_no, s.merged_cluster, s.section_master, k.item_no,
+       CAST(coalesce(c.facings, 0) AS INTEGER) AS current_facings, c.facings IS NULL AS new
+FROM store_sections s JOIN stocked k USING (region, banner, merged_cluster, section_master)
+LEFT JOIN clean c ON c.store_no = s.store_no AND c.item_no = k.item_no"""
+
+UNIT_SHARE_BOUNDS = f"""WITH {CURVE_VIEWS},
+p AS (
+  SELECT c.region, c.banner, sc.merged_cluster, c.section_master, pr.lvl5_name AS need_state, c.item_no,
+         coalesce(sm.units, 0.0) AS units
+  FROM clean c JOIN store_cluster sc USING (store_no)
+  JOIN keys k ON k.store_no = c.store_no
+  LEFT JOIN product pr ON pr.item_no = c.item_no
+  LEFT JOIN sm ON sm.store_physical_location_no = k.store_physical_location_no AND sm.item_no = c.item_no),
+a AS (SELECT region, banner, merged_cluster, section_master, need_state, item_no, avg(units) AS avg_units FROM p GROUP BY ALL)
+SELECT *, greatest(0.0, share - 0.15) AS lower, least(1.0, share + 0.15) AS upper FROM (
+  SELECT *, CAST(round_even(CAST(avg_units / nullif(sum(avg_units) OVER (PARTITION BY region, banner, merged_cluster,
+                 section_master, need_state), 0) AS DECIMAL(38, 18)), 3) AS DOUBLE) AS share
+  FROM a)"""
