@@ -4,7 +4,7 @@ They restate a job's result in plain SQL, independently of the Spark plan,
 and serve as its test oracle.
 """
 
-from shelfspace.sources.tables import DEMOGRAPHIC_COLUMNS, STORE_MEASURE_COLUMNS
+from shelfspace.sources.tables import DEMOGRAPHIC_COLUMNS, SCHEMAS, STORE_MEASURE_COLUMNS
 
 CURRENT_LOCATION = """
 SELECT store_no, retail_outlet_location_sk, store_physical_location_no, active_status_cd,
@@ -174,14 +174,14 @@ rules AS (
   FROM section_lookup GROUP BY ALL),
 p_raw AS (
   SELECT store, section_name, {_SECTION_FROM_NAME} AS section_src, {_STRIP_ZEROS.format(c="stockcode")} AS item_no,
-         release_date, facings, width, CAST(length_section_inches AS DOUBLE) AS len
+         release_date, facings, width, CAST(length_section_inches AS DOUBLE) AS len, casepack
   FROM pog_primary WHERE status = 'Released'),
 s_raw AS (
   SELECT store, section_name, nullif(regexp_extract(section_name, '(?i)^SM *- *(.*?) +[0-9]', 1), '') AS section_src,
          {_STRIP_ZEROS.format(c="stockcode")} AS item_no,
          CAST(try_strptime(substr(release_date, 1, 2) || upper(substr(release_date, 3, 1)) || lower(substr(release_date, 4, 2))
                            || substr(release_date, 6, 4), '%d%b%Y') AS DATE) AS release_date,
-         facings, width, CAST(length_section_inches AS DOUBLE) AS len
+         facings, width, CAST(length_section_inches AS DOUBLE) AS len, CAST(NULL AS INTEGER) AS casepack
   FROM pog_secondary),
 p_pick AS (
   SELECT store, section_src, section_name FROM (
@@ -865,3 +865,156 @@ SELECT *, greatest(0.0, share - 0.15) AS lower, least(1.0, share + 0.15) AS uppe
   SELECT *, CAST(round_even(CAST(avg_units / nullif(sum(avg_units) OVER (PARTITION BY region, banner, merged_cluster,
                  section_master, need_state), 0) AS DECIMAL(38, 18)), 3) AS DOUBLE) AS share
   FROM a)"""
+
+SCAN_REGIONAL = "SELECT * FROM txn_item WHERE lower(trim(region)) IN ('north', 'east')"
+
+SCOPE_FILTER = f"""WITH {PLANOGRAM_VIEWS}
+SELECT store_no, region, banner, department, section_master, item_no, facings FROM dept
+WHERE region IN ('north') AND department IN ('Dairy', 'Frozen')"""
+
+
+def _missing(column: str, kind: str) -> str:
+    if kind == "double":
+        return f"{column} IS NULL OR isnan({column})"
+    if kind == "string":
+        return f"{column} IS NULL OR trim({column}) = '' OR lower(trim({column})) IN ('null', 'nan', 'none', 'na')"
+    return f"{column} IS NULL"
+
+
+INVALID_VALUES = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {_missing(f.name, f.dataType.typeName())}) AS missing, "
+    f"100.0 * (count(*) - count(*) FILTER (WHERE {_missing(f.name, f.dataType.typeName())})) / count(*) AS valid_pct FROM pog_primary"
+    for f in SCHEMAS["pog_primary"].fields
+)
+
+CONTRACT_REPORT = """
+WITH s AS (SELECT *, count(*) OVER (PARTITION BY retail_outlet_location_sk) AS kc FROM store_location)
+SELECT 'unique:retail_outlet_location_sk' AS rule, count(*) FILTER (WHERE kc > 1) AS failing FROM s
+UNION ALL SELECT 'not_null:store_no', count(*) FILTER (WHERE store_no IS NULL) FROM s
+UNION ALL SELECT 'not_null:store_physical_location_no', count(*) FILTER (WHERE store_physical_location_no IS NULL) FROM s
+UNION ALL SELECT 'pattern:active_status_cd',
+  count(*) FILTER (WHERE active_status_cd IS NOT NULL AND NOT regexp_full_match(active_status_cd, '[AI]')) FROM s
+UNION ALL SELECT 'pattern:region_desc',
+  count(*) FILTER (WHERE region_desc IS NOT NULL AND NOT regexp_full_match(region_desc, '(north|south|east|west)')) FROM s
+UNION ALL SELECT 'pattern:national_banner_cd',
+  count(*) FILTER (WHERE national_banner_cd IS NOT NULL AND NOT regexp_full_match(national_banner_cd, '[A-Z]{2}')) FROM s
+UNION ALL SELECT 'min_rows:1', CASE WHEN count(*) >= 1 THEN 0 ELSE 1 END FROM s
+"""
+CONTRACT_REPORT = f"SELECT rule, failing, failing = 0 AS passed FROM ({CONTRACT_REPORT})"
+
+ENTITY_COUNTS = """
+WITH l AS (
+  SELECT lower(trim(t.region)) AS region, s.national_banner_desc AS banner, s.store_no, t.item_sk, t.customer_sk
+  FROM txn_item t LEFT JOIN store_location s USING (retail_outlet_location_sk))
+SELECT CASE grouping(region, banner) WHEN 0 THEN 'scope' WHEN 1 THEN 'region' ELSE 'overall' END AS level,
+       region, banner, count(*) AS lines, count(DISTINCT store_no) AS stores, count(DISTINCT item_sk) AS items,
+       count(DISTINCT customer_sk) AS customers,
+       list_sort(list(DISTINCT item_sk) FILTER (WHERE item_sk IS NOT NULL))[1:5] AS examples
+FROM l GROUP BY GROUPING SETS ((region, banner), (region), ())"""
+
+TRANSLATE_SECTIONS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT x.store, x.section_src, r.section_master, r.in_scope
+FROM (SELECT DISTINCT s.store, s.section_src, loc.region, loc.banner FROM s_imp s JOIN loc ON loc.store_no = s.store) x
+LEFT JOIN rules r ON r.r_region = lower(trim(x.region)) AND r.r_banner = upper(trim(x.banner)) AND r.section_name_src = x.section_src"""
+
+OVERRIDE_SECTIONS = f"""WITH {PLANOGRAM_VIEWS}
+SELECT x.store, x.section_src, coalesce(r.section_master, x.section_src) AS section_master, r.section_master IS NOT NULL AS mapped
+FROM (SELECT DISTINCT p.store, p.section_src, loc.region, loc.banner FROM p_lat p JOIN loc ON loc.store_no = p.store) x
+LEFT JOIN rules r ON r.r_region = lower(trim(x.region)) AND r.r_banner = upper(trim(x.banner)) AND r.section_name_src = x.section_src
+WHERE coalesce(r.in_scope, true)"""
+
+CASE_PACK_AND_PRODUCT = f"""WITH {RESULT_VIEWS},
+modes AS (
+  SELECT item_no, casepack FROM (
+    SELECT item_no, casepack, row_number() OVER (PARTITION BY item_no ORDER BY count(*) DESC, casepack) AS rn
+    FROM p_raw WHERE casepack IS NOT NULL GROUP BY item_no, casepack) WHERE rn = 1)
+SELECT c.store_no, c.item_no,
+       CAST(CASE WHEN c.feed = 'primary' THEN own.casepack ELSE m.casepack END AS INTEGER) AS casepack,
+       p.upc_no, p.item_uom_cd
+FROM clean c
+LEFT JOIN p_lat own ON own.store = c.store_no AND own.item_no = c.item_no
+LEFT JOIN modes m ON m.item_no = c.item_no
+LEFT JOIN product p ON p.item_no = c.item_no"""
+
+SALES_SUMMARIES = f"""WITH {RESULT_VIEWS},
+s AS (
+  SELECT c.region, c.banner, c.section_master, p.lvl5_name AS need_state, l.selling_retail_amt
+  FROM lines l JOIN clean c USING (store_no, item_no) LEFT JOIN product p ON p.item_no = l.item_no
+  WHERE l.item_sk IS NOT NULL)
+SELECT CASE WHEN grouping(need_state) = 0 THEN 'need_state' ELSE 'section' END AS level,
+       region, banner, section_master, need_state, CAST(sum(selling_retail_amt) AS DECIMAL(38, 2)) AS sales
+FROM s GROUP BY GROUPING SETS ((region, banner, section_master), (region, banner, section_master, need_state))"""
+
+STORE_OVERVIEW = f"""WITH kpis AS ({BASKET_KPIS})
+SELECT p.store_physical_location_no, p.banner_key, p.region, p.ban_name, p.city, p.postal_cod, r.merge_cluster,
+       k.visits, k.sales, k.spend_per_visit
+FROM store_profile p
+LEFT JOIN (SELECT store_physical_location_no, min(merge_cluster) AS merge_cluster FROM reviewed_clusters GROUP BY 1) r
+  USING (store_physical_location_no)
+LEFT JOIN kpis k USING (store_physical_location_no)"""
+
+EXPORT_STORE_REPORT = STORE_OVERVIEW
+
+COMPLETE_DISTANCES = f"""WITH aff AS ({SECTION_ASSOCIATION_DISTANCES}),
+bs AS ({BASKET_SECTIONS}),
+idx AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY region, banner, department ORDER BY section_master) - 1 AS INTEGER) AS idx
+  FROM (SELECT DISTINCT region, banner, department, section_master FROM bs)),
+mx AS (SELECT region, banner, department, max(distance) AS mx FROM aff GROUP BY ALL)
+SELECT a.region, a.banner, a.department, a.section_master AS section_a, b.section_master AS section_b,
+       a.idx AS index_a, b.idx AS index_b, coalesce(f.distance, m.mx) AS distance, f.distance IS NOT NULL AS observed
+FROM idx a JOIN idx b ON a.region = b.region AND a.banner = b.banner AND a.department = b.department
+LEFT JOIN aff f ON f.region = a.region AND f.banner = a.banner AND f.department = a.department
+  AND f.section_a = a.section_master AND f.section_b = b.section_master
+LEFT JOIN mx m ON m.region = a.region AND m.banner = a.banner AND m.department = a.department
+WHERE a.section_master <> b.section_master"""
+
+PLANOGRAM_DEVIATION_SCREEN = f"""WITH adh AS ({ADHERENT_PLANOGRAMS}),
+{RESULT_VIEWS}
+SELECT c.region, c.banner, c.section_master, sc.merged_cluster, p.lvl5_name AS need_state,
+       count(DISTINCT c.store_no) AS adherent_stores
+FROM clean c
+SEMI JOIN (SELECT store_no, section_master FROM adh WHERE adherent) a USING (store_no, section_master)
+JOIN product p ON p.item_no = c.item_no
+JOIN store_cluster sc ON sc.store_no = c.store_no
+GROUP BY ALL HAVING count(DISTINCT c.store_no) >= 5"""
+
+ATTRIBUTE_INDEX = f"""WITH {PLANOGRAM_VIEWS},
+b AS (
+  SELECT r.merge_cluster, l.transaction_rk, pd.brand_eng_nm AS brand
+  FROM lines l
+  JOIN (SELECT trim(store_physical_location_no) AS store_physical_location_no, merge_cluster
+        FROM reviewed_clusters QUALIFY row_number() OVER (PARTITION BY trim(store_physical_location_no) ORDER BY merge_cluster) = 1) r
+    ON r.store_physical_location_no = l.store_physical_location_no
+  JOIN product_dim pd ON pd.item_sk = l.item_sk
+  WHERE l.item_no IS NOT NULL),
+cl AS (SELECT merge_cluster, count(DISTINCT transaction_rk) AS cb FROM b GROUP BY 1),
+tot AS (SELECT count(DISTINCT transaction_rk) AS t FROM b),
+inc AS (SELECT merge_cluster, brand, count(DISTINCT transaction_rk) AS cn FROM b WHERE brand IS NOT NULL GROUP BY ALL),
+ov AS (SELECT brand, count(DISTINCT transaction_rk) AS onn FROM b WHERE brand IS NOT NULL GROUP BY ALL),
+j AS (
+  SELECT i.merge_cluster, i.brand, i.cn / cl.cb AS cluster_share, ov.onn / tot.t AS overall_share
+  FROM inc i JOIN cl USING (merge_cluster) JOIN ov USING (brand) CROSS JOIN tot),
+r AS (
+  SELECT *, 100.0 * cluster_share / nullif(overall_share, 0) AS index FROM j),
+k AS (
+  SELECT *, rank() OVER (PARTITION BY merge_cluster ORDER BY index DESC) AS ir,
+         rank() OVER (PARTITION BY merge_cluster ORDER BY cluster_share DESC) AS sr FROM r)
+SELECT merge_cluster, brand, cluster_share, overall_share, index,
+       CAST(dense_rank() OVER (PARTITION BY merge_cluster ORDER BY 7 * ir + 3 * sr) AS INTEGER) AS composite_rank
+FROM k"""
+
+FACING_OPTIONS = f"""WITH cand AS ({CANDIDATE_ASSORTMENT}),
+caps AS ({FACING_CAPS}),
+pts AS ({CURVE_POINTS}),
+{RESULT_VIEWS}
+SELECT c.store_no, c.item_no, f.facings, f.facings * w.width AS option_width, coalesce(p.value_alloc, 0.0) AS value
+FROM cand c
+JOIN (SELECT DISTINCT store_no, region, banner FROM clean) sc ON sc.store_no = c.store_no
+JOIN caps k ON k.region = sc.region AND k.banner = sc.banner AND k.section_master = c.section_master
+JOIN widths w ON w.item_no = c.item_no AND w.width IS NOT NULL
+JOIN product pr ON pr.item_no = c.item_no
+CROSS JOIN LATERAL (SELECT unnest(range(0, k.cap + 1)) AS facings) f
+LEFT JOIN pts p ON p.metric = 'sales' AND p.region = sc.region AND p.banner = sc.banner
+  AND p.section_master = c.section_master AND p.merged_cluster = c.merged_cluster
+  AND p.need_state = pr.lvl5_name AND p.item_no = c.item_no AND p.facings = f.facings"""
