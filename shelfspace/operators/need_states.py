@@ -209,11 +209,18 @@ def train_skipgram(counts: pd.DataFrame, dim: int, epochs: int, negatives: int,
             g = (label - 1.0 / (1.0 + np.exp(-score))) * lr * wt[:, None]
             grad_in = np.einsum("bk,bkd->bd", g, vo)
             grad_out = g[:, :, None] * vs[:, None, :]
-            np.add.at(w_out, ctx, grad_out)
-            np.add.at(w_in, s, grad_in)
+            w_out += _scatter_rows(ctx.ravel(), grad_out.reshape(-1, dim), n)
+            w_in += _scatter_rows(s, grad_in, n)
     return items, w_in
 
 
+def _scatter_rows(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sum ``values`` into an (n, dim) array by row index (an unbuffered scatter-add via bincount)."""
+    dim = values.shape[1]
+    flat = (rows[:, None] * dim + np.arange(dim)[None, :]).ravel()
+    return np.bincount(flat, weights=values.ravel(), minlength=n * dim).reshape(n, dim)
+
+
 def item_embeddings(pairs: DataFrame, *, dim: int = 128, epochs: int = 10, negatives: int = 5,
                     lr: float = 0.1, seed: int = 11) -> DataFrame:
     """Article vectors per scope and section from customer pairs; a failed section gives an error row.
@@ -241,17 +248,39 @@ def item_embeddings(pairs: DataFrame, *, dim: int = 128, epochs: int = 10, negat
     return counts.groupBy(*SECTION).applyInPandas(run, EMBED_SCHEMA)
 
 
+DISTANCE_SCHEMA = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in (*SECTION, "item_a", "item_b")],
+    T.StructField("cosine", T.DoubleType()), T.StructField("distance", T.DoubleType()),
+])
+
+
 def item_distances(embeddings: DataFrame) -> DataFrame:
-    """Cosine similarity and distance 1 - max(cos, 0) for every ordered article pair of a section."""
-    e = embeddings.where(F.col("error").isNull())
-    a = e.select(*SECTION, F.col("item_no").alias("item_a"), F.col("vector").alias("va"))
-    b = e.select(*SECTION, F.col("item_no").alias("item_b"), F.col("vector").alias("vb"))
-    sim = cosine(F.col("va"), F.col("vb"))
-    return a.join(b, SECTION).select(
-        *SECTION, "item_a", "item_b",
-        F.when(F.col("item_a") == F.col("item_b"), F.lit(1.0)).otherwise(sim).alias("cosine"),
-        F.when(F.col("item_a") == F.col("item_b"), F.lit(0.0)).otherwise(1.0 - F.greatest(sim, F.lit(0.0))).alias("distance"),
-    )
+    """Cosine similarity and distance 1 - max(cos, 0) for every ordered article pair of a section.
+
+    The section's distance matrix is the output, so one task per section
+    normalises its vectors and takes one matrix product.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("item_no")
+        items = pdf["item_no"].to_numpy()
+        x = np.vstack(pdf["vector"].to_numpy()).astype(float)
+        norm = np.linalg.norm(x, axis=1)
+        unit = np.divide(x, norm[:, None], out=np.zeros_like(x), where=norm[:, None] > 0)
+        cos = unit @ unit.T
+        np.fill_diagonal(cos, 1.0)
+        dist = 1.0 - np.maximum(cos, 0.0)
+        np.fill_diagonal(dist, 0.0)
+        n = len(items)
+        key = pdf[SECTION].iloc[0].tolist()
+        return pd.DataFrame({
+            "region": key[0], "banner": key[1], "section_master": key[2],
+            "item_a": np.repeat(items, n), "item_b": np.tile(items, n),
+            "cosine": cos.ravel(), "distance": dist.ravel(),
+        })
+
+    e = embeddings.where(F.col("error").isNull()).select(*SECTION, "item_no", "vector")
+    return e.groupBy(*SECTION).applyInPandas(run, DISTANCE_SCHEMA)
 
 
 def nearest_items(distances: DataFrame, *, k: int = 5) -> DataFrame:
