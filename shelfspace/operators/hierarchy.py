@@ -26,9 +26,9 @@ LABEL_SCHEMA = T.StructType([
     T.StructField("cluster", T.IntegerType()),
 ])
 
-# Fraction of the tallest merge at which the dynamic cut separates branches,
-# by deep-split level 0..4: a deeper split cuts lower and yields more clusters.
-DEEP_SPLIT_HEIGHT = [0.99, 0.9, 0.75, 0.6, 0.5]
+# Largest core scatter of a cluster branch, as a fraction of the tree's height
+# range, by deep-split level 0..4; the smallest gap is 3/4 of the remainder.
+CORE_SCATTER = [0.64, 0.73, 0.82, 0.91, 0.95]
 
 # Largest group one task will cluster; a larger group fails loudly instead of
 # exhausting executor memory.
@@ -130,33 +130,73 @@ def cut_k(merges: np.ndarray, n: int, k: int) -> np.ndarray:
 
 
 def cut_dynamic(merges: np.ndarray, dist: np.ndarray, *, min_cluster_size: int, deep_split: int) -> np.ndarray:
-    """A height cut chosen by ``deep_split``, then clusters below ``min_cluster_size`` joined to their nearest.
-
-    A simplified dynamic cut: branches merging above the deep-split fraction
-    of the tallest merge stay apart; small branches are re-attached by mean
-    distance.
+    """Dynamic branch cut of a merge tree (after Langfelder, Zhang and Horvath, 2008).
+
+    Merges are replayed from the bottom. At each merge, a branch counts as a
+    cluster when it has at least ``min_cluster_size`` members, its core (its
+    earliest merges) is tight, and it stands apart from the merge joining it
+    by a clear gap; the core-scatter and gap limits loosen with ``deep_split``
+    (0..4), relative to the tree's height range. Two qualifying branches stay
+    separate clusters; others merge on. Members left outside any cluster join
+    the cluster at the smallest mean distance.
     """
     n = len(dist)
     if n <= 1 or len(merges) == 0:
         return np.ones(n, dtype=np.int32)
-    limit = DEEP_SPLIT_HEIGHT[max(0, min(deep_split, 4))] * merges[:, 2].max()
-    upto = int(np.searchsorted(merges[:, 2], limit, side="right"))
-    labels = _components(n, merges, upto)
-    while True:
-        ids, counts = np.unique(labels, return_counts=True)
-        small = ids[counts < min_cluster_size]
-        if len(ids) <= 1 or len(small) == 0:
+    heights = merges[:, 2]
+    ref = float(np.quantile(heights, 0.05))
+    cut = ref + 0.99 * (float(heights.max()) - ref)
+    span = max(cut - ref, 1e-12)
+    scatter_limit = ref + CORE_SCATTER[max(0, min(deep_split, 4))] * span
+    gap_limit = (1.0 - CORE_SCATTER[max(0, min(deep_split, 4))]) * 0.75 * span
+    core_size = int(min_cluster_size / 2 + np.sqrt(min_cluster_size / 2))
+
+    # A branch: its members, its merge heights in order, its top height, and clusters found inside it.
+    members = {i: [i] for i in range(n)}
+    inner = {i: [] for i in range(n)}
+    top = {i: 0.0 for i in range(n)}
+    found: dict[int, list[list[int]]] = {i: [] for i in range(n)}
+
+    def qualifies(node: int, h: float) -> bool:
+        size = len(members[node])
+        if size < max(min_cluster_size, 2):  # a single member has no core to judge
+            return False
+        core = inner[node][:max(1, core_size - 1)]
+        scatter = float(np.mean(core)) if core else 0.0
+        return scatter <= scatter_limit and (h - top[node]) >= gap_limit
+
+    for k, (a, b, h, _) in enumerate(merges):
+        node, a, b = n + k, int(a), int(b)
+        if h > cut:
             break
-        s = small[0]
-        members = labels == s
-        best, best_d = None, np.inf
-        for other in ids:
-            if other == s:
-                continue
-            mean = dist[np.ix_(members, labels == other)].mean()
-            if mean < best_d:
-                best, best_d = other, mean
-        labels[members] = best
+        qa, qb = qualifies(a, h), qualifies(b, h)
+        if found[a] or found[b] or (qa and qb):
+            clusters = found[a] + found[b]
+            for child, q in ((a, qa), (b, qb)):
+                if not found[child] and q:
+                    clusters.append(members[child])
+            found[node] = clusters
+        else:
+            found[node] = []
+        members[node] = members.pop(a) + members.pop(b)
+        inner[node] = sorted(inner.pop(a) + inner.pop(b) + [h])
+        top[node] = h
+        found.pop(a), found.pop(b)
+    clusters = []
+    for node, m in members.items():
+        if found[node]:
+            clusters.extend(found[node])
+        elif len(m) >= min_cluster_size:
+            clusters.append(m)
+    labels = np.zeros(n, dtype=np.int64)
+    for i, c in enumerate(clusters, start=1):
+        labels[c] = i
+    if not clusters:
+        return np.ones(n, dtype=np.int32)
+    free = labels == 0
+    if free.any():
+        means = np.stack([dist[np.ix_(free, labels == i)].mean(axis=1) for i in range(1, len(clusters) + 1)], axis=1)
+        labels[free] = means.argmin(axis=1) + 1
     return _number_by_smallest_member(labels)
 
 

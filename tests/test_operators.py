@@ -199,3 +199,14 @@ def test_posterior_betas_match_a_long_random_walk_chain():
             draws.append(th[3:].copy())
     chain = np.mean(draws, axis=0)
     assert np.all(np.abs(grid - chain) <= 0.05 * np.abs(chain))
+
+
+def test_dynamic_cut_recovers_planted_groups():
+    rng = np.random.default_rng(5)
+    for groups, size in [(3, 8), (4, 6), (2, 10)]:
+        x = np.vstack([rng.normal(rng.uniform(-10, 10, 5), 0.5, (size, 5)) for _ in range(groups)])
+        d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+        labels = hc.cut_dynamic(hc.ward_linkage(d), d, min_cluster_size=5, deep_split=3)
+        assert len(set(labels)) == groups
+        for g in range(groups):
+            assert len(set(labels[g * size:(g + 1) * size])) == 1
