@@ -158,25 +158,25 @@ def unit_share_bounds(planogram: DataFrame, units: DataFrame, store_clusters: Da
     )
 
 
-def section_capacity(shelves: DataFrame, breaks: DataFrame, reserve: DataFrame) -> DataFrame:
-    """Capacity per store-section at its current breaks: space per break x breaks - reserve."""
+def section_capacity(shelves: DataFrame, breaks: DataFrame, reserve: DataFrame, *, extra: int = 2) -> DataFrame:
+    """Per store-section: department, current breaks, break bounds, space per break, reserve and current capacity.
+
+    Bounds are current breaks +- ``extra`` (1 at least, and 1 when current is 2 or fewer).
+    """
     return (
         breaks.select("store_no", "section_master", "department", "breaks")
-        .join(shelves.select("store_no", "section_master", "space_per_break_new"), ["store_no", "section_master"])
+        .join(shelves.select("store_no", "section_master", F.col("space_per_break_new").alias("space_per_break")),
+              ["store_no", "section_master"])
         .join(reserve.select("store_no", "section_master", "reserve"), ["store_no", "section_master"], "left")
-        .withColumn("capacity", F.col("space_per_break_new") * F.col("breaks") - F.coalesce("reserve", F.lit(0.0)))
+        .withColumn("reserve", F.coalesce("reserve", F.lit(0.0)))
+        .withColumn("min_breaks", F.when(F.col("breaks") <= 2, F.lit(1)).otherwise(F.col("breaks") - extra))
+        .withColumn("max_breaks", F.col("breaks") + extra)
+        .withColumn("capacity", F.col("space_per_break") * F.col("breaks") - F.col("reserve"))
     )
 
 
-def allocate_space(options: DataFrame, candidates: DataFrame, capacity: DataFrame, frozen: DataFrame) -> DataFrame:
-    """Facings per store and article maximising curve value within each section's capacity.
-
-    Frozen articles keep their current facings and their width is taken
-    first. Every other facing step (k-1 -> k) is ranked within its
-    store-section by gain per inch; each need state's best first facing
-    goes first so every need state keeps an article. Steps are kept while
-    the running width fits. Articles left without a step get 0 facings.
-    """
+def _steps(options: DataFrame, candidates: DataFrame, frozen: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Facing steps (k-1 -> k) with gain and width: (candidates, held steps of frozen articles, free steps)."""
     c = candidates.select("store_no", "section_master", "need_state", "item_no", "current_facings").join(
         frozen.select("item_no", "frozen"), "item_no", "left"
     ).withColumn("frozen", F.coalesce("frozen", F.lit(False)))
@@ -187,7 +187,7 @@ def allocate_space(options: DataFrame, candidates: DataFrame, capacity: DataFram
         .withColumn("step_width", F.col("option_width") - F.lag("option_width").over(prev))
         .where(F.col("facings") >= 1)
     )
-    fixed = steps.where(F.col("frozen") & (F.col("facings") <= F.col("current_facings")))
+    held = steps.where(F.col("frozen") & (F.col("facings") <= F.col("current_facings")))
     free = steps.where(~F.col("frozen") & (F.col("gain") > 0))
     first = Window.partitionBy("store_no", "section_master", "need_state").orderBy(F.col("gain").desc(), "item_no")
     seeds = (
@@ -197,48 +197,113 @@ def allocate_space(options: DataFrame, candidates: DataFrame, capacity: DataFram
     free = free.join(seeds, ["store_no", "item_no"], "left").withColumn(
         "_seed", F.coalesce(F.col("_seed_item") & (F.col("facings") == 1), F.lit(False))
     )
-    fixed_width = fixed.groupBy("store_no", "section_master").agg(F.sum("step_width").alias("_fixed"))
+    return c, held, free
+
+
+def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFrame, frozen: DataFrame,
+                   *, reallocate_breaks: bool = True) -> DataFrame:
+    """Facings per store and article, and breaks per section, maximising curve value.
+
+    Frozen articles keep their facings and their width is taken first. Every
+    other facing step is ranked within its store-section, each need state's
+    best first facing ahead of the rest, then by gain per inch; the running
+    width of that order gives each step the smallest break count at which it
+    fits (``space_per_break x breaks - reserve``). Each section starts at its
+    minimum breaks; the department's spare breaks (current total minus the
+    minimums) go to the section increments worth most, in order within a
+    section, while their value is positive. Steps fitting the chosen breaks
+    are kept. With ``reallocate_breaks=False`` every section keeps its
+    current breaks.
+
+    All of it is windows and aggregates over all stores at once; it is a
+    greedy heuristic, and ``allocation_status`` reports any constraint broken.
+    """
+    sec = sections.select("store_no", "section_master", "department", "breaks", "space_per_break", "reserve",
+                          "min_breaks", "max_breaks")
+    # Only sections with fixture data are allocated; others keep no plan rather than zero facings.
+    allocatable = candidates.join(sec.select("store_no", "section_master"), ["store_no", "section_master"], "left_semi")
+    c, held, free = _steps(options, allocatable, frozen)
+    if not reallocate_breaks:
+        sec = sec.withColumn("min_breaks", F.col("breaks")).withColumn("max_breaks", F.col("breaks"))
+    fixed_width = held.groupBy("store_no", "section_master").agg(F.sum("step_width").alias("_fixed"))
     order = Window.partitionBy("store_no", "section_master").orderBy(
         F.col("_seed").desc(), (F.col("gain") / F.greatest(F.col("step_width"), F.lit(1e-9))).desc(), "item_no", "facings"
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    need = F.col("_run") + F.col("reserve")
     ranked = (
-        free.join(capacity.select("store_no", "section_master", "capacity"), ["store_no", "section_master"], "inner")
+        free.join(sec.where(F.col("space_per_break") > 0), ["store_no", "section_master"], "inner")
         .join(fixed_width, ["store_no", "section_master"], "left")
         .withColumn("_run", F.sum("step_width").over(order) + F.coalesce("_fixed", F.lit(0.0)))
+        .withColumn("_qmin", F.greatest(F.lit(1), F.ceil(need / F.col("space_per_break") - 1e-9).cast("int")))
+    )
+    # Value of each break above a section's minimum, made non-increasing within the section.
+    increments = (
+        ranked.where((F.col("_qmin") > F.col("min_breaks")) & (F.col("_qmin") <= F.col("max_breaks")))
+        .groupBy("store_no", "section_master", F.col("_qmin").alias("q")).agg(F.sum("gain").alias("_dv"))
     )
-    kept = ranked.where(F.col("_run") <= F.col("capacity"))
+    grid = sec.withColumn("q", F.explode(F.sequence(F.col("min_breaks") + 1, F.greatest(F.col("max_breaks"), F.col("min_breaks") + 1))))
+    grid = grid.where(F.col("q") <= F.col("max_breaks")).join(increments, ["store_no", "section_master", "q"], "left")
+    env = Window.partitionBy("store_no", "section_master").orderBy("q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grid = grid.withColumn("_env", F.min(F.coalesce("_dv", F.lit(0.0))).over(env))
+    dept = Window.partitionBy("store_no", "department")
+    spare = F.sum("breaks").over(dept) - F.sum("min_breaks").over(dept)
+    base = sec.withColumn("_spare", spare).select("store_no", "department", "_spare").distinct()
+    picked = (
+        grid.where(F.col("_env") > 0)
+        .withColumn("_rank", F.row_number().over(dept.orderBy(F.col("_env").desc(), "section_master", "q")))
+        .join(base, ["store_no", "department"])
+        .where(F.col("_rank") <= F.col("_spare"))
+        .groupBy("store_no", "section_master").agg(F.count(F.lit(1)).alias("_extra"))
+    )
+    chosen = sec.join(picked, ["store_no", "section_master"], "left").withColumn(
+        "planned_breaks", (F.col("min_breaks") + F.coalesce("_extra", F.lit(0))).cast("int")
+    ).select("store_no", "section_master", "planned_breaks", F.col("breaks").alias("current_breaks"))
+    kept = ranked.join(chosen, ["store_no", "section_master"]).where(F.col("_qmin") <= F.col("planned_breaks"))
     planned = kept.groupBy("store_no", "item_no").agg(F.count(F.lit(1)).alias("_free"))
-    held = fixed.groupBy("store_no", "item_no").agg(F.count(F.lit(1)).alias("_held"))
+    held_n = held.groupBy("store_no", "item_no").agg(F.count(F.lit(1)).alias("_held"))
     value = options.select("store_no", "item_no", "facings", "value", "option_width")
     plan = (
-        c.join(planned, ["store_no", "item_no"], "left").join(held, ["store_no", "item_no"], "left")
+        c.join(planned, ["store_no", "item_no"], "left").join(held_n, ["store_no", "item_no"], "left")
         .withColumn("planned_facings", (F.coalesce("_free", F.lit(0)) + F.coalesce("_held", F.lit(0))).cast("int"))
+        .join(chosen, ["store_no", "section_master"], "left")
     )
     return plan.join(
         value.withColumnRenamed("facings", "planned_facings"), ["store_no", "item_no", "planned_facings"], "left"
     ).select(
         "store_no", "section_master", "need_state", "item_no", "current_facings", "planned_facings", "frozen",
         F.coalesce("value", F.lit(0.0)).alias("planned_value"), F.coalesce("option_width", F.lit(0.0)).alias("planned_width"),
+        "current_breaks", "planned_breaks",
     )
 
 
-def allocation_status(plan: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Status, objective and broken constraints per store and department."""
-    sec = plan.groupBy("store_no", "section_master").agg(
+def allocation_status(plan: DataFrame, sections: DataFrame) -> DataFrame:
+    """Status, objective and broken constraints per store and department.
+
+    Checks section capacity at the planned breaks, break bounds, the
+    department break budget and need-state coverage.
+    """
+    planned_breaks = plan.groupBy("store_no", "section_master").agg(
         F.sum("planned_value").alias("_value"), F.sum("planned_width").alias("_width"),
-        F.count_if(F.col("planned_facings") > 0).alias("_items"),
-    ).join(capacity, ["store_no", "section_master"], "right")
+        F.count_if(F.col("planned_facings") > 0).alias("_items"), F.max("planned_breaks").alias("_q"),
+    )
+    sec = planned_breaks.join(sections, ["store_no", "section_master"], "right").withColumn(
+        "_q", F.coalesce("_q", "breaks")
+    )
     ns = plan.groupBy("store_no", "section_master", "need_state").agg(F.max("planned_facings").alias("_m"))
     uncovered = ns.where(F.col("_m") == 0).groupBy("store_no", "section_master").agg(F.count(F.lit(1)).alias("_unc"))
     s = sec.join(uncovered, ["store_no", "section_master"], "left")
+    cap = F.col("space_per_break") * F.col("_q") - F.col("reserve")
     return s.groupBy("store_no", "department").agg(
         F.coalesce(F.sum("_value"), F.lit(0.0)).alias("objective"),
-        F.count_if(F.col("_width") > F.col("capacity") + 1e-6).alias("capacity_violations"),
+        F.sum("_q").alias("planned_breaks"), F.sum("breaks").alias("break_budget"),
+        F.count_if(F.col("_width") > cap + 1e-6).alias("capacity_violations"),
+        F.count_if((F.col("_q") < F.col("min_breaks")) | (F.col("_q") > F.col("max_breaks"))).alias("bound_violations"),
         F.coalesce(F.sum("_unc"), F.lit(0)).alias("uncovered_need_states"),
         F.count_if(F.col("_items").isNull()).alias("sections_without_plan"),
-    ).withColumn(
+    ).withColumn("budget_violation", F.col("planned_breaks") > F.col("break_budget")).withColumn(
         "status",
         F.when(F.col("sections_without_plan") > 0, "no_plan").when(
-            (F.col("capacity_violations") > 0) | (F.col("uncovered_need_states") > 0), "violations"
+            (F.col("capacity_violations") > 0) | (F.col("bound_violations") > 0) | F.col("budget_violation")
+            | (F.col("uncovered_need_states") > 0), "violations"
         ).otherwise("found"),
     )

@@ -430,7 +430,7 @@ def export_store_report(spark: SparkSession, root: str, target: str | None = Non
     Without ``target`` the report goes to the run folder under ``spark.checkpoint.dir``.
     """
     ws = _ws(spark, root)
-    overview = ws.stage(store_overview(spark, root), "store_overview")
+    overview = ws.once("store_overview", lambda: store_overview(spark, root))
     if target is None:
         if ws.stage_folder is None:
             raise ValueError("pass target or set spark.checkpoint.dir to a shared folder")
@@ -558,7 +558,7 @@ def item_curve_imputation(spark: SparkSession, root: str) -> DataFrame:
 def local_items(spark: SparkSession, root: str) -> DataFrame:
     """Articles whose sales concentrate in one store of the scope."""
     ws = _ws(spark, root)
-    return ws.stage(al.local_items(ws.lines, ws.stores), "local_items")
+    return ws.once("local_items", lambda: al.local_items(ws.lines, ws.stores))
 
 
 def local_space(spark: SparkSession, root: str) -> DataFrame:
@@ -616,7 +616,7 @@ def unit_share_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _capacity(ws: Workspace) -> DataFrame:
-    return al.section_capacity(ws.shelves, ws.breaks, reserved_space(ws.spark, ws.root))
+    return ws.once("section_capacity", lambda: al.section_capacity(ws.shelves, ws.breaks, reserved_space(ws.spark, ws.root)))
 
 
 def optimization_data_prep(spark: SparkSession, root: str) -> DataFrame:
@@ -625,15 +625,13 @@ def optimization_data_prep(spark: SparkSession, root: str) -> DataFrame:
     cand = _candidates(ws).groupBy("store_no", "section_master").agg(
         F.count(F.lit(1)).alias("candidates"), F.count_if("new").alias("new_candidates")
     )
-    budgets = al.section_budgets(ws.breaks).drop("breaks", "department")
+    budgets = al.section_budgets(ws.breaks).select("store_no", "section_master", "space_low", "space_high", "dept_budget")
     return _capacity(ws).join(budgets, ["store_no", "section_master"], "left").join(cand, ["store_no", "section_master"], "left")
 
 
 def _allocation(ws: Workspace) -> DataFrame:
-    return ws.stage(
-        al.allocate_space(_options(ws), _candidates(ws), _capacity(ws), al.frozen_items(ws.planogram_departments)),
-        "allocation_sales",
-    )
+    return ws.once("allocation_sales", lambda: al.allocate_space(
+        _options(ws), _candidates(ws), _capacity(ws), al.frozen_items(ws.planogram_departments)))
 
 
 def space_allocation(spark: SparkSession, root: str) -> DataFrame:
@@ -650,13 +648,18 @@ def allocation_status(spark: SparkSession, root: str) -> DataFrame:
 def margin_space_rerun(spark: SparkSession, root: str, sections: tuple[str, ...] = (), clusters: tuple[str, ...] = ()) -> DataFrame:
     """Listed sections of listed clusters (all when empty) allocated again on margin curves.
 
-    Their capacity is the sales plan's used width plus the reserve.
+    Their space is the sales plan's used width plus the reserve, held as one
+    fixed block (no break moves); the reserve is set aside again inside it.
     """
     ws = _ws(spark, root)
     sales_plan = _allocation(ws)
-    cap = sales_plan.groupBy("store_no", "section_master").agg(F.sum("planned_width").alias("_w")).join(
-        reserved_space(spark, root).select("store_no", "section_master", "reserve"), ["store_no", "section_master"], "left"
-    ).select("store_no", "section_master", (F.col("_w") + F.coalesce("reserve", F.lit(0.0))).alias("capacity"))
+    cap = (
+        sales_plan.groupBy("store_no", "section_master").agg(F.sum("planned_width").alias("_w"))
+        .join(_capacity(ws).select("store_no", "section_master", "department", "reserve"), ["store_no", "section_master"])
+        .select("store_no", "section_master", "department", "reserve",
+                (F.col("_w") + F.col("reserve")).alias("space_per_break"),
+                F.lit(1).alias("breaks"), F.lit(1).alias("min_breaks"), F.lit(1).alias("max_breaks"))
+    )
     cand = _candidates(ws)
     if sections:
         cand = cand.where(F.col("section_master").isin(list(sections)))

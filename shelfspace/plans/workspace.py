@@ -65,10 +65,17 @@ class Workspace:
         self.t = Tables(spark, root)
         shared = stage_folder or checkpoint_root(spark)
         self.stage_folder = f"{shared}/shelfspace-{uuid.uuid4().hex[:12]}" if shared else None
+        self._built: dict[str, DataFrame] = {}
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         return stage(df, name, self.stage_folder)
 
+    def once(self, name: str, build) -> DataFrame:
+        """Build, write out and remember a named intermediate the first time it is asked for."""
+        if name not in self._built:
+            self._built[name] = self.stage(build(), name)
+        return self._built[name]
+
     # -- dimensions -------------------------------------------------------
     @cached_property
     def stores(self) -> DataFrame:

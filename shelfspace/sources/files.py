@@ -37,20 +37,26 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, *, sep:
 
 
 def sink_parquet(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), append: bool = False,
-                 allow_empty: bool = False) -> None:
-    """Write Parquet, optionally partitioned; an empty result is an error unless allowed."""
+                 replace: bool = False, allow_empty: bool = False) -> None:
+    """Write Parquet, optionally partitioned; an empty result is an error unless allowed.
+
+    An existing target is an error unless ``append`` or ``replace`` says what to do with it.
+    """
     out = df if allow_empty else guard(df, df.select(F.count(F.lit(1))).scalar() == 0, f"empty output for {path}")
-    w = out.write.mode("append" if append else "overwrite")
+    w = out.write.mode("append" if append else "overwrite" if replace else "errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
 def sink_csv(df: DataFrame, path: str, *, allow_empty: bool = False, compression: str | None = None,
-             encoding: str = "UTF-8") -> None:
-    """Write one CSV file with a header into ``path``; meant for small reports (one task writes it)."""
+             encoding: str = "UTF-8", replace: bool = False) -> None:
+    """Write one CSV file with a header into ``path``; meant for small reports (one task writes it).
+
+    An existing target is an error unless ``replace`` is set.
+    """
     out = df if allow_empty else guard(df, df.select(F.count(F.lit(1))).scalar() == 0, f"empty report for {path}")
-    w = out.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", encoding)
+    w = out.coalesce(1).write.mode("overwrite" if replace else "errorifexists").option("header", True).option("encoding", encoding)
     if compression:
         w = w.option("compression", compression)
     w.csv(path)
