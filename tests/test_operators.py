@@ -210,3 +210,52 @@ def test_dynamic_cut_recovers_planted_groups():
         assert len(set(labels)) == groups
         for g in range(groups):
             assert len(set(labels[g * size:(g + 1) * size])) == 1
+
+
+def test_allocation_is_feasible_and_near_brute_force_optimum(spark):
+    import itertools
+    from shelfspace.operators import allocation as al
+
+    items = {  # article: (section, need state, width, beta)
+        "a1": ("A", "x", 4.0, 10.0), "a2": ("A", "y", 5.0, 6.0), "a3": ("A", "y", 3.0, 2.0),
+        "b1": ("B", "z", 3.0, 8.0), "b2": ("B", "z", 6.0, 12.0), "b3": ("B", "w", 2.0, 1.5),
+    }
+    cap, spb, budget = 4, 20.0, 4
+    options = spark.createDataFrame(
+        [("s", i, f, f * w, float(b * np.log1p(f))) for i, (_, _, w, b) in items.items() for f in range(cap + 1)],
+        "store_no string, item_no string, facings int, option_width double, value double",
+    )
+    candidates = spark.createDataFrame(
+        [("s", sec, ns_, i, 1) for i, (sec, ns_, _, _) in items.items()],
+        "store_no string, section_master string, need_state string, item_no string, current_facings int",
+    )
+    sections = spark.createDataFrame(
+        [("s", sec, "D", 2, spb, 0.0, 1, 3) for sec in ("A", "B")],
+        "store_no string, section_master string, department string, breaks int, space_per_break double, "
+        "reserve double, min_breaks int, max_breaks int",
+    )
+    frozen = spark.createDataFrame([], "item_no string, frozen boolean")
+    plan = al.allocate_space(options, candidates, sections, frozen).collect()
+    got = {r["item_no"]: r["planned_facings"] for r in plan}
+    breaks = {r["section_master"]: r["planned_breaks"] for r in plan}
+
+    def feasible(f, q):
+        if sum(q.values()) > budget or any(not 1 <= v <= 3 for v in q.values()):
+            return False
+        for sec in ("A", "B"):
+            if sum(f[i] * items[i][2] for i in items if items[i][0] == sec) > spb * q[sec] + 1e-9:
+                return False
+        return all(any(f[i] > 0 for i in items if items[i][1] == n) for n in {v[1] for v in items.values()})
+
+    def value(f):
+        return sum(items[i][3] * np.log1p(f[i]) for i in items)
+
+    names = sorted(items)
+    best = max(
+        value(dict(zip(names, fs)))
+        for qa in (1, 2, 3) for qb in (1, 2, 3)
+        for fs in itertools.product(range(cap + 1), repeat=len(names))
+        if feasible(dict(zip(names, fs)), {"A": qa, "B": qb})
+    )
+    assert feasible(got, breaks)
+    assert value(got) >= 0.9 * best
