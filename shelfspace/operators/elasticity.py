@@ -210,30 +210,50 @@ def posterior_betas(n: np.ndarray, sxx: np.ndarray, sxy: np.ndarray, syy: np.nda
 BETA_SCHEMA = T.StructType([
     *[T.StructField(c, T.StringType()) for c in ("region", "banner", "section_master", "metric",
                                                   "merged_cluster", "need_state", "item_no")],
-    T.StructField("beta", T.DoubleType()),
+    T.StructField("beta", T.DoubleType()), T.StructField("error", T.StringType()),
 ])
 
+FIT_KEYS = [*SECTION, "metric", "merged_cluster", "need_state", "item_no"]
 
-def fit_curves(obs: DataFrame) -> DataFrame:
-    """Curve per cell: posterior mean of the slope under the hierarchical model, per section and metric.
+
+def posterior_table(obs: DataFrame) -> DataFrame:
+    """Posterior-mean slope per cell, one task per section and metric; a failed section carries an error.
 
     Spark reduces observations to sufficient statistics per cell; each
     section and metric (a few hundred cells at most) is then one task that
-    integrates the posterior (``posterior_betas``). Cells with R^2 < 0 are dropped.
+    integrates the posterior (``posterior_betas``).
     """
     s = cell_statistics(metric_rows(obs)).where(F.col("sxx") > 0)
-    keys = [*SECTION, "metric", "merged_cluster", "need_state", "item_no"]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["merged_cluster", "need_state", "item_no"], na_position="first")
-        beta = posterior_betas(pdf["n_obs"].to_numpy(float), pdf["sxx"].to_numpy(float),
-                               pdf["sxy"].to_numpy(float), pdf["syy"].to_numpy(float))
-        out = pdf[keys].copy()
-        out["beta"] = beta
+        out = pdf[FIT_KEYS].copy()
+        try:
+            beta = posterior_betas(pdf["n_obs"].to_numpy(float), pdf["sxx"].to_numpy(float),
+                                   pdf["sxy"].to_numpy(float), pdf["syy"].to_numpy(float))
+            if not np.all(np.isfinite(beta)):
+                raise FloatingPointError("posterior mean is not finite")
+            out["beta"], out["error"] = beta, None
+        except Exception as exc:  # a failing section is reported, the others still fit
+            out["beta"], out["error"] = np.nan, repr(exc)[:300]
         return out
 
-    betas = s.select(*keys, "n_obs", "sxx", "sxy", "syy").groupBy(*SECTION, "metric").applyInPandas(run, BETA_SCHEMA)
-    j = s.join(betas, [c for c in keys if c != "need_state"], "inner").where(
+    return s.select(*FIT_KEYS, "n_obs", "sxx", "sxy", "syy").groupBy(*SECTION, "metric").applyInPandas(run, BETA_SCHEMA)
+
+
+def failed_fits(posteriors: DataFrame) -> DataFrame:
+    """Sections and metrics whose fit failed, with the error."""
+    return posteriors.where(F.col("error").isNotNull()).select(*SECTION, "metric", "error").distinct()
+
+
+def fit_curves(obs: DataFrame, posteriors: DataFrame | None = None) -> DataFrame:
+    """Curve per cell: posterior mean of the slope under the hierarchical model, with R^2 and RMSE.
+
+    Cells of failed sections and cells with R^2 < 0 are dropped.
+    """
+    s = cell_statistics(metric_rows(obs)).where(F.col("sxx") > 0)
+    betas = (posterior_table(obs) if posteriors is None else posteriors).where(F.col("error").isNull())
+    j = s.join(betas, [c for c in FIT_KEYS if c != "need_state"], "inner").where(
         s.need_state.eqNullSafe(betas.need_state)
     ).select(s["*"], betas.beta)
     r2, rmse = _fit_quality(F.col("beta"))

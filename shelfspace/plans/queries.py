@@ -327,7 +327,7 @@ def demand_mix(spark: SparkSession, root: str) -> DataFrame:
 def internal_store_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Sales-mix clusters (at most three) of each scope's stores."""
     ws = _ws(spark, root)
-    return sc.internal_clusters(ws.mix, ws.store_keys)
+    return ws.once("internal_clusters", lambda: sc.internal_clusters(ws.mix, ws.store_keys))
 
 
 def competitor_density(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +367,7 @@ def store_cluster_merge(spark: SparkSession, root: str) -> DataFrame:
     ws = _ws(spark, root)
     merged, unknown = sc.store_cluster_merge(ws.t.reviewed_clusters, ws.t.store_location)
     ws.stage(unknown, "reviewed_stores_unknown")
-    return merged
+    return ws.once("merged_clusters", lambda: merged)
 
 
 # -- profiles -----------------------------------------------------------------
@@ -472,7 +472,8 @@ def planogram_deviation_screen(spark: SparkSession, root: str) -> DataFrame:
     """Cluster and need-state cells with at least five adherent stores."""
     ws = _ws(spark, root)
     ws.stage(ws.adherent, "planogram_deviations")
-    return el.adherent_cells(ws.clean_planogram, ws.adherent, ws.need_state_map, ws.reviewed, ws.store_keys)
+    return ws.once("adherent_cells", lambda: el.adherent_cells(
+        ws.clean_planogram, ws.adherent, ws.need_state_map, ws.reviewed, ws.store_keys))
 
 
 def sales_and_margin(spark: SparkSession, root: str) -> DataFrame:
@@ -483,7 +484,7 @@ def sales_and_margin(spark: SparkSession, root: str) -> DataFrame:
 def elasticity_observations(spark: SparkSession, root: str) -> DataFrame:
     """One observation per physical store and article; the adherent subset is written beside it."""
     ws = _ws(spark, root)
-    ws.stage(adherent_observations(ws), "observations_adherent")
+    ws.once("observations_adherent", lambda: adherent_observations(ws))
     return ws.observations.drop("store_no")
 
 
@@ -499,8 +500,18 @@ def curve_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def elasticity_curve_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Pooled sales and margin curves per cell from adherent observations."""
-    return el.fit_curves(adherent_observations(_ws(spark, root)))
+    """Sales and margin curves per cell from adherent observations.
+
+    Sales and margin fit as separate groups; sections whose fit failed and
+    the diagnostics of the fitted curves are written beside the curves.
+    """
+    ws = _ws(spark, root)
+    obs = ws.once("observations_adherent", lambda: adherent_observations(ws))
+    posteriors = ws.once("curve_posteriors", lambda: el.posterior_table(obs))
+    ws.stage(el.failed_fits(posteriors), "curve_fit_failures")
+    curves = ws.once("curves", lambda: el.fit_curves(obs, posteriors))
+    ws.stage(el.fit_diagnostics(obs, curves), "curve_diagnostics")
+    return curves
 
 
 def fit_diagnostics(spark: SparkSession, root: str) -> DataFrame:
@@ -539,7 +550,7 @@ def average_curves(spark: SparkSession, root: str) -> DataFrame:
 def curve_nearest_neighbor_fill(spark: SparkSession, root: str) -> DataFrame:
     """Cells without a good fit take the beta of the most similar cluster's same need state and article."""
     ws = _ws(spark, root)
-    fitted = el.fit_curves(adherent_observations(ws))
+    fitted = elasticity_curve_fit(spark, root)
     cells = _stocked_cells(ws).withColumn("metric", F.explode(F.array(F.lit("sales"), F.lit("margin"))))
     keys = ["region", "banner", "section_master", "need_state", "item_no"]
     return el.borrow_from_similar_clusters(cells, fitted, _cluster_similarity(ws), keys)
