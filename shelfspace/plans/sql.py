@@ -1018,3 +1018,81 @@ CROSS JOIN LATERAL (SELECT unnest(range(0, k.cap + 1)) AS facings) f
 LEFT JOIN pts p ON p.metric = 'sales' AND p.region = sc.region AND p.banner = sc.banner
   AND p.section_master = c.section_master AND p.merged_cluster = c.merged_cluster
   AND p.need_state = pr.lvl5_name AND p.item_no = c.item_no AND p.facings = f.facings"""
+
+FACING_STEP_ORDER = f"""WITH {CURVE_VIEWS},
+m AS (SELECT * FROM marginal WHERE facings >= 1),
+steps AS (
+  SELECT m.*, 'remove' AS direction, k.k AS step_facings FROM m, LATERAL (SELECT unnest(range(1, m.facings + 1)) AS k) k
+  UNION ALL
+  SELECT m.*, 'add', k.k FROM m, LATERAL (SELECT unnest(range(m.facings + 1, 13)) AS k) k WHERE m.facings < 12),
+valued AS (
+  SELECT *, sales_beta * (ln(1 + step_facings) - ln(step_facings)) AS value,
+         CASE WHEN direction = 'add' THEN -(sales_beta * (ln(1 + step_facings) - ln(step_facings)))
+              ELSE sales_beta * (ln(1 + step_facings) - ln(step_facings)) END AS signed
+  FROM steps),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY store_no, section_master, direction, need_state
+                               ORDER BY signed, item_no, step_facings) AS round,
+         count(*) OVER (PARTITION BY store_no, section_master, direction, need_state) AS last
+  FROM valued)
+SELECT store_no, section_master, direction, need_state, item_no, step_facings, value, width,
+       CAST(row_number() OVER (PARTITION BY store_no, section_master, direction
+                               ORDER BY round, signed, need_state NULLS FIRST, item_no, step_facings) AS INTEGER) AS step_rank
+FROM r WHERE NOT (direction = 'remove' AND round = last)"""
+
+SECTION_ORDER = f"""WITH steps AS ({FACING_STEP_ORDER}),
+{RESULT_VIEWS},
+run AS (
+  SELECT s.*, sh.space_per_break_new,
+         sum(s.width) OVER (PARTITION BY s.store_no, s.section_master, s.direction ORDER BY s.step_rank
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM steps s JOIN shelves sh USING (store_no, section_master)),
+v AS (
+  SELECT r.store_no, r.section_master, b.department,
+         coalesce(sum(value) FILTER (WHERE direction = 'remove' AND running < space_per_break_new), 0.0) AS remove_value,
+         coalesce(sum(value) FILTER (WHERE direction = 'add' AND running < space_per_break_new), 0.0) AS add_value
+  FROM run r JOIN breaks b USING (store_no, section_master) GROUP BY ALL)
+SELECT store_no, department, section_master, remove_value, add_value,
+       CAST(rank() OVER (PARTITION BY store_no, department ORDER BY remove_value) AS INTEGER) AS remove_rank,
+       CAST(rank() OVER (PARTITION BY store_no, department ORDER BY add_value DESC) AS INTEGER) AS add_rank
+FROM v"""
+
+PROJECTED_LIFT = f"""WITH {CURVE_VIEWS},
+selling AS (
+  SELECT c.store_no, c.section_master, count(*) FILTER (WHERE s.sales > 0) / count(*) AS selling_share
+  FROM clean c
+  LEFT JOIN (SELECT store_no, item_no, sum(selling_retail_amt) AS sales FROM lines GROUP BY ALL) s USING (store_no, item_no)
+  GROUP BY ALL),
+kept AS (
+  SELECT store_no, section_master FROM shelves JOIN selling USING (store_no, section_master)
+  WHERE abs(deviation) <= 0.1 AND selling_share >= 0.9),
+g AS (
+  SELECT store_no, section_master,
+         sum(sales_beta * ln(1 + current_facings)) AS sales_cur, sum(sales_beta * ln(1 + planned_facings)) AS sales_plan,
+         sum(margin_beta * ln(1 + current_facings)) AS margin_cur, sum(margin_beta * ln(1 + planned_facings)) AS margin_plan
+  FROM plan SEMI JOIN kept USING (store_no, section_master) GROUP BY ALL)
+SELECT *, sales_plan / nullif(sales_cur, 0) - 1.0 AS sales_lift, margin_plan / nullif(margin_cur, 0) - 1.0 AS margin_lift
+FROM g"""
+
+PENETRATION_INDEX = f"""WITH {CURVE_VIEWS},
+o AS (SELECT obs.*, d.department FROM obs JOIN dept d USING (store_no, item_no)),
+c AS (
+  SELECT region, banner, merged_cluster, department, need_state,
+         sum(weekly_sales) / nullif(sum(sum(weekly_sales)) OVER (PARTITION BY region, banner, merged_cluster, department), 0) AS cs,
+         sum(weekly_margin) / nullif(sum(sum(weekly_margin)) OVER (PARTITION BY region, banner, merged_cluster, department), 0) AS cm,
+         sum(facings) / nullif(sum(sum(facings)) OVER (PARTITION BY region, banner, merged_cluster, department), 0) AS cf
+  FROM o GROUP BY region, banner, merged_cluster, department, need_state),
+s AS (
+  SELECT region, banner, department, need_state,
+         sum(weekly_sales) / nullif(sum(sum(weekly_sales)) OVER (PARTITION BY region, banner, department), 0) AS ss,
+         sum(weekly_margin) / nullif(sum(sum(weekly_margin)) OVER (PARTITION BY region, banner, department), 0) AS sm_,
+         sum(facings) / nullif(sum(sum(facings)) OVER (PARTITION BY region, banner, department), 0) AS sf
+  FROM o GROUP BY region, banner, department, need_state),
+j AS (
+  SELECT c.region, c.banner, c.merged_cluster, c.department, c.need_state,
+         c.cs / nullif(s.ss, 0) AS sales_index, c.cm / nullif(s.sm_, 0) AS margin_index, c.cf / nullif(s.sf, 0) AS facings_index
+  FROM c JOIN s ON s.region = c.region AND s.banner = c.banner AND s.department = c.department AND s.need_state = c.need_state)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY region, banner, merged_cluster, department
+                                    ORDER BY round(sales_index, 9) DESC NULLS LAST, need_state) AS INTEGER) AS rank FROM j)
+WHERE rank <= 5"""
