@@ -1096,3 +1096,87 @@ SELECT * FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY region, banner, merged_cluster, department
                                     ORDER BY round(sales_index, 9) DESC NULLS LAST, need_state) AS INTEGER) AS rank FROM j)
 WHERE rank <= 5"""
+
+DEMAND_VIEWS = f"""{RESULT_VIEWS},
+sl AS (
+  SELECT l.*, c.region, c.banner, c.section_master
+  FROM lines l JOIN clean c USING (store_no, item_no) WHERE l.item_sk IS NOT NULL),
+wsec AS (
+  SELECT region, banner, section_master,
+         count(*) FILTER (WHERE item_weight IS NOT NULL AND item_weight <> 0) / count(*) >= 0.95 AS weighed
+  FROM sl GROUP BY region, banner, section_master),
+xs AS (
+  SELECT sl.*, greatest(CASE WHEN w.weighed THEN coalesce(item_weight, 0.0) ELSE coalesce(item_qty, 0.0) END, 0.0) AS x
+  FROM sl JOIN wsec w USING (region, banner, section_master)
+  WHERE NOT (w.weighed AND coalesce(item_weight, 0.0) = 0)),
+caps AS (SELECT region, banner, section_master, quantile_disc(x, 0.95) AS cap FROM xs GROUP BY region, banner, section_master),
+demand AS (
+  SELECT xs.region, xs.banner, xs.section_master, xs.store_no, xs.transaction_rk, xs.item_no, least(xs.x, caps.cap) AS demand
+  FROM xs JOIN caps USING (region, banner, section_master)),
+mix AS (
+  SELECT region, banner, store_no, section_master, need_state, ns_demand,
+         ns_demand / nullif(sum(ns_demand) OVER (PARTITION BY store_no, section_master), 0) AS ns_share,
+         sum(ns_demand) OVER (PARTITION BY store_no, section_master)
+           / nullif(sum(ns_demand) OVER (PARTITION BY store_no), 0) AS section_share
+  FROM (SELECT d.region, d.banner, d.store_no, d.section_master, p.lvl5_name AS need_state, sum(d.demand) AS ns_demand
+        FROM demand d LEFT JOIN product p ON p.item_no = d.item_no
+        GROUP BY d.region, d.banner, d.store_no, d.section_master, p.lvl5_name)),
+members AS (
+  SELECT region, banner, store, cluster FROM (
+    SELECT lower(trim(region)) AS region, upper(trim(banner)) AS banner, trim(store_physical_location_no) AS store,
+           internal_cluster AS cluster,
+           row_number() OVER (PARTITION BY trim(store_physical_location_no) ORDER BY internal_cluster) AS rn
+    FROM reviewed_clusters) WHERE rn = 1),
+vals AS (
+  SELECT m.region, m.banner, k.store_physical_location_no AS store, m.section_master, m.need_state, m.ns_share, m.section_share
+  FROM mix m JOIN (SELECT store_no, trim(store_physical_location_no) AS store_physical_location_no FROM loc) k USING (store_no)),
+profile_input AS (
+  SELECT 'section' AS level, region, banner, store, section_master, CAST(NULL AS VARCHAR) AS need_state, section_share AS x
+  FROM (SELECT DISTINCT region, banner, store, section_master, section_share FROM vals)
+  UNION ALL
+  SELECT 'need_state', region, banner, store, section_master, need_state, ns_share FROM vals),
+v AS (SELECT p.*, m.cluster FROM profile_input p JOIN members m USING (region, banner, store)),
+nc AS (SELECT region, banner, cluster, count(*) AS n FROM members GROUP BY ALL),
+ns_ AS (SELECT region, banner, count(*) AS nn FROM members GROUP BY ALL),
+pc AS (SELECT level, region, banner, cluster, section_master, need_state, sum(x) AS s1, sum(x * x) AS s2
+       FROM v GROUP BY level, region, banner, cluster, section_master, need_state),
+ps AS (SELECT level, region, banner, section_master, need_state, sum(x) AS t1, sum(x * x) AS t2
+       FROM v GROUP BY level, region, banner, section_master, need_state),
+profile AS (
+  SELECT g.region, g.banner, g.cluster AS internal_cluster, g.level, g.section_master, g.need_state,
+         100.0 * (coalesce(pc.s1, 0) / g.n) / nullif(g.t1 / g.nn, 0) AS index_mean,
+         100.0 * CASE WHEN g.n > 1 THEN sqrt(greatest((coalesce(pc.s2, 0) - coalesce(pc.s1, 0) ^ 2 / g.n) / (g.n - 1), 0)) END
+           / nullif(CASE WHEN g.nn > 1 THEN sqrt(greatest((g.t2 - g.t1 ^ 2 / g.nn) / (g.nn - 1), 0)) END, 0) AS index_std
+  FROM (SELECT ps.*, nc.cluster, nc.n, ns_.nn FROM ps JOIN nc USING (region, banner) JOIN ns_ USING (region, banner)) g
+  LEFT JOIN pc ON pc.level = g.level AND pc.region = g.region AND pc.banner = g.banner AND pc.cluster = g.cluster
+   AND pc.section_master = g.section_master AND pc.need_state IS NOT DISTINCT FROM g.need_state)
+"""
+
+CAP_OUTLIERS = f"WITH {DEMAND_VIEWS} SELECT * FROM demand"
+
+DEMAND_MIX = f"WITH {DEMAND_VIEWS} SELECT * FROM mix"
+
+INTERNAL_PROFILE = f"WITH {DEMAND_VIEWS} SELECT * FROM profile"
+
+SECTION_DRIVERS = f"""WITH {DEMAND_VIEWS},
+sales AS (
+  SELECT region, banner, section_master, sum(selling_retail_amt) AS sales FROM sl GROUP BY region, banner, section_master),
+j AS (
+  SELECT p.region, p.banner, p.internal_cluster, p.section_master,
+         CASE WHEN round(p.index_mean, 9) > 100 THEN 'over' ELSE 'under' END AS direction,
+         CASE WHEN p.index_std IS NULL OR p.index_std = 0 THEN abs(100 - p.index_mean)
+              ELSE abs(100 - p.index_mean) / p.index_std END AS score,
+         s.sales_rank
+  FROM profile p
+  LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY region, banner ORDER BY sales DESC, section_master) AS sales_rank
+             FROM sales) s USING (region, banner, section_master)
+  WHERE p.level = 'section'),
+r AS (
+  SELECT *, CASE WHEN coalesce(sales_rank <= 50, false) THEN dense_rank() OVER (
+              PARTITION BY region, banner, internal_cluster, direction, coalesce(sales_rank <= 50, false)
+              ORDER BY round(score, 9) DESC) END AS r0
+  FROM j)
+SELECT region, banner, internal_cluster, section_master, direction, score,
+       CAST(coalesce(r0, coalesce(max(r0) OVER (PARTITION BY region, banner, internal_cluster, direction), 0) + 1) AS INTEGER)
+         AS driver_rank
+FROM r"""
