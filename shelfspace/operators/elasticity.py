@@ -27,6 +27,9 @@ CELL = ["region", "banner", "section_master", "merged_cluster", "need_state", "i
 METRICS = ["sales", "margin"]
 MAX_FACINGS = 12
 
+# R^2 within this of zero counts as zero (not negative) when dropping poor fits.
+R2_NOISE = 1e-9
+
 # Fixture widths in inches: doors for frozen departments, bays elsewhere.
 FROZEN_DEPARTMENT = "Frozen"
 DOOR_WIDTH_IN = 30
@@ -260,7 +263,7 @@ def fit_curves(obs: DataFrame, posteriors: DataFrame | None = None) -> DataFrame
     return (
         j.select(*SECTION, "metric", "merged_cluster", "need_state", "item_no", "beta", r2.alias("r2"),
                  rmse.alias("rmse"), "n_obs")
-        .where(F.col("r2").isNull() | (F.col("r2") >= 0))
+        .where(F.col("r2").isNull() | (F.col("r2") >= -R2_NOISE))
     )
 
 
@@ -293,7 +296,7 @@ def fit_curves_empirical_bayes(obs: DataFrame) -> DataFrame:
     return (
         s.select(*SECTION, "metric", "merged_cluster", "need_state", "item_no", "beta", r2.alias("r2"),
                  rmse.alias("rmse"), "n_obs")
-        .where(F.col("r2").isNull() | (F.col("r2") >= 0))
+        .where(F.col("r2").isNull() | (F.col("r2") >= -R2_NOISE))
     )
 
 
@@ -320,7 +323,7 @@ def fit_diagnostics(obs: DataFrame, betas: DataFrame) -> DataFrame:
             F.sqrt(F.col("_sse") / F.col("n_obs")).alias("rmse"),
         )
 
-    post = summarize([*CELL, "metric"]).where(F.col("r2").isNull() | (F.col("r2") >= 0)).withColumn("level", F.lit("posterior"))
+    post = summarize([*CELL, "metric"]).where(F.col("r2").isNull() | (F.col("r2") >= -R2_NOISE)).withColumn("level", F.lit("posterior"))
     prior = summarize([*SECTION, "metric"]).select(
         *SECTION, F.lit(None).cast("string").alias("merged_cluster"), F.lit(None).cast("string").alias("need_state"),
         F.lit(None).cast("string").alias("item_no"), "metric", "n_obs", "r2", "rmse", F.lit("prior").alias("level"),
@@ -380,7 +383,8 @@ def cluster_similarity(mix: DataFrame, scaled: DataFrame, reviewed: DataFrame) -
         .join(ce.withColumnRenamed("cos", "_ce"), [*SCOPE, "ea", "eb"], "left")
         .withColumn("similarity", (F.coalesce("_ci", F.lit(0.0)) + F.coalesce("_ce", F.lit(0.0))) / 2.0)
     )
-    w = Window.partitionBy(*SCOPE, "cluster").orderBy(F.col("similarity").desc())
+    # Similarities equal up to rounding noise share a rank.
+    w = Window.partitionBy(*SCOPE, "cluster").orderBy(F.round("similarity", 9).desc())
     return sim.select(*SCOPE, "cluster", "other_cluster", "similarity").withColumn("rank", F.dense_rank().over(w).cast("int"))
 
 

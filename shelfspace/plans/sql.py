@@ -1180,3 +1180,99 @@ SELECT region, banner, internal_cluster, section_master, direction, score,
        CAST(coalesce(r0, coalesce(max(r0) OVER (PARTITION BY region, banner, internal_cluster, direction), 0) + 1) AS INTEGER)
          AS driver_rank
 FROM r"""
+
+FIT_DIAGNOSTICS = f"""WITH {CURVE_VIEWS},
+rows_ AS (
+  SELECT o.region, o.banner, o.section_master, o.merged_cluster, o.need_state, o.item_no, m.metric, m.y,
+         m.y - b.beta * ln(1 + o.facings) AS e
+  FROM obs o
+  CROSS JOIN LATERAL (SELECT 'sales' AS metric, o.weekly_sales AS y UNION ALL SELECT 'margin', o.weekly_margin) m
+  JOIN betas b ON b.region = o.region AND b.banner = o.banner AND b.section_master = o.section_master
+   AND b.merged_cluster = o.merged_cluster AND b.need_state = o.need_state AND b.item_no = o.item_no AND b.metric = m.metric
+  WHERE m.y IS NOT NULL),
+post AS (
+  SELECT 'posterior' AS level, region, banner, section_master, merged_cluster, need_state, item_no, metric,
+         count(*) AS n_obs, sum(e * e) AS sse, sum(y * y) - sum(y) * sum(y) / count(*) AS sst
+  FROM rows_ GROUP BY region, banner, section_master, merged_cluster, need_state, item_no, metric),
+prior AS (
+  SELECT 'prior' AS level, region, banner, section_master, CAST(NULL AS VARCHAR) AS merged_cluster,
+         CAST(NULL AS VARCHAR) AS need_state, CAST(NULL AS VARCHAR) AS item_no, metric,
+         count(*) AS n_obs, sum(e * e) AS sse, sum(y * y) - sum(y) * sum(y) / count(*) AS sst
+  FROM rows_ GROUP BY region, banner, section_master, metric),
+fits AS (
+  SELECT level, region, banner, section_master, merged_cluster, need_state, item_no, metric, n_obs,
+         CASE WHEN abs(sst) > 1e-12 THEN 1.0 - sse / sst END AS r2, sqrt(sse / n_obs) AS rmse
+  FROM (SELECT * FROM post UNION ALL SELECT * FROM prior))
+SELECT * FROM fits WHERE level = 'prior' OR r2 IS NULL OR r2 >= -1e-9"""
+
+AVERAGE_CURVES = f"""WITH {CURVE_VIEWS},
+cells AS (
+  SELECT DISTINCT c.region, c.banner, c.section_master, sc.merged_cluster, p.lvl5_name AS need_state, c.item_no, m.metric
+  FROM clean c JOIN store_cluster sc USING (store_no) LEFT JOIN product p ON p.item_no = c.item_no
+  CROSS JOIN (SELECT unnest(['sales', 'margin']) AS metric) m),
+nsm AS (SELECT region, banner, section_master, need_state, metric, avg(beta) AS b FROM betas GROUP BY ALL),
+secm AS (SELECT region, banner, section_master, metric, avg(beta) AS b FROM betas GROUP BY ALL)
+SELECT c.*, coalesce(o.beta, n.b, s.b) AS beta,
+       CASE WHEN o.beta IS NOT NULL THEN 'own' WHEN n.b IS NOT NULL THEN 'need_state' WHEN s.b IS NOT NULL THEN 'section' END
+         AS source
+FROM cells c
+LEFT JOIN betas o ON o.region = c.region AND o.banner = c.banner AND o.section_master = c.section_master
+ AND o.merged_cluster = c.merged_cluster AND o.need_state = c.need_state AND o.item_no = c.item_no AND o.metric = c.metric
+LEFT JOIN nsm n ON n.region = c.region AND n.banner = c.banner AND n.section_master = c.section_master
+ AND n.need_state = c.need_state AND n.metric = c.metric
+LEFT JOIN secm s ON s.region = c.region AND s.banner = c.banner AND s.section_master = c.section_master AND s.metric = c.metric"""
+
+CLUSTER_SIMILARITY = f"""WITH {DEMAND_VIEWS},
+{FEATURE_VIEWS},
+rv AS (
+  SELECT region, banner, store, internal_cluster, external_cluster, merge_cluster FROM (
+    SELECT lower(trim(region)) AS region, upper(trim(banner)) AS banner, trim(store_physical_location_no) AS store,
+           internal_cluster, external_cluster, merge_cluster,
+           row_number() OVER (PARTITION BY trim(store_physical_location_no) ORDER BY merge_cluster) AS rn
+    FROM reviewed_clusters) WHERE rn = 1),
+imix AS (SELECT store, section_master || chr(1) || coalesce(need_state, '') AS feature, coalesce(ns_share, 0.0) AS v FROM vals),
+escaled AS (
+  SELECT sp.store_physical_location_no AS store, f.feature,
+         coalesce(CASE WHEN f.value IS NULL THEN NULL
+                       WHEN max(f.value) OVER w = min(f.value) OVER w THEN 0.0
+                       ELSE (f.value - min(f.value) OVER w) / (max(f.value) OVER w - min(f.value) OVER w) END, 0.0) AS v
+  FROM features f JOIN store_profile sp USING (banner_key) WINDOW w AS (PARTITION BY f.feature)),
+icent AS (
+  SELECT r.region, r.banner, r.internal_cluster AS id, i.feature, sum(i.v) / any_value(n.n) AS v
+  FROM imix i JOIN rv r USING (store)
+  JOIN (SELECT region, banner, internal_cluster, count(*) AS n FROM rv GROUP BY ALL) n
+    ON n.region = r.region AND n.banner = r.banner AND n.internal_cluster = r.internal_cluster
+  GROUP BY r.region, r.banner, r.internal_cluster, i.feature),
+ecent AS (
+  SELECT r.region, r.banner, r.external_cluster AS id, e.feature, sum(e.v) / any_value(n.n) AS v
+  FROM escaled e JOIN rv r USING (store)
+  JOIN (SELECT region, banner, external_cluster, count(*) AS n FROM rv GROUP BY ALL) n
+    ON n.region = r.region AND n.banner = r.banner AND n.external_cluster = r.external_cluster
+  GROUP BY r.region, r.banner, r.external_cluster, e.feature),
+icos AS (
+  SELECT a.region, a.banner, a.id AS ia, b.id AS ib,
+         sum(a.v * b.v) / nullif(any_value(na.nrm) * any_value(nb.nrm), 0) AS cos
+  FROM icent a JOIN icent b ON a.region = b.region AND a.banner = b.banner AND a.feature = b.feature
+  JOIN (SELECT region, banner, id, sqrt(sum(v * v)) AS nrm FROM icent GROUP BY ALL) na
+    ON na.region = a.region AND na.banner = a.banner AND na.id = a.id
+  JOIN (SELECT region, banner, id, sqrt(sum(v * v)) AS nrm FROM icent GROUP BY ALL) nb
+    ON nb.region = b.region AND nb.banner = b.banner AND nb.id = b.id
+  GROUP BY a.region, a.banner, a.id, b.id),
+ecos AS (
+  SELECT a.region, a.banner, a.id AS ea, b.id AS eb,
+         sum(a.v * b.v) / nullif(any_value(na.nrm) * any_value(nb.nrm), 0) AS cos
+  FROM ecent a JOIN ecent b ON a.region = b.region AND a.banner = b.banner AND a.feature = b.feature
+  JOIN (SELECT region, banner, id, sqrt(sum(v * v)) AS nrm FROM ecent GROUP BY ALL) na
+    ON na.region = a.region AND na.banner = a.banner AND na.id = a.id
+  JOIN (SELECT region, banner, id, sqrt(sum(v * v)) AS nrm FROM ecent GROUP BY ALL) nb
+    ON nb.region = b.region AND nb.banner = b.banner AND nb.id = b.id
+  GROUP BY a.region, a.banner, a.id, b.id),
+merged AS (SELECT DISTINCT region, banner, merge_cluster, internal_cluster, external_cluster FROM rv),
+sim AS (
+  SELECT m1.region, m1.banner, m1.merge_cluster AS cluster, m2.merge_cluster AS other_cluster,
+         (coalesce(ic.cos, 0.0) + coalesce(ec.cos, 0.0)) / 2.0 AS similarity
+  FROM merged m1 JOIN merged m2 ON m1.region = m2.region AND m1.banner = m2.banner AND m1.merge_cluster <> m2.merge_cluster
+  LEFT JOIN icos ic ON ic.region = m1.region AND ic.banner = m1.banner AND ic.ia = m1.internal_cluster AND ic.ib = m2.internal_cluster
+  LEFT JOIN ecos ec ON ec.region = m1.region AND ec.banner = m1.banner AND ec.ea = m1.external_cluster AND ec.eb = m2.external_cluster)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY region, banner, cluster ORDER BY round(similarity, 9) DESC) AS INTEGER) AS rank
+FROM sim"""
