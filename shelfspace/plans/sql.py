@@ -1276,3 +1276,40 @@ sim AS (
   LEFT JOIN ecos ec ON ec.region = m1.region AND ec.banner = m1.banner AND ec.ea = m1.external_cluster AND ec.eb = m2.external_cluster)
 SELECT *, CAST(dense_rank() OVER (PARTITION BY region, banner, cluster ORDER BY round(similarity, 9) DESC) AS INTEGER) AS rank
 FROM sim"""
+
+PENETRATION_OUTLIERS = f"""WITH {CURVE_VIEWS},
+o AS (SELECT obs.*, d.department FROM obs JOIN dept d USING (store_no, item_no)),
+pts AS (
+  SELECT region, banner, merged_cluster, department, need_state,
+         sum(weekly_sales) / nullif(sum(sum(weekly_sales)) OVER (PARTITION BY region, banner, merged_cluster, department), 0) AS x,
+         sum(facings) / nullif(sum(sum(facings)) OVER (PARTITION BY region, banner, merged_cluster, department), 0) AS y
+  FROM o GROUP BY region, banner, merged_cluster, department, need_state),
+sums AS (
+  SELECT region, banner, merged_cluster, department,
+         sum(x) FILTER (WHERE x > 0) AS sw,
+         sum(x * x) FILTER (WHERE x > 0) AS su1, sum(x * x * x) FILTER (WHERE x > 0) AS suu1,
+         sum(x * y) FILTER (WHERE x > 0) AS sy, sum(x * x * y) FILTER (WHERE x > 0) AS suy1,
+         sum(x * ln(x)) FILTER (WHERE x > 0) AS su2, sum(x * ln(x) * ln(x)) FILTER (WHERE x > 0) AS suu2,
+         sum(x * ln(x) * y) FILTER (WHERE x > 0) AS suy2
+  FROM pts GROUP BY ALL),
+coef AS (
+  SELECT *, (sw * suy1 - su1 * sy) / nullif(sw * suu1 - su1 * su1, 0) AS b1,
+            (sw * suy2 - su2 * sy) / nullif(sw * suu2 - su2 * su2, 0) AS b2
+  FROM sums),
+res AS (
+  SELECT p.*,
+         CASE WHEN p.x > 0 THEN p.y - ((c.sy - c.b1 * c.su1) / nullif(c.sw, 0) + c.b1 * p.x) END AS r_lin,
+         CASE WHEN p.x > 0 THEN p.y - ((c.sy - c.b2 * c.su2) / nullif(c.sw, 0) + c.b2 * ln(p.x)) END AS r_log
+  FROM pts p JOIN coef c USING (region, banner, merged_cluster, department)),
+rm AS (
+  SELECT *, sqrt(avg(r_lin * r_lin) OVER g) AS rmse_lin, sqrt(avg(r_log * r_log) OVER g) AS rmse_log
+  FROM res WINDOW g AS (PARTITION BY region, banner, merged_cluster, department)),
+pick AS (
+  SELECT *, coalesce(rmse_log < rmse_lin, false) AS use_log FROM rm),
+fin AS (
+  SELECT *, CASE WHEN use_log THEN 'log' ELSE 'linear' END AS model,
+         CASE WHEN use_log THEN r_log ELSE r_lin END AS residual FROM pick)
+SELECT region, banner, merged_cluster, department, need_state, x, y, model, residual,
+       x <= 0 OR coalesce(abs(residual) > 2.24 * stddev_pop(abs(residual)) OVER (
+         PARTITION BY region, banner, merged_cluster, department), false) AS outlier
+FROM fin"""
