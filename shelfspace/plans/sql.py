@@ -1305,11 +1305,11 @@ rm AS (
   SELECT *, sqrt(avg(r_lin * r_lin) OVER g) AS rmse_lin, sqrt(avg(r_log * r_log) OVER g) AS rmse_log
   FROM res WINDOW g AS (PARTITION BY region, banner, merged_cluster, department)),
 pick AS (
-  SELECT *, coalesce(rmse_log < rmse_lin, false) AS use_log FROM rm),
+  SELECT *, coalesce(rmse_log < rmse_lin - 1e-12, false) AS use_log FROM rm),
 fin AS (
   SELECT *, CASE WHEN use_log THEN 'log' ELSE 'linear' END AS model,
          CASE WHEN use_log THEN r_log ELSE r_lin END AS residual FROM pick)
 SELECT region, banner, merged_cluster, department, need_state, x, y, model, residual,
        x <= 0 OR coalesce(abs(residual) > 2.24 * stddev_pop(abs(residual)) OVER (
-         PARTITION BY region, banner, merged_cluster, department), false) AS outlier
+         PARTITION BY region, banner, merged_cluster, department) + 1e-12, false) AS outlier
 FROM fin"""
