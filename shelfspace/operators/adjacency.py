@@ -93,10 +93,6 @@ def complete_distances(baskets: DataFrame, distances: DataFrame) -> DataFrame:
     )
 
 
-def _tour_length(order: list[int], d: np.ndarray) -> float:
-    return float(sum(d[order[i], order[i + 1]] for i in range(len(order) - 1)) + d[order[-1], order[0]])
-
-
 def _held_karp(d: np.ndarray) -> list[int]:
     """Exact shortest closed tour from node 0 by dynamic programming over subsets.
 

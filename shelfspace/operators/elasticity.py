@@ -267,39 +267,6 @@ def fit_curves(obs: DataFrame, posteriors: DataFrame | None = None) -> DataFrame
     )
 
 
-def fit_curves_empirical_bayes(obs: DataFrame) -> DataFrame:
-    """Pooled curve per cell: empirical-Bayes shrinkage of per-cell slopes within a section and metric.
-
-    b = Sxy/Sxx per cell; sigma^2 pools residuals over the section; v = sigma^2/Sxx;
-    tau^2 = max(0, var(b) - mean(v)); mu is the precision-weighted mean of b;
-    beta = mu + tau^2/(tau^2 + v) (b - mu). A section with one cell, no
-    residual degrees of freedom or zero residual keeps b. Cells with R^2 < 0
-    are dropped.
-    """
-    s = cell_statistics(metric_rows(obs)).where(F.col("sxx") > 0)
-    grp = Window.partitionBy(*SECTION, "metric")
-    b = F.col("sxy") / F.col("sxx")
-    s = s.withColumn("_b", b).withColumn("_res", F.col("syy") - F.col("_b") * F.col("sxy"))
-    s = (
-        s.withColumn("_J", F.count(F.lit(1)).over(grp))
-        .withColumn("_N", F.sum("n_obs").over(grp))
-        .withColumn("_sig2", safe_div(F.sum("_res").over(grp), F.col("_N") - F.col("_J")))
-        .withColumn("_v", F.col("_sig2") / F.col("sxx"))
-        .withColumn("_tau2", F.greatest(F.lit(0.0), F.coalesce(F.var_samp("_b").over(grp), F.lit(0.0)) - F.avg("_v").over(grp)))
-        .withColumn("_w", safe_div(F.lit(1.0), F.col("_v") + F.col("_tau2")))
-        .withColumn("_mu", safe_div(F.sum(F.col("_w") * F.col("_b")).over(grp), F.sum("_w").over(grp)))
-    )
-    pooled = F.col("_mu") + safe_div(F.col("_tau2"), F.col("_tau2") + F.col("_v")) * (F.col("_b") - F.col("_mu"))
-    keep_b = (F.col("_J") <= 1) | (F.col("_N") <= F.col("_J")) | F.col("_sig2").isNull() | (F.col("_sig2") <= 0) | pooled.isNull()
-    s = s.withColumn("beta", F.when(keep_b, F.col("_b")).otherwise(pooled))
-    r2, rmse = _fit_quality(F.col("beta"))
-    return (
-        s.select(*SECTION, "metric", "merged_cluster", "need_state", "item_no", "beta", r2.alias("r2"),
-                 rmse.alias("rmse"), "n_obs")
-        .where(F.col("r2").isNull() | (F.col("r2") >= -R2_NOISE))
-    )
-
-
 def curve_points(betas: DataFrame, *, max_facings: int = MAX_FACINGS) -> DataFrame:
     """Each curve at 0..max facings, with the non-negative value the allocator uses."""
     return betas.select(*CELL, "metric", "beta", F.explode(F.sequence(F.lit(0), F.lit(max_facings))).alias("facings")).select(
