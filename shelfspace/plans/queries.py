@@ -854,21 +854,45 @@ def delisting_risk(spark: SparkSession, root: str, min_customers: int = 100, max
 
 
 def plan_sense_checks(spark: SparkSession, root: str) -> DataFrame:
-    """One PASS or FAIL row per plan audit with its rate and target."""
+    """One PASS or FAIL row per plan audit with its measured rate and target.
+
+    Audits of the sales allocation: value uplift, maximum facings, need-state
+    and cluster assignment, need-state coverage, break changes, unit shares,
+    stocked against sold, and planned space against current theoretical space.
+    Detail tables are the jobs of the same names.
+    """
     ws = _ws(spark, root)
+    alloc = _allocation(ws)
+    sections = alloc.select("store_no", "section_master", "current_breaks", "planned_breaks").distinct()
+    value = alloc.groupBy("store_no", "section_master").agg(F.sum("planned_value").alias("_plan"))
+    current = ws.plan.groupBy("store_no", "section_master").agg(F.sum("cur_sales").alias("_cur"))
+    uplift = value.join(current, ["store_no", "section_master"]).agg(
+        F.avg((F.col("_plan") < F.col("_cur") - 1e-9).cast("double")).alias("rate"))
+    coverage = (
+        alloc.groupBy("store_no", "section_master", "need_state").agg(F.max("planned_facings").alias("_m"))
+        .agg(F.avg((F.col("_m") == 0).cast("double")).alias("rate"))
+    )
+    space = (
+        alloc.groupBy("store_no", "section_master").agg(F.sum("planned_width").alias("_w"))
+        .join(ws.shelves.select("store_no", "section_master", "theoretical_space"), ["store_no", "section_master"])
+        .agg(F.avg((F.col("_w") > 1.15 * F.col("theoretical_space")).cast("double")).alias("rate"))
+    )
+    clustered = ws.stores.select("store_no").join(ws.store_clusters.select("store_no", F.lit(1).alias("_c")), "store_no", "left")
     rows = [
-        qa.summary_row(qa.qa_max_facings(ws.consensus), "max_facings", 0.0),
+        qa.summary_row(uplift, "uplift", 0.05),
+        qa.summary_row(qa.qa_max_facings(alloc.select("item_no", F.col("planned_facings").alias("facings"))),
+                       "max_facings", 0.0),
+        qa.summary_row(ws.plan.agg(F.avg(F.col("need_state").isNull().cast("double")).alias("rate")),
+                       "need_state_assignment", 0.01),
+        qa.summary_row(clustered.agg(F.avg(F.col("_c").isNull().cast("double")).alias("rate")), "cluster_assignment", 0.01),
+        qa.summary_row(coverage, "need_state_coverage", 0.01),
+        qa.summary_row(sections.agg(F.avg((F.abs(F.col("planned_breaks") - F.col("current_breaks")) > 2).cast("double"))
+                                    .alias("rate")), "break_change", 0.0),
         qa.summary_row(qa_unit_share(spark, root).agg((1.0 - F.avg(F.col("within").cast("double"))).alias("rate")),
                        "unit_share", 0.0),
-        qa.summary_row(
-            ws.plan.agg(F.avg(F.col("need_state").isNull().cast("double")).alias("rate")), "need_state_assignment", 0.01
-        ),
-        qa.summary_row(
-            qa_stocked_vs_sold(spark, root).agg(F.avg(F.col("flagged").cast("double")).alias("rate")), "stocked_vs_sold", 0.0
-        ),
-        qa.summary_row(
-            res.facing_changes(ws.plan).agg(F.avg((F.col("mean_change") < 0).cast("double")).alias("rate")), "uplift", 0.05
-        ),
+        qa.summary_row(qa_stocked_vs_sold(spark, root).agg(F.avg(F.col("flagged").cast("double")).alias("rate")),
+                       "stocked_vs_sold", 0.0),
+        qa.summary_row(space, "space_fit", 0.0),
     ]
     out = rows[0]
     for r in rows[1:]:
