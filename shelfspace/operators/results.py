@@ -7,8 +7,11 @@ consensus facings are the mode across a group's stores.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfspace.functions import ln1p, safe_div
 
@@ -265,3 +268,81 @@ def section_order(steps: DataFrame, shelves: DataFrame, breaks: DataFrame) -> Da
         F.rank().over(dept.orderBy(F.col("remove_value").asc())).cast("int").alias("remove_rank"),
         F.rank().over(dept.orderBy(F.col("add_value").desc())).cast("int").alias("add_rank"),
     )
+
+
+# -- supplier space ----------------------------------------------------------
+REBALANCE_SCHEMA = T.StructType([
+    T.StructField("store_no", T.StringType()), T.StructField("section_master", T.StringType()),
+    T.StructField("supplier", T.StringType()), T.StructField("item_no", T.StringType()),
+    T.StructField("facings_before", T.IntegerType()), T.StructField("facings_after", T.IntegerType()),
+    T.StructField("width", T.DoubleType()), T.StructField("share_before", T.DoubleType()),
+    T.StructField("share_after", T.DoubleType()), T.StructField("request", T.DoubleType()),
+])
+
+
+def _rebalance_section(pdf: pd.DataFrame, max_facings: int) -> pd.DataFrame:
+    """Raise suppliers below their requested share of a section's width, paying with other suppliers' facings."""
+    pdf = pdf.sort_values("item_no").reset_index(drop=True)
+    f = pdf["facings"].fillna(0).astype(int).to_numpy().copy()
+    w = pdf["width"].fillna(0.0).to_numpy(float)
+    units = pdf["units"].fillna(0.0).to_numpy(float)
+    beta = pdf["beta"].fillna(0.0).to_numpy(float)
+    sup = pdf["supplier"].fillna("").to_numpy()
+    req = dict(zip(sup, pdf["request"].to_numpy(float)))
+    before = f.copy()
+    total = float((f * w).sum())
+
+    def share(s: str) -> float:
+        return float((f * w)[sup == s].sum()) / total if total > 0 else 0.0
+
+    def loss(i: int) -> float:
+        return beta[i] * (np.log1p(f[i]) - np.log(f[i])) if f[i] > 0 else np.inf
+
+    for s in sorted((s for s, r in req.items() if r == r and s), key=lambda s: share(s) - req[s]):
+        while total > 0 and share(s) < req[s]:
+            grow = [i for i in np.flatnonzero(sup == s) if f[i] < max_facings and w[i] > 0]
+            if not grow:
+                break
+            i = max(grow, key=lambda k: (units[k] / (f[k] + 1), -k))
+            need, taken = w[i], []
+            donors = sorted((k for k in np.flatnonzero(sup != s) if f[k] > 1), key=lambda k: (loss(k), k))
+            for k in donors:
+                while need > 1e-9 and f[k] > 1:
+                    r_k = req.get(sup[k], np.nan)
+                    if r_k == r_k and (float((f * w)[sup == sup[k]].sum()) - w[k]) / total < r_k:
+                        break
+                    f[k] -= 1
+                    taken.append(k)
+                    need -= w[k]
+                if need <= 1e-9:
+                    break
+            if need > 1e-9:
+                for k in taken:
+                    f[k] += 1
+                break
+            f[i] += 1
+    after_total = float((f * w).sum())
+    out = pdf[["store_no", "section_master", "supplier", "item_no"]].copy()
+    out["facings_before"], out["facings_after"], out["width"] = before, f, w
+    out["share_before"] = [float((before * w)[sup == s].sum()) / total if total > 0 else None for s in sup]
+    out["share_after"] = [float((f * w)[sup == s].sum()) / after_total if after_total > 0 else None for s in sup]
+    out["request"] = pdf["request"].to_numpy(float)
+    return out
+
+
+def supplier_rebalance(plan: DataFrame, requests: DataFrame, *, max_facings: int = MAX_FACINGS) -> DataFrame:
+    """Add facings to suppliers below their requested share of section width; recover the width elsewhere.
+
+    ``plan``: (store_no, section_master, item_no, supplier, facings, width,
+    units, beta). ``requests``: (supplier, request) minimum shares. Within a
+    store-section an under-served supplier gains facings where units per
+    facing are highest (up to ``max_facings``); each added facing is paid for
+    by the facings of other suppliers that lose least value, never taking a
+    supplier below its own request or an article below one facing. One task
+    per store-section, which holds a few dozen articles.
+    """
+    p = plan.join(requests.select("supplier", "request"), "supplier", "left")
+    cols = ["store_no", "section_master", "item_no", "supplier", "facings", "width", "units", "beta", "request"]
+    return p.select(*cols).groupBy("store_no", "section_master").applyInPandas(
+        lambda pdf: _rebalance_section(pdf, max_facings), REBALANCE_SCHEMA
+    )

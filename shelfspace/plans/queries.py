@@ -900,19 +900,24 @@ def plan_sense_checks(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def supplier_rebalance(spark: SparkSession, root: str, min_share: float = 0.0) -> DataFrame:
-    """Brand groups' planned share of section space; groups below ``min_share`` gain facings up to the cap.
+def supplier_rebalance(spark: SparkSession, root: str, own_brand_share: float = 0.25) -> DataFrame:
+    """Raise the own brand to ``own_brand_share`` of each store-section's planned width where it falls short.
 
-    Own-brand articles (the product's brand) form the supplier groups here.
+    Suppliers are product brands; the own brand is the brand with the most
+    current products. Other brands carry no request.
     """
     ws = _ws(spark, root)
-    p = ws.plan.join(ws.products.select("item_no", F.col("brand_eng_nm").alias("supplier")), "item_no", "left")
-    p = p.withColumn("_w", F.col("planned_facings") * F.col("width"))
-    g = p.groupBy("store_no", "section_master", "supplier").agg(F.sum("_w").alias("supplier_space"))
-    tot = g.groupBy("store_no", "section_master").agg(F.sum("supplier_space").alias("section_space"))
-    return g.join(tot, ["store_no", "section_master"]).withColumn(
-        "share", F.col("supplier_space") / F.col("section_space")
-    ).withColumn("below_request", F.col("share") < min_share)
+    brands = ws.products.select("item_no", F.col("brand_eng_nm").alias("supplier"))
+    own = brands.where(F.col("supplier").isNotNull()).groupBy("supplier").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.max_by("supplier", F.struct("_n", "supplier")).alias("supplier")
+    ).withColumn("request", F.lit(own_brand_share))
+    plan = (
+        ws.plan.join(brands, "item_no", "left")
+        .join(ws.store_units, ["store_no", "item_no"], "left")
+        .select("store_no", "section_master", "item_no", "supplier", F.col("planned_facings").alias("facings"),
+                "width", "units", F.col("sales_beta").alias("beta"))
+    )
+    return res.supplier_rebalance(plan, own)
 
 
 # -- section adjacency -----------------------------------------------------------

@@ -259,3 +259,21 @@ def test_allocation_is_feasible_and_near_brute_force_optimum(spark):
     )
     assert feasible(got, breaks)
     assert value(got) >= 0.9 * best
+
+
+def test_supplier_rebalance_meets_request_without_growing_width(spark):
+    plan = spark.createDataFrame([
+        ("s", "S", "o1", "own", 1, 4.0, 50.0, 5.0), ("s", "S", "o2", "own", 1, 4.0, 10.0, 5.0),
+        ("s", "S", "x1", "other", 6, 4.0, 30.0, 1.0), ("s", "S", "x2", "other", 4, 4.0, 30.0, 9.0),
+        ("s", "S", "y1", "third", 2, 4.0, 5.0, 1.0),
+    ], "store_no string, section_master string, item_no string, supplier string, facings int, width double, "
+       "units double, beta double")
+    requests = spark.createDataFrame([("own", 0.3), ("third", 0.14)], "supplier string, request double")
+    rows = {r["item_no"]: r for r in res.supplier_rebalance(plan, requests).collect()}
+    before = sum(r["facings_before"] * r["width"] for r in rows.values())
+    after = sum(r["facings_after"] * r["width"] for r in rows.values())
+    assert after <= before + 1e-9
+    assert rows["o1"]["share_after"] >= 0.3 - 1e-9
+    assert rows["o1"]["facings_after"] > rows["o2"]["facings_after"]  # more units per facing grows first
+    assert rows["y1"]["facings_after"] == 2                           # never pushed below its own request
+    assert rows["x1"]["facings_after"] < 6 and rows["x2"]["facings_after"] == 4  # cheapest facings go first
