@@ -295,3 +295,31 @@ def test_large_groups_cluster_through_weighted_centres(spark):
     for g in range(3):
         assert len({big[f"m{g}_{i:02d}"] for i in range(40)}) == 1
     assert len([r for r in out if r["group_key"] == "small"]) == 4
+
+
+def _naive_ward_partition(x, k):
+    """Ward by repeatedly merging the pair with the smallest increase in within-cluster variance."""
+    clusters = [[i] for i in range(len(x))]
+    while len(clusters) > k:
+        best = None
+        for a in range(len(clusters)):
+            for b in range(a + 1, len(clusters)):
+                ca, cb = x[clusters[a]], x[clusters[b]]
+                na, nb = len(ca), len(cb)
+                cost = na * nb / (na + nb) * ((ca.mean(0) - cb.mean(0)) ** 2).sum()
+                if best is None or cost < best[0]:
+                    best = (cost, a, b)
+        _, a, b = best
+        clusters[a] = clusters[a] + clusters[b]
+        del clusters[b]
+    return sorted(sorted(c) for c in clusters)
+
+
+def test_ward_matches_a_naive_implementation_on_random_data():
+    rng = np.random.default_rng(11)
+    for n in (5, 12, 25):
+        x = rng.random((n, 4))
+        d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+        labels = hc.cut_k(hc.ward_linkage(d), n, 3)
+        got = sorted(sorted(np.flatnonzero(labels == c).tolist()) for c in set(labels))
+        assert got == _naive_ward_partition(x, 3)
