@@ -201,7 +201,7 @@ def _steps(options: DataFrame, candidates: DataFrame, frozen: DataFrame) -> tupl
 
 
 def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFrame, frozen: DataFrame,
-                   *, reallocate_breaks: bool = True) -> DataFrame:
+                   *, reallocate_breaks: bool = True, share_bounds: DataFrame | None = None) -> DataFrame:
     """Facings per store and article, and breaks per section, maximising curve value.
 
     Frozen articles keep their facings and their width is taken first. Every
@@ -213,7 +213,9 @@ def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFram
     minimums) go to the section increments worth most, in order within a
     section, while their value is positive. Steps fitting the chosen breaks
     are kept. With ``reallocate_breaks=False`` every section keeps its
-    current breaks.
+    current breaks. ``share_bounds`` (store_no, item_no, lower, upper) caps a
+    free article at one facing above ``upper`` x its need state's facings,
+    which only frees space; lower bounds are audited by ``allocation_status``.
 
     All of it is windows and aggregates over all stores at once; it is a
     greedy heuristic, and ``allocation_status`` reports any constraint broken.
@@ -267,6 +269,16 @@ def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFram
         .withColumn("planned_facings", (F.coalesce("_free", F.lit(0)) + F.coalesce("_held", F.lit(0))).cast("int"))
         .join(chosen, ["store_no", "section_master"], "left")
     )
+    if share_bounds is not None:
+        group = Window.partitionBy("store_no", "section_master", "need_state")
+        ceiling = (F.floor(F.col("upper") * F.col("_fn")) + 1).cast("int")
+        plan = (
+            plan.join(share_bounds.select("store_no", "item_no", "upper"), ["store_no", "item_no"], "left")
+            .withColumn("_fn", F.sum("planned_facings").over(group))
+            .withColumn("planned_facings", F.when(
+                F.col("upper").isNotNull() & ~F.col("frozen") & (F.col("planned_facings") > ceiling), ceiling
+            ).otherwise(F.col("planned_facings")))
+        )
     return plan.join(
         value.withColumnRenamed("facings", "planned_facings"), ["store_no", "item_no", "planned_facings"], "left"
     ).select(
@@ -276,12 +288,23 @@ def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFram
     )
 
 
-def allocation_status(plan: DataFrame, sections: DataFrame) -> DataFrame:
+def allocation_status(plan: DataFrame, sections: DataFrame, share_bounds: DataFrame | None = None) -> DataFrame:
     """Status, objective and broken constraints per store and department.
 
     Checks section capacity at the planned breaks, break bounds, the
-    department break budget and need-state coverage.
+    department break budget and need-state coverage; with ``share_bounds``
+    also articles more than one facing outside their unit-share bounds.
     """
+    if share_bounds is not None:
+        group = Window.partitionBy("store_no", "section_master", "need_state")
+        p = plan.join(share_bounds.select("store_no", "item_no", "lower", "upper"), ["store_no", "item_no"], "left")
+        p = p.withColumn("_fn", F.sum("planned_facings").over(group))
+        outside = (F.col("planned_facings") < F.col("lower") * F.col("_fn") - 1) | (
+            F.col("planned_facings") > F.col("upper") * F.col("_fn") + 1)
+        share_misses = p.where(~F.col("frozen") & F.coalesce(outside, F.lit(False))).groupBy(
+            "store_no", "section_master").agg(F.count(F.lit(1)).alias("_usv"))
+    else:
+        share_misses = plan.select("store_no", "section_master").limit(0).withColumn("_usv", F.lit(0).cast("bigint"))
     planned_breaks = plan.groupBy("store_no", "section_master").agg(
         F.sum("planned_value").alias("_value"), F.sum("planned_width").alias("_width"),
         F.count_if(F.col("planned_facings") > 0).alias("_items"), F.max("planned_breaks").alias("_q"),
@@ -291,7 +314,7 @@ def allocation_status(plan: DataFrame, sections: DataFrame) -> DataFrame:
     )
     ns = plan.groupBy("store_no", "section_master", "need_state").agg(F.max("planned_facings").alias("_m"))
     uncovered = ns.where(F.col("_m") == 0).groupBy("store_no", "section_master").agg(F.count(F.lit(1)).alias("_unc"))
-    s = sec.join(uncovered, ["store_no", "section_master"], "left")
+    s = sec.join(uncovered, ["store_no", "section_master"], "left").join(share_misses, ["store_no", "section_master"], "left")
     cap = F.col("space_per_break") * F.col("_q") - F.col("reserve")
     return s.groupBy("store_no", "department").agg(
         F.coalesce(F.sum("_value"), F.lit(0.0)).alias("objective"),
@@ -299,6 +322,7 @@ def allocation_status(plan: DataFrame, sections: DataFrame) -> DataFrame:
         F.count_if(F.col("_width") > cap + 1e-6).alias("capacity_violations"),
         F.count_if((F.col("_q") < F.col("min_breaks")) | (F.col("_q") > F.col("max_breaks"))).alias("bound_violations"),
         F.coalesce(F.sum("_unc"), F.lit(0)).alias("uncovered_need_states"),
+        F.coalesce(F.sum("_usv"), F.lit(0)).alias("unit_share_violations"),
         F.count_if(F.col("_items").isNull()).alias("sections_without_plan"),
     ).withColumn("budget_violation", F.col("planned_breaks") > F.col("break_budget")).withColumn(
         "status",

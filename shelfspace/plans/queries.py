@@ -640,9 +640,17 @@ def optimization_data_prep(spark: SparkSession, root: str) -> DataFrame:
     return _capacity(ws).join(budgets, ["store_no", "section_master"], "left").join(cand, ["store_no", "section_master"], "left")
 
 
+def _share_bounds(ws: Workspace) -> DataFrame:
+    """Unit-share bounds per store and candidate article, from its cluster cell."""
+    cell = ["region", "banner", "merged_cluster", "section_master", "need_state", "item_no"]
+    bounds = al.unit_share_bounds(ws.clean_planogram, ws.sales_margin, ws.store_clusters, ws.need_state_map)
+    return ws.once("share_bounds", lambda: _candidates(ws).join(bounds, cell).select("store_no", "item_no", "lower", "upper"))
+
+
 def _allocation(ws: Workspace) -> DataFrame:
     return ws.once("allocation_sales", lambda: al.allocate_space(
-        _options(ws), _candidates(ws), _capacity(ws), al.frozen_items(ws.planogram_departments)))
+        _options(ws), _candidates(ws), _capacity(ws), al.frozen_items(ws.planogram_departments),
+        share_bounds=_share_bounds(ws)))
 
 
 def space_allocation(spark: SparkSession, root: str) -> DataFrame:
@@ -653,7 +661,7 @@ def space_allocation(spark: SparkSession, root: str) -> DataFrame:
 def allocation_status(spark: SparkSession, root: str) -> DataFrame:
     """Status, objective and broken constraints per store and department."""
     ws = _ws(spark, root)
-    return al.allocation_status(_allocation(ws), _capacity(ws))
+    return al.allocation_status(_allocation(ws), _capacity(ws), _share_bounds(ws))
 
 
 def margin_space_rerun(spark: SparkSession, root: str, sections: tuple[str, ...] = (), clusters: tuple[str, ...] = ()) -> DataFrame:
