@@ -392,3 +392,44 @@ def borrow_from_similar_clusters(cells: DataFrame, betas: DataFrame, similarity:
         F.when(F.col("_own").isNull(), F.col("donor_cluster")).alias("donor_cluster"),
         F.coalesce("_own", "_db").isNotNull().alias("resolved"),
     )
+
+
+def borrow_from_similar_need_states(filled: DataFrame, betas: DataFrame, ns_similarity: DataFrame,
+                                    cluster_similarity: DataFrame) -> DataFrame:
+    """Second fallback for cells still without a beta: the most similar need state of the section.
+
+    ``filled`` is the output of ``borrow_from_similar_clusters`` keyed by
+    article; ``ns_similarity`` (scope, section, need_state_a, need_state_b,
+    similarity, rank) ranks need states of a section. Candidates are other need
+    states with similarity >= 0 whose mean beta exists in some cluster; the
+    best has the lowest need-state rank, then the lowest cluster rank (the
+    cell's own cluster first). Adds ``donor_need_state`` and ``tier``.
+    """
+    keys = [*SECTION, "need_state", "item_no", "merged_cluster", "metric"]
+    open_cells = filled.where(~F.col("resolved"))
+    ns_beta = betas.groupBy(*SECTION, "need_state", "merged_cluster", "metric").agg(F.avg("beta").alias("_nb"))
+    sim_ns = ns_similarity.where(F.col("similarity") >= 0).select(
+        *SECTION, F.col("need_state_a").alias("need_state"), F.col("need_state_b").alias("donor_need_state"),
+        F.col("rank").alias("_ns_rank"))
+    own = open_cells.select(*SCOPE, F.col("merged_cluster").alias("cluster")).distinct().withColumn(
+        "other_cluster", F.col("cluster")).withColumn("_c_rank", F.lit(0))
+    clusters = cluster_similarity.select(*SCOPE, "cluster", "other_cluster", F.col("rank").alias("_c_rank")).unionByName(own)
+    cand = (
+        open_cells.join(sim_ns, [*SECTION, "need_state"])
+        .join(clusters.withColumnRenamed("cluster", "merged_cluster"), [*SCOPE, "merged_cluster"])
+        .join(ns_beta.select(*SECTION, F.col("need_state").alias("donor_need_state"),
+                             F.col("merged_cluster").alias("other_cluster"), "metric", "_nb"),
+              [*SECTION, "donor_need_state", "other_cluster", "metric"])
+    )
+    w = Window.partitionBy(*keys).orderBy("_ns_rank", "_c_rank", "donor_need_state", "other_cluster")
+    best = cand.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
+        *keys, F.col("_nb").alias("_b2"), F.col("other_cluster").alias("_dc2"), "donor_need_state")
+    out = filled.join(best, keys, "left")
+    tier = F.when(~F.col("imputed") & F.col("resolved"), "own").when(F.col("imputed"), "cluster").when(
+        F.col("_b2").isNotNull(), "need_state")
+    return out.select(
+        *keys, F.coalesce("beta", "_b2").alias("beta"),
+        (F.col("imputed") | F.col("_b2").isNotNull()).alias("imputed"),
+        F.coalesce("donor_cluster", "_dc2").alias("donor_cluster"), "donor_need_state", tier.alias("tier"),
+        (F.col("resolved") | F.col("_b2").isNotNull()).alias("resolved"),
+    )

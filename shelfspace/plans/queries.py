@@ -548,12 +548,24 @@ def average_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curve_nearest_neighbor_fill(spark: SparkSession, root: str) -> DataFrame:
-    """Cells without a good fit take the beta of the most similar cluster's same need state and article."""
+    """Cells without a good fit borrow a curve; cells left unresolved are reported.
+
+    First the same need state and article in the most similar cluster, then
+    the mean curve of the most similar need state of the section (cosine of
+    mean article vectors >= 0), own cluster first. Unresolved cells are
+    written beside the result.
+    """
     ws = _ws(spark, root)
     fitted = elasticity_curve_fit(spark, root)
     cells = _stocked_cells(ws).withColumn("metric", F.explode(F.array(F.lit("sales"), F.lit("margin"))))
     keys = ["region", "banner", "section_master", "need_state", "item_no"]
-    return el.borrow_from_similar_clusters(cells, fitted, _cluster_similarity(ws), keys)
+    clusters = _cluster_similarity(ws)
+    first = el.borrow_from_similar_clusters(cells, fitted, clusters, keys)
+    stand_in_states = ws.clean_planogram.select(*SECTION, "item_no").distinct().join(ws.need_state_map, "item_no")
+    ns_sim = ns.need_state_similarity(ws.embeddings, stand_in_states)
+    out = ws.once("curves_filled", lambda: el.borrow_from_similar_need_states(first, fitted, ns_sim, clusters))
+    ws.stage(out.where(~F.col("resolved")), "curves_unresolved")
+    return out
 
 
 def item_curve_imputation(spark: SparkSession, root: str) -> DataFrame:
