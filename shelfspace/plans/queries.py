@@ -21,6 +21,7 @@ from shelfspace.operators import dimensions as dims
 from shelfspace.operators import elasticity as el
 from shelfspace.operators import need_states as ns
 from shelfspace.operators import planogram as pog
+from shelfspace.operators import profiles as pf
 from shelfspace.operators import quality as vq
 from shelfspace.operators import results as res
 from shelfspace.operators import store_clustering as sc
@@ -374,19 +375,15 @@ def store_cluster_merge(spark: SparkSession, root: str) -> DataFrame:
 def sales_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Sales per section and per need state within each scope."""
     ws = _ws(spark, root)
-    return tx_sales_summaries(ws)
+    return _sales_summaries(ws)
 
 
-def tx_sales_summaries(ws: Workspace) -> DataFrame:
-    from shelfspace.operators import profiles as pf
-
+def _sales_summaries(ws: Workspace) -> DataFrame:
     return pf.sales_summaries(ws.sectioned_lines.where(F.col("item_sk").isNotNull()), ws.need_state_map)
 
 
 def internal_profile(spark: SparkSession, root: str) -> DataFrame:
     """Index of each sales cluster's mean and spread of demand shares against its scope."""
-    from shelfspace.operators import profiles as pf
-
     ws = _ws(spark, root)
     members = ws.reviewed.select(
         "region", "banner", F.col("store_physical_location_no").alias("store"), F.col("internal_cluster").alias("cluster")
@@ -403,8 +400,6 @@ def basket_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def attribute_index(spark: SparkSession, root: str) -> DataFrame:
     """Brand index of each merged cluster's baskets against all baskets."""
-    from shelfspace.operators import profiles as pf
-
     ws = _ws(spark, root)
     b = (
         ws.lines.where(F.col("item_no").isNotNull())
@@ -418,8 +413,6 @@ def attribute_index(spark: SparkSession, root: str) -> DataFrame:
 
 def store_overview(spark: SparkSession, root: str) -> DataFrame:
     """One row per store with clusters, address and basket measures."""
-    from shelfspace.operators import profiles as pf
-
     ws = _ws(spark, root)
     return pf.store_overview(ws.t.store_profile, ws.t.reviewed_clusters, basket_kpis(spark, root))
 
@@ -441,10 +434,8 @@ def export_store_report(spark: SparkSession, root: str, target: str | None = Non
 
 def section_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Sections over- and under-indexing most per sales cluster among top sellers."""
-    from shelfspace.operators import profiles as pf
-
     ws = _ws(spark, root)
-    return pf.section_drivers(internal_profile(spark, root), tx_sales_summaries(ws))
+    return pf.section_drivers(internal_profile(spark, root), _sales_summaries(ws))
 
 
 # -- curves --------------------------------------------------------------------
