@@ -82,3 +82,62 @@ def test_embeddings_bring_planted_substitutes_together(spark):
     within = np.mean([v[x] @ v[y] for g in groups for x in g for y in g if x != y])
     across = np.mean([v[x] @ v[y] for x in groups[0] for y in groups[1]])
     assert within > across + 0.2
+
+
+def test_allocation_inputs_and_margin_rerun_keep_their_bounds(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    prep = q.optimization_data_prep(spark, root)
+    bad = prep.where(
+        (F.abs(F.col("capacity") - (F.col("space_per_break") * F.col("breaks") - F.col("reserve"))) > 1e-6)
+        | (F.col("min_breaks") > F.col("breaks")) | (F.col("max_breaks") < F.col("breaks")) | (F.col("min_breaks") < 1)
+    )
+    assert prep.count() > 0 and bad.count() == 0
+    sales = q.space_allocation(spark, root).groupBy("store_no", "section_master").agg(F.sum("planned_width").alias("s"))
+    margin = q.margin_space_rerun(spark, root).groupBy("store_no", "section_master").agg(F.sum("planned_width").alias("m"))
+    over = margin.join(sales, ["store_no", "section_master"]).where(F.col("m") > F.col("s") + 1e-6)
+    assert over.count() == 0
+
+
+def test_published_items_are_unique_per_plan_group(spark, data_dir):
+    items = q.publish_system_files(spark, os.path.join(data_dir, "sf0.001"))
+    assert items.count() == items.select("plan_group_id", "item_no").distinct().count() > 0
+
+
+def test_store_clusterings_label_every_store_once_with_at_most_three_clusters(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for job, key in ((q.internal_store_clustering, "store_physical_location_no"), (q.external_store_clustering, "banner_key")):
+        labels = job(spark, root)
+        col = "internal_cluster" if "internal_cluster" in labels.columns else "external_cluster"
+        assert labels.count() == labels.select(key).distinct().count() > 0
+        per_scope = labels.groupBy("region", "banner").agg(F.count_distinct(col).alias("k"), F.count(F.lit(1)).alias("n"))
+        assert per_scope.where((F.col("k") > 3) | (F.col("k") > F.col("n"))).count() == 0
+
+
+def test_item_curve_imputation_copies_a_donor_cluster_curve(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    out = q.item_curve_imputation(spark, root)
+    imputed = out.where("imputed")
+    assert imputed.where(F.col("donor_cluster") == F.col("merged_cluster")).count() == 0
+    assert out.where(~F.col("imputed") & F.col("donor_cluster").isNotNull()).count() == 0
+
+
+def test_delisting_risk_matches_a_brute_force_count(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    ws = q.workspace(spark, root)
+    got = q.delisting_risk(spark, root, min_customers=1, max_share=1.0).toPandas()
+    rem = q.removal_order(spark, root).where("remove_rank = 1").toPandas()
+    cards = ns.latest_cards(ws.t.card_history)
+    buys = (ws.card_lines.join(cards, ws.card_lines.customer_card_sk == cards.card_key)
+            .select("store_no", "item_no", "customer_card_id").distinct().toPandas())
+    plano = ws.clean_planogram.select("store_no", "item_no").join(ws.need_state_map, "item_no", "left").toPandas()
+    ns_of = {(r.store_no, r.item_no): r.need_state for r in plano.itertuples()}
+    delisted = {(r.store_no, r.item_no) for r in rem.itertuples()}
+    expected = {}
+    for r in rem.itertuples():
+        custs = set(buys[(buys.store_no == r.store_no) & (buys.item_no == r.item_no)].customer_card_id)
+        if not custs:
+            continue
+        kept = {i for (s, i), n in ns_of.items() if s == r.store_no and n == r.need_state and (s, i) not in delisted}
+        cross = set(buys[(buys.store_no == r.store_no) & buys.item_no.isin(kept)].customer_card_id) & custs
+        expected[(r.store_no, r.item_no)] = (len(custs), len(cross))
+    assert {(r.store_no, r.item_no): (r.customers, r.cross_shoppers) for r in got.itertuples()} == expected
