@@ -205,3 +205,25 @@ def scope_filter(
             out = out.where(F.col(col).isin(list(values)))
     rows = out.select(F.count(F.lit(1))).scalar()
     return guard(out, rows == 0, "scope filter left no rows")
+
+
+def normalize_feed(df: DataFrame, *, prefix: str = "", null_tokens: Sequence[str] = ("null", "nan", "none", "na", "")) -> DataFrame:
+    """Clean a delivered feed: headers without punctuation, blanks as '_', lower case; null-like text as '0'.
+
+    Text columns holding a null-like token (compared trimmed and lower-cased)
+    become '0', as numeric feeds expect before casting.
+    """
+    import re
+
+    def clean(name: str) -> str:
+        bare = re.sub(r"[^0-9A-Za-z ]+", "", name).strip().lower()
+        return prefix + re.sub(r" +", "_", bare)
+
+    types = dict(df.dtypes)
+    cols = []
+    for c in df.columns:
+        col = F.col(f"`{c}`")
+        if types[c] == "string":
+            col = F.when(F.lower(F.trim(col)).isin(list(null_tokens)) | col.isNull(), F.lit("0")).otherwise(col)
+        cols.append(col.alias(clean(c)))
+    return df.select(*cols)

@@ -346,3 +346,73 @@ def supplier_rebalance(plan: DataFrame, requests: DataFrame, *, max_facings: int
     return p.select(*cols).groupBy("store_no", "section_master").applyInPandas(
         lambda pdf: _rebalance_section(pdf, max_facings), REBALANCE_SCHEMA
     )
+
+
+# -- comparisons and overlays --------------------------------------------------
+def item_comparison(current: DataFrame, planned: DataFrame) -> DataFrame:
+    """Current against planned facings and width per store and article; an article missing on a side has 0.
+
+    ``current``: (store_no, section_master, item_no, facings, width);
+    ``planned``: (store_no, section_master, item_no, planned_facings).
+    """
+    c = current.select("store_no", "section_master", "item_no", F.col("facings").alias("current_facings"), "width")
+    p = planned.select("store_no", "section_master", "item_no", "planned_facings")
+    j = c.join(p, ["store_no", "section_master", "item_no"], "full")
+    return j.select(
+        "store_no", "section_master", "item_no",
+        F.coalesce("current_facings", F.lit(0)).cast("int").alias("current_facings"),
+        F.coalesce("planned_facings", F.lit(0)).cast("int").alias("planned_facings"),
+        "width",
+        (F.coalesce("planned_facings", F.lit(0)) - F.coalesce("current_facings", F.lit(0))).cast("int").alias("change"),
+    )
+
+
+def apply_margin_plan(sales_plan: DataFrame, margin_plan: DataFrame) -> DataFrame:
+    """Overlay rerun facings and breaks on the sales plan; rows without a rerun keep the sales plan."""
+    m = margin_plan.select("store_no", "item_no", F.col("planned_facings").alias("_mf"),
+                           F.col("planned_breaks").alias("_mb"))
+    return sales_plan.join(m, ["store_no", "item_no"], "left").select(
+        *[c for c in sales_plan.columns if c not in ("planned_facings", "planned_breaks")],
+        F.coalesce("_mf", "planned_facings").alias("planned_facings"),
+        F.coalesce("_mb", "planned_breaks").alias("planned_breaks"),
+        F.col("_mf").isNotNull().alias("from_margin_rerun"),
+    )
+
+
+def fill_missing_sections(planogram: DataFrame, plan: DataFrame) -> DataFrame:
+    """In-scope store-sections without a plan keep their current facings, flagged; planned rows pass through.
+
+    ``planogram``: (store_no, section_master, item_no, facings); ``plan``:
+    (store_no, section_master, item_no, planned_facings).
+    """
+    planned_sections = plan.select("store_no", "section_master").distinct()
+    missing = planogram.join(planned_sections, ["store_no", "section_master"], "left_anti").select(
+        "store_no", "section_master", "item_no", F.col("facings").cast("int").alias("planned_facings"),
+        F.lit(True).alias("kept_current"))
+    return plan.select("store_no", "section_master", "item_no", F.col("planned_facings").cast("int"),
+                       F.lit(False).alias("kept_current")).unionByName(missing)
+
+
+def fill_missing_values(df: DataFrame, actual: DataFrame, *, current: str = "cur_value", planned: str = "plan_value") -> DataFrame:
+    """A missing current value takes the actual weekly value; a missing planned value takes the current one.
+
+    ``actual``: (store_no, item_no, actual_value).
+    """
+    j = df.join(actual.select("store_no", "item_no", "actual_value"), ["store_no", "item_no"], "left")
+    j = j.withColumn(current, F.coalesce(F.col(current), F.col("actual_value")))
+    return j.withColumn(planned, F.coalesce(F.col(planned), F.col(current))).drop("actual_value")
+
+
+def top_space_changes(plan: DataFrame, *, top: int = 5, absolute: bool = False, how: str = "sum") -> DataFrame:
+    """Facing change by need state within each scope and cluster; the ``top`` largest and smallest.
+
+    ``plan``: (region, banner, merged_cluster, need_state, current_facings, planned_facings).
+    """
+    change = F.col("planned_facings") - F.col("current_facings")
+    change = F.abs(change) if absolute else change
+    agg = F.sum(change) if how == "sum" else F.avg(change)
+    g = plan.groupBy(*SCOPE, "merged_cluster", "need_state").agg(agg.cast("double").alias("facing_change"))
+    w = Window.partitionBy(*SCOPE, "merged_cluster")
+    g = (g.withColumn("top_rank", F.row_number().over(w.orderBy(F.col("facing_change").desc(), "need_state")))
+         .withColumn("bottom_rank", F.row_number().over(w.orderBy(F.col("facing_change").asc(), "need_state"))))
+    return g.where((F.col("top_rank") <= top) | (F.col("bottom_rank") <= top))

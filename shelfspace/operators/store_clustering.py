@@ -263,3 +263,44 @@ def store_cluster_merge(reviewed_clusters: DataFrame, store_location: DataFrame)
     merged = merge_clusters(r.join(known, "store_physical_location_no", "left_semi"), r)
     unknown = r.join(known, "store_physical_location_no", "left_anti")
     return merged, unknown
+
+
+def override_clusters(computed: DataFrame, reviewed: DataFrame, *, allow_new: bool = True) -> DataFrame:
+    """Replace computed store labels with reviewed ones; optionally keep stores only the review adds.
+
+    Both frames hold (store_physical_location_no, region, banner,
+    internal_cluster, external_cluster). ``source`` says which label a store kept.
+    """
+    cols = ["region", "banner", "internal_cluster", "external_cluster"]
+    r = reviewed.select("store_physical_location_no", *[F.col(c).cast("string").alias(c) for c in cols])
+    c = computed.select("store_physical_location_no", *[F.col(x).cast("string").alias(x) for x in cols])
+    how = "full" if allow_new else "left"
+    j = c.alias("c").join(r.alias("r"), "store_physical_location_no", how)
+    out = j.select(
+        "store_physical_location_no",
+        *[F.coalesce(F.col(f"r.{x}"), F.col(f"c.{x}")).alias(x) for x in cols],
+        F.when(F.col("r.internal_cluster").isNotNull(), "reviewed").otherwise("computed").alias("source"),
+    )
+    return out.withColumn("external_cluster", cluster_letter("external_cluster")).withColumn(
+        "merged_cluster", F.concat("internal_cluster", "external_cluster"))
+
+
+# Display groups of trade-area features: (group, regular expression on the feature name), first match wins.
+FEATURE_GROUP_RULES = [
+    ("competition", r"^comp_"),
+    ("population", r"^(pop_total|households)_"),
+    ("income", r"^avg_hh_income_"),
+    ("age", r"^share_age_"),
+    ("mobility", r"^share_recent_movers_"),
+    ("language", r"^share_french_speaking_"),
+    ("store", r"^tot_"),
+]
+
+
+def feature_groups(features: DataFrame, *, band: str = "10min", rules=FEATURE_GROUP_RULES) -> DataFrame:
+    """Features of one drive band (store measures always) with their display group, in long form."""
+    f = features.where(F.col("feature").endswith(band) | F.col("feature").startswith("tot_"))
+    group = F.lit(None).cast("string")
+    for name, pattern in reversed(list(rules)):
+        group = F.when(F.col("feature").rlike(pattern), F.lit(name)).otherwise(group)
+    return f.withColumn("feature_group", F.coalesce(group, F.lit("other")))

@@ -956,3 +956,66 @@ def aisle_adjacency_order(spark: SparkSession, root: str) -> DataFrame:
 def section_category_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Groups of related sections per department from association distances."""
     return adj.section_clusters(_ws(spark, root).complete_distances)
+
+
+# -- further dashboards and comparisons ----------------------------------------------
+def external_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Index of each external cluster's mean and spread of each scaled trade-area feature against its scope."""
+    ws = _ws(spark, root)
+    scaled = ws.scaled.join(ws.t.store_profile.select("banner_key", F.trim("store_physical_location_no").alias("store")),
+                            "banner_key").select("region", "banner", "store", "feature", F.col("scaled").alias("x"))
+    members = ws.reviewed.select("region", "banner", F.col("store_physical_location_no").alias("store"),
+                                 F.col("external_cluster").alias("cluster"))
+    return pf.external_profile(scaled, members)
+
+
+def need_state_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Need states that over- and under-index most per sales cluster among the top 500 sellers, with an article name."""
+    ws = _ws(spark, root)
+    items = ws.products.select(F.col("lvl5_name").alias("need_state"), "item_name").join(
+        ws.clean_planogram.select("section_master", "item_no").distinct().join(ws.need_state_map, "item_no"),
+        "need_state").select("section_master", "need_state", "item_name")
+    return pf.need_state_drivers(internal_profile(spark, root), _sales_summaries(ws), items)
+
+
+def _feature_drivers(spark: SparkSession, root: str, competitors: bool) -> DataFrame:
+    ws = _ws(spark, root)
+    groups = sc.feature_groups(ws.features.select("feature").distinct().withColumn("value", F.lit(0.0)), band="10min")
+    return pf.feature_drivers(external_profile(spark, root), groups, competitors=competitors)
+
+
+def demographic_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-minute demographic features that set each external cluster apart, ranked by sign within display groups."""
+    return _feature_drivers(spark, root, competitors=False)
+
+
+def competitor_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-minute competitor counts that set each external cluster apart, ranked by score."""
+    return _feature_drivers(spark, root, competitors=True)
+
+
+def item_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Current against planned facings per store and article of the sales allocation, missing sides as 0."""
+    ws = _ws(spark, root)
+    return res.item_comparison(ws.clean_planogram, _allocation(ws))
+
+
+def apply_margin_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The sales allocation with the margin rerun's facings and breaks overlaid."""
+    ws = _ws(spark, root)
+    return res.apply_margin_plan(_allocation(ws), margin_space_rerun(spark, root))
+
+
+def fill_missing_sections(spark: SparkSession, root: str) -> DataFrame:
+    """The planned facings of every in-scope store-section; sections without a plan keep current facings."""
+    ws = _ws(spark, root)
+    return res.fill_missing_sections(ws.planogram_departments, _allocation(ws))
+
+
+def top_space_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Need states whose facings grow or shrink most per scope and cluster in the sales allocation."""
+    ws = _ws(spark, root)
+    plan = _allocation(ws).join(ws.store_clusters.select("store_no", "merged_cluster"), "store_no").join(
+        ws.stores.select("store_no", F.col("region_desc").alias("region"), F.col("national_banner_desc").alias("banner")),
+        "store_no")
+    return res.top_space_changes(plan)

@@ -323,3 +323,56 @@ def test_ward_matches_a_naive_implementation_on_random_data():
         labels = hc.cut_k(hc.ward_linkage(d), n, 3)
         got = sorted(sorted(np.flatnonzero(labels == c).tolist()) for c in set(labels))
         assert got == _naive_ward_partition(x, 3)
+
+
+def test_reviewed_labels_override_computed_ones(spark):
+    from shelfspace.operators import store_clustering as sc
+
+    cols = "store_physical_location_no string, region string, banner string, internal_cluster string, external_cluster string"
+    computed = spark.createDataFrame([("1", "n", "B", "1", "1"), ("2", "n", "B", "2", "2")], cols)
+    reviewed = spark.createDataFrame([("2", "n", "B", "3", "A"), ("9", "n", "B", "1", "B")], cols)
+    got = {r["store_physical_location_no"]: (r["merged_cluster"], r["source"])
+           for r in sc.override_clusters(computed, reviewed).collect()}
+    assert got == {"1": ("1A", "computed"), "2": ("3A", "reviewed"), "9": ("1B", "reviewed")}
+    kept = {r["store_physical_location_no"] for r in sc.override_clusters(computed, reviewed, allow_new=False).collect()}
+    assert kept == {"1", "2"}
+
+
+def test_feature_groups_keep_one_band_and_name_groups(spark):
+    from shelfspace.operators import store_clustering as sc
+
+    f = spark.createDataFrame([("comp_all_all_10min",), ("pop_total_10min",), ("pop_total_5min",), ("tot_sales_area",),
+                               ("share_age_65_plus_10min",)], "feature string").withColumn("value", F.lit(1.0))
+    got = {r["feature"]: r["feature_group"] for r in sc.feature_groups(f).collect()}
+    assert got == {"comp_all_all_10min": "competition", "pop_total_10min": "population", "tot_sales_area": "store",
+                   "share_age_65_plus_10min": "age"}
+
+
+def test_comparison_overlay_and_fills(spark):
+    cur = spark.createDataFrame([("s", "A", "i", 2, 1.0), ("s", "A", "j", 1, 1.0), ("s", "B", "k", 3, 1.0)],
+                                "store_no string, section_master string, item_no string, facings int, width double")
+    plan = spark.createDataFrame([("s", "A", "i", 3, 2), ("s", "A", "n", 1, 2)],
+                                 "store_no string, section_master string, item_no string, planned_facings int, planned_breaks int")
+    comp = {r["item_no"]: (r["current_facings"], r["planned_facings"], r["change"]) for r in res.item_comparison(cur, plan).collect()}
+    assert comp == {"i": (2, 3, 1), "j": (1, 0, -1), "n": (0, 1, 1), "k": (3, 0, -3)}
+    margin = spark.createDataFrame([("s", "i", 5, 3)], "store_no string, item_no string, planned_facings int, planned_breaks int")
+    over = {r["item_no"]: (r["planned_facings"], r["planned_breaks"], r["from_margin_rerun"])
+            for r in res.apply_margin_plan(plan, margin).collect()}
+    assert over == {"i": (5, 3, True), "n": (1, 2, False)}
+    filled = {(r["section_master"], r["item_no"]): (r["planned_facings"], r["kept_current"])
+              for r in res.fill_missing_sections(cur, plan).collect()}
+    assert filled == {("A", "i"): (3, False), ("A", "n"): (1, False), ("B", "k"): (3, True)}
+    vals = spark.createDataFrame([("s", "i", None, None), ("s", "j", 2.0, None)], "store_no string, item_no string, cur_value double, plan_value double")
+    actual = spark.createDataFrame([("s", "i", 7.0)], "store_no string, item_no string, actual_value double")
+    got = {r["item_no"]: (r["cur_value"], r["plan_value"]) for r in res.fill_missing_values(vals, actual).collect()}
+    assert got == {"i": (7.0, 7.0), "j": (2.0, 2.0)}
+
+
+def test_top_space_changes_lists_largest_and_smallest(spark):
+    rows = [("n", "B", "1A", f"ns{i}", 5, 5 + d) for i, d in enumerate([3, -2, 0, 1, -4, 2, 5])]
+    plan = spark.createDataFrame(rows, "region string, banner string, merged_cluster string, need_state string, "
+                                       "current_facings int, planned_facings int")
+    out = res.top_space_changes(plan, top=2).collect()
+    top = {r["need_state"] for r in out if r["top_rank"] <= 2}
+    bottom = {r["need_state"] for r in out if r["bottom_rank"] <= 2}
+    assert top == {"ns6", "ns0"} and bottom == {"ns4", "ns1"}

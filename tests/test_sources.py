@@ -58,3 +58,10 @@ def test_correct_stores_upserts_excludes_and_remaps(spark):
     out = dims.correct_stores(base, fix, excluded=["30"], remap={"10": "11"})
     got = {r["retail_outlet_location_sk"]: (r["store_no"], r["region_desc"]) for r in out.collect()}
     assert got == {1: ("11", "north"), 2: ("20", "south")}
+
+
+def test_normalize_feed_cleans_headers_and_null_tokens(spark):
+    df = spark.createDataFrame([(" NULL ", "5"), ("x", "na")], "`Pop. Total (5 min)` string, `HH Income` string")
+    out = dims.normalize_feed(df, prefix="d_")
+    assert out.columns == ["d_pop_total_5_min", "d_hh_income"]
+    assert sorted(map(tuple, out.collect())) == [("0", "5"), ("x", "0")]
