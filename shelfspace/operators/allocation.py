@@ -331,3 +331,19 @@ def allocation_status(plan: DataFrame, sections: DataFrame, share_bounds: DataFr
             | (F.col("uncovered_need_states") > 0), "violations"
         ).otherwise("found"),
     )
+
+
+def penetration_bounds(obs: DataFrame, *, tolerance: float = 0.05) -> DataFrame:
+    """Optional bounds on a need state's share of section facings: its share of section sales +- ``tolerance``.
+
+    ``obs``: observations with region, banner, merged_cluster, section_master,
+    need_state and weekly_sales.
+    """
+    keys = [*SCOPE, "merged_cluster", "section_master"]
+    g = obs.groupBy(*keys, "need_state").agg(F.sum("weekly_sales").alias("_s"))
+    share = safe_div(F.col("_s"), F.sum("_s").over(Window.partitionBy(*keys)))
+    return g.withColumn("target", share).select(
+        *keys, "need_state", "target",
+        F.greatest(F.lit(0.0), F.col("target") - tolerance).alias("lower"),
+        F.least(F.lit(1.0), F.col("target") + tolerance).alias("upper"),
+    )

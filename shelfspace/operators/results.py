@@ -416,3 +416,50 @@ def top_space_changes(plan: DataFrame, *, top: int = 5, absolute: bool = False,
     g = (g.withColumn("top_rank", F.row_number().over(w.orderBy(F.col("facing_change").desc(), "need_state")))
          .withColumn("bottom_rank", F.row_number().over(w.orderBy(F.col("facing_change").asc(), "need_state"))))
     return g.where((F.col("top_rank") <= top) | (F.col("bottom_rank") <= top))
+
+
+def break_comparison(plan: DataFrame, sections: DataFrame, *, whole_only: bool = False) -> DataFrame:
+    """Current against planned breaks per store-section with capacity attributes.
+
+    ``plan`` carries current_breaks and planned_breaks per article row;
+    ``sections`` the section capacity table. ``whole_only`` keeps plans
+    with whole-number breaks only.
+    """
+    b = plan.groupBy("store_no", "section_master").agg(
+        F.max("current_breaks").alias("current_breaks"), F.max("planned_breaks").alias("planned_breaks"),
+        F.sum("planned_width").alias("planned_width"))
+    out = b.join(sections.select("store_no", "section_master", "department", "space_per_break", "reserve",
+                                 "min_breaks", "max_breaks"), ["store_no", "section_master"], "inner")
+    out = out.withColumn("break_change", F.col("planned_breaks") - F.col("current_breaks")).withColumn(
+        "planned_capacity", F.col("space_per_break") * F.col("planned_breaks") - F.col("reserve"))
+    if whole_only:
+        out = out.where(F.col("planned_breaks") == F.floor("planned_breaks"))
+    return out
+
+
+def publish_sections(plan: DataFrame, sections: DataFrame, breaks: DataFrame, order: DataFrame,
+                     stores: DataFrame) -> DataFrame:
+    """Per physical store and section: current and planned size, value and items, and both section ranks.
+
+    Size is in doors for door fixtures and in feet otherwise.
+    """
+    agg = plan.groupBy("store_no", "section_master").agg(
+        F.max("current_breaks").alias("current_breaks"), F.max("planned_breaks").alias("planned_breaks"),
+        F.sum("planned_value").alias("planned_value"),
+        F.count_if(F.col("current_facings") > 0).alias("current_items"),
+        F.count_if(F.col("planned_facings") > 0).alias("planned_items"),
+    )
+    uom = F.when(F.col("fixture_in") == 30, "D").otherwise("F")
+
+    def size(c: str) -> F.Column:
+        return F.when(uom == "D", F.col(c)).otherwise(F.col(c) * F.col("fixture_in") / 12)
+
+    return (
+        agg.join(breaks.select("store_no", "section_master", "department", "fixture_in"), ["store_no", "section_master"])
+        .join(order.select("store_no", "section_master", "remove_rank", "add_rank"), ["store_no", "section_master"], "left")
+        .join(stores.select("store_no", "store_physical_location_no"), "store_no")
+        .select("store_physical_location_no", "store_no", "department", "section_master",
+                size("current_breaks").cast("double").alias("current_size"),
+                size("planned_breaks").cast("double").alias("planned_size"), uom.alias("size_uom"),
+                "planned_value", "current_items", "planned_items", "remove_rank", "add_rank")
+    )

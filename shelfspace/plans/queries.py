@@ -1019,3 +1019,20 @@ def top_space_changes(spark: SparkSession, root: str) -> DataFrame:
         ws.stores.select("store_no", F.col("region_desc").alias("region"), F.col("national_banner_desc").alias("banner")),
         "store_no")
     return res.top_space_changes(plan)
+
+
+def penetration_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Optional bounds on each need state's share of section facings from its share of section sales."""
+    return al.penetration_bounds(_ws(spark, root).observations)
+
+
+def break_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Current against planned breaks per store-section of the sales allocation."""
+    ws = _ws(spark, root)
+    return res.break_comparison(_allocation(ws), _capacity(ws))
+
+
+def publish_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Published section table: current and planned size, value, items and section ranks per store."""
+    ws = _ws(spark, root)
+    return res.publish_sections(_allocation(ws), _capacity(ws), ws.breaks, section_order(spark, root), ws.store_keys)

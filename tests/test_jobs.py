@@ -141,3 +141,15 @@ def test_delisting_risk_matches_a_brute_force_count(spark, data_dir):
         cross = set(buys[(buys.store_no == r.store_no) & buys.item_no.isin(kept)].customer_card_id) & custs
         expected[(r.store_no, r.item_no)] = (len(custs), len(cross))
     assert {(r.store_no, r.item_no): (r.customers, r.cross_shoppers) for r in got.itertuples()} == expected
+
+
+def test_break_and_section_tables_follow_the_allocation(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    comp = q.break_comparison(spark, root)
+    assert comp.where(F.col("planned_width") > F.col("planned_capacity") + 1e-6).count() == 0
+    assert comp.where((F.col("planned_breaks") < F.col("min_breaks")) | (F.col("planned_breaks") > F.col("max_breaks"))).count() == 0
+    pub = q.publish_sections(spark, root)
+    assert pub.count() == pub.select("store_no", "section_master").distinct().count() > 0
+    bounds = q.penetration_bounds(spark, root)
+    sums = bounds.groupBy("region", "banner", "merged_cluster", "section_master").agg(F.sum("target").alias("t"))
+    assert sums.where(F.abs(F.col("t") - 1.0) > 1e-9).count() == 0
