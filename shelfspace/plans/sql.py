@@ -1313,3 +1313,35 @@ SELECT region, banner, merged_cluster, department, need_state, x, y, model, resi
        x <= 0 OR coalesce(abs(residual) > 2.24 * stddev_pop(abs(residual)) OVER (
          PARTITION BY region, banner, merged_cluster, department) + 1e-12, false) AS outlier
 FROM fin"""
+
+PENETRATION_BOUNDS = f"""WITH {CURVE_VIEWS},
+g AS (
+  SELECT region, banner, merged_cluster, section_master, need_state, sum(weekly_sales) AS s
+  FROM obs GROUP BY region, banner, merged_cluster, section_master, need_state)
+SELECT region, banner, merged_cluster, section_master, need_state, target,
+       greatest(0.0, target - 0.05) AS lower, least(1.0, target + 0.05) AS upper
+FROM (SELECT *, s / nullif(sum(s) OVER (PARTITION BY region, banner, merged_cluster, section_master), 0) AS target FROM g)"""
+
+EXTERNAL_PROFILE = f"""WITH {FEATURE_VIEWS},
+members AS (
+  SELECT region, banner, store, cluster FROM (
+    SELECT lower(trim(region)) AS region, upper(trim(banner)) AS banner, trim(store_physical_location_no) AS store,
+           external_cluster AS cluster,
+           row_number() OVER (PARTITION BY trim(store_physical_location_no) ORDER BY merge_cluster) AS rn
+    FROM reviewed_clusters) WHERE rn = 1),
+v AS (
+  SELECT s.region, s.banner, trim(p.store_physical_location_no) AS store, s.feature, s.scaled AS x, m.cluster
+  FROM scaled s JOIN store_profile p USING (banner_key)
+  JOIN members m ON m.region = s.region AND m.banner = s.banner AND m.store = trim(p.store_physical_location_no)),
+nc AS (SELECT region, banner, cluster, count(*) AS n FROM members GROUP BY ALL),
+nn AS (SELECT region, banner, count(*) AS nn FROM members GROUP BY ALL),
+pc AS (SELECT region, banner, cluster, feature, sum(x) AS s1, sum(x * x) AS s2 FROM v GROUP BY region, banner, cluster, feature),
+ps AS (SELECT region, banner, feature, sum(x) AS t1, sum(x * x) AS t2 FROM v GROUP BY region, banner, feature),
+prof AS (
+  SELECT g.region, g.banner, g.cluster AS external_cluster, g.feature,
+         100.0 * (coalesce(pc.s1, 0) / g.n) / nullif(g.t1 / g.nn, 0) AS index_mean,
+         100.0 * CASE WHEN g.n > 1 THEN sqrt(greatest((coalesce(pc.s2, 0) - coalesce(pc.s1, 0) ^ 2 / g.n) / (g.n - 1), 0)) END
+           / nullif(CASE WHEN g.nn > 1 THEN sqrt(greatest((g.t2 - g.t1 ^ 2 / g.nn) / (g.nn - 1), 0)) END, 0) AS index_std
+  FROM (SELECT ps.*, nc.cluster, nc.n, nn.nn FROM ps JOIN nc USING (region, banner) JOIN nn USING (region, banner)) g
+  LEFT JOIN pc ON pc.region = g.region AND pc.banner = g.banner AND pc.cluster = g.cluster AND pc.feature = g.feature)
+SELECT * FROM prof WHERE index_mean IS NOT NULL AND index_std IS NOT NULL"""
