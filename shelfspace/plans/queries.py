@@ -972,9 +972,9 @@ def external_profile(spark: SparkSession, root: str) -> DataFrame:
 def need_state_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Need states that over- and under-index most per sales cluster among the top 500 sellers, with an article name."""
     ws = _ws(spark, root)
-    items = ws.products.select(F.col("lvl5_name").alias("need_state"), "item_name").join(
-        ws.clean_planogram.select("section_master", "item_no").distinct().join(ws.need_state_map, "item_no"),
-        "need_state").select("section_master", "need_state", "item_name")
+    items = ws.clean_planogram.select("section_master", "item_no").distinct().join(
+        ws.products.select("item_no", F.col("lvl5_name").alias("need_state"), "item_name"), "item_no"
+    ).select("section_master", "need_state", "item_name")
     return pf.need_state_drivers(internal_profile(spark, root), _sales_summaries(ws), items)
 
 

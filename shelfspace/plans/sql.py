@@ -1345,3 +1345,33 @@ prof AS (
   FROM (SELECT ps.*, nc.cluster, nc.n, nn.nn FROM ps JOIN nc USING (region, banner) JOIN nn USING (region, banner)) g
   LEFT JOIN pc ON pc.region = g.region AND pc.banner = g.banner AND pc.cluster = g.cluster AND pc.feature = g.feature)
 SELECT * FROM prof WHERE index_mean IS NOT NULL AND index_std IS NOT NULL"""
+
+NEED_STATE_DRIVERS = f"""WITH {DEMAND_VIEWS},
+sales AS (
+  SELECT sl.region, sl.banner, sl.section_master, p.lvl5_name AS need_state, sum(sl.selling_retail_amt) AS sales
+  FROM sl LEFT JOIN product p ON p.item_no = sl.item_no
+  GROUP BY sl.region, sl.banner, sl.section_master, p.lvl5_name),
+item_names AS (
+  SELECT c.section_master, p.lvl5_name AS need_state, min(p.item_name) AS item_name
+  FROM (SELECT DISTINCT section_master, item_no FROM clean) c JOIN product p ON p.item_no = c.item_no
+  GROUP BY c.section_master, p.lvl5_name),
+j AS (
+  SELECT p.region, p.banner, p.internal_cluster, p.section_master, p.need_state,
+         CASE WHEN round(p.index_mean, 9) > 100 THEN 'over' ELSE 'under' END AS direction,
+         CASE WHEN p.index_std IS NULL OR p.index_std = 0 THEN abs(100 - p.index_mean)
+              ELSE abs(100 - p.index_mean) / p.index_std END AS score,
+         s.sales_rank
+  FROM profile p
+  LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY region, banner ORDER BY sales DESC, section_master, need_state)
+                 AS sales_rank FROM sales) s
+    ON s.region = p.region AND s.banner = p.banner AND s.section_master = p.section_master AND s.need_state = p.need_state
+  WHERE p.level = 'need_state'),
+r AS (
+  SELECT *, CASE WHEN coalesce(sales_rank <= 500, false) THEN dense_rank() OVER (
+              PARTITION BY region, banner, internal_cluster, direction, coalesce(sales_rank <= 500, false)
+              ORDER BY round(score, 9) DESC) END AS r0
+  FROM j)
+SELECT r.region, r.banner, r.internal_cluster, r.section_master, r.need_state, n.item_name, r.direction, r.score,
+       CAST(coalesce(r0, coalesce(max(r0) OVER (PARTITION BY r.region, r.banner, r.internal_cluster, r.direction), 0) + 1)
+            AS INTEGER) AS driver_rank
+FROM r LEFT JOIN item_names n ON n.section_master = r.section_master AND n.need_state = r.need_state"""
