@@ -8,6 +8,7 @@ plan. Nothing is collected; the caller runs the plan.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from shelfspace.plans.workspace import Workspace
 from shelfspace.sources import files
 
 _WORKSPACES: dict[tuple[int, str], Workspace] = {}
+_WORKSPACES_LOCK = threading.Lock()
 
 SECTION = ["region", "banner", "section_master"]
 CELL = ["region", "banner", "section_master", "merged_cluster", "need_state", "item_no"]
@@ -38,9 +40,10 @@ CELL = ["region", "banner", "section_master", "merged_cluster", "need_state", "i
 def workspace(spark: SparkSession, root: str) -> Workspace:
     """The workspace of ``root`` for this session; intermediates are built once per session."""
     key = (id(spark), root)
-    if key not in _WORKSPACES:
-        _WORKSPACES[key] = Workspace(spark, root)
-    return _WORKSPACES[key]
+    with _WORKSPACES_LOCK:
+        if key not in _WORKSPACES:
+            _WORKSPACES[key] = Workspace(spark, root)
+        return _WORKSPACES[key]
 
 
 _ws = workspace

@@ -10,6 +10,7 @@ executor costs only the stage it was running.
 from __future__ import annotations
 
 import functools
+import threading
 import uuid
 from functools import cached_property
 
@@ -50,10 +51,10 @@ def staged(build):
     """A memoised intermediate that is written out once, under the method's name."""
 
     @functools.wraps(build)
-    def wrapper(self):
-        return self.stage(build(self), build.__name__)
+    def getter(self):
+        return self.once(build.__name__, lambda: build(self))
 
-    return cached_property(wrapper)
+    return property(getter)
 
 
 class Workspace:
@@ -66,15 +67,21 @@ class Workspace:
         shared = stage_folder or checkpoint_root(spark)
         self.stage_folder = f"{shared}/shelfspace-{uuid.uuid4().hex[:12]}" if shared else None
         self._built: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         return stage(df, name, self.stage_folder)
 
     def once(self, name: str, build) -> DataFrame:
-        """Build, write out and remember a named intermediate the first time it is asked for."""
-        if name not in self._built:
-            self._built[name] = self.stage(build(), name)
-        return self._built[name]
+        """Build, write out and remember a named intermediate the first time it is asked for.
+
+        A re-entrant lock keeps jobs started from several threads from
+        writing the same intermediate twice.
+        """
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = self.stage(build(), name)
+            return self._built[name]
 
     # -- dimensions -------------------------------------------------------
     @cached_property
