@@ -1375,3 +1375,34 @@ SELECT r.region, r.banner, r.internal_cluster, r.section_master, r.need_state, n
        CAST(coalesce(r0, coalesce(max(r0) OVER (PARTITION BY r.region, r.banner, r.internal_cluster, r.direction), 0) + 1)
             AS INTEGER) AS driver_rank
 FROM r LEFT JOIN item_names n ON n.section_master = r.section_master AND n.need_state = r.need_state"""
+
+_FEATURE_DRIVER_VIEWS = f"""ep AS ({EXTERNAL_PROFILE}),
+{FEATURE_VIEWS},
+grp AS (
+  SELECT feature,
+         CASE WHEN regexp_matches(feature, '^comp_') THEN 'competition'
+              WHEN regexp_matches(feature, '^(pop_total|households)_') THEN 'population'
+              WHEN regexp_matches(feature, '^avg_hh_income_') THEN 'income'
+              WHEN regexp_matches(feature, '^share_age_') THEN 'age'
+              WHEN regexp_matches(feature, '^share_recent_movers_') THEN 'mobility'
+              WHEN regexp_matches(feature, '^share_french_speaking_') THEN 'language'
+              WHEN regexp_matches(feature, '^tot_') THEN 'store' ELSE 'other' END AS feature_group
+  FROM (SELECT DISTINCT feature FROM features) WHERE feature LIKE '%10min' OR feature LIKE 'tot_%'),
+scored AS (
+  SELECT ep.*, g.feature_group,
+         CASE WHEN ep.index_std IS NULL OR ep.index_std = 0 THEN abs(100 - ep.index_mean)
+              ELSE abs(100 - ep.index_mean) / ep.index_std END AS score,
+         CASE WHEN round(ep.index_mean, 9) > 100 THEN 'over' ELSE 'under' END AS direction
+  FROM ep JOIN grp g USING (feature))"""
+
+COMPETITOR_DRIVERS = f"""WITH {_FEATURE_DRIVER_VIEWS}
+SELECT region, banner, external_cluster, feature_group, feature, direction, index_mean, index_std, score,
+       CAST(dense_rank() OVER (PARTITION BY region, banner, external_cluster ORDER BY round(score, 9) DESC, feature)
+            AS INTEGER) AS driver_rank
+FROM scored WHERE feature LIKE 'comp_%' AND index_std > 0"""
+
+DEMOGRAPHIC_DRIVERS = f"""WITH {_FEATURE_DRIVER_VIEWS}
+SELECT region, banner, external_cluster, feature_group, feature, direction, index_mean, index_std, score,
+       CAST(dense_rank() OVER (PARTITION BY region, banner, external_cluster, feature_group, direction
+                               ORDER BY round(score, 9) DESC, feature) AS INTEGER) AS driver_rank
+FROM scored WHERE feature NOT LIKE 'comp_%' AND index_mean <> 0 AND score > 0.5"""
