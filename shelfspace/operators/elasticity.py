@@ -178,7 +178,8 @@ def posterior_betas(n: np.ndarray, sxx: np.ndarray, sxy: np.ndarray, syy: np.nda
     if resid <= 1e-12 * max(syy.sum(), 1e-300):
         return b  # curves fit exactly: the posterior concentrates on each cell's own slope
     s0 =np.sqrt(resid / (big_n - cells)) if big_n > cells and resid > 0 else np.sqrt(max(syy.sum() / big_n, 1e-12))
-    spread = max(float(np.std(b)), 1e-3 * float(np.max(np.abs(b))), 1e-6)
+    # One cell says nothing about the spread between cells; the grid of tau then follows the slope's own size.
+    spread = max(float(np.std(b)), (1.0 if cells == 1 else 1e-3) * float(np.max(np.abs(b))), 1e-6)
     sig = s0 * np.exp(np.linspace(np.log(0.1), np.log(10.0), n_s))
     tau = spread * np.exp(np.linspace(np.log(1e-3), np.log(50.0), n_t))
     lo, hi = min(float(b.min()), 0.0) - 3 * spread, max(float(b.max()), 0.0) + 3 * spread
@@ -238,7 +239,7 @@ def posterior_table(obs: DataFrame) -> DataFrame:
                 raise FloatingPointError("posterior mean is not finite")
             out["beta"], out["error"] = beta, None
         except Exception as exc:  # a failing section is reported, the others still fit
-            out["beta"], out["error"] = np.nan, repr(exc)[:300]
+            out["beta"], out["error"] = np.nan, repr(exc)
         return out
 
     return s.select(*FIT_KEYS, "n_obs", "sxx", "sxy", "syy").groupBy(*SECTION, "metric").applyInPandas(run, BETA_SCHEMA)

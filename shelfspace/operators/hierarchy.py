@@ -5,10 +5,8 @@ many small, independent groups: the sections of a scope, the stores of a
 scope, the features of a scope. Spark builds each group's distances or
 feature vectors from the fact tables; ``applyInPandas`` then sends each
 group to one task, which runs Ward merging with the nearest-neighbour chain
-(quadratic memory in the group size) and cuts the tree. Groups of items in a
-section or sections in a department stay small; feature groups (stores of a
-scope) that outgrow one task are first reduced by distributed k-means to a
-bounded number of weighted centres.
+and cuts the tree. Memory is quadratic in the group size where distances are
+given (sections of a department) and linear where vectors are (stores of a scope).
 
 Merges use the Lance-Williams update for Ward's criterion. Clusters are
 numbered 1.. by their smallest member so labels are stable across runs.
@@ -18,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,7 +84,11 @@ def ward_linkage(dist: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarra
             chain = [c for c in chain if active[c]]
         else:
             chain.append(b)
-    # Order merges by height, then relabel into standard node ids.
+    return _standard_merges(raw, n)
+
+
+def _standard_merges(raw: list[tuple], n: int) -> np.ndarray:
+    """Merges ordered by height, their nodes numbered as in a standard linkage matrix."""
     order = sorted(range(len(raw)), key=lambda i: raw[i][2])
     new_id = {}
     out = np.zeros((len(raw), 4))
@@ -241,110 +243,46 @@ def cluster_from_distances(edges: DataFrame, *, method: str = "k", k: int = 3,
     return edges.select("group_key", "a", "b", "distance").groupBy("group_key").applyInPandas(run, LABEL_SCHEMA)
 
 
-def _ward_on_vectors(x: np.ndarray, k: int, sizes: np.ndarray | None = None) -> np.ndarray:
-    """Labels 1..k of Ward clustering of row vectors (optionally clusters of the given sizes)."""
-    sq = (x * x).sum(1)
-    d = np.sqrt(np.maximum(sq[:, None] + sq[None, :] - 2 * x @ x.T, 0.0))
-    if sizes is not None:
-        s = np.asarray(sizes, dtype=float)
-        d = d * np.sqrt(2 * s[:, None] * s[None, :] / (s[:, None] + s[None, :]))
-    return cut_k(ward_linkage(d, sizes), len(x), k)
-
+def ward_of_vectors(x: np.ndarray) -> np.ndarray:
+    """Ward merges of row vectors, as ``ward_linkage`` gives them, with memory for the vectors only.
 
-# Groups up to this many members are clustered exactly in one task; larger
-# groups are first reduced to at most MICRO_CLUSTERS weighted centres.
-EXACT_GROUP_SIZE = 5_000
-MICRO_CLUSTERS = 1_000
-KMEANS_ROUNDS = 8
+    The distance of two clusters follows from their centroids and sizes, so no
+    distance matrix is kept.
+    """
+    centre, size = np.array(x, dtype=float), np.ones(len(x))
+    slot_id, active = np.arange(len(x)), np.ones(len(x), dtype=bool)
+    raw, chain = [], []
+    while len(raw) < len(x) - 1:
+        if not chain:
+            chain.append(int(np.flatnonzero(active)[0]))
+        a = chain[-1]
+        row = np.sqrt(2 * size[a] * size / (size[a] + size) * ((centre - centre[a]) ** 2).sum(axis=1))
+        row[~active] = np.inf
+        row[a] = np.inf
+        b = int(np.argmin(row))
+        if len(chain) > 1 and row[chain[-2]] <= row[b]:
+            keep, gone = sorted((a, chain[-2]))
+            total = size[keep] + size[gone]
+            raw.append((slot_id[a], slot_id[chain[-2]], row[chain[-2]], total, keep))
+            centre[keep] = (size[keep] * centre[keep] + size[gone] * centre[gone]) / total
+            size[keep], active[gone], slot_id[keep] = total, False, -len(raw)
+            del chain[-2:]
+        else:
+            chain.append(b)
+    return _standard_merges(raw, len(x))
 
 
-def cluster_from_features(features: DataFrame, *, k: int = 3, exact_limit: int = EXACT_GROUP_SIZE,
-                          micro_clusters: int = MICRO_CLUSTERS, rounds: int = KMEANS_ROUNDS) -> DataFrame:
+def cluster_from_features(features: DataFrame, *, k: int = 3) -> DataFrame:
     """Ward clusters (Euclidean) per group from long features (group_key, member, feature, value).
 
     A member without a feature has value 0 for it. Groups of one member get
-    cluster 1. Groups of at most ``exact_limit`` members are clustered
-    exactly, one task per group. Larger groups are reduced by distributed
-    k-means to at most ``micro_clusters`` centres (only the centres, a table
-    of bounded size, are broadcast), the centres are Ward-clustered with
-    their sizes, and every member takes its centre's label.
+    cluster 1. Each group is one task that holds its members' vectors.
     """
-    f = features.select("group_key", "member", "feature", "value")
-    sizes = f.groupBy("group_key").agg(F.count_distinct("member").alias("_members"))
-    small = f.join(sizes.where(F.col("_members") <= exact_limit).select("group_key"), "group_key", "left_semi")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         wide = pdf.pivot_table(index="member", columns="feature", values="value", aggfunc="sum", fill_value=0.0)
         wide = wide.sort_index()
-        labels = _ward_on_vectors(wide.to_numpy(dtype=float), k)
+        labels = cut_k(ward_of_vectors(wide.to_numpy(dtype=float)), len(wide), k)
         return pd.DataFrame({"group_key": pdf["group_key"].iloc[0], "member": wide.index.astype(str), "cluster": labels})
 
-    exact = small.groupBy("group_key").applyInPandas(run, LABEL_SCHEMA)
-    big = sizes.where(F.col("_members") > exact_limit).select("group_key")
-    if big.limit(1).count() == 0:
-        return exact
-    large = f.join(big, "group_key", "left_semi")
-    return exact.unionByName(_cluster_large_groups(large, k, micro_clusters, rounds))
-
-
-def _cluster_large_groups(features: DataFrame, k: int, micro_clusters: int, rounds: int) -> DataFrame:
-    """Two-stage clustering of large groups: distributed k-means to bounded centres, then weighted Ward."""
-    spark = features.sparkSession
-    dims = features.select("group_key", "feature").distinct().withColumn(
-        "_d", (F.dense_rank().over(Window.partitionBy("group_key").orderBy("feature")) - 1).cast("int")
-    )
-    width = dims.groupBy("group_key").agg(F.max("_d").alias("_w"))
-    vectors = (
-        features.join(dims, ["group_key", "feature"]).groupBy("group_key", "member")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_d", "value"))).alias("_m"))
-        .join(width, "group_key")
-        .select("group_key", "member",
-                F.transform(F.sequence(F.lit(0), F.col("_w")),
-                            lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0))).alias("vec"))
-    ).persist()
-    # Initial centres: the members first in a hash order, a fixed number per group.
-    first = Window.partitionBy("group_key").orderBy(F.xxhash64("member"), "member")
-    centres = vectors.withColumn("_c", F.row_number().over(first) - 1).where(F.col("_c") < micro_clusters)
-    centres = centres.select("group_key", F.col("_c").cast("int").alias("centre"), "vec")
-    schema = T.StructType([T.StructField("group_key", T.StringType()), T.StructField("member", T.StringType()),
-                           T.StructField("centre", T.IntegerType()), T.StructField("vec", T.ArrayType(T.DoubleType()))])
-    assigned = None
-    for _ in range(rounds + 1):
-        table = {}
-        for row in centres.collect():  # at most micro_clusters rows per large group
-            table.setdefault(row["group_key"], []).append((row["centre"], row["vec"]))
-        shared = spark.sparkContext.broadcast({
-            g: (np.array([c for c, _ in rows]), np.array([v for _, v in rows], dtype=float)) for g, rows in table.items()
-        })
-
-        def nearest(batches, shared=shared):
-            for pdf in batches:
-                out = []
-                for g, part in pdf.groupby("group_key"):
-                    ids, mat = shared.value[g]
-                    x = np.vstack(part["vec"].to_numpy())
-                    d = (x * x).sum(1)[:, None] - 2 * x @ mat.T + (mat * mat).sum(1)[None, :]
-                    part = part.assign(centre=ids[d.argmin(axis=1)].astype("int32"))
-                    out.append(part[["group_key", "member", "centre", "vec"]])
-                if out:
-                    yield pd.concat(out)
-
-        assigned = vectors.mapInPandas(nearest, schema)
-        centres = (
-            assigned.select("group_key", "centre", F.posexplode("vec").alias("_i", "_v"))
-            .groupBy("group_key", "centre", "_i").agg(F.avg("_v").alias("_v"))
-            .groupBy("group_key", "centre").agg(F.sort_array(F.collect_list(F.struct("_i", "_v"))).alias("_iv"))
-            .select("group_key", "centre", F.col("_iv._v").alias("vec"))
-        )
-    weights = assigned.groupBy("group_key", "centre").agg(F.count(F.lit(1)).alias("_n"))
-    weighted = centres.join(weights, ["group_key", "centre"])
-
-    def ward(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("centre")
-        labels = _ward_on_vectors(np.vstack(pdf["vec"].to_numpy()).astype(float), k, pdf["_n"].to_numpy(float))
-        return pd.DataFrame({"group_key": pdf["group_key"].iloc[0], "member": pdf["centre"].astype(str), "cluster": labels})
-
-    centre_labels = weighted.groupBy("group_key").applyInPandas(ward, LABEL_SCHEMA).select(
-        "group_key", F.col("member").cast("int").alias("centre"), "cluster"
-    )
-    return assigned.join(centre_labels, ["group_key", "centre"]).select("group_key", "member", "cluster")
+    return features.select("group_key", "member", "feature", "value").groupBy("group_key").applyInPandas(run, LABEL_SCHEMA)

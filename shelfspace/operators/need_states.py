@@ -243,7 +243,7 @@ def item_embeddings(pairs: DataFrame, *, dim: int = 128, epochs: int = 10, negat
             })
         except Exception as exc:  # a failing section yields an error row instead of failing the job
             return pd.DataFrame({"region": [key[0]], "banner": [key[1]], "section_master": [key[2]],
-                                 "item_no": [None], "vector": [None], "error": [repr(exc)[:500]]})
+                                 "item_no": [None], "vector": [None], "error": [repr(exc)]})
 
     return counts.groupBy(*SECTION).applyInPandas(run, EMBED_SCHEMA)
 
@@ -305,11 +305,20 @@ def need_state_labels(distances: DataFrame, *, min_cluster_size: int = 5, deep_s
     )
 
 
-def finalize_need_states(labels: DataFrame, lost: DataFrame, product: DataFrame) -> DataFrame:
-    """Add lost articles as need state '-1' unless labelled, and attach the product hierarchy."""
-    extra = lost.select(*SECTION, "item_no").distinct().join(labels.select(*SECTION, "item_no"), [*SECTION, "item_no"], "left_anti")
-    out = labels.select(*SECTION, "item_no", "need_state").unionByName(
-        extra.withColumn("need_state", F.lit("-1"))
+def finalize_need_states(labels: DataFrame, sold: DataFrame, lost: DataFrame, excluded: DataFrame, product: DataFrame) -> DataFrame:
+    """A need state for every article in ``sold``, with the product hierarchy.
+
+    Articles without a label get '-1' and a reason: that of the filter that
+    lost them, that of their excluded section, or 'not_trained'.
+    """
+    articles = sold.select(*SECTION, "item_no").distinct()
+    reasons = lost.groupBy(*SECTION, "item_no").agg(F.min("reason").alias("_lost"))
+    out = (
+        articles.join(labels.select(*SECTION, "item_no", "need_state"), [*SECTION, "item_no"], "left")
+        .join(reasons, [*SECTION, "item_no"], "left")
+        .join(excluded.select(*SECTION, F.col("reason").alias("_section")), SECTION, "left")
+        .select(*SECTION, "item_no", F.coalesce("need_state", F.lit("-1")).alias("need_state"),
+                F.when(F.col("need_state").isNull(), F.coalesce("_lost", "_section", F.lit("not_trained"))).alias("reason"))
     )
     return out.join(product.select("item_no", "item_name", "lvl2_name", "lvl4_name", "lvl5_name"), "item_no", "left")
 

@@ -360,13 +360,13 @@ def case_pack_and_product(planogram: DataFrame, pog_primary: DataFrame, product:
 
     First-feed stores take the case pack of their own chosen row; second-feed
     stores take the article's most frequent first-feed case pack (ties to the
-    smallest). ``product`` is the current product view.
+    smallest), counted over rows of every status. ``product`` is the current product view.
     """
     own = latest_planogram(primary_rows(pog_primary)).select(
         F.col("store").alias("store_no"), "item_no", F.col("casepack").alias("_own")
     )
     freq = (
-        primary_rows(pog_primary).where(F.col("casepack").isNotNull())
+        pog_primary.select(strip_leading_zeros("stockcode").alias("item_no"), "casepack").where(F.col("casepack").isNotNull())
         .groupBy("item_no", "casepack").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_rn", F.row_number().over(
             Window.partitionBy("item_no").orderBy(F.col("_n").desc(), F.col("casepack").asc())))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspace.functions import ln1p, safe_div
+from shelfspace.functions import ln1p, norm_banner, norm_region, safe_div
 
 SCOPE = ["region", "banner"]
 MAX_FACINGS = 12
@@ -100,8 +100,8 @@ def productivity_kpis(plan: DataFrame) -> DataFrame:
     )
     # grouping_id bits over (region, banner, merged_cluster, store_no, department, section_master)
     level = (
-        F.when(F.col("_gid") == 10, "store_section").when(F.col("_gid") == 9, "store_department")
-        .when(F.col("_gid") == 5, "cluster_department").otherwise("cluster")
+        F.when(F.col("_gid") == 10, "store-section").when(F.col("_gid") == 9, "store-department")
+        .when(F.col("_gid") == 5, "cluster-department").otherwise("cluster")
     )
     return g.select(
         level.alias("level"), *keys, "cur_value", "plan_value", "cur_facings", "plan_facings", "plan_items",
@@ -112,6 +112,71 @@ def productivity_kpis(plan: DataFrame) -> DataFrame:
     )
 
 
+def supplier_space(plan: DataFrame, supplier_item: DataFrame, space_request: DataFrame) -> DataFrame:
+    """Current, planned and requested share of section space per store and supplier, own brands apart.
+
+    Articles of unknown suppliers count towards the section's space but form
+    no group. Of several requests of a group the largest holds; ``gap`` is the
+    planned less the requested share.
+    """
+    known = supplier_item.where("supplier_id <> 'UNKNOWN'").select("item_no", "supplier_id", "own_brand")
+    section = Window.partitionBy("store_no", "section_master")
+    cur, new = F.col("current_facings") * F.col("width"), F.col("planned_facings") * F.col("width")
+    p = plan.withColumn("_cur_all", F.sum(cur).over(section)).withColumn("_new_all", F.sum(new).over(section))
+    groups = p.join(known, "item_no").groupBy(*SCOPE, "store_no", "section_master", "supplier_id", "own_brand").agg(
+        safe_div(F.sum(cur), F.first("_cur_all")).alias("cur_share"), safe_div(F.sum(new), F.first("_new_all")).alias("plan_share"),
+    )
+    asked = space_request.groupBy(
+        norm_region("region_desc").alias("_r"), norm_banner("banner").alias("_b"), "section_master", "supplier_id", "own_brand"
+    ).agg(F.max("requested_share").alias("requested_share"))
+    g = groups.withColumn("_r", norm_region("region")).withColumn("_b", norm_banner("banner"))
+    return g.join(asked, ["_r", "_b", "section_master", "supplier_id", "own_brand"], "left").select(
+        *SCOPE, "store_no", "section_master", "supplier_id", "own_brand", "cur_share", "plan_share", "requested_share",
+        (F.col("plan_share") - F.col("requested_share")).alias("gap"),
+    )
+
+
+def unmet_requests(space_request: DataFrame, shares: DataFrame) -> DataFrame:
+    """Requests that name no share, or whose supplier has no article in any store-section of the scope."""
+    keys = ["_r", "_b", "section_master", "supplier_id", "own_brand"]
+    present = shares.select(norm_region("region").alias("_r"), norm_banner("banner").alias("_b"), *keys[2:]).distinct()
+    asked = space_request.withColumn("_r", norm_region("region_desc")).withColumn("_b", norm_banner("banner"))
+    reason = F.when(F.col("requested_share").isNull(), "no_share").when(F.col("_present").isNull(), "no_item")
+    return (
+        asked.join(present.withColumn("_present", F.lit(True)), keys, "left").withColumn("reason", reason)
+        .where("reason is not null").select(*space_request.columns, "reason")
+    )
+
+
+def plan_coverage(latest: DataFrame, stores: DataFrame, section_lookup: DataFrame, planogram: DataFrame,
+                  departments: DataFrame, store_clusters: DataFrame, betas: DataFrame) -> DataFrame:
+    """The first step that loses each store-section of the feeds, or NULL where it can be planned.
+
+    Steps in order: store, scope, cleaning, department, cluster, curve.
+    """
+    place = stores.select("store_no", F.col("region_desc").alias("region"), F.col("national_banner_desc").alias("banner"), F.lit(True).alias("_store"))
+    rules = section_lookup.groupBy(
+        norm_region("region_desc").alias("_r"), norm_banner("banner").alias("_b"), F.col("section_name_src").alias("section_src")
+    ).agg(F.first("section_master").alias("_section"), F.first("in_scope").alias("_in_scope"))
+    section = ["store_no", "section_master"]
+    flagged = lambda df, name: df.select(*section).distinct().withColumn(name, F.lit(True))
+    curves = betas.where("metric = 'sales' and beta is not null").select(*SCOPE, "section_master", "merged_cluster", "item_no").distinct()
+    clusters = store_clusters.select("store_no", "merged_cluster")
+    with_curve = planogram.join(clusters, "store_no").join(curves, [*SCOPE, "section_master", "merged_cluster", "item_no"], "left_semi")
+    rows = (
+        latest.groupBy(F.col("store").alias("store_no"), "section_src").agg(F.count_distinct("item_no").alias("items"))
+        .join(place, "store_no", "left").withColumn("_r", norm_region("region")).withColumn("_b", norm_banner("banner"))
+        .join(rules, ["_r", "_b", "section_src"], "left").withColumn("section_master", F.coalesce("_section", "section_src"))
+        .join(flagged(planogram, "_clean"), section, "left").join(flagged(departments, "_department"), section, "left")
+        .join(clusters.select("store_no").distinct().withColumn("_cluster", F.lit(True)), "store_no", "left")
+        .join(flagged(with_curve, "_curve"), section, "left")
+    )
+    lost = F.when(F.col("_store").isNull(), "store").when(~F.col("_in_scope"), "scope")
+    for step, flag in (("cleaning", "_clean"), ("department", "_department"), ("cluster", "_cluster"), ("curve", "_curve")):
+        lost = lost.when(F.col(flag).isNull(), step)
+    return rows.select("store_no", "section_src", *SCOPE, "section_master", "items", lost.alias("lost_at"))
+
+
 def facing_changes(plan: DataFrame) -> DataFrame:
     """Per store-section: articles, unchanged articles, mean facing change and share changed."""
     return plan.groupBy("store_no", "section_master").agg(

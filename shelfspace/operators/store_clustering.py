@@ -285,6 +285,40 @@ def override_clusters(computed: DataFrame, reviewed: DataFrame, *, allow_new: bo
         "merged_cluster", F.concat("internal_cluster", "external_cluster"))
 
 
+def half_clustered(internal: DataFrame, external: DataFrame) -> DataFrame:
+    """Stores with only one of the two computed clusters, and which one is missing."""
+    key = "store_physical_location_no"
+    j = internal.select(key, "internal_cluster").join(external.select(key, "external_cluster"), key, "full")
+    missing = F.when(F.col("internal_cluster").isNull(), "internal").when(F.col("external_cluster").isNull(), "external")
+    return j.select(key, missing.alias("missing")).where("missing is not null")
+
+
+def final_clusters(stores: DataFrame, internal: DataFrame, external: DataFrame, reviewed_clusters: DataFrame) -> DataFrame:
+    """One label per physical store: the reviewed one if there is any, else the merged computed clusters.
+
+    ``stores`` is the current store view. Of several store numbers at one
+    location the highest store key gives the scope; of several reviewed labels
+    the first in binary order counts. Stores without any label are left out.
+    """
+    key = "store_physical_location_no"
+    latest = Window.partitionBy(key).orderBy(F.col("retail_outlet_location_sk").desc())
+    places = (
+        stores.withColumn(key, F.trim(key)).withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
+        .select(norm_region("region_desc").alias("region"), norm_banner("national_banner_desc").alias("banner"), key)
+    )
+    computed = merge_clusters(internal.withColumn(key, F.trim(key)), external.withColumn(key, F.trim(key)))
+    label = F.trim("merge_cluster")
+    reviewed = (
+        reviewed_clusters.where(label != "").groupBy(F.trim(key).alias(key)).agg(F.min(label).alias("reviewed_cluster"))
+    )
+    return (
+        places.join(computed.select(key, F.col("merged_cluster").alias("computed_cluster")), key, "left").join(reviewed, key, "left")
+        .select("region", "banner", key, "computed_cluster", "reviewed_cluster",
+                F.coalesce("reviewed_cluster", "computed_cluster").alias("merged_cluster"))
+        .where("merged_cluster is not null")
+    )
+
+
 # Display groups of trade-area features: (group, regular expression on the feature name), first match wins.
 FEATURE_GROUP_RULES = [
     ("competition", r"^comp_"),

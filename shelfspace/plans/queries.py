@@ -30,7 +30,7 @@ from shelfspace.operators import transactions as tx
 from shelfspace.plans.workspace import Workspace
 from shelfspace.sources import files
 
-_WORKSPACES: dict[tuple[int, str], Workspace] = {}
+_WORKSPACES: dict[tuple[str, int, str], Workspace] = {}
 _WORKSPACES_LOCK = threading.Lock()
 
 SECTION = ["region", "banner", "section_master"]
@@ -39,7 +39,7 @@ CELL = ["region", "banner", "section_master", "merged_cluster", "need_state", "i
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
     """The workspace of ``root`` for this session; intermediates are built once per session."""
-    key = (id(spark), root)
+    key = (spark.sparkContext.applicationId, id(spark), root)
     with _WORKSPACES_LOCK:
         if key not in _WORKSPACES:
             _WORKSPACES[key] = Workspace(spark, root)
@@ -301,9 +301,9 @@ def need_state_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def need_state_creation(spark: SparkSession, root: str) -> DataFrame:
-    """Need states of every scope and section, lost articles as '-1', with the product hierarchy."""
+    """Need states of all articles sold to known customers; those without one as '-1' with the reason."""
     ws = _ws(spark, root)
-    return ns.finalize_need_states(ws.need_state_labels, ws.attrition, ws.products)
+    return ns.finalize_need_states(ws.need_state_labels, ws.card_lines, ws.attrition, ws.excluded_sections, ws.products)
 
 
 def need_state_similarity(spark: SparkSession, root: str) -> DataFrame:
@@ -374,6 +374,15 @@ def store_cluster_merge(spark: SparkSession, root: str) -> DataFrame:
     return ws.once("merged_clusters", lambda: merged)
 
 
+def final_store_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Computed sales and trade-area clusters merged into one label per store, reviewed labels on top."""
+    ws = _ws(spark, root)
+    internal, external = internal_store_clustering(spark, root), external_store_clustering(spark, root)
+    ws.stage(sc.half_clustered(internal, external), "half_clustered_stores")
+    ws.stage(sc.store_cluster_merge(ws.t.reviewed_clusters, ws.t.store_location)[1], "reviewed_stores_unknown")
+    return ws.once("final_store_clusters", lambda: sc.final_clusters(ws.stores, internal, external, ws.t.reviewed_clusters))
+
+
 # -- profiles -----------------------------------------------------------------
 def sales_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Sales per section and per need state within each scope."""
@@ -714,6 +723,21 @@ def productivity_kpis(spark: SparkSession, root: str) -> DataFrame:
     return res.productivity_kpis(_ws(spark, root).plan)
 
 
+def supplier_space(spark: SparkSession, root: str) -> DataFrame:
+    """Current, planned and requested share of section space per store and supplier, own brands apart."""
+    ws = _ws(spark, root)
+    shares = ws.once("supplier_space", lambda: res.supplier_space(ws.plan, ws.t.supplier_item, ws.t.space_request))
+    ws.stage(res.unmet_requests(ws.t.space_request, shares), "requests_without_space")
+    return shares.drop("region", "banner")
+
+
+def plan_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """For every store-section in the feeds, the first step that keeps it from being planned, if any."""
+    ws = _ws(spark, root)
+    return res.plan_coverage(latest_planogram(spark, root), ws.stores, ws.t.section_lookup, ws.clean_planogram,
+                             ws.planogram_departments, ws.store_clusters, ws.betas)
+
+
 def facing_changes(spark: SparkSession, root: str) -> DataFrame:
     """Unchanged articles, mean facing change and share changed per store-section."""
     return res.facing_changes(_ws(spark, root).plan)

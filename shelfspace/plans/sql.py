@@ -740,7 +740,15 @@ marginal AS (
          CASE WHEN p.current_facings >= 1 THEN p.sales_beta * (ln(1 + p.current_facings) - ln(p.current_facings)) END AS loss,
          CASE WHEN p.current_facings < 12 THEN p.sales_beta * (ln(p.current_facings + 2.0) - ln(1 + p.current_facings)) END AS gain,
          coalesce(gu.group_units, 0.0) AS group_units
-  FROM plan p LEFT JOIN group_units gu USING (plan_group_id, item_no)
+  FROM (SELECT c.store_no, c.section_master, c.item_no, c.width, c.facings AS current_facings, a.lvl5_name AS need_state,
+               b.beta AS sales_beta, g.plan_group_id
+        FROM clean c JOIN keys k USING (store_no) JOIN reviewed r USING (store_physical_location_no)
+        LEFT JOIN product a ON a.item_no = c.item_no
+        JOIN betas b ON b.metric = 'sales' AND b.region = c.region AND b.banner = c.banner
+             AND b.section_master = c.section_master AND b.merged_cluster = r.merged_cluster
+             AND b.need_state = a.lvl5_name AND b.item_no = c.item_no
+        LEFT JOIN groups g ON g.store_no = c.store_no AND g.section_master = c.section_master) p
+  LEFT JOIN group_units gu USING (plan_group_id, item_no)
   WHERE p.sales_beta IS NOT NULL)
 """
 
@@ -798,7 +806,7 @@ p AS (
   FROM plan),
 g AS (
   SELECT CASE grouping(region, banner, merged_cluster, store_no, department, section_master)
-              WHEN 10 THEN 'store_section' WHEN 9 THEN 'store_department' WHEN 5 THEN 'cluster_department'
+              WHEN 10 THEN 'store-section' WHEN 9 THEN 'store-department' WHEN 5 THEN 'cluster-department'
               ELSE 'cluster' END AS level,
          region, banner, merged_cluster, store_no, department, section_master,
          sum(cur_sales) AS cur_value, sum(plan_sales) AS plan_value,
@@ -927,7 +935,8 @@ CASE_PACK_AND_PRODUCT = f"""WITH {RESULT_VIEWS},
 modes AS (
   SELECT item_no, casepack FROM (
     SELECT item_no, casepack, row_number() OVER (PARTITION BY item_no ORDER BY count(*) DESC, casepack) AS rn
-    FROM p_raw WHERE casepack IS NOT NULL GROUP BY item_no, casepack) WHERE rn = 1)
+    FROM (SELECT ltrim(stockcode, '0') AS item_no, casepack FROM pog_primary)
+    WHERE casepack IS NOT NULL GROUP BY item_no, casepack) WHERE rn = 1)
 SELECT c.store_no, c.item_no,
        CAST(CASE WHEN c.feed = 'primary' THEN own.casepack ELSE m.casepack END AS INTEGER) AS casepack,
        p.upc_no, p.item_uom_cd

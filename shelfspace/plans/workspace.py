@@ -326,4 +326,10 @@ class Workspace:
             self.store_units.join(self.plan_groups.select("store_no", "plan_group_id"), "store_no")
             .groupBy("plan_group_id", "item_no").agg(F.sum("units").alias("group_units"))
         )
-        return res.marginal_values(self.plan, gu)
+        # Sections without a department belong to no plan group, but their articles have values all the same.
+        shelved = (
+            self.clean_planogram.withColumnRenamed("facings", "current_facings").withColumn("planned_facings", F.col("current_facings"))
+            .join(self.store_clusters.select("store_no", "merged_cluster"), "store_no")
+            .join(self.plan_groups.select("store_no", "section_master", "plan_group_id"), ["store_no", "section_master"], "left")
+        )
+        return res.marginal_values(res.with_values(shelved, self.betas, self.need_state_map), gu)

@@ -77,6 +77,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("region_desc", S), ("banner", S), ("section_name_src", S), ("section_master", S),
         ("department", S), ("in_scope", B),
     ),
+    "supplier_item": _schema(("item_no", S), ("supplier_id", S), ("supplier_name", S), ("own_brand", B)),
+    "space_request": _schema(
+        ("region_desc", S), ("banner", S), ("section_master", S), ("supplier_id", S), ("own_brand", B), ("requested_share", D),
+    ),
 }
 
 # Demographic measures of store_profile, one column per drive band.

@@ -279,22 +279,17 @@ def test_supplier_rebalance_meets_request_without_growing_width(spark):
     assert rows["x1"]["facings_after"] < 6 and rows["x2"]["facings_after"] == 4  # cheapest facings go first
 
 
-def test_large_groups_cluster_through_weighted_centres(spark):
-    rng = np.random.default_rng(9)
-    centres = [(0.0, 0.0), (6.0, 6.0), (0.0, 6.0)]
-    rows = []
-    for g, (cx, cy) in enumerate(centres):
-        for i in range(40):
-            m = f"m{g}_{i:02d}"
-            rows += [("big", m, "a", float(cx + rng.normal(0, 0.3))), ("big", m, "b", float(cy + rng.normal(0, 0.3)))]
-    rows += [("small", f"s{i}", "a", float(i)) for i in range(4)]
-    feats = spark.createDataFrame(rows, "group_key string, member string, feature string, value double")
-    out = hc.cluster_from_features(feats, k=3, exact_limit=50, micro_clusters=20, rounds=5).collect()
-    big = {r["member"]: r["cluster"] for r in out if r["group_key"] == "big"}
-    assert len(big) == 120 and len(set(big.values())) == 3
-    for g in range(3):
-        assert len({big[f"m{g}_{i:02d}"] for i in range(40)}) == 1
-    assert len([r for r in out if r["group_key"] == "small"]) == 4
+def test_ward_of_vectors_equals_ward_of_their_distances():
+    x = np.random.default_rng(9).normal(size=(150, 6))
+    distances = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    np.testing.assert_allclose(hc.ward_of_vectors(x), hc.ward_linkage(distances), rtol=1e-8)
+    assert len(hc.ward_of_vectors(x[:1])) == 0
+
+
+def test_posterior_of_one_cell_stays_near_its_own_slope():
+    x, y = np.log([2.0, 3.0, 4.0, 5.0]), 28.0 * np.log([2.0, 3.0, 4.0, 5.0]) + np.array([1.0, -1.0, 1.0, -1.0])
+    one = [np.array([v]) for v in (4.0, (x * x).sum(), (x * y).sum(), (y * y).sum())]
+    assert abs(el.posterior_betas(*one)[0] / (one[2] / one[1])[0] - 1) < 0.02
 
 
 def _naive_ward_partition(x, k):
