@@ -90,9 +90,10 @@ def token_index(spark: SparkSession, target: str) -> DataFrame:
                 starts = before[np.r_[np.array(shard["first_symbol"], np.int64), len(symbols)]]
                 ids = grammar.expand(symbols, np.frombuffer(shard["rules"], np.uint32).reshape(-1, 2), FIRST_RULE)
                 crc = [zlib.crc32(ids[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
+                place = [pa.array(np.full(len(crc), shard[k], np.int32)) for k in ("file_no", "shard_no")]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard["doc_ids"], pa.int64()), pa.array(starts[:-1] + shard["before"]), pa.array(np.diff(starts)),
-                     pa.array(crc, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                    [*place, pa.array(shard["doc_ids"], pa.int64()), pa.array(starts[:-1]), pa.array(np.diff(starts)), pa.array(crc, pa.int64())],
+                    names=["file_no", "shard_no", "doc_id", "at", "n_tokens", "ids_crc32"])
 
     # Sums per file first: only they, one row a file, are ordered in one place.
     previous = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
@@ -101,8 +102,10 @@ def token_index(spark: SparkSession, target: str) -> DataFrame:
     starts = files.select("file_no", "shard_no", F.coalesce(
         F.sum("n_ids").over(previous(Window.partitionBy("file_no").orderBy("shard_no"))), F.lit(0)).alias("earlier_shards"))
     starts = starts.join(by_file, "file_no").select("file_no", "shard_no", (F.col("earlier_files") + F.col("earlier_shards")).alias("before"))
-    return files.drop("n_ids").join(starts, ["file_no", "shard_no"]).mapInArrow(
-        read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # Decoded first, so that only a few numbers for each document are shuffled.
+    decoded = files.drop("n_ids").mapInArrow(read, "file_no int, shard_no int, doc_id long, at long, n_tokens long, ids_crc32 long")
+    return decoded.join(starts, ["file_no", "shard_no"]).select(
+        "doc_id", (F.col("at") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
