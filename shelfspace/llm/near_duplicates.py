@@ -29,6 +29,8 @@ from shelfspace.llm.components import connected_components
 from shelfspace.llm.storage import table, written
 
 BANDS, ROWS = 30, 5
+#: Documents of one kind in a block that is compared in one task.
+BLOCK = 256
 #: Minima of a pair at the threshold agree less than this much below it once in a billion cases.
 SIGNATURE_SLACK = 0.2
 _WORDS = tb.byte_classes(tb.WHITE_SPACE)
@@ -113,6 +115,48 @@ def _links(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int, per
             .mapInArrow(verify, "u long, v long"))
 
 
+def _links_across(mixed: DataFrame, signed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between different components within the buckets of ``mixed`` (bucket, doc_id, c, largest).
+
+    Documents outside a bucket's largest component are compared with all of
+    its documents, in blocks of bounded size that hold each text once, so
+    that no pairs are formed but the links found.
+    """
+    other = F.col("c") != F.col("largest")
+    blocks = mixed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("all_parts"),
+                                         F.ceil(F.count_if(other) / BLOCK).cast("int").alias("other_parts"))
+    rows = mixed.join(blocks, "bucket").join(signed.select("doc_id", "minima", "bands"), "doc_id")
+    part = lambda of: F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int")
+    spread = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    columns = ["bucket", "doc_id", "c", "minima", "bands"]
+    every = rows.select(*columns, F.lit(False).alias("other"), part("all_parts").alias("i"), spread("other_parts").alias("j"))
+    others = rows.where(other).select(*columns, F.lit(True).alias("other"), part("other_parts").alias("j"), spread("all_parts").alias("i"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        batch = group.combine_chunks().to_batches()[0]
+        sets, ids, c = list(_sets(batch, width)), batch["doc_id"].to_numpy(), batch["c"].to_numpy()
+        minima = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        bands = batch["bands"].flatten().to_numpy().reshape(len(ids), -1)
+        rest = batch["other"].to_numpy(zero_copy_only=False)
+        members, found = np.flatnonzero(~rest), []
+        for v in np.flatnonzero(rest):
+            # A pair that shares several bands is compared in the bucket of the first.
+            same = bands[members] == bands[v]
+            first = bands[v][same.argmax(axis=1)] == batch["bucket"][0].as_py()
+            near = (minima[members] == minima[v]).mean(axis=1) >= percent / 100 - SIGNATURE_SLACK
+            chosen = members[first & near & (c[members] != c[v])]
+            if len(chosen):
+                sizes = np.array([len(sets[u]) for u in chosen])
+                content, own = np.concatenate([sets[u] for u in chosen]), sets[v]
+                held = own[np.minimum(np.searchsorted(own, content), len(own) - 1)] == content
+                shared = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes) - sizes)
+                found += [(ids[u], ids[v]) for u in chosen[100 * shared >= percent * (sizes + len(own) - shared)]]
+        return pa.table({"u": pa.array([u for u, _ in found], pa.int64()), "v": pa.array([v for _, v in found], pa.int64())})
+
+    return (every.unionByName(others).join(docs.select("doc_id", "text"), "doc_id")
+            .groupBy("bucket", "i", "j").applyInArrow(compare, "u long, v long").distinct())
+
+
 def near_duplicate_components(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -141,10 +185,7 @@ def near_duplicate_components(docs: DataFrame, *, width: int = 5, percent: int =
     counts = placed.groupBy("bucket", "c").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("bucket").agg(F.max_by("c", F.struct("n", "c")).alias("largest"), F.count("*").alias("k")).where("k > 1")
     mixed = written(placed.join(mixed.drop("k"), "bucket"), "mixed")
-    rest = mixed.where("c <> largest").select("bucket", F.col("doc_id").alias("v"), F.col("c").alias("d"))
-    across = (mixed.join(rest, "bucket").where("c <> d and (c = largest or doc_id > v) and v <> hub and doc_id <> hub")
-              .select(F.col("doc_id").alias("u"), "v").distinct())
-    more = written(_links(across, signed, docs, width, percent), "links")
+    more = written(_links_across(mixed, signed, docs, width, percent), "links")
     if not more.isEmpty():
         found = written(connected_components(links.unionByName(more)), "components")
 
