@@ -1,8 +1,8 @@
 """Re-Pair grammar compression of one shard of ids: frequent pairs become nonterminals, again and again.
 
 Symbols below ``base`` are ids; symbol base + i stands for the two symbols of
-rule i. No pair starts with the end token, so every document starts at a
-symbol of its own and can be decoded alone.
+rule i. The end token is in no pair, so every document starts at a symbol of
+its own and can be decoded alone.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def compress(ids: np.ndarray, base: int, end: int) -> tuple[np.ndarray, np.ndarr
     while len(symbols) > 1:
         keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         slots = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)).view(np.int64)
-        slots[symbols[:-1] == end] = 0
+        slots[(symbols[:-1] == end) | (symbols[1:] == end)] = 0
         # One pair for each slot of a hash table; others that share its slot wait for a later pass.
         pairs = np.zeros(1 << _SLOTS, np.uint64)
         pairs[slots] = keys

@@ -22,6 +22,8 @@ from shelfspace.llm.storage import table, written
 from shelfspace.llm.tokens import definition, encoder, tokenizer_file
 
 END = b"\x02\x00\x00\x00"
+#: Documents whose ids are held at a time in a task.
+ROWS = 1000
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -76,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(source).encode
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(text.as_py() or "") + END
@@ -88,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool
                     start, piece = end, piece + 1
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                 pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"]) if rows else batch.slice(0, 0)
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")

@@ -26,7 +26,7 @@ UNUSUAL = re.compile(f"[^\\t\\n\\r -~{LETTERS}]")
 WITH_SPACES = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[0-9]+| ?[^\\s{LETTERS}0-9]+|\\s+(?!\\S)|\\s+")
 WITHOUT_SPACES = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[0-9]|[^\\s{LETTERS}0-9]+")
 #: Words remembered in one Python worker before it starts afresh; this bounds memory only.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 
 # Byte-level files write each byte as a printable character: itself, or the next free one from 256 on.
 _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
