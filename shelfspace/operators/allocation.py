@@ -3,16 +3,18 @@
 The allocator works on concave curves (value_alloc is non-negative and
 ``beta * ln(f + 1)`` has falling increments), so an article's facing steps
 are worth less and less and can be ranked jointly. The allocation is window
-expressions over all stores at once: rank every step of a store-section by
-value per inch, take the running width, keep the steps that fit. It is a
-heuristic, not an exact integer program; ``allocation_status`` reports
-every constraint it breaks.
+expressions over all stores at once: they rank every step of a store-section by
+value per inch to find what each break of space is worth; then each
+store-section's room is filled step by step. It is a heuristic, not an exact
+integer program; ``allocation_status`` reports every constraint it breaks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,6 +142,25 @@ def facing_options(candidates: DataFrame, caps: DataFrame, widths: DataFrame, po
     )
 
 
+def curve_options(candidates: DataFrame, caps: DataFrame, widths: DataFrame, betas: DataFrame, frozen: DataFrame) -> DataFrame:
+    """Width and value of each facing count the allocator may choose.
+
+    Counts run from 0 to the section's cap, and for frozen articles at least
+    to their current count. ``betas``: one slope per curve cell.
+    """
+    cell = [*SCOPE, "section_master", "merged_cluster", "need_state", "item_no"]
+    held = F.when(F.col("frozen"), F.col("current_facings")).otherwise(0)
+    return (
+        candidates.join(caps.select(*SCOPE, "section_master", "cap"), [*SCOPE, "section_master"], "inner")
+        .join(widths.where(F.col("width").isNotNull()), "item_no", "inner")
+        .join(betas.select(*cell, "beta"), cell, "left")
+        .join(frozen.select("item_no", "frozen"), "item_no", "left")
+        .withColumn("facings", F.explode(F.sequence(F.lit(0), F.greatest(F.col("cap"), held))))
+        .select("store_no", "item_no", "facings", (F.col("facings") * F.col("width")).alias("option_width"),
+                F.greatest(F.coalesce(F.col("beta") * ln1p(F.col("facings")), F.lit(0.0)), F.lit(0.0)).alias("value"))
+    )
+
+
 def unit_share_bounds(planogram: DataFrame, units: DataFrame, store_clusters: DataFrame, need_states: DataFrame,
                       *, tolerance: float = 0.15) -> DataFrame:
     """Each article's share of its need state's cluster-average units, plus or minus ``tolerance``."""
@@ -200,6 +221,41 @@ def _steps(options: DataFrame, candidates: DataFrame, frozen: DataFrame) -> tupl
     return c, held, free
 
 
+def _fill_section(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Facings of one store-section: the next step is the one worth most per inch among those that still fit.
+
+    Need states without any article come first, then articles more than one
+    facing below their lower unit share. No article goes more than one facing
+    above its upper share. Last, stocked articles left out get one facing.
+    """
+    pdf = pdf.sort_values("item_no").reset_index(drop=True)
+    every, values = np.arange(len(pdf)), pdf["values"]
+    most = values.map(lambda v: 0 if v is None else len(v) - 1).to_numpy(int)
+    gains = np.zeros((len(pdf), most.max() + 1))
+    for i in every[most > 0]:
+        gains[i, :most[i]] = np.diff(values[i])
+    width, current = pdf["width"].fillna(0.0).to_numpy(float), pdf["current_facings"].to_numpy(int)
+    lower, upper = pdf["lower"].fillna(0.0).to_numpy(float), pdf["upper"].fillna(1.0).to_numpy(float)
+    state = pd.factorize(pdf["need_state"], use_na_sentinel=False)[0]
+    # An article of unknown width can't be planned and stays as it is.
+    held = pdf["frozen"].to_numpy(bool) | pdf["width"].isna().to_numpy()
+    facings = np.where(held, current, 0)
+    room = pdf["room"].iloc[0] - (facings * width).sum()
+    while True:
+        total = np.bincount(state, facings)[state]
+        gain = gains[every, np.minimum(facings, most)]
+        fits = ~held & (facings < most) & (width <= room + 1e-9) & (facings <= upper * (total + 1))
+        useful = fits & (gain > 0)
+        choices = (useful & (total == 0), fits & (facings < lower * total - 1), useful, fits & (facings == 0) & (current > 0))
+        chosen = next((c for c in choices if c.any()), None)
+        if chosen is None:
+            break
+        i = np.where(chosen, gain / np.maximum(width, 1e-9), -1.0).argmax()
+        facings[i] += 1
+        room -= width[i]
+    return pdf[["store_no", "item_no"]].assign(planned_facings=facings.astype(np.int32))
+
+
 def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFrame, frozen: DataFrame,
                    *, reallocate_breaks: bool = True, share_bounds: DataFrame | None = None) -> DataFrame:
     """Facings per store and article, and breaks per section, maximising curve value.
@@ -209,82 +265,74 @@ def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFram
     best first facing ahead of the rest, then by gain per inch; the running
     width of that order gives each step the smallest break count at which it
     fits (``space_per_break x breaks - reserve``). Each section starts at its
-    minimum breaks; the department's spare breaks (current total minus the
-    minimums) go to the section increments worth most, in order within a
-    section, while their value is positive. Steps fitting the chosen breaks
-    are kept. With ``reallocate_breaks=False`` every section keeps its
-    current breaks. ``share_bounds`` (store_no, item_no, lower, upper) caps a
-    free article at one facing above ``upper`` x its need state's facings,
-    which only frees space; lower bounds are audited by ``allocation_status``.
-
-    All of it is windows and aggregates over all stores at once; it is a
-    greedy heuristic, and ``allocation_status`` reports any constraint broken.
+    minimum breaks, or those its frozen articles need; the department's spare
+    breaks go to the section increments worth most, in order within a section,
+    while their value is positive. With ``reallocate_breaks=False`` every
+    section keeps its current breaks. The room of the chosen breaks is then
+    filled (``_fill_section``), one task per store-section with its few dozen
+    articles, within ``share_bounds`` (store_no, item_no, lower, upper) of
+    each article's share of its need state's facings.
+
+    It is a greedy heuristic; ``allocation_status`` reports any constraint broken.
     """
-    sec = sections.select("store_no", "section_master", "department", "breaks", "space_per_break", "reserve",
-                          "min_breaks", "max_breaks")
+    section = ["store_no", "section_master"]
+    sec = sections.select(*section, "department", "breaks", "space_per_break", "reserve", "min_breaks", "max_breaks")
     # Only sections with fixture data are allocated; others keep no plan rather than zero facings.
-    allocatable = candidates.join(sec.select("store_no", "section_master"), ["store_no", "section_master"], "left_semi")
+    allocatable = candidates.join(sec.select(*section), section, "left_semi")
     c, held, free = _steps(options, allocatable, frozen)
     if not reallocate_breaks:
         sec = sec.withColumn("min_breaks", F.col("breaks")).withColumn("max_breaks", F.col("breaks"))
-    fixed_width = held.groupBy("store_no", "section_master").agg(F.sum("step_width").alias("_fixed"))
-    order = Window.partitionBy("store_no", "section_master").orderBy(
+    fixed = held.groupBy(*section).agg(F.sum("step_width").alias("_fixed"))
+    held_breaks = F.ceil((F.col("_fixed") + F.col("reserve")) / F.col("space_per_break") - 1e-9)
+    sec = sec.join(fixed, section, "left").withColumn("_fixed", F.coalesce("_fixed", F.lit(0.0))).withColumn(
+        "min_breaks", F.when((F.col("_fixed") > 0) & (F.col("space_per_break") > 0),
+                             F.greatest("min_breaks", F.least("breaks", held_breaks))).otherwise(F.col("min_breaks")).cast("int"))
+    order = Window.partitionBy(*section).orderBy(
         F.col("_seed").desc(), (F.col("gain") / F.greatest(F.col("step_width"), F.lit(1e-9))).desc(), "item_no", "facings"
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    need = F.col("_run") + F.col("reserve")
-    ranked = (
-        free.join(sec.where(F.col("space_per_break") > 0), ["store_no", "section_master"], "inner")
-        .join(fixed_width, ["store_no", "section_master"], "left")
-        .withColumn("_run", F.sum("step_width").over(order) + F.coalesce("_fixed", F.lit(0.0)))
-        .withColumn("_qmin", F.greatest(F.lit(1), F.ceil(need / F.col("space_per_break") - 1e-9).cast("int")))
-    )
+    need = F.sum("step_width").over(order) + F.col("_fixed") + F.col("reserve")
+    ranked = free.join(sec.where(F.col("space_per_break") > 0), section, "inner").withColumn(
+        "q", F.greatest(F.lit(1), F.ceil(need / F.col("space_per_break") - 1e-9).cast("int")))
     # Value of each break above a section's minimum, made non-increasing within the section.
     increments = (
-        ranked.where((F.col("_qmin") > F.col("min_breaks")) & (F.col("_qmin") <= F.col("max_breaks")))
-        .groupBy("store_no", "section_master", F.col("_qmin").alias("q")).agg(F.sum("gain").alias("_dv"))
+        ranked.where((F.col("q") > F.col("min_breaks")) & (F.col("q") <= F.col("max_breaks")))
+        .groupBy(*section, "q").agg(F.sum("gain").alias("_dv"))
     )
-    grid = sec.withColumn("q", F.explode(F.sequence(F.col("min_breaks") + 1, F.greatest(F.col("max_breaks"), F.col("min_breaks") + 1))))
-    grid = grid.where(F.col("q") <= F.col("max_breaks")).join(increments, ["store_no", "section_master", "q"], "left")
-    env = Window.partitionBy("store_no", "section_master").orderBy("q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grid = sec.where(F.col("max_breaks") > F.col("min_breaks")).withColumn(
+        "q", F.explode(F.sequence(F.col("min_breaks") + 1, F.col("max_breaks")))).join(increments, [*section, "q"], "left")
+    env = Window.partitionBy(*section).orderBy("q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     grid = grid.withColumn("_env", F.min(F.coalesce("_dv", F.lit(0.0))).over(env))
     dept = Window.partitionBy("store_no", "department")
-    spare = F.sum("breaks").over(dept) - F.sum("min_breaks").over(dept)
-    base = sec.withColumn("_spare", spare).select("store_no", "department", "_spare").distinct()
+    base = sec.groupBy("store_no", "department").agg((F.sum("breaks") - F.sum("min_breaks")).alias("_spare"))
     picked = (
         grid.where(F.col("_env") > 0)
         .withColumn("_rank", F.row_number().over(dept.orderBy(F.col("_env").desc(), "section_master", "q")))
         .join(base, ["store_no", "department"])
         .where(F.col("_rank") <= F.col("_spare"))
-        .groupBy("store_no", "section_master").agg(F.count(F.lit(1)).alias("_extra"))
+        .groupBy(*section).agg(F.count(F.lit(1)).alias("_extra"))
     )
-    chosen = sec.join(picked, ["store_no", "section_master"], "left").withColumn(
-        "planned_breaks", (F.col("min_breaks") + F.coalesce("_extra", F.lit(0))).cast("int")
-    ).select("store_no", "section_master", "planned_breaks", F.col("breaks").alias("current_breaks"))
-    kept = ranked.join(chosen, ["store_no", "section_master"]).where(F.col("_qmin") <= F.col("planned_breaks"))
-    planned = kept.groupBy("store_no", "item_no").agg(F.count(F.lit(1)).alias("_free"))
-    held_n = held.groupBy("store_no", "item_no").agg(F.count(F.lit(1)).alias("_held"))
-    value = options.select("store_no", "item_no", "facings", "value", "option_width")
-    plan = (
-        c.join(planned, ["store_no", "item_no"], "left").join(held_n, ["store_no", "item_no"], "left")
-        .withColumn("planned_facings", (F.coalesce("_free", F.lit(0)) + F.coalesce("_held", F.lit(0))).cast("int"))
-        .join(chosen, ["store_no", "section_master"], "left")
+    breaks = (F.col("min_breaks") + F.coalesce("_extra", F.lit(0))).cast("int")
+    chosen = sec.join(picked, section, "left").select(
+        *section, breaks.alias("planned_breaks"), F.col("breaks").alias("current_breaks"),
+        F.coalesce(F.col("space_per_break") * breaks - F.col("reserve"), F.lit(0.0)).alias("room"))
+    by_article = options.groupBy("store_no", "item_no").agg(
+        F.sort_array(F.collect_list(F.struct("facings", "value"))).alias("_v"),
+        F.max(F.when(F.col("facings") == 1, F.col("option_width"))).alias("width"),
+    ).select("store_no", "item_no", "width", F.col("_v.value").alias("values"))
+    if share_bounds is None:
+        share_bounds = candidates.select("store_no", "item_no", F.lit(0.0).alias("lower"), F.lit(1.0).alias("upper"))
+    articles = (
+        c.join(chosen.select(*section, "room"), section).join(by_article, ["store_no", "item_no"], "left")
+        .join(share_bounds.select("store_no", "item_no", "lower", "upper"), ["store_no", "item_no"], "left")
     )
-    if share_bounds is not None:
-        group = Window.partitionBy("store_no", "section_master", "need_state")
-        ceiling = (F.floor(F.col("upper") * F.col("_fn")) + 1).cast("int")
-        plan = (
-            plan.join(share_bounds.select("store_no", "item_no", "upper"), ["store_no", "item_no"], "left")
-            .withColumn("_fn", F.sum("planned_facings").over(group))
-            .withColumn("planned_facings", F.when(
-                F.col("upper").isNotNull() & ~F.col("frozen") & (F.col("planned_facings") > ceiling), ceiling
-            ).otherwise(F.col("planned_facings")))
-        )
-    return plan.join(
-        value.withColumnRenamed("facings", "planned_facings"), ["store_no", "item_no", "planned_facings"], "left"
-    ).select(
-        "store_no", "section_master", "need_state", "item_no", "current_facings", "planned_facings", "frozen",
-        F.coalesce("value", F.lit(0.0)).alias("planned_value"), F.coalesce("option_width", F.lit(0.0)).alias("planned_width"),
-        "current_breaks", "planned_breaks",
+    planned = articles.groupBy(*section).applyInPandas(_fill_section, "store_no string, item_no string, planned_facings int")
+    value = options.withColumnRenamed("facings", "planned_facings")
+    return (
+        c.join(planned, ["store_no", "item_no"]).join(chosen, section)
+        .join(value, ["store_no", "item_no", "planned_facings"], "left")
+        .select(*section, "need_state", "item_no", "current_facings", "planned_facings", "frozen",
+                F.coalesce("value", F.lit(0.0)).alias("planned_value"), F.coalesce("option_width", F.lit(0.0)).alias("planned_width"),
+                "current_breaks", "planned_breaks")
     )
 
 
@@ -328,7 +376,7 @@ def allocation_status(plan: DataFrame, sections: DataFrame, share_bounds: DataFr
         "status",
         F.when(F.col("sections_without_plan") > 0, "no_plan").when(
             (F.col("capacity_violations") > 0) | (F.col("bound_violations") > 0) | F.col("budget_violation")
-            | (F.col("uncovered_need_states") > 0), "violations"
+            | (F.col("uncovered_need_states") > 0) | (F.col("unit_share_violations") > 0), "violations"
         ).otherwise("found"),
     )
 

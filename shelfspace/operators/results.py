@@ -432,16 +432,20 @@ def item_comparison(current: DataFrame, planned: DataFrame) -> DataFrame:
     )
 
 
-def apply_margin_plan(sales_plan: DataFrame, margin_plan: DataFrame) -> DataFrame:
-    """Overlay rerun facings and breaks on the sales plan; rows without a rerun keep the sales plan."""
-    m = margin_plan.select("store_no", "item_no", F.col("planned_facings").alias("_mf"),
-                           F.col("planned_breaks").alias("_mb"))
-    return sales_plan.join(m, ["store_no", "item_no"], "left").select(
-        *[c for c in sales_plan.columns if c not in ("planned_facings", "planned_breaks")],
-        F.coalesce("_mf", "planned_facings").alias("planned_facings"),
-        F.coalesce("_mb", "planned_breaks").alias("planned_breaks"),
-        F.col("_mf").isNotNull().alias("from_margin_rerun"),
-    )
+def apply_margin_plan(sales_plan: DataFrame, margin_plan: DataFrame, options: DataFrame) -> DataFrame:
+    """Overlay rerun facings on the sales plan; rows without a rerun keep the sales plan.
+
+    Breaks stay those of the sales plan, whose space the rerun divides anew.
+    Value and width are read from ``options`` (store_no, item_no, facings,
+    option_width, value) at the final facings.
+    """
+    m = margin_plan.select("store_no", "item_no", F.col("planned_facings").alias("_mf"))
+    o = options.select("store_no", "item_no", F.col("facings").alias("_f"), "option_width", "value")
+    final = sales_plan.join(m, ["store_no", "item_no"], "left").withColumn("_f", F.coalesce("_mf", "planned_facings"))
+    new = {"planned_facings": F.col("_f"), "planned_value": F.coalesce("value", F.lit(0.0)),
+           "planned_width": F.coalesce("option_width", F.lit(0.0))}
+    return final.join(o, ["store_no", "item_no", "_f"], "left").select(
+        *[new.get(c, F.col(c)).alias(c) for c in sales_plan.columns], F.col("_mf").isNotNull().alias("from_margin_rerun"))
 
 
 def fill_missing_sections(planogram: DataFrame, plan: DataFrame) -> DataFrame:

@@ -659,12 +659,23 @@ def _share_bounds(ws: Workspace) -> DataFrame:
     """Unit-share bounds per store and candidate article, from its cluster cell."""
     cell = ["region", "banner", "merged_cluster", "section_master", "need_state", "item_no"]
     bounds = al.unit_share_bounds(ws.clean_planogram, ws.sales_margin, ws.store_clusters, ws.need_state_map)
-    return ws.once("share_bounds", lambda: _candidates(ws).join(bounds, cell).select("store_no", "item_no", "lower", "upper"))
+    return ws.once("share_bounds", lambda: _planned_candidates(ws).join(bounds, cell).select("store_no", "item_no", "lower", "upper"))
+
+
+def _planned_candidates(ws: Workspace) -> DataFrame:
+    return ws.once("candidates", lambda: _candidates(ws))
+
+
+def _curve_options(ws: Workspace, metric: str) -> DataFrame:
+    """What each facing count of each candidate is worth on the curves of ``metric``."""
+    return ws.once(f"options_{metric}", lambda: al.curve_options(
+        _planned_candidates(ws), al.facing_caps(ws.clean_planogram), ws.widths, ws.betas.where(F.col("metric") == metric),
+        al.frozen_items(ws.planogram_departments)))
 
 
 def _allocation(ws: Workspace) -> DataFrame:
     return ws.once("allocation_sales", lambda: al.allocate_space(
-        _options(ws), _candidates(ws), _capacity(ws), al.frozen_items(ws.planogram_departments),
+        _curve_options(ws, "sales"), _planned_candidates(ws), _capacity(ws), al.frozen_items(ws.planogram_departments),
         share_bounds=_share_bounds(ws)))
 
 
@@ -694,15 +705,15 @@ def margin_space_rerun(spark: SparkSession, root: str, sections: tuple[str, ...]
                 (F.col("_w") + F.col("reserve")).alias("space_per_break"),
                 F.lit(1).alias("breaks"), F.lit(1).alias("min_breaks"), F.lit(1).alias("max_breaks"))
     )
-    cand = _candidates(ws)
+    cand = _planned_candidates(ws)
     if sections:
         cand = cand.where(F.col("section_master").isin(list(sections)))
     if clusters:
         cand = cand.where(F.col("merged_cluster").isin(list(clusters)))
-    margin_points = ws.points.where(F.col("metric") == "margin").withColumn("metric", F.lit("sales"))
-    options = al.facing_options(cand, al.facing_caps(ws.clean_planogram), ws.widths, margin_points)
-    plan = al.allocate_space(options, cand, cap, al.frozen_items(ws.planogram_departments))
-    return plan.withColumn("metric", F.lit("margin"))
+    plan = al.allocate_space(_curve_options(ws, "margin"), cand, cap, al.frozen_items(ws.planogram_departments),
+                             share_bounds=_share_bounds(ws))
+    breaks = sales_plan.select("store_no", "section_master", "current_breaks", "planned_breaks").distinct()
+    return plan.drop("current_breaks", "planned_breaks").join(breaks, ["store_no", "section_master"]).withColumn("metric", F.lit("margin"))
 
 
 # -- results -------------------------------------------------------------------
@@ -1028,9 +1039,9 @@ def item_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_margin_plan(spark: SparkSession, root: str) -> DataFrame:
-    """The sales allocation with the margin rerun's facings and breaks overlaid."""
+    """The sales allocation with the margin rerun's facings overlaid, valued on sales curves."""
     ws = _ws(spark, root)
-    return res.apply_margin_plan(_allocation(ws), margin_space_rerun(spark, root))
+    return res.apply_margin_plan(_allocation(ws), margin_space_rerun(spark, root), _curve_options(ws, "sales"))
 
 
 def fill_missing_sections(spark: SparkSession, root: str) -> DataFrame:

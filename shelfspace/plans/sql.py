@@ -1342,8 +1342,8 @@ v AS (
   SELECT s.region, s.banner, trim(p.store_physical_location_no) AS store, s.feature, s.scaled AS x, m.cluster
   FROM scaled s JOIN store_profile p USING (banner_key)
   JOIN members m ON m.region = s.region AND m.banner = s.banner AND m.store = trim(p.store_physical_location_no)),
-nc AS (SELECT region, banner, cluster, count(*) AS n FROM members GROUP BY ALL),
-nn AS (SELECT region, banner, count(*) AS nn FROM members GROUP BY ALL),
+nc AS (SELECT region, banner, cluster, count(DISTINCT store) AS n FROM v GROUP BY ALL),
+nn AS (SELECT region, banner, count(DISTINCT store) AS nn FROM v GROUP BY ALL),
 pc AS (SELECT region, banner, cluster, feature, sum(x) AS s1, sum(x * x) AS s2 FROM v GROUP BY region, banner, cluster, feature),
 ps AS (SELECT region, banner, feature, sum(x) AS t1, sum(x * x) AS t2 FROM v GROUP BY region, banner, feature),
 prof AS (

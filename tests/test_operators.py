@@ -350,10 +350,13 @@ def test_comparison_overlay_and_fills(spark):
                                  "store_no string, section_master string, item_no string, planned_facings int, planned_breaks int")
     comp = {r["item_no"]: (r["current_facings"], r["planned_facings"], r["change"]) for r in res.item_comparison(cur, plan).collect()}
     assert comp == {"i": (2, 3, 1), "j": (1, 0, -1), "n": (0, 1, 1), "k": (3, 0, -3)}
-    margin = spark.createDataFrame([("s", "i", 5, 3)], "store_no string, item_no string, planned_facings int, planned_breaks int")
-    over = {r["item_no"]: (r["planned_facings"], r["planned_breaks"], r["from_margin_rerun"])
-            for r in res.apply_margin_plan(plan, margin).collect()}
-    assert over == {"i": (5, 3, True), "n": (1, 2, False)}
+    margin = spark.createDataFrame([("s", "i", 5)], "store_no string, item_no string, planned_facings int")
+    options = spark.createDataFrame([("s", i, f, 2.0 * f, 10.0 * f) for i in "in" for f in range(7)],
+                                    "store_no string, item_no string, facings int, option_width double, value double")
+    valued = plan.withColumn("planned_width", F.col("planned_facings") * 2.0).withColumn("planned_value", F.col("planned_facings") * 10.0)
+    over = {r["item_no"]: (r["planned_facings"], r["planned_breaks"], r["planned_width"], r["planned_value"], r["from_margin_rerun"])
+            for r in res.apply_margin_plan(valued, margin, options).collect()}
+    assert over == {"i": (5, 2, 10.0, 50.0, True), "n": (1, 2, 2.0, 10.0, False)}
     filled = {(r["section_master"], r["item_no"]): (r["planned_facings"], r["kept_current"])
               for r in res.fill_missing_sections(cur, plan).collect()}
     assert filled == {("A", "i"): (3, False), ("A", "n"): (1, False), ("B", "k"): (3, True)}
