@@ -20,6 +20,14 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("dup_count", F.count(F.lit(1)).over(w)).where("dup_count > 1")
 
 
+def key_errors(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """(table, key, reason, rows) for keys of ``df`` that are incomplete or occur more than once."""
+    missing = F.concat(*keys).isNull()
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(missing | (F.col("rows") > 1)).select(
+        F.lit(table).alias("table"), F.to_json(F.struct(*keys)).alias("key"),
+        F.when(missing, "missing").otherwise("repeated").alias("reason"), "rows")
+
+
 def latest_card_duplicates(card_history: DataFrame) -> DataFrame:
     """Card records at each card's latest modification time whose (card, time) key repeats."""
     latest = card_history.withColumn(

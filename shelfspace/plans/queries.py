@@ -820,25 +820,36 @@ def nested_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_system_files(spark: SparkSession, root: str) -> DataFrame:
-    """Published item table: plan group, article, facings, sequence and ranks, after best-plan replication.
+    """Published item table: plan group, article, allocated facings, sequence and ranks, after best-plan replication.
 
-    The store mapping and section tables are written beside it.
+    The store mapping and section tables are written beside it, and
+    ``published_key_errors`` lists rows of the three whose key is missing or repeated.
     """
     ws = _ws(spark, root)
-    mapping = ws.plan_groups.join(ws.store_keys, "store_no").select(
+    groups, plan = ws.plan_groups, _allocation(ws)
+    mapping = groups.join(ws.store_keys, "store_no").select(
         "store_physical_location_no", "store_no", "region", "banner", "section_master", "plan_group_id", "size", "size_uom"
     )
-    ws.stage(mapping.withColumn("run_date", F.lit(dt.date.today().isoformat())), "published_store_mapping")
-    ws.stage(section_order(spark, root), "published_sections")
-    seq = item_sequence(spark, root)
-    items = replicate_best_plan(spark, root)
-    rem = removal_order(spark, root).join(ws.plan_groups.select("store_no", "section_master", "plan_group_id"), ["store_no", "section_master"])
-    rem = rem.groupBy("plan_group_id", "item_no").agg(F.min("remove_rank").alias("remove_rank"))
-    return (
-        items.join(ws.plan_groups.select("plan_group_id", "region", "banner", "section_master").distinct(), "plan_group_id")
-        .join(seq, ["region", "banner", "section_master", "item_no"], "left")
-        .join(rem, ["plan_group_id", "item_no"], "left")
+    mapping = ws.stage(mapping.withColumn("run_date", F.lit(dt.date.today().isoformat())), "published_store_mapping")
+    sections = ws.stage(publish_sections(spark, root), "published_sections")
+
+    facings = res.consensus_facings(plan.where("planned_facings > 0").withColumnRenamed("planned_facings", "facings"), groups)
+    in_group = groups.select("store_no", "section_master", "plan_group_id")
+    value = plan.join(in_group, ["store_no", "section_master"]).groupBy("plan_group_id").agg(F.sum("planned_value").alias("value"))
+    items = (
+        res.replicate_best_plan(facings, groups, value)
+        .join(groups.select("plan_group_id", "region", "banner", "section_master").distinct(), "plan_group_id")
+        .join(item_sequence(spark, root), ["region", "banner", "section_master", "item_no"], "left")
     )
+    for order, rank in ((removal_order(spark, root), "remove_rank"), (addition_order(spark, root), "add_rank")):
+        best = order.join(in_group, ["store_no", "section_master"]).groupBy("plan_group_id", "item_no").agg(F.min(rank).alias(rank))
+        items = items.join(best, ["plan_group_id", "item_no"], "left")
+    items = ws.stage(items, "published_items")
+    errors = vq.key_errors(items, "items", ["plan_group_id", "item_no"])
+    for table, name in ((mapping, "store_mapping"), (sections, "sections")):
+        errors = errors.unionByName(vq.key_errors(table, name, ["store_no", "section_master"]))
+    ws.stage(errors, "published_key_errors")
+    return items
 
 
 # -- audits -----------------------------------------------------------------------
@@ -931,13 +942,13 @@ def plan_sense_checks(spark: SparkSession, root: str) -> DataFrame:
         qa.summary_row(uplift, "uplift", 0.05),
         qa.summary_row(qa.qa_max_facings(alloc.select("item_no", F.col("planned_facings").alias("facings"))),
                        "max_facings", 0.0),
-        qa.summary_row(ws.plan.agg(F.avg(F.col("need_state").isNull().cast("double")).alias("rate")),
+        qa.summary_row(alloc.agg(F.avg(F.col("need_state").isNull().cast("double")).alias("rate")),
                        "need_state_assignment", 0.01),
         qa.summary_row(clustered.agg(F.avg(F.col("_c").isNull().cast("double")).alias("rate")), "cluster_assignment", 0.01),
         qa.summary_row(coverage, "need_state_coverage", 0.01),
         qa.summary_row(sections.agg(F.avg((F.abs(F.col("planned_breaks") - F.col("current_breaks")) > 2).cast("double"))
                                     .alias("rate")), "break_change", 0.0),
-        qa.summary_row(qa_unit_share(spark, root).agg((1.0 - F.avg(F.col("within").cast("double"))).alias("rate")),
+        qa.summary_row(qa.qa_unit_share(alloc, ws.store_units).agg((1.0 - F.avg(F.col("within").cast("double"))).alias("rate")),
                        "unit_share", 0.0),
         qa.summary_row(qa_stocked_vs_sold(spark, root).agg(F.avg(F.col("flagged").cast("double")).alias("rate")),
                        "stocked_vs_sold", 0.0),

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfspace.operators import need_states as ns
+from shelfspace.operators import quality as vq
 from shelfspace.plans import queries as q
 
 
@@ -103,6 +104,28 @@ def test_published_items_are_unique_per_plan_group(spark, data_dir):
     assert items.count() == items.select("plan_group_id", "item_no").distinct().count() > 0
 
 
+def test_published_facings_are_those_of_the_allocation(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    groups = q.plan_group_id(spark, root).select("store_no", "section_master", "plan_group_id")
+    alone = groups.groupBy("plan_group_id").count().where("count = 1").select("plan_group_id")
+    plan = q.space_allocation(spark, root).where("planned_facings > 0").join(groups, ["store_no", "section_master"]).join(alone, "plan_group_id")
+    items = q.publish_system_files(spark, root).where("source_plan_group_id = plan_group_id").join(alone, "plan_group_id")
+    same = items.join(plan, ["plan_group_id", "item_no"]).where("facings = planned_facings").count()
+    assert same == items.count() > 0
+
+
+def test_key_errors_name_missing_and_repeated_keys(spark):
+    df = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", None), ("c", "y")], "k string, l string")
+    got = {(r["reason"], r["rows"]) for r in vq.key_errors(df, "t", ["k", "l"]).collect()}
+    assert got == {("repeated", 2), ("missing", 1)}
+
+
+def test_sense_checks_give_one_row_per_check(spark, data_dir):
+    rows = q.plan_sense_checks(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert len({r["check"] for r in rows}) == len(rows) == 9
+    assert all(r["status"] == ("PASS" if r["rate"] <= r["target"] else "FAIL") for r in rows)
+
+
 def test_store_clusterings_label_every_store_once_with_at_most_three_clusters(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     for job, key in ((q.internal_store_clustering, "store_physical_location_no"), (q.external_store_clustering, "banner_key")):
