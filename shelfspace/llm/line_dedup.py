@@ -1,7 +1,8 @@
 """Remove passages that repeat across documents: three-line windows, found globally by hash.
 
-A row is a line of text; longer lines are read as rows of 16 words, so that a
-repeated paragraph on one line is several rows. Every three consecutive rows
+A row is a line of text. Lines over 16 words are cut into several rows at
+places that depend only on the words around them, so that copies of a passage
+have the same rows wherever in a line they stand. Every three consecutive rows
 form a window. Of equal windows anywhere in the table the first (smallest
 doc_id, then position) stays. The others' rows are covered; overlapping and
 adjoining covers are merged into spans, and the spans are cut from the text.
@@ -9,31 +10,75 @@ adjoining covers are merged into spans, and the spans are cut from the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspace.llm.storage import table, written
 
-#: White space, up to 16 words of one line, and what white space ends the text.
-ROW = r"\s*+(?:\S++[^\S\n]*+){1,16}+(?:\s++\z)?"
+#: A line with the white space before it, and what white space ends the text.
+LINE = r"\s*+[^\n]++(?:\s++\z)?"
+LONG_LINE = r"\A\s*+(?:\S++\s++){16}\S"
+#: Splitting at single spaces is fast; lines with other white space are split where a word begins.
+OTHER_SPACE = r"[^\S\n ]|  "
+WORD_BEGINS = r"(?<=\s)(?=\S)"
+WHITE = " \t\n\x0b\f\r"
+#: A row begins at a word whose hash is the least among so many words on either side.
+NEIGHBOURS = 2
+#: Where no word is for long, as in one word said over and over, rows have so many words. A prime, so that
+#: what repeats every few words gives the same rows from any start.
+MOST_WORDS = 17
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _row_starts(hashes: Column) -> Column:
+    """The places of the words that begin a row."""
+    def place(h: Column, i: Column) -> Column:
+        least = F.lit(True)
+        for k in range(1, NEIGHBOURS + 1):
+            least = least & (h < F.get(hashes, i + k)) & (h <= F.get(hashes, i - k))
+        return F.when((i == 0) | least, i)
+
+    return F.filter(F.transform(hashes, place), lambda i: i.isNotNull())
+
+
+def _pieces(line: Column, between: str, space: str) -> Column:
+    """The rows of a long line, split into words at ``between``, which takes ``space`` away."""
+    def rows(words: Column) -> Column:
+        end = lambda starts, k: F.coalesce(F.get(starts, k + 1), F.size(words))
+        hashes = F.transform(words, lambda w: F.xxhash64(w if space else F.rtrim(w, F.lit(WHITE))))
+        filled = lambda starts: F.flatten(F.transform(starts, lambda i, k: F.sequence(i, end(starts, k) - 1, F.lit(MOST_WORDS))))
+        joined = lambda starts: F.transform(starts, lambda i, k: F.concat(
+            F.when(i > 0, space).otherwise(""), F.array_join(F.slice(words, i + 1, end(starts, k) - i), space)))
+        return _once(hashes, lambda h: _once(_row_starts(h), lambda starts: _once(filled(starts), joined)))
+
+    return _once(F.split(line, between), rows)
 
 
 def _rows(text: str) -> Column:
-    return F.regexp_extract_all(F.col(text), F.lit(ROW), F.lit(0))
+    lines = F.regexp_extract_all(F.col(text), F.lit(LINE), F.lit(0))
+    return F.flatten(F.transform(lines, lambda line: F.when(~line.rlike(LONG_LINE), F.array(line))
+                                 .when(line.rlike(OTHER_SPACE), _pieces(line, WORD_BEGINS, "")).otherwise(_pieces(line, " ", " "))))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): the row ranges of each document that repeat an earlier window, merged and in order."""
-    hashes = F.transform(_rows("text"), lambda r: F.struct(F.xxhash64(F.trim(r)).alias("a"), F.xxhash64(F.lit(1), F.trim(r)).alias("b")))
+    hashes = F.transform(_rows("text"), lambda r: _once(F.trim(r), lambda r: F.struct(F.xxhash64(r).alias("a"), F.hash(r).alias("b"))))
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), hashes.alias("rows"))
     zipped = F.arrays_zip(F.col("rows"), F.expr("slice(rows, 2, size(rows))").alias("second"), F.expr("slice(rows, 3, size(rows))").alias("third"))
     windows = written(
         rows.where("size(rows) >= 3").select("doc_id", F.posexplode(zipped).alias("at", "w")).where("w.third is not null")
         .select("doc_id", "at", F.xxhash64("w.rows.a", "w.second.a", "w.third.a").alias("a"),
-                F.xxhash64("w.rows.b", "w.second.b", "w.third.b").alias("b")), "windows")
-    firsts = (windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    later = windows.join(firsts, ["a", "b"]).where("struct(doc_id, at) > first").select("doc_id", "at").distinct()
+                F.hash("w.rows.b", "w.second.b", "w.third.b").alias("b")), "windows")
+    # Most windows stand once; they go by half of the hash alone, before places are compared.
+    repeated = written(windows.join(windows.groupBy("a").count().where("count > 1"), "a", "left_semi"), "repeated")
+    firsts = repeated.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    later = repeated.join(firsts, ["a", "b"]).where("struct(doc_id, at) > first").select("doc_id", "at").distinct()
     by_doc = Window.partitionBy("doc_id").orderBy("at")
     begins = F.coalesce((F.col("at") > F.lag("at").over(by_doc) + 3).cast("int"), F.lit(1))
     spans = (later.withColumn("begins", begins).withColumn("span", F.sum("begins").over(by_doc))

@@ -43,11 +43,31 @@ def test_trees_learn_a_rule_and_cope_without_rows():
     assert boosting.fit(rows[:0], labels[:0]).scores(rows[:3]).tolist() == [0.5] * 3
 
 
-def windows(texts):
+LINE = r"\s*\S[^\n]*(?:\s+\Z)?"
+
+
+def rows_of(text, hashes):
+    """Lines, and long ones cut before words whose hash is the least of five."""
+    out = []
+    for line in re.findall(LINE, text or ""):
+        words = line.split(" ")
+        if len(words) <= 16:
+            out.append(line)
+            continue
+        h = [hashes[w] for w in words]
+        starts = [0] + [i for i in range(2, len(h) - 2) if h[i] <= min(h[i - 2:i]) and h[i] < min(h[i + 1:i + 3])]
+        starts = [k for i, end in zip(starts, starts[1:] + [len(h)]) for k in range(i, end, 17)]
+        out += [" " * (i > 0) + " ".join(words[i:end]) for i, end in zip(starts, starts[1:] + [len(h)])]
+    return out
+
+
+def windows(spark, texts):
     """Rows and repeated windows as plain loops."""
+    words = {w for t in texts.values() for line in re.findall(LINE, t or "") for w in line.split(" ")}
+    hashes = {r.w: r.h for r in spark.createDataFrame([(w,) for w in words], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
     seen, out = set(), {}
     for doc_id, text in sorted(texts.items()):
-        rows = re.findall(r"\s*(?:\S+[^\S\n]*){1,16}(?:\s+\Z)?", text or "")
+        rows = rows_of(text, hashes)
         gone = set()
         for k in range(len(rows) - 2):
             key = tuple(r.strip(" ") for r in rows[k:k + 3])
@@ -63,12 +83,28 @@ def test_repeated_lines_equal_plain_loops(spark):
              4: "intro\n" + line(7, 60) + "\nend", 5: "other\n" + line(7, 60) + "\nlast", 6: None, 7: "", 8: "\n".join(map(line, range(9))), 9: " \n "}
     docs = spark.createDataFrame([(i, t, len(t or ""), "x") for i, t in texts.items()], "doc_id long, text string, n_chars long, removed_rows string")
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
-    assert got == windows(texts)
+    assert got == windows(spark, texts)
     kept = drop_repeated_passages(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(texts) - {8}
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_passage_is_found_at_any_place_in_a_long_line(spark):
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    passages = {"p": words("p", 50), "tabs": words("t", 50), "same": "na " * 80 + "na"}
+    texts = {0: "\n".join(passages.values())}
+    for k in range(1, 40):
+        name = list(passages)[k % 3]
+        texts[k] = f"{words(f'a{k}x', 20 + k)} {passages[name]} {words(f'b{k}x', 30)}" + "\tend" * (name == "tabs")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
+    assert got[0].text.startswith(passages["p"] + "\n" + passages["tabs"])
+    for k in range(1, 40):
+        own = [w for w in texts[k].split() if w.startswith((f"a{k}x", f"b{k}x", "end"))]
+        left = got[k].text.split()
+        assert got[k].removed_rows >= 3 and len(left) - len(own) < 35, k
+
+
 def test_leaks_equal_all_items_tried(spark, data_dir):
     folder = f"{data_dir}/odd"
     split = lambda t: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
