@@ -2,8 +2,8 @@
 
 A row is a line of text. Lines over 16 words are cut into several rows at
 places that depend only on the words around them, so that copies of a passage
-have the same rows wherever in a line they stand. Every three consecutive rows
-form a window. Of equal windows anywhere in the table the first (smallest
+have the same rows wherever in a line they stand. White space around a row
+doesn't count. Every three consecutive rows form a window. Of equal windows anywhere in the table the first (smallest
 doc_id, then position) stays. The others' rows are covered; overlapping and
 adjoining covers are merged into spans, and the spans are cut from the text.
 """
@@ -68,7 +68,7 @@ def _rows(text: str) -> Column:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): the row ranges of each document that repeat an earlier window, merged and in order."""
-    hashes = F.transform(_rows("text"), lambda r: _once(F.trim(r), lambda r: F.struct(F.xxhash64(r).alias("a"), F.hash(r).alias("b"))))
+    hashes = F.transform(_rows("text"), lambda r: _once(F.btrim(r, F.lit(WHITE)), lambda r: F.struct(F.xxhash64(r).alias("a"), F.hash(r).alias("b"))))
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), hashes.alias("rows"))
     zipped = F.arrays_zip(F.col("rows"), F.expr("slice(rows, 2, size(rows))").alias("second"), F.expr("slice(rows, 3, size(rows))").alias("third"))
     windows = written(

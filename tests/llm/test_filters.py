@@ -70,7 +70,7 @@ def windows(spark, texts):
         rows = rows_of(text, hashes)
         gone = set()
         for k in range(len(rows) - 2):
-            key = tuple(r.strip(" ") for r in rows[k:k + 3])
+            key = tuple(r.strip(" \t\n\x0b\f\r") for r in rows[k:k + 3])
             gone |= {k, k + 1, k + 2} if key in seen else set()
             seen.add(key)
         out[doc_id] = re.sub(r"^\n+", "", "".join(r for k, r in enumerate(rows) if k not in gone)) if gone else text
@@ -105,6 +105,14 @@ def test_a_passage_is_found_at_any_place_in_a_long_line(spark):
         assert got[k].removed_rows >= 3 and len(left) - len(own) < 35, k
 
 
+def test_white_space_around_a_passage_does_not_count(spark):
+    passage = "\n".join(" ".join(f"w{k}x{i}" for i in range(9)) for k in range(3))
+    texts = [passage, f"one\n{passage}", f"two\n\n{passage}\n", f"three\n \t{passage}\r\nend"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in remove_repeated_lines(docs).collect()} == {
+        0: passage.split(), 1: ["one"], 2: ["two"], 3: ["three", "end"]}
+
+
 def test_leaks_equal_all_items_tried(spark, data_dir):
     folder = f"{data_dir}/odd"
     split = lambda t: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
