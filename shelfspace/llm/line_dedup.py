@@ -11,6 +11,8 @@ adjoining covers are merged into spans, and the spans are cut from the text.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from shelfspace.llm.storage import table, written
 LINE = r"\s*+[^\n]++(?:\s++\z)?"
 LONG_LINE = r"\A\s*+(?:\S++\s++){16}\S"
 #: Splitting at single spaces is fast; lines with other white space are split where a word begins.
-OTHER_SPACE = r"[^\S\n ]|  "
+OTHER_SPACE = ["  ", "\t", "\x0b", "\f", "\r"]
 WORD_BEGINS = r"(?<=\s)(?=\S)"
 WHITE = " \t\n\x0b\f\r"
 #: A row begins at a word whose hash is the least among so many words on either side.
@@ -63,7 +65,7 @@ def _pieces(line: Column, between: str, space: str) -> Column:
 def _rows(text: str) -> Column:
     lines = F.regexp_extract_all(F.col(text), F.lit(LINE), F.lit(0))
     return F.flatten(F.transform(lines, lambda line: F.when(~line.rlike(LONG_LINE), F.array(line))
-                                 .when(line.rlike(OTHER_SPACE), _pieces(line, WORD_BEGINS, "")).otherwise(_pieces(line, " ", " "))))
+                                 .when(reduce(or_, [line.contains(x) for x in OTHER_SPACE]), _pieces(line, WORD_BEGINS, "")).otherwise(_pieces(line, " ", " "))))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
