@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shelfspace.llm import boosting
 from shelfspace.llm.decontamination import benchmark_leaks, contained_items, without_benchmark_text
-from shelfspace.llm.licenses import scan_licenses
+from shelfspace.llm.licenses import HEADERS, licence_texts, scan_licenses
 from shelfspace.llm.line_dedup import drop_repeated_passages, remove_repeated_lines
 from shelfspace.llm.quality import document_quality
 from shelfspace.llm.storage import table
@@ -155,6 +156,21 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     assert got == {"LICENSE": ("MIT", None), "a/b/COPYING": ("Apache-2.0", None), "a/b/c/x.py": ("Apache-2.0", "a/b"), "a/y.py": ("MIT", ""), "a/b/z.py": ("GPL-3.0", None)}
 
 
+def test_licence_texts_headers_and_tags(spark):
+    # Holders and programs are made up for the test.
+    known = dict(licence_texts()[:11])
+    owner = "Copyright (c) 2020 A. Holder. All Rights Reserved.\n"
+    wrap = lambda text: "\n".join("# " + line for line in textwrap.wrap(text, 60))
+    header = lambda name: next(text for k, text in HEADERS if k == name)
+    rows = {"bsd/LICENSE": (owner + known["BSD-3-Clause"], "BSD-3-Clause"), "bsd/x.py": ("code", "BSD-3-Clause"),
+            "gpl/COPYING": (known["GPL-2.0"], "GPL-2.0"), "lgpl/COPYING": (known["LGPL-3.0"], "LGPL-3.0"),
+            "apache.py": (wrap(owner) + "\n#\n" + wrap(header("Apache-2.0")) + "\n\ncode", "Apache-2.0"),
+            "gpl.py": (wrap(header("GPL-2.0")) + "\n\ncode", "GPL-2.0"), "tag.py": ("# SPDX-License-Identifier: Apache-2.0\ncode", "Apache-2.0"),
+            "only.c": ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), "own.c": (owner, "LicenseRef-Proprietary")}
+    files = spark.createDataFrame([(path, text) for path, (text, _) in rows.items()], "path string, text string")
+    assert {r.path: r.license for r in scan_licenses(files).collect()} == {path: name for path, (_, name) in rows.items()}
+
+
 def test_pipeline_stages_take_effect(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = table(spark, folder, "documents")
