@@ -125,9 +125,9 @@ def contained_items(docs: DataFrame, items: DataFrame, *, width: int = 5, share:
 
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; all columns stay, also rows without doc_id."""
-    leaks = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text contains a benchmark item; all columns stay, also rows without doc_id."""
+    leaks = contained_items(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, F.xxhash64("text") == F.col("leak"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

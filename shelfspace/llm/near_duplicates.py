@@ -197,8 +197,11 @@ def near_duplicate_components(docs: DataFrame, *, width: int = 5, percent: int =
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near duplicates of a document with a smaller id; all columns stay."""
-    gone = near_duplicate_components(docs).where("not kept").select("doc_id").distinct()
+    """``docs`` without the near duplicates of a document with a smaller id; all columns stay.
+
+    Rows that share a doc_id stay if one of them has a text to keep, so none is lost.
+    """
+    gone = near_duplicate_components(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 

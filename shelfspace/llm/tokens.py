@@ -4,7 +4,8 @@ Both supported kinds of tokenizer file split a text into pieces by a pattern
 and encode every piece on its own, so ids of a word can be kept. New pieces
 are merged by tiktoken, several times as fast, with the file's own vocabulary.
 Texts with characters beyond ASCII and the common accented letters, on which
-patterns of the two libraries could disagree, go through the tokenizer whole.
+patterns of the two libraries could disagree, go through the tokenizer whole, and
+so do texts that spell out one of its special tokens.
 """
 
 from __future__ import annotations
@@ -57,15 +58,14 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """``encode(text)``: the ids as little-endian unsigned 32-bit integers, without special tokens."""
+    """``encode(text)``: the ids as little-endian unsigned 32-bit integers, with no special tokens added."""
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.tokenizer.encode_special_tokens = True
         self.folds = self.tokenizer.normalizer is not None
         self.pattern = WITHOUT_SPACES if self.folds else WITH_SPACES
         model = json.loads(definition)["model"]
-        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.special = special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         word_end = model["end_of_word_suffix"] or ""
         self.end = "\0" if word_end else ""
         self.merge = merger({t: n for t, n in model["vocab"].items() if t not in special}, word_end).encode_ordinary
@@ -76,7 +76,7 @@ class TextEncoder:
         return array("I", [i for piece in self.pattern.findall(text) for i in merge(piece + end)]).tobytes()
 
     def encode(self, text: str) -> bytes:
-        if UNUSUAL.search(text):
+        if UNUSUAL.search(text) or any(t in text for t in self.special):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self.folds:
             return b"".join(map(self.words.__getitem__, text.lower().split()))

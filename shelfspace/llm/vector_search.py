@@ -113,11 +113,14 @@ def top_k(numbers: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables are (id, v) as ``whole_numbers`` makes them. Equal scores rank
     by smaller id; with fewer than k other rows all are returned. Vectors of
-    another length than the query's don't take part.
+    another length than the query's don't take part. Query rows with the same id
+    are one query, by the first of their vectors in order; other rows that share
+    an id each take a place of their own.
     """
+    queries = queries.groupBy("id").agg(F.min("v").alias("v"))
     spark, schema = numbers.sparkSession, "query_id long, vec_id long, score long"
     numbers = written(numbers, "vectors")
-    largest = numbers.select(F.max(F.array_max(F.transform("v", F.abs)))).first()[0]
+    largest = numbers.select(F.max(F.array_max(F.transform("v", F.abs)))).first()[0] or 0.0
     found, block = spark.createDataFrame([], schema), []
 
     def search(block: list) -> DataFrame:

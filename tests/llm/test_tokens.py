@@ -21,7 +21,6 @@ ODD = ["", " ", "  a  b ", "it's DON'T 's", "x\t\ty \n\n z", "A—b ½ Ünï", "
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_the_tokenizer_s(spark, data_dir, name):
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     ours = TextEncoder(Path(tokenizer_file(name)).read_bytes())
     texts = [r.text or "" for r in table(spark, f"{data_dir}/sf0.001", "documents").select("text").collect()]
     for text in ODD + texts:
