@@ -88,9 +88,9 @@ def learn_languages(texts: DataFrame, training_texts: int = TRAINING_TEXTS) -> t
     nothing. What is collected is one row for a language and slot.
     """
     texts = texts.select("doc_id", "lang", "text").where("doc_id is not null and lang is not null and text is not null")
-    sizes = texts.groupBy(F.col("lang").alias("of")).count()
+    sizes = texts.groupBy(F.col("lang").alias("of")).count()  # a row for each language
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) * F.col("count") < F.lit(training_texts) * F.lit(1 << 32)
-    counts = gram_counts(texts.join(sizes, F.col("lang") == F.col("of")).where(chosen)).toPandas()
+    counts = gram_counts(texts.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(chosen)).toPandas()
     languages = sorted(counts.lang.unique())
     n = np.full((len(languages), SLOTS), 0.5)
     np.add.at(n, (np.searchsorted(languages, counts.lang), counts.slot.to_numpy()), counts.n.to_numpy())
