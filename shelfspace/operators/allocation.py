@@ -22,6 +22,8 @@ from shelfspace.functions import ln1p, safe_div
 
 SCOPE = ["region", "banner"]
 MAX_FACINGS = 12
+#: Share of its value that a section may give up so that unit shares hold.
+VALUE_FOR_SHARES = 0.1
 
 
 def local_items(lines: DataFrame, stores: DataFrame, *, ratio: float = 0.2, min_units: float = 1.0) -> DataFrame:
@@ -221,39 +223,121 @@ def _steps(options: DataFrame, candidates: DataFrame, frozen: DataFrame) -> tupl
     return c, held, free
 
 
-def _fill_section(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Facings of one store-section: the next step is the one worth most per inch among those that still fit.
-
-    Need states without any article come first, then articles more than one
-    facing below their lower unit share. No article goes more than one facing
-    above its upper share. Last, stocked articles left out get one facing.
-    """
-    pdf = pdf.sort_values("item_no").reset_index(drop=True)
-    every, values = np.arange(len(pdf)), pdf["values"]
-    most = values.map(lambda v: 0 if v is None else len(v) - 1).to_numpy(int)
-    gains = np.zeros((len(pdf), most.max() + 1))
-    for i in every[most > 0]:
-        gains[i, :most[i]] = np.diff(values[i])
-    width, current = pdf["width"].fillna(0.0).to_numpy(float), pdf["current_facings"].to_numpy(int)
-    lower, upper = pdf["lower"].fillna(0.0).to_numpy(float), pdf["upper"].fillna(1.0).to_numpy(float)
-    state = pd.factorize(pdf["need_state"], use_na_sentinel=False)[0]
-    # An article of unknown width can't be planned and stays as it is.
-    held = pdf["frozen"].to_numpy(bool) | pdf["width"].isna().to_numpy()
-    facings = np.where(held, current, 0)
-    room = pdf["room"].iloc[0] - (facings * width).sum()
+class _Section:
+    """The articles of one store-section as arrays, and what can be done with their facings."""
+
+    def __init__(self, pdf: pd.DataFrame):
+        self.keys = pdf[["store_no", "section_master", "item_no"]]
+        self.every, values = np.arange(len(pdf)), pdf["values"]
+        self.most = values.map(lambda v: 0 if v is None else len(v) - 1).to_numpy(int)
+        self.gains = np.zeros((len(pdf), self.most.max() + 1))
+        for i in self.every[self.most > 0]:
+            self.gains[i, :self.most[i]] = np.diff(values.iloc[i])
+        self.width, self.current = pdf["width"].fillna(0.0).to_numpy(float), pdf["current_facings"].to_numpy(int)
+        self.lower, self.upper = pdf["lower"].fillna(0.0).to_numpy(float), pdf["upper"].fillna(1.0).to_numpy(float)
+        self.state = pd.factorize(pdf["need_state"], use_na_sentinel=False)[0]
+        # An article of unknown width can't be planned and stays as it is.
+        self.frozen = pdf["frozen"].to_numpy(bool)
+        self.held = self.frozen | pdf["width"].isna().to_numpy()
+        first = pdf.iloc[0]
+        self.breaks, self.least, self.largest, self.budget = (int(first[c]) for c in ("planned_breaks", "min_breaks", "max_breaks", "current_breaks"))
+        self.per_break, self.reserve = first["space_per_break"], first["reserve"]
+        self.filled: dict[int, np.ndarray] = {}
+
+    def room(self, breaks: int) -> float:
+        space = self.per_break * breaks - self.reserve
+        return 0.0 if np.isnan(space) else space
+
+    def value(self, facings: np.ndarray) -> float:
+        return (self.gains * (np.arange(self.gains.shape[1]) < facings[:, None])).sum()
+
+    def fill(self, breaks: int) -> np.ndarray:
+        """Facings step by step: next comes the one worth most per inch among those that still fit.
+
+        Need states without any article come first, then articles more than one
+        facing below their lower unit share. No article goes more than one facing
+        above its upper share. Last, stocked articles left out get one facing.
+        """
+        if breaks not in self.filled:
+            facings = np.where(self.held, self.current, 0)
+            room = self.room(breaks) - (facings * self.width).sum()
+            while True:
+                total = np.bincount(self.state, facings)[self.state]
+                gain = self.gains[self.every, np.minimum(facings, self.most)]
+                fits = ~self.held & (facings < self.most) & (self.width <= room + 1e-9) & (facings <= self.upper * (total + 1))
+                useful = fits & (gain > 0)
+                choices = (useful & (total == 0), fits & (facings < self.lower * total - 1), useful, fits & (facings == 0) & (self.current > 0))
+                chosen = next((c for c in choices if c.any()), None)
+                if chosen is None:
+                    break
+                i = np.where(chosen, gain / np.maximum(self.width, 1e-9), -1.0).argmax()
+                facings[i] += 1
+                room -= self.width[i]
+            self.filled[breaks] = facings
+        return self.filled[breaks]
+
+    def outside(self, facings: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """By how many facings, beyond one, each article misses its unit share, given its need state's facings."""
+        return ~self.frozen * np.maximum(np.maximum(self.lower * total - 1 - facings, facings - self.upper * total - 1), 0.0)
+
+    def exchange(self, facings: np.ndarray, breaks: int, spare: float) -> np.ndarray:
+        """Take a facing from one article and give one to another, or do one of both, while that helps.
+
+        A move helps if the plan gains value and misses no unit share by more, or
+        if it misses them by less and costs no more than ``spare`` and what earlier
+        moves gained. Stocked articles and need states keep their last facing.
+        """
+        f, n = facings.copy(), len(facings)
+        room = self.room(breaks) - (f * self.width).sum()
+        same = np.pad(self.state[:, None] == self.state, (0, 1))
+        width = np.r_[self.width, 0.0]
+        while True:
+            total = np.bincount(self.state, f)[self.state]
+            by_state = lambda x: np.bincount(self.state, x)[self.state]
+            now = self.outside(f, total)
+            taken = by_state(self.outside(f, total - 1) - now) - self.outside(f, total - 1) + self.outside(f - 1, total - 1)
+            given = by_state(self.outside(f, total + 1) - now) - self.outside(f, total + 1) + self.outside(f + 1, total + 1)
+            within = np.pad((self.outside(f - 1, total) - now)[:, None] + self.outside(f + 1, total) - now, (0, 1))
+            broken = np.where(same, within, np.r_[taken, 0][:, None] + np.r_[given, 0])
+            loss = self.gains[self.every, np.clip(f - 1, 0, self.most)]
+            gain = self.gains[self.every, np.minimum(f, self.most)]
+            worth = np.r_[gain, 0.0] - np.r_[loss, 0.0][:, None]
+            can_give = np.r_[~self.held & (f > (self.current > 0)), True]
+            can_take = np.r_[~self.held & (f < self.most), True]
+            allowed = can_give[:, None] & can_take & (width - width[:, None] <= room + 1e-9) & (same | np.r_[total > 1, True][:, None])
+            np.fill_diagonal(allowed, False)
+            for good in (allowed & (broken <= 1e-9) & (worth > 1e-9), allowed & (broken < -1e-9) & (worth >= -spare)):
+                if good.any():
+                    break
+            else:
+                return f
+            i, j = np.unravel_index(np.where(good, worth, -np.inf).argmax(), good.shape)
+            spare += worth[i, j]
+            room -= width[j] - width[i]
+            if i < n:
+                f[i] -= 1
+            if j < n:
+                f[j] += 1
+
+
+def _plan_department(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Breaks and facings of one store's department: breaks move to where the filled shelves gain more than others lose."""
+    sections = [_Section(own.sort_values("item_no")) for _, own in pdf.groupby("section_master")]
+    breaks, budget = [s.breaks for s in sections], sum(s.budget for s in sections)
+    change = lambda s, a, b: s.value(s.fill(b)) - s.value(s.fill(a))
     while True:
-        total = np.bincount(state, facings)[state]
-        gain = gains[every, np.minimum(facings, most)]
-        fits = ~held & (facings < most) & (width <= room + 1e-9) & (facings <= upper * (total + 1))
-        useful = fits & (gain > 0)
-        choices = (useful & (total == 0), fits & (facings < lower * total - 1), useful, fits & (facings == 0) & (current > 0))
-        chosen = next((c for c in choices if c.any()), None)
-        if chosen is None:
+        gains = [change(s, q, q + 1) if q < s.largest else -np.inf for s, q in zip(sections, breaks)]
+        losses = [change(s, q - 1, q) if q > s.least else np.inf for s, q in zip(sections, breaks)]
+        moves = [(g, -1, k) for k, g in enumerate(gains)] if sum(breaks) < budget else [
+            (g - loss, i, k) for k, g in enumerate(gains) for i, loss in enumerate(losses) if i != k]
+        best, giver, taker = max(moves, default=(0.0, 0, 0))
+        if best <= 1e-9:
             break
-        i = np.where(chosen, gain / np.maximum(width, 1e-9), -1.0).argmax()
-        facings[i] += 1
-        room -= width[i]
-    return pdf[["store_no", "item_no"]].assign(planned_facings=facings.astype(np.int32))
+        breaks[taker] += 1
+        if giver >= 0:
+            breaks[giver] -= 1
+    plans = [s.exchange(s.fill(q), q, VALUE_FOR_SHARES * s.value(s.fill(q))) for s, q in zip(sections, breaks)]
+    return pd.concat([s.keys.assign(planned_facings=f.astype(np.int32), planned_breaks=np.int32(q)) for s, f, q in zip(sections, plans, breaks)])
 
 
 def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFrame, frozen: DataFrame,
@@ -268,12 +352,14 @@ def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFram
     minimum breaks, or those its frozen articles need; the department's spare
     breaks go to the section increments worth most, in order within a section,
     while their value is positive. With ``reallocate_breaks=False`` every
-    section keeps its current breaks. The room of the chosen breaks is then
-    filled (``_fill_section``), one task per store-section with its few dozen
-    articles, within ``share_bounds`` (store_no, item_no, lower, upper) of
-    each article's share of its need state's facings.
-
-    It is a greedy heuristic; ``allocation_status`` reports any constraint broken.
+    section keeps its current breaks.
+
+    From there each store's department, a few hundred articles, is planned as a
+    whole (``_plan_department``): sections are filled within ``share_bounds``
+    (store_no, item_no, lower, upper) of each article's share of its need state's
+    facings, breaks move between sections as long as the department gains, and
+    articles exchange facings. It is a heuristic; ``allocation_status`` reports
+    any constraint broken.
     """
     section = ["store_no", "section_master"]
     sec = sections.select(*section, "department", "breaks", "space_per_break", "reserve", "min_breaks", "max_breaks")
@@ -313,8 +399,8 @@ def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFram
     )
     breaks = (F.col("min_breaks") + F.coalesce("_extra", F.lit(0))).cast("int")
     chosen = sec.join(picked, section, "left").select(
-        *section, breaks.alias("planned_breaks"), F.col("breaks").alias("current_breaks"),
-        F.coalesce(F.col("space_per_break") * breaks - F.col("reserve"), F.lit(0.0)).alias("room"))
+        *section, "department", breaks.alias("planned_breaks"), F.col("breaks").alias("current_breaks"), "min_breaks",
+        F.greatest("max_breaks", breaks).alias("max_breaks"), "space_per_break", "reserve")
     by_article = options.groupBy("store_no", "item_no").agg(
         F.sort_array(F.collect_list(F.struct("facings", "value"))).alias("_v"),
         F.max(F.when(F.col("facings") == 1, F.col("option_width"))).alias("width"),
@@ -322,13 +408,14 @@ def allocate_space(options: DataFrame, candidates: DataFrame, sections: DataFram
     if share_bounds is None:
         share_bounds = candidates.select("store_no", "item_no", F.lit(0.0).alias("lower"), F.lit(1.0).alias("upper"))
     articles = (
-        c.join(chosen.select(*section, "room"), section).join(by_article, ["store_no", "item_no"], "left")
+        c.join(chosen, section).join(by_article, ["store_no", "item_no"], "left")
         .join(share_bounds.select("store_no", "item_no", "lower", "upper"), ["store_no", "item_no"], "left")
     )
-    planned = articles.groupBy(*section).applyInPandas(_fill_section, "store_no string, item_no string, planned_facings int")
+    planned = articles.groupBy("store_no", "department").applyInPandas(
+        _plan_department, "store_no string, section_master string, item_no string, planned_facings int, planned_breaks int")
     value = options.withColumnRenamed("facings", "planned_facings")
     return (
-        c.join(planned, ["store_no", "item_no"]).join(chosen, section)
+        c.join(planned, [*section, "item_no"]).join(chosen.select(*section, "current_breaks"), section)
         .join(value, ["store_no", "item_no", "planned_facings"], "left")
         .select(*section, "need_state", "item_no", "current_facings", "planned_facings", "frozen",
                 F.coalesce("value", F.lit(0.0)).alias("planned_value"), F.coalesce("option_width", F.lit(0.0)).alias("planned_width"),
@@ -347,8 +434,8 @@ def allocation_status(plan: DataFrame, sections: DataFrame, share_bounds: DataFr
         group = Window.partitionBy("store_no", "section_master", "need_state")
         p = plan.join(share_bounds.select("store_no", "item_no", "lower", "upper"), ["store_no", "item_no"], "left")
         p = p.withColumn("_fn", F.sum("planned_facings").over(group))
-        outside = (F.col("planned_facings") < F.col("lower") * F.col("_fn") - 1) | (
-            F.col("planned_facings") > F.col("upper") * F.col("_fn") + 1)
+        outside = (F.col("planned_facings") < F.col("lower") * F.col("_fn") - 1 - 1e-9) | (
+            F.col("planned_facings") > F.col("upper") * F.col("_fn") + 1 + 1e-9)
         share_misses = p.where(~F.col("frozen") & F.coalesce(outside, F.lit(False))).groupBy(
             "store_no", "section_master").agg(F.count(F.lit(1)).alias("_usv"))
     else:

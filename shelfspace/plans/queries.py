@@ -21,6 +21,7 @@ from shelfspace.operators import audits as qa
 from shelfspace.operators import dimensions as dims
 from shelfspace.operators import elasticity as el
 from shelfspace.operators import need_states as ns
+from shelfspace.operators import plan_tables as pt
 from shelfspace.operators import planogram as pog
 from shelfspace.operators import profiles as pf
 from shelfspace.operators import quality as vq
@@ -1085,3 +1086,89 @@ def publish_sections(spark: SparkSession, root: str) -> DataFrame:
     """Published section table: current and planned size, value, items and section ranks per store."""
     ws = _ws(spark, root)
     return res.publish_sections(_allocation(ws), _capacity(ws), ws.breaks, section_order(spark, root), ws.store_keys)
+
+
+# -- result, audit and input tables of the stand-in plan ----------------------------------
+def _stand_in_facings(ws: Workspace) -> DataFrame:
+    return ws.once("stand_in_facings", lambda: replicate_best_plan(ws.spark, ws.root))
+
+
+def plan_item_results(spark: SparkSession, root: str) -> DataFrame:
+    """Current and planned facings, sales and margin of every article in every store.
+
+    ``filled_sections`` beside it has the share of store-sections without a plan.
+    """
+    ws = _ws(spark, root)
+    sales = ws.sales_margin.join(ws.store_keys, "store_physical_location_no")
+    items = ws.once("plan_item_results", lambda: pt.plan_item_results(
+        ws.planogram_departments, ws.plan_groups, _stand_in_facings(ws), ws.widths, ws.need_state_map, ws.betas, sales, unit_share_bounds(spark, root)))
+    sections = items.select("store_no", "section_master", "filled").distinct()
+    ws.once("filled_sections", lambda: sections.agg(F.avg(F.col("filled").cast("double")).alias("share")))
+    return items
+
+
+def plan_section_results(spark: SparkSession, root: str) -> DataFrame:
+    """Size, space, articles, sales and margin of every store-section now and planned."""
+    ws = _ws(spark, root)
+    return ws.once("plan_section_results", lambda: pt.plan_section_results(
+        plan_item_results(spark, root), ws.breaks, ws.plan_groups, _stand_in_facings(ws)))
+
+
+def qa_uplift(spark: SparkSession, root: str, margin_sections: tuple[str, ...] = ("Coffee", "Tea")) -> DataFrame:
+    """Planned store-sections with their change in value and facings; the rates per metric are written beside it."""
+    ws = _ws(spark, root)
+    changes = pt.uplift(plan_section_results(spark, root), margin_sections)
+    ws.stage(pt.uplift_rates(changes), "qa_uplift_rates")
+    return changes
+
+
+def qa_need_state_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every need state of a planned store keeps a facing, with its top article; the rate is written beside it."""
+    ws = _ws(spark, root)
+    states = pt.need_state_coverage(plan_item_results(spark, root), ws.products)
+    ws.stage(qa.summary_row(states.agg(F.avg((~F.col("covered")).cast("double")).alias("rate")), "need_state_coverage", 0.01), "qa_coverage_rate")
+    return states
+
+
+def qa_space_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each planned store-section fits its shelves and changes by two breaks at most.
+
+    A table of fitting stores by scope and section and the share of stores beyond
+    the break limit are written beside it.
+    """
+    ws = _ws(spark, root)
+    fit = pt.space_fit(plan_section_results(spark, root), ws.shelves)
+    sections = [r[0] for r in ws.t.section_lookup.select("section_master").distinct().orderBy("section_master").collect()]  # of a fixed rule table
+    ws.stage(pt.space_fit_by_scope(fit, sections), "qa_space_fit_by_scope")
+    stores = fit.groupBy("store_no").agg(F.bool_and("break_limit_kept").alias("kept"))
+    ws.stage(qa.summary_row(stores.agg(F.avg((~F.col("kept")).cast("double")).alias("rate")), "break_change", 0.0), "qa_break_rate")
+    return fit
+
+
+def allocation_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the allocation needs about each candidate article; candidates left out are written beside it."""
+    ws = _ws(spark, root)
+    candidates = _planned_candidates(ws)
+    inputs = pt.allocation_inputs(
+        candidates, ws.planogram_departments, ws.widths, frozen_items(spark, root), facing_caps(spark, root), ws.betas,
+        unit_share_bounds(spark, root), ws.shelves, reserved_space(spark, root), section_budgets(spark, root))
+    placed = ws.planogram_departments.select("store_no", "section_master", "department").distinct()
+    left_out = candidates.join(placed, ["store_no", "section_master"], "left").join(ws.widths, "item_no", "left").withColumn(
+        "reason", F.when(F.col("department").isNull(), "no_department").when(F.col("width").isNull(), "no_width"))
+    ws.stage(left_out.where("reason is not null").select("store_no", "section_master", "item_no", "reason"), "candidates_left_out")
+    return inputs
+
+
+def assortment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Articles a store's cluster stocks and the store doesn't, ranked by the weekly sales to expect."""
+    ws = _ws(spark, root)
+    return pt.assortment_gaps(_planned_candidates(ws), ws.clean_planogram, ws.store_clusters, ws.need_state_map, ws.betas)
+
+
+def plan_customer_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Card customers per planned store-section who lose an article, and those left without a substitute they know."""
+    ws = _ws(spark, root)
+    cards = ns.latest_cards(ws.t.card_history)
+    purchases = ws.card_lines.join(cards, ws.card_lines.customer_card_sk == cards.card_key).select(
+        "store_no", "section_master", "item_no", "customer_card_id")
+    return pt.plan_customer_impact(plan_item_results(spark, root), purchases)

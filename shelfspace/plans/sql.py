@@ -1415,3 +1415,152 @@ SELECT region, banner, external_cluster, feature_group, feature, direction, inde
        CAST(dense_rank() OVER (PARTITION BY region, banner, external_cluster, feature_group, direction
                                ORDER BY round(score, 9) DESC, feature) AS INTEGER) AS driver_rank
 FROM scored WHERE feature NOT LIKE 'comp_%' AND index_mean <> 0 AND score > 0.5"""
+
+PLAN_TABLE_VIEWS = f"""{CURVE_VIEWS},
+replicated AS ({REPLICATE_BEST_PLAN}),
+bounds AS ({UNIT_SHARE_BOUNDS}),
+candidate AS ({CANDIDATE_ASSORTMENT}),
+sections AS (
+  SELECT d.*, g.plan_group_id, g.merged_cluster FROM (SELECT DISTINCT store_no, region, banner, section_master, department FROM dept) d
+  LEFT JOIN groups g USING (store_no, section_master)),
+both_sides AS (
+  SELECT store_no, section_master, item_no, max(now) AS now, max(planned) AS planned FROM (
+    SELECT store_no, section_master, item_no, facings AS now, NULL AS planned FROM dept
+    UNION ALL
+    SELECT s.store_no, s.section_master, r.item_no, NULL, r.facings FROM sections s JOIN replicated r USING (plan_group_id)) GROUP BY ALL),
+items AS (
+  SELECT s.region, s.banner, s.merged_cluster, b.store_no, s.department, b.section_master, p.lvl5_name AS need_state, b.item_no, w.width,
+         coalesce(b.now, 0) AS current_facings,
+         CASE WHEN s.plan_group_id IS NULL THEN coalesce(b.now, 0) ELSE coalesce(b.planned, 0) END AS planned_facings,
+         s.plan_group_id IS NULL AS filled
+  FROM both_sides b JOIN sections s USING (store_no, section_master) LEFT JOIN widths w USING (item_no) LEFT JOIN product p USING (item_no)),
+item_results AS (
+  SELECT i.* EXCLUDE (filled),
+         coalesce(bs.beta * ln(1 + current_facings), CAST(sm.sales AS DOUBLE) / 52) AS current_sales,
+         coalesce(bs.beta * ln(1 + planned_facings), CAST(sm.sales AS DOUBLE) / 52) AS planned_sales,
+         coalesce(bm.beta * ln(1 + current_facings), sm.margin / 52) AS current_margin,
+         coalesce(bm.beta * ln(1 + planned_facings), sm.margin / 52) AS planned_margin,
+         coalesce(u.avg_units, 0.0) AS units, filled
+  FROM items i JOIN keys k USING (store_no)
+  LEFT JOIN sm ON sm.store_physical_location_no = k.store_physical_location_no AND sm.item_no = i.item_no
+  LEFT JOIN bounds u ON (u.region, u.banner, u.merged_cluster, u.section_master, u.need_state, u.item_no)
+                      = (i.region, i.banner, i.merged_cluster, i.section_master, i.need_state, i.item_no)
+  LEFT JOIN betas bs ON bs.metric = 'sales' AND (bs.region, bs.banner, bs.merged_cluster, bs.section_master, bs.need_state, bs.item_no)
+                      = (i.region, i.banner, i.merged_cluster, i.section_master, i.need_state, i.item_no)
+  LEFT JOIN betas bm ON bm.metric = 'margin' AND (bm.region, bm.banner, bm.merged_cluster, bm.section_master, bm.need_state, bm.item_no)
+                      = (i.region, i.banner, i.merged_cluster, i.section_master, i.need_state, i.item_no)),
+planned_size AS (
+  SELECT g.store_no, g.section_master, max(b.breaks) AS breaks
+  FROM groups g JOIN (SELECT DISTINCT plan_group_id, source_plan_group_id FROM replicated) r USING (plan_group_id)
+  JOIN groups o ON o.plan_group_id = r.source_plan_group_id JOIN breaks b ON b.store_no = o.store_no AND b.section_master = o.section_master
+  GROUP BY ALL),
+section_results AS (
+  SELECT i.region, i.banner, i.merged_cluster, i.store_no, i.department, i.section_master, any_value(b.breaks) AS current_breaks,
+         coalesce(any_value(z.breaks), any_value(b.breaks)) AS planned_breaks,
+         count(*) FILTER (WHERE current_facings > 0) AS current_items, count(*) FILTER (WHERE planned_facings > 0) AS planned_items,
+         sum(current_facings) AS current_facings, sum(planned_facings) AS planned_facings,
+         sum(current_facings * width) AS current_space, sum(planned_facings * width) AS planned_space,
+         sum(current_sales) AS current_sales, sum(planned_sales) AS planned_sales,
+         sum(current_margin) AS current_margin, sum(planned_margin) AS planned_margin,
+         count(*) FILTER (WHERE planned_facings <> current_facings) / count(*) AS changed_share,
+         avg(planned_facings - current_facings) AS mean_change, filled
+  FROM item_results i JOIN breaks b USING (store_no, section_master) LEFT JOIN planned_size z USING (store_no, section_master)
+  GROUP BY i.region, i.banner, i.merged_cluster, i.store_no, i.department, i.section_master, filled)
+"""
+
+PLAN_ITEM_RESULTS = f"WITH {PLAN_TABLE_VIEWS} SELECT * FROM item_results"
+
+PLAN_SECTION_RESULTS = f"WITH {PLAN_TABLE_VIEWS} SELECT * FROM section_results"
+
+QA_UPLIFT = f"""WITH {PLAN_TABLE_VIEWS},
+v AS (
+  SELECT store_no, section_master, metric, current_value, planned_value,
+         CASE WHEN abs(planned_value - current_value) < 0.000001 THEN 0.0 ELSE planned_value - current_value END AS value_change,
+         planned_facings - current_facings AS facings_change, current_facings
+  FROM (SELECT *, CASE WHEN section_master IN ('Coffee', 'Tea') THEN 'margin' ELSE 'sales' END AS metric,
+               coalesce(CASE WHEN metric = 'margin' THEN current_margin ELSE current_sales END, 0) AS current_value,
+               coalesce(CASE WHEN metric = 'margin' THEN planned_margin ELSE planned_sales END, 0) AS planned_value
+        FROM section_results WHERE NOT filled))
+SELECT store_no, section_master, metric, current_value, planned_value, value_change,
+       CASE WHEN current_value <> 0 THEN value_change / current_value END AS value_change_share, value_change < 0 AS value_fell,
+       facings_change, CASE WHEN current_facings <> 0 THEN facings_change / current_facings END AS facings_change_share,
+       facings_change < 0 AS facings_fell
+FROM v"""
+
+QA_NEED_STATE_COVERAGE = f"""WITH {PLAN_TABLE_VIEWS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY store_no, section_master, need_state ORDER BY round(planned_sales, 6) DESC NULLS LAST, item_no) AS rn
+  FROM item_results WHERE NOT filled AND need_state IS NOT NULL),
+states AS (
+  SELECT store_no, section_master, need_state, sum(current_facings) AS current_facings, sum(planned_facings) AS planned_facings,
+         sum(planned_facings) > 0 AS covered, max(item_no) FILTER (WHERE rn = 1) AS top_item FROM ranked GROUP BY ALL)
+SELECT s.*, p.item_name AS top_item_name FROM states s LEFT JOIN product p ON p.item_no = s.top_item"""
+
+QA_SPACE_FIT = f"""WITH {PLAN_TABLE_VIEWS}
+SELECT r.region, r.banner, r.store_no, r.section_master, s.theoretical_space, r.planned_space,
+       r.planned_space - s.theoretical_space AS excess, r.planned_space / s.theoretical_space - 1 AS excess_share,
+       (r.planned_space - s.theoretical_space) / s.theoretical_space <= 0.15 AS fits, r.planned_breaks - r.current_breaks AS break_change,
+       abs(r.planned_breaks - r.current_breaks) <= 2 AS break_limit_kept
+FROM section_results r JOIN shelves s USING (store_no, section_master) WHERE NOT r.filled"""
+
+ALLOCATION_INPUTS = f"""WITH {PLAN_TABLE_VIEWS},
+frozen AS ({FROZEN_ITEMS}), caps AS ({FACING_CAPS}), held AS ({RESERVED_SPACE}), budget AS ({SECTION_BUDGETS}),
+rows AS (
+  SELECT c.store_no, s.department, c.section_master, p.lvl5_name AS need_state, c.item_no, w.width, c.current_facings, f.frozen,
+         CASE WHEN f.frozen THEN [c.current_facings] ELSE CAST(range(0, least(k.cap, 12) + 1) AS INTEGER[]) END AS option_facings, b.beta,
+         CASE WHEN NOT f.frozen THEN u.lower END AS lower_share, CASE WHEN NOT f.frozen THEN u.upper END AS upper_share,
+         h.space_per_break_new AS space_per_break, r.reserve, g.breaks, g.min_breaks, g.max_breaks
+  FROM candidate c JOIN sections s USING (store_no, section_master) JOIN product p USING (item_no)
+  JOIN widths w ON w.item_no = c.item_no AND w.width IS NOT NULL
+  JOIN (SELECT i.item_no, coalesce(z.frozen, false) AS frozen FROM product i LEFT JOIN frozen z USING (item_no)) f ON f.item_no = c.item_no
+  JOIN caps k ON (k.region, k.banner, k.section_master) = (s.region, s.banner, s.section_master)
+  JOIN betas b ON b.metric = 'sales' AND (b.region, b.banner, b.merged_cluster, b.section_master, b.need_state, b.item_no)
+                = (s.region, s.banner, c.merged_cluster, c.section_master, p.lvl5_name, c.item_no)
+  LEFT JOIN bounds u ON (u.region, u.banner, u.merged_cluster, u.section_master, u.need_state, u.item_no)
+                = (s.region, s.banner, c.merged_cluster, c.section_master, p.lvl5_name, c.item_no)
+  JOIN shelves h ON h.store_no = c.store_no AND h.section_master = c.section_master
+  JOIN held r ON r.store_no = c.store_no AND r.section_master = c.section_master
+  JOIN budget g ON g.store_no = c.store_no AND g.section_master = c.section_master
+  WHERE NOT (f.frozen AND c.new))
+SELECT r.store_no, r.department, section_master, need_state, item_no, width, current_facings, frozen, option_facings,
+       list_transform(option_facings, lambda x: greatest(0.0, beta * ln(1 + x))) AS option_values, lower_share, upper_share,
+       space_per_break, reserve, breaks, min_breaks, max_breaks, d.dept_budget
+FROM rows r JOIN (SELECT store_no, department, sum(breaks) AS dept_budget
+                  FROM (SELECT DISTINCT store_no, department, section_master, breaks FROM rows) GROUP BY ALL) d USING (store_no, department)"""
+
+ASSORTMENT_GAPS = f"""WITH {PLAN_TABLE_VIEWS},
+stocked AS (SELECT c.*, s.merged_cluster, p.lvl5_name AS need_state FROM clean c JOIN store_cluster s USING (store_no) LEFT JOIN product p USING (item_no)),
+gaps AS (
+  SELECT c.store_no, c.merged_cluster, c.section_master, p.lvl5_name AS need_state, c.item_no,
+         (SELECT count(DISTINCT x.store_no) FILTER (WHERE x.item_no = c.item_no) / count(DISTINCT x.store_no) FROM stocked x
+          WHERE (x.region, x.banner, x.merged_cluster, x.section_master) = (s.region, s.banner, c.merged_cluster, c.section_master)) AS stocking_share,
+         b.beta * ln(2) AS expected_sales,
+         NOT EXISTS (SELECT 1 FROM stocked x WHERE x.store_no = c.store_no AND x.section_master = c.section_master
+                     AND x.need_state = p.lvl5_name) AS need_state_missing
+  FROM candidate c JOIN (SELECT DISTINCT store_no, region, banner FROM clean) s USING (store_no) JOIN product p USING (item_no)
+  JOIN betas b ON b.metric = 'sales' AND (b.region, b.banner, b.merged_cluster, b.section_master, b.need_state, b.item_no)
+                = (s.region, s.banner, c.merged_cluster, c.section_master, p.lvl5_name, c.item_no)
+  WHERE c.new)
+SELECT *, row_number() OVER (PARTITION BY store_no, section_master ORDER BY round(expected_sales, 6) DESC, item_no) AS gap_rank FROM gaps"""
+
+PLAN_CUSTOMER_IMPACT = f"""WITH {PLAN_TABLE_VIEWS},
+card AS (
+  SELECT DISTINCT substr(customer_card_sk, 2) AS card_key, customer_card_id FROM (
+    SELECT *, max(drop_modified_date) OVER (PARTITION BY customer_card_sk) AS latest FROM card_history)
+  WHERE drop_modified_date = latest AND customer_card_id <> '-2'),
+stocked AS (SELECT *, planned_facings = 0 AS dropped FROM item_results WHERE NOT filled AND current_facings > 0),
+bought AS (
+  SELECT DISTINCT s.store_no, s.section_master, s.item_no, s.need_state, s.dropped, card.customer_card_id
+  FROM stocked s JOIN lines l ON l.store_no = s.store_no AND l.item_no = s.item_no AND l.customer_sk <> 1
+  JOIN card ON card.card_key = l.customer_card_sk),
+judged AS (
+  SELECT *, dropped AND NOT EXISTS (
+      SELECT 1 FROM bought k WHERE k.store_no = b.store_no AND k.section_master = b.section_master AND k.customer_card_id = b.customer_card_id
+        AND k.need_state = b.need_state AND NOT k.dropped) AS alone
+  FROM bought b)
+SELECT s.store_no, s.section_master, s.dropped_items, coalesce(j.customers, 0) AS customers, coalesce(j.affected, 0) AS affected,
+       coalesce(j.stranded, 0) AS stranded, j.affected / j.customers AS affected_share
+FROM (SELECT store_no, section_master, count(*) FILTER (WHERE dropped) AS dropped_items FROM stocked GROUP BY ALL) s
+LEFT JOIN (SELECT store_no, section_master, count(DISTINCT customer_card_id) AS customers,
+                  count(DISTINCT customer_card_id) FILTER (WHERE dropped) AS affected,
+                  count(DISTINCT customer_card_id) FILTER (WHERE alone) AS stranded FROM judged GROUP BY ALL) j USING (store_no, section_master)"""

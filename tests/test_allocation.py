@@ -4,6 +4,7 @@ import itertools
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,38 @@ def test_close_to_the_best_of_all_plans(spark, seed):
     assert plan @ width <= 40 and np.log1p(plan) @ beta >= 0.9 * best
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_departments_of_several_sections_are_close_to_the_best_plan(seed):
+    """Three sections share six breaks; every split of breaks and all facings are tried."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    for section in "ABC":
+        for k in range(3):
+            beta = float(rng.integers(1, 40))
+            rows.append(dict(store_no="s", section_master=section, item_no=f"{section}{k}", need_state=f"n{k % 2}", current_facings=1, frozen=False,
+                             values=[beta * np.log1p(f) for f in range(CAP + 1)], width=float(rng.integers(2, 9)), lower=0.0, upper=1.0,
+                             planned_breaks=2, current_breaks=2, min_breaks=1, max_breaks=4, space_per_break=12.0, reserve=0.0))
+    articles = pd.DataFrame(rows)
+    plans = np.array(list(itertools.product(range(CAP + 1), repeat=3)))
+    covered = (plans[:, 0] + plans[:, 2] > 0) & (plans[:, 1] > 0)
+    best = {}
+    for section, own in articles.groupby("section_master"):
+        value = sum(np.array(v)[plans[:, k]] for k, v in enumerate(own["values"]))
+        best[section] = [value[covered & (plans @ own.width.to_numpy() <= 12 * q)].max(initial=-np.inf) for q in range(5)]
+    optimum = max(best["A"][a] + best["B"][b] + best["C"][6 - a - b] for a in range(1, 5) for b in range(1, 5) if 1 <= 6 - a - b <= 4)
+    planned = al._plan_department(articles).merge(articles, on="item_no", suffixes=("", "_"))
+    value = sum(v[f] for v, f in zip(planned["values"], planned.planned_facings))
+    used = (planned.planned_facings * planned.width).groupby(planned.section_master).sum()
+    breaks = planned.groupby("section_master").planned_breaks.first()
+    assert breaks.sum() <= 6 and (used <= 12 * breaks).all() and value >= 0.9 * optimum
+
+
+def test_no_plan_breaks_unit_shares(spark, data_dir):
+    status = q.allocation_status(spark, os.path.join(data_dir, "sf0.001"))
+    total = status.agg(F.sum("unit_share_violations"), F.sum("capacity_violations"), F.sum("bound_violations"), F.sum("uncovered_need_states")).first()
+    assert tuple(total) == (0, 0, 0, 0)
+
+
 def test_no_stocked_article_is_removed_that_would_fit(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     plan, space = q.space_allocation(spark, root), q.break_comparison(spark, root)
