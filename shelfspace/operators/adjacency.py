@@ -131,8 +131,8 @@ def _held_karp(d: np.ndarray) -> list[int]:
     return [0, *reversed(path)]
 
 
-def _nearest_neighbour_2opt(d: np.ndarray, max_rounds: int = 200) -> list[int]:
-    """Nearest-neighbour tour from node 0 improved by 2-opt; never worse than nearest neighbour."""
+def _nearest_neighbour_2opt(d: np.ndarray) -> list[int]:
+    """Nearest-neighbour tour from node 0 improved until no 2-opt move shortens it; ``d`` is symmetric."""
     n = len(d)
     order = [0]
     left = set(range(1, n))
@@ -141,7 +141,8 @@ def _nearest_neighbour_2opt(d: np.ndarray, max_rounds: int = 200) -> list[int]:
         nxt = min(left, key=lambda j: (d[last, j], j))
         order.append(nxt)
         left.remove(nxt)
-    for _ in range(max_rounds):
+    improved = True
+    while improved:
         improved = False
         for i, j in itertools.combinations(range(1, n), 2):
             a, b = order[i - 1], order[i]
@@ -150,8 +151,6 @@ def _nearest_neighbour_2opt(d: np.ndarray, max_rounds: int = 200) -> list[int]:
             if delta < -1e-12:
                 order[i:j + 1] = reversed(order[i:j + 1])
                 improved = True
-        if not improved:
-            break
     return order
 
 

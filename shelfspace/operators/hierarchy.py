@@ -30,8 +30,8 @@ LABEL_SCHEMA = T.StructType([
 # range, by deep-split level 0..4; the smallest gap is 3/4 of the remainder.
 CORE_SCATTER = [0.64, 0.73, 0.82, 0.91, 0.95]
 
-# Largest group one task will cluster; a larger group fails loudly instead of
-# exhausting executor memory.
+# Largest group that one task will cluster from a distance matrix; a larger group
+# fails loudly instead of exhausting executor memory. Vectors have no such limit.
 MAX_GROUP_SIZE = 20_000
 
 
@@ -134,7 +134,7 @@ def cut_k(merges: np.ndarray, n: int, k: int) -> np.ndarray:
     return _components(n, merges, n - k)
 
 
-def cut_dynamic(merges: np.ndarray, dist: np.ndarray, *, min_cluster_size: int, deep_split: int) -> np.ndarray:
+def _branches(merges: np.ndarray, n: int, min_cluster_size: int, deep_split: int) -> np.ndarray:
     """Dynamic branch cut of a merge tree (after Langfelder, Zhang and Horvath, 2008).
 
     Merges are replayed from the bottom. At each merge, a branch counts as a
@@ -142,12 +142,10 @@ def cut_dynamic(merges: np.ndarray, dist: np.ndarray, *, min_cluster_size: int,
     earliest merges) is tight, and it stands apart from the merge joining it
     by a clear gap; the core-scatter and gap limits loosen with ``deep_split``
     (0..4), relative to the tree's height range. Two qualifying branches stay
-    separate clusters; others merge on. Members left outside any cluster join
-    the cluster at the smallest mean distance.
+    separate clusters; others merge on. Members outside any cluster have label 0.
     """
-    n = len(dist)
     if n <= 1 or len(merges) == 0:
-        return np.ones(n, dtype=np.int32)
+        return np.ones(n, dtype=np.int64)
     heights = merges[:, 2]
     ref = float(np.quantile(heights, 0.05))
     cut = ref + 0.99 * (float(heights.max()) - ref)
@@ -166,7 +164,7 @@ def cut_dynamic(merges: np.ndarray, dist: np.ndarray, *, min_cluster_size: int,
         size = len(members[node])
         if size < max(min_cluster_size, 2):  # a single member has no core to judge
             return False
-        core = inner[node][:max(1, core_size - 1)]
+        core = inner[node]
         scatter = float(np.mean(core)) if core else 0.0
         return scatter <= scatter_limit and (h - top[node]) >= gap_limit
 
@@ -184,7 +182,7 @@ def cut_dynamic(merges: np.ndarray, dist: np.ndarray, *, min_cluster_size: int,
         else:
             found[node] = []
         members[node] = members.pop(a) + members.pop(b)
-        inner[node] = sorted(inner.pop(a) + inner.pop(b) + [h])
+        inner[node] = sorted(inner.pop(a) + inner.pop(b) + [h])[:max(1, core_size - 1)]  # the core is all that counts
         top[node] = h
         found.pop(a), found.pop(b)
     clusters = []
@@ -196,15 +194,30 @@ def cut_dynamic(merges: np.ndarray, dist: np.ndarray, *, min_cluster_size: int,
     labels = np.zeros(n, dtype=np.int64)
     for i, c in enumerate(clusters, start=1):
         labels[c] = i
-    if not clusters:
-        return np.ones(n, dtype=np.int32)
+    return labels if clusters else np.ones(n, dtype=np.int64)
+
+
+def cut_dynamic(merges: np.ndarray, dist: np.ndarray, *, min_cluster_size: int, deep_split: int) -> np.ndarray:
+    """Labels of the dynamic cut; members outside any branch join the cluster at the smallest mean distance."""
+    labels = _branches(merges, len(dist), min_cluster_size, deep_split)
     free = labels == 0
     if free.any():
-        means = np.stack([dist[np.ix_(free, labels == i)].mean(axis=1) for i in range(1, len(clusters) + 1)], axis=1)
+        means = np.stack([dist[np.ix_(free, labels == i)].mean(axis=1) for i in range(1, labels.max() + 1)], axis=1)
         labels[free] = means.argmin(axis=1) + 1
     return _number_by_smallest_member(labels)
 
 
+def cut_dynamic_vectors(merges: np.ndarray, x: np.ndarray, *, min_cluster_size: int, deep_split: int) -> np.ndarray:
+    """Labels of the dynamic cut; members outside any branch join the cluster with the nearest centre."""
+    labels = _branches(merges, len(x), min_cluster_size, deep_split)
+    free = labels == 0
+    if free.any():
+        centres = np.stack([x[labels == i].mean(axis=0) for i in range(1, labels.max() + 1)])
+        nearness = x[free] @ centres.T - (centres**2).sum(axis=1) / 2
+        labels[free] = nearness.argmax(axis=1) + 1
+    return _number_by_smallest_member(labels)
+
+
 def _square(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray]:
     members = sorted(set(pdf["a"]).union(pdf["b"]))
     if len(members) > MAX_GROUP_SIZE:

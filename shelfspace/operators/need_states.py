@@ -6,8 +6,8 @@ and article first, then to each customer-article's first and last basket, so
 the self-join on the customer key only forms pairs that can qualify.
 
 Embeddings are trained per scope and section on pair counts (bounded by the
-section's vocabulary, not by its customers) with ``applyInPandas``; their
-cosine distances feed the grouped Ward clustering.
+section's vocabulary, not by its customers) with ``applyInPandas``; a Ward
+tree over them gives the need states.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfspace.functions import cosine
-from shelfspace.operators.hierarchy import cluster_from_distances
+from shelfspace.operators.hierarchy import cut_dynamic_vectors, cut_k, ward_of_vectors
 
 SECTION = ["region", "banner", "section_master"]
 UNLINKED_CARD_ID = "-2"
@@ -254,33 +254,36 @@ DISTANCE_SCHEMA = T.StructType([
 ])
 
 
-def item_distances(embeddings: DataFrame) -> DataFrame:
+def _unit_vectors(vectors: pd.Series) -> np.ndarray:
+    """Vectors scaled to length 1; a zero vector stays zero."""
+    x = np.vstack(vectors.to_numpy()).astype(float)
+    norm = np.linalg.norm(x, axis=1, keepdims=True)
+    return np.divide(x, norm, out=np.zeros_like(x), where=norm > 0)
+
+
+def item_distances(embeddings: DataFrame, *, block: int = 1000) -> DataFrame:
     """Cosine similarity and distance 1 - max(cos, 0) for every ordered article pair of a section.
 
-    The section's distance matrix is the output, so one task per section
-    normalises its vectors and takes one matrix product.
+    A section's articles are cut into blocks; each pair of blocks is one task
+    with one matrix product, so no task holds all pairs of a large section.
     """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("item_no")
-        items = pdf["item_no"].to_numpy()
-        x = np.vstack(pdf["vector"].to_numpy()).astype(float)
-        norm = np.linalg.norm(x, axis=1)
-        unit = np.divide(x, norm[:, None], out=np.zeros_like(x), where=norm[:, None] > 0)
-        cos = unit @ unit.T
-        np.fill_diagonal(cos, 1.0)
-        dist = 1.0 - np.maximum(cos, 0.0)
-        np.fill_diagonal(dist, 0.0)
-        n = len(items)
+        rows, columns = (own.sort_values("item_no") for own in (pdf[pdf["row"]], pdf[~pdf["row"]]))
+        a, b = np.repeat(rows["item_no"].to_numpy(), len(columns)), np.tile(columns["item_no"].to_numpy(), len(rows))
+        same = a == b
+        cos = np.where(same, 1.0, (_unit_vectors(rows["vector"]) @ _unit_vectors(columns["vector"]).T).ravel())
         key = pdf[SECTION].iloc[0].tolist()
-        return pd.DataFrame({
-            "region": key[0], "banner": key[1], "section_master": key[2],
-            "item_a": np.repeat(items, n), "item_b": np.tile(items, n),
-            "cosine": cos.ravel(), "distance": dist.ravel(),
-        })
+        return pd.DataFrame({"region": key[0], "banner": key[1], "section_master": key[2], "item_a": a, "item_b": b,
+                             "cosine": cos, "distance": np.where(same, 0.0, 1.0 - np.maximum(cos, 0.0))})
 
-    e = embeddings.where(F.col("error").isNull()).select(*SECTION, "item_no", "vector")
-    return e.groupBy(*SECTION).applyInPandas(run, DISTANCE_SCHEMA)
+    section = Window.partitionBy(*SECTION)
+    own = F.floor((F.row_number().over(section.orderBy("item_no")) - 1) / block)
+    e = embeddings.where(F.col("error").isNull()).select(*SECTION, "item_no", "vector", own.alias("own")).withColumn(
+        "last", F.max("own").over(section)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+    sides = e.withColumns({"i": F.col("own"), "j": F.col("other"), "row": F.lit(True)}).unionByName(
+        e.withColumns({"i": F.col("other"), "j": F.col("own"), "row": F.lit(False)}))
+    return sides.drop("own", "last", "other").groupBy(*SECTION, "i", "j").applyInPandas(run, DISTANCE_SCHEMA)
 
 
 def nearest_items(distances: DataFrame, *, k: int = 5) -> DataFrame:
@@ -292,17 +295,23 @@ def nearest_items(distances: DataFrame, *, k: int = 5) -> DataFrame:
     )
 
 
-def need_state_labels(distances: DataFrame, *, min_cluster_size: int = 5, deep_split: int = 3) -> DataFrame:
-    """Need state per article: the dynamic cut picks the count, Ward on distance rows gives the labels."""
-    edges = distances.select(F.concat_ws("\u0001", *SECTION).alias("group_key"),
-                             F.col("item_a").alias("a"), F.col("item_b").alias("b"), "distance")
-    labels = cluster_from_distances(edges, method="dynamic_count", min_cluster_size=min_cluster_size,
-                                    deep_split=deep_split)
-    parts = F.split("group_key", "\u0001")
-    return labels.select(
-        parts[0].alias("region"), parts[1].alias("banner"), parts[2].alias("section_master"),
-        F.col("member").alias("item_no"), F.col("cluster").cast("string").alias("need_state"),
-    )
+LABEL_SCHEMA = "region string, banner string, section_master string, item_no string, need_state string"
+
+
+def need_state_labels(embeddings: DataFrame, *, min_cluster_size: int = 5, deep_split: int = 3) -> DataFrame:
+    """Need state per article: a Ward tree over the section's unit vectors, cut into as many groups as the dynamic cut finds.
+
+    A section is one task that holds its articles' vectors but no distances.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("item_no")
+        x = _unit_vectors(pdf["vector"])
+        merges = ward_of_vectors(x)
+        groups = cut_dynamic_vectors(merges, x, min_cluster_size=min_cluster_size, deep_split=deep_split).max()
+        return pdf[[*SECTION, "item_no"]].assign(need_state=cut_k(merges, len(x), int(groups)).astype(str))
+
+    return embeddings.where(F.col("error").isNull()).select(*SECTION, "item_no", "vector").groupBy(*SECTION).applyInPandas(run, LABEL_SCHEMA)
 
 
 def finalize_need_states(labels: DataFrame, sold: DataFrame, lost: DataFrame, excluded: DataFrame, product: DataFrame) -> DataFrame:

@@ -208,39 +208,32 @@ def impute_facings(rows: DataFrame) -> DataFrame:
     Donors are other stores whose planogram under that name has no NULL
     facings. The donor shares the most articles, then has the smallest summed
     absolute facing difference over shared articles, then the smallest store
-    number. Only store pairs that share an article are ever formed.
+    number. Stores with the same articles and facings form a class and are
+    compared once, as its smallest store, however many use a planogram.
     """
     base = rows.select("store", "section_name", "item_no", "facings")
-    completeness = base.groupBy("section_name", "store").agg(
-        F.bool_and(F.col("facings").isNotNull()).alias("_complete")
-    )
-    donors = base.join(completeness.where("_complete"), ["section_name", "store"], "left_semi").select(
+    pog = ["section_name", "store"]
+    classes = base.groupBy(*pog).agg(
+        F.bool_and(F.col("facings").isNotNull()).alias("_complete"), F.sort_array(F.collect_list(F.struct("item_no", "facings"))).alias("_pattern"),
+    ).select(*pog, "_complete", F.min("store").over(Window.partitionBy("section_name", "_pattern")).alias("_class"))
+    firsts = classes.where("store = _class")
+    donors = base.join(firsts.where("_complete"), pog, "left_semi").select(
         "section_name", F.col("store").alias("donor_store"), "item_no", F.col("facings").alias("_fd")
     )
-    recipients = base.join(completeness.where(~F.col("_complete")), ["section_name", "store"], "left_semi")
+    recipients = base.join(firsts.where("not _complete"), pog, "left_semi")
     overlap = (
         recipients.join(donors, ["section_name", "item_no"], "inner")
-        .where(F.col("store") != F.col("donor_store"))
-        .groupBy("section_name", "store", "donor_store")
+        .groupBy("section_name", F.col("store").alias("_class"), "donor_store")
         .agg(
             F.count(F.lit(1)).alias("_common"),
             F.coalesce(F.sum(F.abs(F.col("facings") - F.col("_fd"))), F.lit(0)).alias("_diff"),
         )
     )
-    best = (
-        overlap.withColumn(
-            "_rn",
-            F.row_number().over(
-                Window.partitionBy("section_name", "store").orderBy(
-                    F.col("_common").desc(), F.col("_diff").asc(), F.col("donor_store").asc()
-                )
-            ),
-        )
-        .where("_rn = 1")
-        .select("section_name", "store", "donor_store")
-    )
+    best = overlap.groupBy("section_name", "_class").agg(
+        F.min(F.struct((-F.col("_common")).alias("c"), "_diff", "donor_store")).alias("_best")
+    ).select("section_name", "_class", "_best.donor_store")
     filled = (
-        rows.join(best, ["section_name", "store"], "left")
+        rows.join(classes.where("not _complete").join(best, ["section_name", "_class"]).select(*pog, "donor_store"), pog, "left")
         .join(donors, ["section_name", "donor_store", "item_no"], "left")
     )
     imputed = F.col("facings").isNull() & F.col("_fd").isNotNull()

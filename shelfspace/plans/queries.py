@@ -297,7 +297,7 @@ def nearest_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def need_state_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Need state per article from the section's distance matrix."""
+    """Need state per article from the section's article vectors."""
     return _ws(spark, root).need_state_labels
 
 

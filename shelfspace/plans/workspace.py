@@ -237,7 +237,7 @@ class Workspace:
 
     @staged
     def need_state_labels(self) -> DataFrame:
-        return ns.need_state_labels(self.item_distances)
+        return ns.need_state_labels(self.embeddings)
 
     # -- store clustering ---------------------------------------------------
     @staged
