@@ -1,91 +1,65 @@
 """Remove passages that repeat across documents: three-line windows, found globally by hash.
 
-A row is a line of text. Lines over 16 words are cut into several rows at
-places that depend only on the words around them, so that copies of a passage
-have the same rows wherever in a line they stand. White space around a row
-doesn't count. Every three consecutive rows form a window. Of equal windows anywhere in the table the first (smallest
-doc_id, then position) stays. The others' rows are covered; overlapping and
-adjoining covers are merged into spans, and the spans are cut from the text.
+A row is a line of text. Long lines are cut into several rows at places that
+depend only on the words around them, so that copies of a passage have the
+same rows wherever in a line they stand. White space around a row doesn't count. Every three consecutive rows form a window. Of equal windows
+anywhere in the table the first (smallest doc_id, then position) stays. The
+others' rows are covered; overlapping and adjoining covers are merged into spans,
+and the spans are cut from the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspace.llm.storage import table, written
 
+WHITE = " \t\n\x0b\f\r"
 #: A line with the white space before it, and what white space ends the text.
 LINE = r"\s*+[^\n]++(?:\s++\z)?"
-LONG_LINE = r"\A\s*+(?:\S++\s++){16}\S"
-#: Splitting at single spaces is fast; lines with other white space are split where a word begins.
-OTHER_SPACE = ["  ", "\t", "\x0b", "\f", "\r"]
-WORD_BEGINS = r"(?<=\s)(?=\S)"
-WHITE = " \t\n\x0b\f\r"
-#: A row begins at a word whose hash is the least among so many words on either side.
-NEIGHBOURS = 2
-#: Where no word is for long, as in one word said over and over, rows have so many words. A prime, so that
-#: what repeats every few words gives the same rows from any start.
-MOST_WORDS = 17
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _row_starts(hashes: Column) -> Column:
-    """The places of the words that begin a row."""
-    def place(h: Column, i: Column) -> Column:
-        least = F.lit(True)
-        for k in range(1, NEIGHBOURS + 1):
-            least = least & (h < F.get(hashes, i + k)) & (h <= F.get(hashes, i - k))
-        return F.when((i == 0) | least, i)
-
-    return F.filter(F.transform(hashes, place), lambda i: i.isNotNull())
-
-
-def _pieces(line: Column, between: str, space: str) -> Column:
-    """The rows of a long line, split into words at ``between``, which takes ``space`` away."""
-    def rows(words: Column) -> Column:
-        end = lambda starts, k: F.coalesce(F.get(starts, k + 1), F.size(words))
-        hashes = F.transform(words, lambda w: F.xxhash64(w if space else F.rtrim(w, F.lit(WHITE))))
-        filled = lambda starts: F.flatten(F.transform(starts, lambda i, k: F.sequence(i, end(starts, k) - 1, F.lit(MOST_WORDS))))
-        joined = lambda starts: F.transform(starts, lambda i, k: F.concat(
-            F.when(i > 0, space).otherwise(""), F.array_join(F.slice(words, i + 1, end(starts, k) - i), space)))
-        return _once(hashes, lambda h: _once(_row_starts(h), lambda starts: _once(filled(starts), joined)))
-
-    return _once(F.split(line, between), rows)
+#: Lines of up to so many characters are one row.
+LONG = 100
+#: Longer lines are cut after words that end in one of these, about every fifth in most languages and in numbers.
+CUT = r"(?<=[adlru37])(?=[ \t\r])"
+#: Where no such word comes for long, as in one word said over and over, rows have 17 words: a prime, so that what
+#: repeats every few words gives the same rows from any start.
+RUN = r"(?:\s*+\S++){1,17}+(?:\s++\z)?"
 
 
 def _rows(text: str) -> Column:
     lines = F.regexp_extract_all(F.col(text), F.lit(LINE), F.lit(0))
-    return F.flatten(F.transform(lines, lambda line: F.when(~line.rlike(LONG_LINE), F.array(line))
-                                 .when(reduce(or_, [line.contains(x) for x in OTHER_SPACE]), _pieces(line, WORD_BEGINS, "")).otherwise(_pieces(line, " ", " "))))
+    parts = lambda line: F.when(F.length(line) > LONG, F.split(line, CUT)).otherwise(F.array(line))
+    runs = lambda part: F.when(F.length(part) > LONG, F.regexp_extract_all(part, F.lit(RUN), F.lit(0))).otherwise(F.array(part))
+    return F.flatten(F.transform(F.flatten(F.transform(lines, parts)), runs))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): the row ranges of each document that repeat an earlier window, merged and in order."""
-    hashes = F.transform(_rows("text"), lambda r: _once(F.btrim(r, F.lit(WHITE)), lambda r: F.struct(F.xxhash64(r).alias("a"), F.hash(r).alias("b"))))
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), hashes.alias("rows"))
+    """(doc_id, version, spans): the row ranges of each document that repeat an earlier window, merged and in order.
+
+    ``version`` is 0, or a hash of the text where several texts have the same doc_id.
+    """
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    ambiguous = written(docs.groupBy("doc_id").agg(F.min(F.hash("text")).alias("a"), F.max(F.hash("text")).alias("b"))
+                        .where("a <> b").select("doc_id", F.lit(True).alias("ambiguous")), "ambiguous")
+    version = F.when(F.col("ambiguous"), F.hash("text")).otherwise(0).alias("version")
+    hashes = F.transform(_rows("text"), lambda r: F.struct(
+        F.xxhash64(F.btrim(r, F.lit(WHITE))).alias("a"), F.hash(F.btrim(r, F.lit(WHITE))).alias("b")))
+    rows = docs.join(ambiguous, "doc_id", "left").select("doc_id", version, hashes.alias("rows"))
     zipped = F.arrays_zip(F.col("rows"), F.expr("slice(rows, 2, size(rows))").alias("second"), F.expr("slice(rows, 3, size(rows))").alias("third"))
     windows = written(
-        rows.where("size(rows) >= 3").select("doc_id", F.posexplode(zipped).alias("at", "w")).where("w.third is not null")
-        .select("doc_id", "at", F.xxhash64("w.rows.a", "w.second.a", "w.third.a").alias("a"),
+        rows.where("size(rows) >= 3").select("doc_id", "version", F.posexplode(zipped).alias("at", "w")).where("w.third is not null")
+        .select("doc_id", "version", "at", F.xxhash64("w.rows.a", "w.second.a", "w.third.a").alias("a"),
                 F.hash("w.rows.b", "w.second.b", "w.third.b").alias("b")), "windows")
     # Most windows stand once; they go by half of the hash alone, before places are compared.
     repeated = written(windows.join(windows.groupBy("a").count().where("count > 1"), "a", "left_semi"), "repeated")
-    firsts = repeated.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    later = repeated.join(firsts, ["a", "b"]).where("struct(doc_id, at) > first").select("doc_id", "at").distinct()
-    by_doc = Window.partitionBy("doc_id").orderBy("at")
+    firsts = repeated.groupBy("a", "b").agg(F.min(F.struct("doc_id", "version", "at")).alias("first"))
+    later = repeated.join(firsts, ["a", "b"]).where("struct(doc_id, version, at) > first").select("doc_id", "version", "at").distinct()
+    by_doc = Window.partitionBy("doc_id", "version").orderBy("at")
     begins = F.coalesce((F.col("at") > F.lag("at").over(by_doc) + 3).cast("int"), F.lit(1))
     spans = (later.withColumn("begins", begins).withColumn("span", F.sum("begins").over(by_doc))
-             .groupBy("doc_id", "span").agg(F.min("at").alias("first"), (F.max("at") + 2).alias("last")))
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
+             .groupBy("doc_id", "version", "span").agg(F.min("at").alias("first"), (F.max("at") + 2).alias("last")))
+    return spans.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
 
 def remove_repeated_lines(docs: DataFrame, count_column: str = "removed_rows") -> DataFrame:
@@ -93,14 +67,16 @@ def remove_repeated_lines(docs: DataFrame, count_column: str = "removed_rows") -
 
     Texts without a repeat stay as they are, byte for byte; so do null and
     empty ones, and rows without doc_id. Copies within one document count
-    too. Rows that share a doc_id and text lose the same passages. A column
+    too. Rows that share a doc_id and text lose the same passages; with different
+    texts each is a document of its own. A column
     that already has the name of ``count_column`` is replaced.
     """
     spans, text = F.col("s.spans"), F.col("d.text")
     left = F.filter(_rows("d.text"), lambda r, i: ~F.exists(spans, lambda s: i.between(s["first"], s["last"])))
     cut = F.aggregate(spans, F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1)
     new = {"text": F.when(spans.isNull(), text).otherwise(F.regexp_replace(F.array_join(left, ""), r"^\n+", ""))}
-    return docs.alias("d").join(repeated_spans(docs).alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left").select(
+    own = (F.col("d.doc_id") == F.col("s.doc_id")) & F.col("s.version").isin(0, F.hash("d.text"))
+    return docs.alias("d").join(repeated_spans(docs).alias("s"), own, "left").select(
         *[new.get(c, F.col(f"d.`{c}`")).alias(c) for c in docs.columns if c != count_column],
         F.when(spans.isNull(), 0).otherwise(cut).alias(count_column))
 

@@ -9,7 +9,8 @@ import corpus_pipeline
 from shelfspace.llm import boosting
 from shelfspace.llm.decontamination import benchmark_leaks, contained_items, without_benchmark_text
 from shelfspace.llm.licenses import HEADERS, licence_texts, scan_licenses
-from shelfspace.llm.line_dedup import drop_repeated_passages, remove_repeated_lines
+from shelfspace.llm.line_dedup import documents_without_repeats, drop_repeated_passages, remove_repeated_lines
+from shelfspace.llm.near_duplicates import keep_one_of_each
 from shelfspace.llm.quality import document_quality
 from shelfspace.llm.storage import table
 from shelfspace.llm.toxicity import ClauseScorer, document_toxicity
@@ -44,31 +45,19 @@ def test_trees_learn_a_rule_and_cope_without_rows():
     assert boosting.fit(rows[:0], labels[:0]).scores(rows[:3]).tolist() == [0.5] * 3
 
 
-LINE = r"\s*\S[^\n]*(?:\s+\Z)?"
+def rows_of(text):
+    """Lines, long ones cut after words that end in a, d, l, r, u, 3 or 7, and long parts after every 17 words."""
+    lines = re.findall(r"\s*[^\n]+(?:\s+\Z)?", text or "")
+    parts = [p for line in lines for p in (re.split(r"(?<=[adlru37])(?=[ \t\r])", line) if len(line) > 100 else [line])]
+    return [r for p in parts for r in (re.findall(r"(?:\s*\S+){1,17}(?:\s+\Z)?", p) if len(p) > 100 else [p])]
 
 
-def rows_of(text, hashes):
-    """Lines, and long ones cut before words whose hash is the least of five."""
-    out = []
-    for line in re.findall(LINE, text or ""):
-        words = line.split(" ")
-        if len(words) <= 16:
-            out.append(line)
-            continue
-        h = [hashes[w] for w in words]
-        starts = [0] + [i for i in range(2, len(h) - 2) if h[i] <= min(h[i - 2:i]) and h[i] < min(h[i + 1:i + 3])]
-        starts = [k for i, end in zip(starts, starts[1:] + [len(h)]) for k in range(i, end, 17)]
-        out += [" " * (i > 0) + " ".join(words[i:end]) for i, end in zip(starts, starts[1:] + [len(h)])]
-    return out
-
-
-def windows(spark, texts):
+def windows(texts):
     """Rows and repeated windows as plain loops."""
-    words = {w for t in texts.values() for line in re.findall(LINE, t or "") for w in line.split(" ")}
-    hashes = {r.w: r.h for r in spark.createDataFrame([(w,) for w in words], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
     seen, out = set(), {}
     for doc_id, text in sorted(texts.items()):
-        rows = rows_of(text, hashes)
+        rows = rows_of(text)
+        assert not (text or "").strip() or "".join(rows) == text
         gone = set()
         for k in range(len(rows) - 2):
             key = tuple(r.strip(" \t\n\x0b\f\r") for r in rows[k:k + 3])
@@ -84,12 +73,17 @@ def test_repeated_lines_equal_plain_loops(spark):
              4: "intro\n" + line(7, 60) + "\nend", 5: "other\n" + line(7, 60) + "\nlast", 6: None, 7: "", 8: "\n".join(map(line, range(9))), 9: " \n "}
     docs = spark.createDataFrame([(i, t, len(t or ""), "x") for i, t in texts.items()], "doc_id long, text string, n_chars long, removed_rows string")
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
-    assert got == windows(spark, texts)
+    assert got == windows(texts)
     kept = drop_repeated_passages(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(texts) - {8}
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_documents_without_repeats_equal_plain_loops(spark, data_dir):
+    texts = {r.doc_id: r.text for r in table(spark, f"{data_dir}/odd", "documents").collect()}
+    assert {r.doc_id: r.text for r in documents_without_repeats(spark, f"{data_dir}/odd").collect()} == windows(texts)
+
+
 def test_a_passage_is_found_at_any_place_in_a_long_line(spark):
     words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
     passages = {"p": words("p", 50), "tabs": words("t", 50), "same": "na " * 80 + "na"}
@@ -106,6 +100,18 @@ def test_a_passage_is_found_at_any_place_in_a_long_line(spark):
         assert got[k].removed_rows >= 3 and len(left) - len(own) < 35, k
 
 
+def test_rows_that_share_a_doc_id_lose_only_their_own_text(spark):
+    words = lambda name, n=60: "\n".join(f"{name}{k} {name}{k}x" for k in range(n))
+    item = " ".join(f"i{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, words("a")), (5, words("a")), (5, words("b")), (6, item), (6, words("c"))], "doc_id long, text string")
+    texts = lambda df: sorted((r.doc_id, r.text) for r in df.collect())
+    rest = [(5, words("b")), (6, words("c")), (6, item)]
+    assert texts(drop_repeated_passages(docs)) == [(1, words("a")), *rest]
+    assert set(texts(keep_one_of_each(docs))) >= {(1, words("a")), *rest}
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert texts(without_benchmark_text(docs, items)) == texts(docs.where("text not like 'i0 %'"))
+
+
 def test_white_space_around_a_passage_does_not_count(spark):
     passage = "\n".join(" ".join(f"w{k}x{i}" for i in range(9)) for k in range(3))
     texts = [passage, f"one\n{passage}", f"two\n\n{passage}\n", f"three\n \t{passage}\r\nend"]
@@ -145,8 +151,9 @@ def test_nearest_vectors_equal_all_scores(spark, data_dir):
 def test_ties_and_few_vectors(spark):
     rows = [(i, [1.0, 2.0]) for i in range(40)] + [(50, None), (51, [None, 1.0]), (52, [float("nan"), 1.0]), (53, [1.0])]
     numbers = whole_numbers(spark.createDataFrame(rows, "i long, x array<double>"), "i", "x", 1)
-    got = sorted(map(tuple, top_k(numbers, numbers.where("id in (0, 53)"), 3).collect()))
-    assert got == [(0, 1, 1, 5), (0, 2, 2, 5), (0, 3, 3, 5)]
+    asked = numbers.where("id in (0, 53)")
+    assert sorted(map(tuple, top_k(numbers, asked.union(asked), 3).collect())) == [(0, 1, 1, 5), (0, 2, 2, 5), (0, 3, 3, 5)]
+    assert top_k(numbers, asked.limit(0), 3).isEmpty() and top_k(numbers.limit(0), asked, 3).isEmpty()
 
 
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
