@@ -30,8 +30,8 @@ from shelfspace.llm.storage import table, written
 
 #: Letters, digits and all characters beyond ASCII form words.
 WORDS = tb.byte_classes(frozenset(b for b in range(128) if not chr(b).isalnum()))
-#: Words indexed together, in a few hundred MB of memory.
-SEGMENT_WORDS = 2_000_000
+#: Words indexed together, in less than 200 MB of memory.
+SEGMENT_WORDS = 1_000_000
 #: Distinct query words sent to the executors at a time; more queries are searched in further blocks.
 BLOCK_WORDS = 200_000
 STRATUM = "m long, doc_ids array<long>, words array<long>, tfs array<int>, counts array<int>, places array<int>"
@@ -117,8 +117,8 @@ def index_documents(docs: DataFrame) -> LexicalIndex:
     return LexicalIndex(written(docs.mapInArrow(build, STRATUM), "strata"), *totals)
 
 
-class _Segment:
-    """The strata of one batch, with the places of the query words in them."""
+class _Strata:
+    """Some strata of an index as arrays."""
 
     def __init__(self, batch: pa.RecordBatch):
         column = lambda name: batch.column(batch.schema.get_field_index(name))
@@ -129,6 +129,11 @@ class _Segment:
         if "places" in batch.schema.names:
             self.tfs, self.places, self.doc_ids, self.docs = flat("tfs").astype(np.int64), flat("places"), flat("doc_ids"), ends("doc_ids")
 
+    @classmethod
+    def of(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Strata]:
+        """All strata of a task, a hundred at a time, which bounds memory."""
+        return (cls(batch.slice(at, 100)) for batch in batches for at in range(0, len(batch), 100))
+
     def lookup(self, stratum: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(which of the sorted ``words`` occur, first group, group after the last) in a stratum."""
         a, b = self.groups[stratum:stratum + 2]
@@ -171,34 +176,33 @@ def _search(batches: Iterator[pa.RecordBatch], words: np.ndarray, weights: np.nd
     """The k best documents of a task's strata for each query; ``query_words`` are places in ``words``, ``of`` their queries."""
     starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
     best = _Best(len(starts), k)
-    for batch in batches:
-        segment = _Segment(batch)
-        places, bounds = [], np.zeros((len(segment.m), len(starts)), np.int64)
-        for s, m in enumerate(segment.m):
-            found, first, last = segment.lookup(s, words)
+    for strata in _Strata.of(batches):
+        places, bounds = [], np.zeros((len(strata.m), len(starts)), np.int64)
+        for s, m in enumerate(strata.m):
+            found, first, last = strata.lookup(s, words)
             most = np.zeros(len(words), np.int64)
-            most[found] = weights[found] * _impact(segment.tfs[first], m)
+            most[found] = weights[found] * _impact(strata.tfs[first], m)
             bounds[s] = np.add.reduceat(most[query_words], starts)
             places.append((found, first, last))
         for s in np.argsort(-bounds.max(axis=1), kind="stable"):
             reached = bounds[s] >= best.least
             if not reached.any():
                 continue
-            (found, first, last), docs = places[s], segment.doc_ids[segment.docs[s]:segment.docs[s + 1]]
+            (found, first, last), docs = places[s], strata.doc_ids[strata.docs[s]:strata.docs[s + 1]]
             a, b = np.zeros((2, len(words)), np.int64)
-            a[found], b[found] = segment.postings[first], segment.postings[last]
+            a[found], b[found] = strata.postings[first], strata.postings[last]
             groups = _ranges(first, last)
-            low = segment.postings[first[0]]
-            impacts = np.zeros(segment.postings[last[-1]] - low, np.int64)
-            where = _ranges(segment.postings[groups], segment.postings[groups + 1])
-            impacts[where - low] = np.repeat(_impact(segment.tfs[groups], segment.m[s]), np.diff(segment.postings)[groups])
+            low = strata.postings[first[0]]
+            impacts = np.zeros(strata.postings[last[-1]] - low, np.int64)
+            where = _ranges(strata.postings[groups], strata.postings[groups + 1])
+            impacts[where - low] = np.repeat(_impact(strata.tfs[groups], strata.m[s]), np.diff(strata.postings)[groups])
 
             used = reached[of] & (b[query_words] > a[query_words])
             word, query = query_words[used], np.cumsum(reached)[of[used]] - 1
             size = b[word] - a[word]
             hits = _ranges(a[word], b[word])
             added = np.repeat(weights[word], size) * impacts[hits - low]
-            at = np.repeat(query, size) * len(docs) + segment.places[hits]
+            at = np.repeat(query, size) * len(docs) + strata.places[hits]
             # Whole numbers below 2**53, so sums of doubles are exact.
             scores = np.bincount(at, added, minlength=reached.sum() * len(docs)).astype(np.int64).reshape(-1, len(docs))
             asked = np.flatnonzero(reached)
@@ -241,11 +245,10 @@ def search(index: LexicalIndex, queries: DataFrame, k: int) -> DataFrame:
 
         def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             df = np.zeros(len(sent.value), np.int64)
-            for batch in batches:
-                segment = _Segment(batch)
-                for s in range(len(segment.m)):
-                    own, first, last = segment.lookup(s, sent.value)
-                    df[own] += segment.postings[last] - segment.postings[first]
+            for strata in _Strata.of(batches):
+                for s in range(len(strata.m)):
+                    own, first, last = strata.lookup(s, sent.value)
+                    df[own] += strata.postings[last] - strata.postings[first]
             yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(df)), pa.array(df[df > 0])], names=["word", "n"])
 
         counts = index.strata.select("m", "words", "counts").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
