@@ -43,14 +43,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ambiguous = written(docs.groupBy("doc_id").agg(F.min(F.hash("text")).alias("a"), F.max(F.hash("text")).alias("b"))
                         .where("a <> b").select("doc_id", F.lit(True).alias("ambiguous")), "ambiguous")
     version = F.when(F.col("ambiguous"), F.hash("text")).otherwise(0).alias("version")
-    hashes = F.transform(_rows("text"), lambda r: F.struct(
-        F.xxhash64(F.btrim(r, F.lit(WHITE))).alias("a"), F.hash(F.btrim(r, F.lit(WHITE))).alias("b")))
+    hashes = F.transform(_rows("text"), lambda r: F.xxhash64(F.btrim(r, F.lit(WHITE))))
     rows = docs.join(ambiguous, "doc_id", "left").select("doc_id", version, hashes.alias("rows"))
     zipped = F.arrays_zip(F.col("rows"), F.expr("slice(rows, 2, size(rows))").alias("second"), F.expr("slice(rows, 3, size(rows))").alias("third"))
     windows = written(
         rows.where("size(rows) >= 3").select("doc_id", "version", F.posexplode(zipped).alias("at", "w")).where("w.third is not null")
-        .select("doc_id", "version", "at", F.xxhash64("w.rows.a", "w.second.a", "w.third.a").alias("a"),
-                F.hash("w.rows.b", "w.second.b", "w.third.b").alias("b")), "windows")
+        .select("doc_id", "version", "at", F.xxhash64("w.rows", "w.second", "w.third").alias("a"),
+                F.hash("w.rows", "w.second", "w.third").alias("b")), "windows")
     # Most windows stand once; they go by half of the hash alone, before places are compared.
     repeated = written(windows.join(windows.groupBy("a").count().where("count > 1"), "a", "left_semi"), "repeated")
     firsts = repeated.groupBy("a", "b").agg(F.min(F.struct("doc_id", "version", "at")).alias("first"))
@@ -68,8 +67,8 @@ def remove_repeated_lines(docs: DataFrame, count_column: str = "removed_rows") -
     Texts without a repeat stay as they are, byte for byte; so do null and
     empty ones, and rows without doc_id. Copies within one document count
     too. Rows that share a doc_id and text lose the same passages; with different
-    texts each is a document of its own. A column
-    that already has the name of ``count_column`` is replaced.
+    texts each is a document of its own. A column that already has the name of
+    ``count_column`` is replaced.
     """
     spans, text = F.col("s.spans"), F.col("d.text")
     left = F.filter(_rows("d.text"), lambda r, i: ~F.exists(spans, lambda s: i.between(s["first"], s["last"])))
