@@ -149,7 +149,10 @@ def training_samples(pairs: DataFrame, vocabulary: DataFrame, *, max_pairs: int
 
     Sampling is hash-driven, so the same input gives the same sample on any
     cluster. A negative index k in 1..V has probability
-    log((k+1)/k)/log(V+1) (inverse CDF of a uniform draw).
+    log((k+1)/k)/log(V+1) (inverse CDF of a uniform draw). Repeated draws are
+    skipped. Where ``draws`` of them give too few, mostly in small vocabularies,
+    the other indices follow in the order of exponential keys with the same
+    weights, so only a vocabulary without enough articles gives fewer.
     """
     w = Window.partitionBy(*SECTION, "customer_card_id").orderBy(
         _unit_hash(F.lit(seed), "customer_card_id", "item_lo", "item_hi"), "item_lo", "item_hi"
@@ -164,7 +167,17 @@ def training_samples(pairs: DataFrame, vocabulary: DataFrame, *, max_pairs: int
         return F.floor(F.exp(u * F.log(F.col("_v") + 1.0))).cast("int")
 
     cands = F.transform(F.sequence(F.lit(0), F.lit(draws - 1)), draw)
-    negs = F.slice(F.array_distinct(F.filter(cands, lambda x: (x != F.col("_hi_idx")) & (x >= 1) & (x <= F.col("_v")))), 1, negatives)
+    drawn = F.array_distinct(F.filter(cands, lambda x: (x != F.col("_hi_idx")) & (x >= 1) & (x <= F.col("_v"))))
+
+    def wait(k: Column) -> Column:
+        u = _unit_hash(F.lit(seed + 1), "customer_card_id", "item_lo", "item_hi", k)
+        return F.struct((-F.log(1.0 - u) / F.log((k + 1) / k)).alias("wait"), k.alias("index"))
+
+    others = F.filter(F.sequence(F.lit(1), F.col("_v")), lambda k: k != F.col("_hi_idx"))
+    ranked = F.array_sort(F.transform(others, wait))["index"]
+    j = j.withColumn("_drawn", drawn)
+    enough = F.size("_drawn") >= negatives
+    negs = F.slice(F.when(enough, F.col("_drawn")).otherwise(F.array_distinct(F.concat("_drawn", ranked))), 1, negatives)
     return j.select(*SECTION, "customer_card_id", F.col("item_lo").alias("target"), F.col("item_hi").alias("context"),
                     negs.alias("negative_indices"))
 

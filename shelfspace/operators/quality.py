@@ -126,32 +126,35 @@ def replication_check(df: DataFrame, group: str, member: str, payload: Sequence[
 def entity_counts(lines: DataFrame, *, example_count: int = 5) -> DataFrame:
     """Lines and distinct stores, items and customers overall, per region and per scope.
 
-    Counts come from one ``groupingSets`` pass. Examples are the smallest item
-    keys per level, found by a ranked window over distinct keys, so no level
-    ever collects more than ``example_count`` values.
+    Lines are first reduced to the distinct stores, items and customers of each
+    scope, which executors do before the shuffle; only those keys are counted
+    again for regions and overall. Examples are the smallest item keys per
+    level, found by a ranked window over distinct keys, so no level ever
+    collects more than ``example_count`` values.
     """
-    g = lines.groupingSets(
-        [["region", "banner"], ["region"], []], "region", "banner"
-    ).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("store_no").alias("stores"),
-        F.count_distinct("item_sk").alias("items"),
-        F.count_distinct("customer_sk").alias("customers"),
-        F.grouping_id().alias("_gid"),
-    )
+    scope, entities = ["region", "banner"], ["store_no", "item_sk", "customer_sk"]
+    keys = lines.groupingSets([[*scope, e] for e in entities], *scope, *entities).agg(
+        F.count(F.lit(1)).alias("lines"), F.grouping("store_no").alias("_other"))
+    distinct = [*entities, "_other"]
+    levels = keys.groupingSets([[*scope, *distinct], ["region", *distinct], distinct], *scope, *distinct).agg(
+        F.sum("lines").alias("lines"), (F.grouping("region") + F.grouping("banner")).alias("_gid"))
+    # A row has the key of one entity and null for the others; every line is in one row with a store.
+    g = levels.groupBy("_gid", *scope).agg(
+        F.sum(F.when(F.col("_other") == 0, F.col("lines"))).alias("lines"),
+        F.count("store_no").alias("stores"), F.count("item_sk").alias("items"), F.count("customer_sk").alias("customers"))
     level = F.when(F.col("_gid") == 0, "scope").when(F.col("_gid") == 1, "region").otherwise("overall")
     counts = g.select(level.alias("level"), "region", "banner", "lines", "stores", "items", "customers")
-    keys = lines.where(F.col("item_sk").isNotNull()).select("region", "banner", "item_sk").distinct()
-    levels = (
-        keys.select(F.lit("scope").alias("level"), "region", "banner", "item_sk")
-        .unionByName(keys.select(F.lit("region").alias("level"), "region", F.lit(None).cast("string").alias("banner"), "item_sk"))
-        .unionByName(keys.select(F.lit("overall").alias("level"), F.lit(None).cast("string").alias("region"),
+    items = lines.where(F.col("item_sk").isNotNull()).select("region", "banner", "item_sk").distinct()
+    item_levels = (
+        items.select(F.lit("scope").alias("level"), "region", "banner", "item_sk")
+        .unionByName(items.select(F.lit("region").alias("level"), "region", F.lit(None).cast("string").alias("banner"), "item_sk"))
+        .unionByName(items.select(F.lit("overall").alias("level"), F.lit(None).cast("string").alias("region"),
                                  F.lit(None).cast("string").alias("banner"), "item_sk"))
         .distinct()
     )
     w = Window.partitionBy("level", "region", "banner").orderBy("item_sk")
     examples = (
-        levels.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= example_count)
+        item_levels.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= example_count)
         .groupBy("level", "region", "banner")
         .agg(F.sort_array(F.collect_list("item_sk")).alias("examples"))
     )

@@ -20,15 +20,18 @@ def scan_parquet(spark: SparkSession, paths: str | Sequence[str], schema: T.Stru
 def scan_regional(df: DataFrame, column: str, regions: Sequence[str]) -> DataFrame:
     """Rows of the requested regions (compared lower-cased and trimmed); an empty list means all.
 
-    A requested region without rows fails the job. On a table partitioned by
-    region the filter prunes partitions at the scan.
+    A requested region without rows is an error. The spellings of the requested
+    regions are looked up first, from that column alone, so that the filter
+    compares the stored values: it reaches the Parquet scan, and prunes
+    partitions of a table partitioned by region.
     """
     if not regions:
         return df
-    wanted = [r.strip().lower() for r in regions]
-    out = df.where(norm_region(column).isin(wanted))
-    present = out.select(F.count_distinct(norm_region(column))).scalar()
-    return guard(out, present < len(set(wanted)), f"a requested region has no rows: {sorted(set(wanted))}")
+    wanted = {r.strip(" ").lower() for r in regions}
+    spellings = df.select(F.col(column).alias("stored"), norm_region(column).alias("region")).where(F.col("region").isin(*wanted)).distinct().collect()
+    if missing := wanted - {r.region for r in spellings}:
+        raise ValueError(f"requested regions without rows: {sorted(missing)}")
+    return df.where(F.col(column).isin(*sorted(r.stored for r in spellings)))
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, *, sep: str = ",", header: bool = True) -> DataFrame:

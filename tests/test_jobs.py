@@ -43,7 +43,7 @@ def test_training_samples_respect_their_bounds(spark, data_dir):
     idx = vocab.select("region", "banner", "section_master", F.col("item_no").alias("context"), "item_index")
     s = samples.join(size, ["region", "banner", "section_master"]).join(idx, ["region", "banner", "section_master", "context"])
     bad = s.where(
-        (F.size("negative_indices") > 5)
+        (F.size("negative_indices") != F.least(F.lit(5), F.col("v") - 1))
         | (F.size(F.array_distinct("negative_indices")) != F.size("negative_indices"))
         | F.array_contains("negative_indices", F.col("item_index"))
         | F.exists("negative_indices", lambda x: (x < 1) | (x > F.col("v")))

@@ -9,6 +9,7 @@ from shelfspace.operators import adjacency as adj
 from shelfspace.operators import hierarchy as hc
 from shelfspace.operators import need_states as ns
 from shelfspace.operators import planogram as pog
+from shelfspace.operators import quality
 from shelfspace.operators import results as res
 from shelfspace.operators import elasticity as el
 
@@ -374,3 +375,13 @@ def test_top_space_changes_lists_largest_and_smallest(spark):
     top = {r["need_state"] for r in out if r["top_rank"] <= 2}
     bottom = {r["need_state"] for r in out if r["bottom_rank"] <= 2}
     assert top == {"ns6", "ns0"} and bottom == {"ns4", "ns1"}
+
+
+def test_entity_counts_shuffle_keys_and_keep_null_levels_apart(spark):
+    rows = [("n", "A", "s1", 9, 1), ("n", "A", "s1", 9, 1), ("n", "B", "s2", 9, None), (None, None, None, None, 1), ("e", None, "s1", 3, 2)]
+    counts = quality.entity_counts(spark.createDataFrame(rows, "region string, banner string, store_no string, item_sk long, customer_sk long"))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in counts.collect()}
+    assert got == {
+        ("overall", None, None): (5, 2, 2, 2, [3, 9]), ("region", "n", None): (3, 2, 1, 1, [9]), ("region", "e", None): (1, 1, 1, 1, [3]),
+        ("region", None, None): (1, 0, 0, 1, None), ("scope", None, None): (1, 0, 0, 1, None), ("scope", "e", None): (1, 1, 1, 1, [3]),
+        ("scope", "n", "A"): (2, 1, 1, 1, [9]), ("scope", "n", "B"): (1, 1, 1, 0, [9])}

@@ -65,3 +65,16 @@ def test_normalize_feed_cleans_headers_and_null_tokens(spark):
     out = dims.normalize_feed(df, prefix="d_")
     assert out.columns == ["d_pop_total_5_min", "d_hh_income"]
     assert sorted(map(tuple, out.collect())) == [("0", "5"), ("x", "0")]
+
+
+def test_regional_filter_reaches_the_scan_and_missing_regions_are_noticed(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([(1, " North"), (2, "north"), (3, "East"), (4, None), (2, "north")], "id int, region string").write.parquet(path)
+    lines = spark.read.parquet(path)
+    kept = files.scan_regional(lines, "region", ["NORTH"])
+    assert sorted(r.id for r in kept.collect()) == [1, 2, 2]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(region, [ North,north])]" in plan
+    assert files.scan_regional(lines, "region", []).count() == 5
+    with pytest.raises(ValueError, match="south"):
+        files.scan_regional(lines, "region", ["north", "south"])
