@@ -2,7 +2,7 @@
 
 Items are partitioned by how many shingles they have. Each keeps the shingles
 that are minimal under universal hash functions, more of them in the classes
-of larger items, down to all of them in the smallest class. The share of these
+of larger items, down to all of them in items of a few words. The share of these
 minima that a document holds estimates how much of the item it contains,
 however long the document is; a whole document needs no signature. Items that
 pass the estimate are confirmed by counting all their shingles in the text.
@@ -27,8 +27,8 @@ from shelfspace.llm.storage import table
 WORDS = tb.byte_classes(frozenset(b for b in range(128) if not chr(b).isalnum()))
 #: Shingles sent to the executors at a time: 8 MB of hashes.
 BLOCK_SHINGLES = 1 << 20
-#: Up to so many shingles an item keeps all; above, so many minima for each doubling of its size.
-SMALL, MINIMA = 64, 32
+#: Up to so many shingles an item keeps all; above, so many hash functions for each doubling of its size.
+SMALL, FUNCTIONS = 16, 4
 _FILTER_BITS = 20
 
 
@@ -36,7 +36,7 @@ def _minima(own: np.ndarray) -> np.ndarray:
     """The shingles that are least under the hash functions of the item's size class."""
     if len(own) <= SMALL:
         return own
-    functions = MINIMA * int(len(own) - 1).bit_length()
+    functions = FUNCTIONS * int(len(own) - 1).bit_length()
     return np.unique([own[np.argmin(tb.mixed(own, k))] for k in range(functions)])
 
 
@@ -52,9 +52,9 @@ class ItemIndex:
         self.keys, self.owners = keys[order], owners[order]
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
-        # An estimate from m minima spreads by sqrt(share * (1 - share) / m); five times that is granted.
+        # An estimate from m minima spreads by sqrt(share * (1 - share) / m); six times that is granted.
         exact = self.n_minima == np.array([len(s) for s in sets])
-        self.least = np.where(exact, share, share - 5 * np.sqrt(share * (1 - share) / self.n_minima)) - 1e-9
+        self.least = np.where(exact, share, share - 6 * np.sqrt(share * (1 - share) / self.n_minima)) - 1e-9
 
     def candidates(self, shingles: np.ndarray) -> np.ndarray:
         """A filter passed by all shingles that may be minima of an item."""
