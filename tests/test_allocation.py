@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -94,6 +95,25 @@ def test_departments_of_several_sections_are_close_to_the_best_plan(seed):
     assert breaks.sum() <= 6 and (used <= 12 * breaks).all() and value >= 0.9 * optimum
 
 
+def test_a_section_offered_thousands_of_new_articles_is_planned_in_little_memory():
+    """Articles that are worth less and wider than enough others change nothing, however many there are."""
+    rng = np.random.default_rng(0)
+    row = dict(store_no="s", section_master="A", frozen=False, lower=0.0, upper=1.0, planned_breaks=2, current_breaks=2,
+               min_breaks=2, max_breaks=2, space_per_break=30.0, reserve=0.0)
+    article = lambda k, beta, width, facings: dict(row, item_no=f"i{k:05}", need_state=f"n{k % 3}", current_facings=facings, width=width,
+                                                   values=[beta * np.log1p(f) for f in range(CAP + 1)])
+    few = [article(k, float(rng.uniform(10, 40)), float(rng.uniform(2, 5)), int(k < 12)) for k in range(60)]
+    many = few + [article(k, float(rng.uniform(0.1, 0.2)), float(rng.uniform(6, 9)), 0) for k in range(60, 4000)]
+    wanted = al._plan_department(pd.DataFrame(few)).set_index("item_no").planned_facings
+    articles = pd.DataFrame(many)
+    tracemalloc.start()
+    got = al._plan_department(articles).set_index("item_no").planned_facings
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(got) == 4000 and got[wanted.index].equals(wanted) and got.sum() == wanted.sum() > 12
+    assert peak < 50e6
+
+
 def test_no_plan_breaks_unit_shares(spark, data_dir):
     status = q.allocation_status(spark, os.path.join(data_dir, "sf0.001"))
     total = status.agg(F.sum("unit_share_violations"), F.sum("capacity_violations"), F.sum("bound_violations"), F.sum("uncovered_need_states")).first()
