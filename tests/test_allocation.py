@@ -114,6 +114,20 @@ def test_a_section_offered_thousands_of_new_articles_is_planned_in_little_memory
     assert peak < 50e6
 
 
+def test_facing_counts_are_spelled_out_after_all_joins(spark):
+    candidates = spark.createDataFrame([("s", "r", "b", "1A", "A", n, i) for n, i in (("n", "x"), (None, "y"))],
+                                       "store_no string, region string, banner string, merged_cluster string, section_master string, need_state string, item_no string")
+    caps = spark.createDataFrame([("r", "b", "A", 2)], "region string, banner string, section_master string, cap int")
+    widths = spark.createDataFrame([("x", 3.0), ("y", 2.0)], "item_no string, width double")
+    points = candidates.select("region", "banner", "section_master", "merged_cluster", "need_state", "item_no", F.lit("sales").alias("metric"),
+                               F.explode(F.sequence(F.lit(0), F.lit(2))).alias("facings")).withColumn("value_alloc", F.col("facings") * 5.0)
+    options = al.facing_options(candidates, caps, widths, points)
+    assert {tuple(r) for r in options.collect()} == {("s", "x", 0, 0.0, 0.0), ("s", "x", 1, 3.0, 5.0), ("s", "x", 2, 6.0, 10.0),
+                                                     ("s", "y", 0, 0.0, 0.0), ("s", "y", 1, 2.0, 0.0), ("s", "y", 2, 4.0, 0.0)}
+    plan = options._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
+
+
 def test_no_plan_breaks_unit_shares(spark, data_dir):
     status = q.allocation_status(spark, os.path.join(data_dir, "sf0.001"))
     total = status.agg(F.sum("unit_share_violations"), F.sum("capacity_violations"), F.sum("bound_violations"), F.sum("uncovered_need_states")).first()
