@@ -114,6 +114,27 @@ def test_a_section_offered_thousands_of_new_articles_is_planned_in_little_memory
     assert peak < 50e6
 
 
+def test_stores_of_a_cluster_are_planned_from_one_list_of_offers(spark):
+    """The plan is that of each store's own candidates, which are neither listed nor joined per store."""
+    shelved = [(s, "r", "b", "A", i, f) for s, own in (("s1", {"x": 2, "y": 1}), ("s2", {"z": 3}), ("s3", {"y": 1, "e": 9})) for i, f in own.items()]
+    planogram = spark.createDataFrame(shelved, "store_no string, region string, banner string, section_master string, item_no string, facings int")
+    clusters = spark.createDataFrame([(s, "1A") for s in ("s1", "s2", "s3")], "store_no string, merged_cluster string")
+    items = spark.createDataFrame([("x", "n", 3.0, 9.0, False), ("y", "n", 2.0, 4.0, False), ("z", "m", 4.0, 7.0, False), ("e", "m", 1.0, 1.0, True)],
+                                  "item_no string, need_state string, width double, beta double, frozen boolean")
+    caps = spark.createDataFrame([("r", "b", "A", CAP)], "region string, banner string, section_master string, cap int")
+    betas = planogram.join(clusters, "store_no").join(items, "item_no").drop("store_no", "facings", "width", "frozen").distinct()
+    bounds = betas.drop("beta").withColumns({"lower": F.lit(0.1), "upper": F.lit(0.9)})
+    sections = spark.createDataFrame([(s, "A", "D", 2, 10.0, 0.0, 1, 4) for s in ("s1", "s2", "s3")],
+                                     "store_no string, section_master string, department string, breaks int, space_per_break double, "
+                                     "reserve double, min_breaks int, max_breaks int")
+    candidates, widths = al.candidate_assortment(planogram, clusters, items, betas), items.select("item_no", "width")
+    wanted = al.allocate_space(al.curve_options(candidates, caps, widths, betas, items), candidates, sections, items,
+                               share_bounds=candidates.join(bounds, bounds.columns[:-2]))
+    offers = al.cluster_offers(planogram, clusters, items, betas, betas, caps, widths, items, bounds)
+    got = al.allocate_clusters(offers, planogram, clusters, sections)
+    assert offers.count() == 4 and got.count() == 12 and sorted(got.collect()) == sorted(wanted.collect())
+
+
 def test_facing_counts_are_spelled_out_after_all_joins(spark):
     candidates = spark.createDataFrame([("s", "r", "b", "1A", "A", n, i) for n, i in (("n", "x"), (None, "y"))],
                                        "store_no string, region string, banner string, merged_cluster string, section_master string, need_state string, item_no string")
