@@ -133,6 +133,8 @@ def test_stores_of_a_cluster_are_planned_from_one_list_of_offers(spark):
     offers = al.cluster_offers(planogram, clusters, items, betas, betas, caps, widths, items, bounds)
     got = al.allocate_clusters(offers, planogram, clusters, sections)
     assert offers.count() == 4 and got.count() == 12 and sorted(got.collect()) == sorted(wanted.collect())
+    counts = candidates.groupBy("store_no", "section_master").agg(F.count("*"), F.count_if("new"))
+    assert sorted(al.candidate_counts(planogram, clusters, items, betas).collect()) == sorted(counts.collect())
 
 
 def test_facing_counts_are_spelled_out_after_all_joins(spark):
