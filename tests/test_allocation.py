@@ -137,6 +137,20 @@ def test_stores_of_a_cluster_are_planned_from_one_list_of_offers(spark):
     assert sorted(al.candidate_counts(planogram, clusters, items, betas).collect()) == sorted(counts.collect())
 
 
+def test_what_a_cluster_offers_is_ranked_once_for_all_its_stores(monkeypatch):
+    """Stores with their own facings and room share one ranking, and each gets the plan it would get alone."""
+    rng = np.random.default_rng(3)
+    offers = pd.DataFrame([dict(section_master=s, need_state=f"n{k % 4}", item_no=f"{s}{k:02}", width=float(rng.uniform(2, 5)), frozen=k == 0,
+                                values=rng.uniform(1, 40) * np.log1p(np.arange(CAP + 1)), lower=0.3 * (k == 1), upper=0.6) for s in "AB" for k in range(30)])
+    shelves = pd.DataFrame([dict(store_no=f"s{n}", section_master=s, department="D", breaks=2, space_per_break=15.0 + n, reserve=1.0, min_breaks=1, max_breaks=4, spare=2,
+                                 items=np.array([f"{s}{k:02}" for k in range(n, n + 6)]), facings=np.arange(1, 7)) for n in range(5) for s in "AB"])
+    alone = pd.concat([al._plan_stores(offers, own) for _, own in shelves.groupby("store_no")], ignore_index=True)
+    ranked, build = [], al._Offers
+    monkeypatch.setattr(al, "_Offers", lambda own: ranked.append(own) or build(own))
+    pd.testing.assert_frame_equal(al._plan_stores(offers, shelves), alone)
+    assert len(ranked) == 2 and alone.store_no.nunique() == 5
+
+
 def test_facing_counts_are_spelled_out_after_all_joins(spark):
     candidates = spark.createDataFrame([("s", "r", "b", "1A", "A", n, i) for n, i in (("n", "x"), (None, "y"))],
                                        "store_no string, region string, banner string, merged_cluster string, section_master string, need_state string, item_no string")
