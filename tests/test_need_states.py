@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from shelfspace.operators import need_states as ns
 from shelfspace.operators.adjacency import shortest_tour
@@ -35,6 +36,17 @@ def test_distances_do_not_depend_on_blocks(spark):
     assert (whole[whole.item_a == whole.item_b][["cosine", "distance"]] == [1.0, 0.0]).all(axis=None)
 
 
+BASKETS = f"{SECTION}, customer_card_id string, transaction_rk long, item_no string"
+
+
+def test_visits_count_different_baskets_of_known_customers(spark):
+    bought = [("a", 1), ("a", 1), ("a", 2), ("a", None), ("b", 1), ("b", 2), ("b", 3), (None, 1), (None, 2), (None, 3)]
+    rows = spark.createDataFrame([("r", "b", "s", c, t, f"i{k}") for k, (c, t) in enumerate(bought)], BASKETS)
+    assert {r.visits for r in ns.count_visits(rows).where("customer_card_id = 'a'").collect()} == {2}
+    frequent, both = ns.support_filters(rows)
+    assert sorted(r.item_no for r in frequent.collect()) == sorted(r.item_no for r in both.collect()) == ["i4", "i5", "i6"]
+
+
 def test_one_article_is_one_need_state(spark):
     labels = ns.need_state_labels(embeddings(spark, 0)).toPandas()
     assert sorted(zip(labels.section_master, labels.item_no, labels.need_state)) == [("one", "000", "1"), ("s", "zero", "1")]
