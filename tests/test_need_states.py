@@ -47,6 +47,15 @@ def test_visits_count_different_baskets_of_known_customers(spark):
     assert sorted(r.item_no for r in frequent.collect()) == sorted(r.item_no for r in both.collect()) == ["i4", "i5", "i6"]
 
 
+def test_pairs_are_formed_without_joins_and_kept_once_without_a_shuffle(spark):
+    rows = spark.createDataFrame([("r", "b", "s", "c", t, i) for t, i in ((1, "x"), (2, "y"), (3, "z"), (3, "x"))], BASKETS)
+    pairs = ns.substitute_pairs(rows)
+    once, anyhow = (ns.training_pairs(pairs, min_items=2, both_orders=b)[0] for b in (True, False))
+    assert sorted(once.collect()) == sorted(anyhow.collect()) and once.count() == 3
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
 def test_one_article_is_one_need_state(spark):
     labels = ns.need_state_labels(embeddings(spark, 0)).toPandas()
     assert sorted(zip(labels.section_master, labels.item_no, labels.need_state)) == [("one", "000", "1"), ("s", "zero", "1")]
