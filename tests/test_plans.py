@@ -45,6 +45,12 @@ def test_till_line_scan_prunes_columns_and_pushes_the_window(spark, data_dir):
     assert "customer_card_sk" not in read_schema and "transaction_tm" not in read_schema
 
 
+def test_sectioned_lines_keep_only_columns_that_jobs_read(spark, data_dir):
+    ws = q.workspace(spark, os.path.join(data_dir, "sf0.001"))
+    for lines in (ws.card_lines, ws.sectioned_lines):
+        assert not {"transaction_tm", "line_region", "retail_outlet_location_sk", "promo_sales_ind_cd"} & set(lines.columns)
+
+
 def test_enrichment_joins_dimensions_without_reading_unused_columns(spark, data_dir):
     t = q.workspace(spark, os.path.join(data_dir, "sf0.001")).t
     text = plan_text(dims.enrich_transactions(t.txn_item, t.product_dim, t.store_location))
