@@ -36,6 +36,18 @@ def test_distances_do_not_depend_on_blocks(spark):
     assert (whole[whole.item_a == whole.item_b][["cosine", "distance"]] == [1.0, 0.0]).all(axis=None)
 
 
+def test_nearest_items_need_only_the_nearest_of_each_block(spark):
+    vectors = embeddings(spark, 20)
+    twin = vectors.where("item_no = '003'").withColumn("item_no", F.lit("0031"))  # equally similar to all others
+    vectors = vectors.union(twin)
+    key = ["section_master", "item_a", "rank"]
+    few = ns.item_distances(vectors, block=6, nearest=3)
+    whole, parts = (ns.nearest_items(d, k=3).toPandas().sort_values(key, ignore_index=True) for d in (ns.item_distances(vectors), few))
+    assert len(whole) == 22 * 3
+    pd.testing.assert_frame_equal(whole, parts)
+    assert few.count() <= 22 * 4 * 3
+
+
 BASKETS = f"{SECTION}, customer_card_id string, transaction_rk long, item_no string"
 
 
